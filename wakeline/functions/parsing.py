@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,27 +33,39 @@ def parse_sql(text: str, data_type: str) -> str:
     if data_type != "timestamp":
         return plain
     as_utc = f"try_cast(CAST(try_cast({text} AS timestamp_ntz) AS string) || 'Z' AS timestamp)"
+    # The first branch spares the usual form the regular expressions.
     return f"""CASE
+        WHEN endswith({text}, 'Z') AND substr({text}, 5, 1) = '-' THEN {plain}
         WHEN {text} NOT RLIKE r'{_STARTS_WITH_YEAR}' THEN NULL
-        WHEN endswith({text}, 'Z') OR {text} NOT RLIKE r'{_WITHOUT_ZONE}' THEN {plain}
-        ELSE {as_utc}
+        ELSE IF({text} RLIKE r'{_WITHOUT_ZONE}', {as_utc}, {plain})
     END"""
 
 
+def with_evaluated(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add columns whose SQL is evaluated exactly once per row.
+
+    Spark pushes a filter below a projection by copying the projected expression into every place
+    where the filter uses it. It does not push filters through a generator, so costly expressions
+    go through one that yields a single row.
+    """
+    if not columns:
+        return rows
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return rows.selectExpr("*", f"inline_outer(array(struct({fields})))")
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
-    """Add the struct column ``name``, parsed from ``text`` exactly once per row.
+    """Add the struct column ``name``, parsed from ``text``.
 
     A member of the wrong type is null while its siblings survive. All members are null unless the
     text is a complete JSON object.
     """
-    parsed = rows.withColumn(name, F.from_json(text, f"{schema}, {_UNREAD} string", _STANDARD_JSON))
+    lenient = F.from_json(text, f"{schema}, {_UNREAD} string", _STANDARD_JSON)
     # from_json also salvages members from broken syntax, so the few texts that it flags are
     # parsed again to tell a wrong type from invalid JSON.
-    unread = f"{name}.{_UNREAD}"
-    complete = f"IF({unread} IS NULL OR try_parse_json({unread}) IS NOT NULL, {name}, NULL)"
-    # Filters are not pushed through a generator. Without it, every member that a later filter
-    # tests would get a copy of the parse.
-    return parsed.withColumn(name, F.expr(f"explode_outer(array({complete}))"))
+    unread = f"_lenient.{_UNREAD}"
+    complete = f"IF({unread} IS NULL OR try_parse_json({unread}) IS NOT NULL, _lenient, NULL)"
+    return with_evaluated(rows.withColumn("_lenient", lenient), {name: complete}).drop("_lenient")
 
 
 def json_type(value: Column) -> Column:

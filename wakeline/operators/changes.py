@@ -28,7 +28,7 @@ def flatten(validated: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
 
 def read_changes(messages: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
     """The changes in a batch or stream of raw messages. Repeated deliveries stay repeated."""
-    return flatten(validate(messages, spec), spec, *extra)
+    return flatten(validate(messages, spec, *extra), spec, *extra)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,20 +43,23 @@ def by_entity(frames: Mapping[TableSpec, DataFrame]) -> DataFrame:
     )
 
 
-def headers(logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """What the messages of all tables have in common, with the primary key as ``id``."""
-    common = ("topic", *POSITION, "msg_time", "op", "tx_id", "commit_ms", "error_type", "is_change")
+def headers(logs: Mapping[TableSpec, DataFrame], *extra: str) -> DataFrame:
+    """What the messages of all tables have in common, with the primary key as ``id``.
+
+    ``extra`` may name ``lsn``, ``tx_id`` and ``commit_ms``.
+    """
+    common = ("topic", *POSITION, "msg_time", "op", "error_type", "is_change", *extra)
     return by_entity(
         {
-            spec: validate(log, spec).selectExpr(f"CAST({spec.key} AS bigint) AS id", *common)
+            spec: validate(log, spec, *extra).selectExpr(f"bigint({spec.key}) AS id", *common)
             for spec, log in logs.items()
         }
     )
 
 
-def change_headers(logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
+def change_headers(logs: Mapping[TableSpec, DataFrame], *extra: str) -> DataFrame:
     """The :func:`headers` of changes only."""
-    return headers(logs).where("is_change").drop("error_type", "is_change")
+    return headers(logs, *extra).where("is_change").drop("error_type", "is_change")
 
 
 def latest(
@@ -80,6 +83,18 @@ def latest_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
     return latest(changes, [spec.key], spec.order)
 
 
+def condense(labelled: DataFrame, spec: TableSpec) -> DataFrame:
+    """Reduce labelled messages to all that replication needs, in one shuffle.
+
+    What remains is each key's latest change and each refused message once. ``deliveries`` counts
+    the input rows behind each, and ``newest`` is their greatest ``msg_time``.
+    """
+    apart = f"IF(is_change, NULL, struct({', '.join(POSITION)})) AS _refused"
+    figures = (F.expr("count(*) AS deliveries"), F.expr("max(msg_time) AS newest"))
+    grouped = latest(labelled.selectExpr("*", apart), [spec.key, "_refused"], spec.order, *figures)
+    return grouped.drop("_refused")
+
+
 def upserts(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that changes write, with table columns only."""
     return changes.where(IS_UPSERT).selectExpr(*spec.columns)

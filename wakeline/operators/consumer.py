@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.instants import micros_between, utc_date
@@ -16,7 +16,9 @@ from wakeline.functions.numbers import floor_divide, total
 from wakeline.messages import BROKER_ORDER, IS_DELETE, POSITION
 from wakeline.operators.changes import union_all
 from wakeline.operators.ordered import min_after, scan, sum_after, sum_before
+from wakeline.operators.search import with_rank
 from wakeline.operators.skew import skew_join
+from wakeline.session import MAX_BROADCAST_MARKS
 from wakeline.spec import TableSpec
 from wakeline.workspace import materialize
 
@@ -26,9 +28,34 @@ _PARTITION = ["topic", "msg_partition"]
 def place_in_batches(messages: DataFrame, marks: DataFrame) -> DataFrame:
     """Add the ``batch_id`` and ``committed_at`` of the first batch that read past each message.
 
-    Both are null for messages that no batch reached. Marks and messages are merged into one
-    sequence per partition, which avoids pairing each message with all later marks.
+    Both are null for messages that no batch reached. Neither of the two ways to find them pairs a
+    message with all later marks.
     """
+    count = marks.count()
+    if count <= MAX_BROADCAST_MARKS.get(marks.sparkSession):
+        return _place_by_search(messages, marks, count)
+    return _place_by_merge(messages, marks)
+
+
+def _place_by_search(messages: DataFrame, marks: DataFrame, count: int) -> DataFrame:
+    """Broadcast each partition's sorted marks and search them; messages are not shuffled."""
+    from_the_end = Window.partitionBy(*_PARTITION).orderBy(F.desc("end_offset"))
+    sorted_marks = (
+        marks.withColumn("batch", F.min(F.struct("batch_id", "committed_at")).over(from_the_end))
+        .groupBy(*_PARTITION)
+        .agg(F.expr("sort_array(collect_list(struct(end_offset, batch))) AS marks"))
+        .selectExpr(*_PARTITION, "marks.end_offset AS ends", "marks.batch AS batches")
+    )
+    located = messages.join(F.broadcast(sorted_marks), _PARTITION, "left")
+    return (
+        with_rank(located, "passed", "msg_offset", "ends", count)
+        .withColumn("batch", F.get("batches", "passed"))
+        .select(*messages.columns, "batch.*")
+    )
+
+
+def _place_by_merge(messages: DataFrame, marks: DataFrame) -> DataFrame:
+    """Merge marks and messages into one sequence per partition, and look ahead along it."""
     boundaries = marks.selectExpr(
         *_PARTITION,
         "end_offset AS msg_offset",

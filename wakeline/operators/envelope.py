@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.parsing import as_text, parse_sql, with_json_object
+from wakeline.functions.parsing import as_text, parse_sql, with_evaluated, with_json_object
 from wakeline.messages import LOG_COLUMNS
 from wakeline.spec import Field, TableSpec
 
-_SOURCE_TYPE = "struct<ts_ms: bigint, txId: bigint, lsn: bigint>"
+# Columns that can be asked for, and the integer members of ``source`` that they come from.
+_SOURCE_MEMBERS = {"lsn": "lsn", "tx_id": "txId", "commit_ms": "ts_ms"}
 _ENCODING = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
@@ -23,31 +24,44 @@ _ENCODING = {
 def envelope_schema(spec: TableSpec) -> str:
     """A table's declared envelope. Decimals and times stay text, to tell absent from unreadable."""
     image = ", ".join(f"{f.name}: {'string' if f.sent_as_text else f.type}" for f in spec.fields)
-    return f"op string, before struct<{image}>, after struct<{image}>, source {_SOURCE_TYPE}"
+    return f"op string, before struct<{image}>, after struct<{image}>"
 
 
-def decode(messages: DataFrame, spec: TableSpec) -> DataFrame:
+def decode(messages: DataFrame, spec: TableSpec, *wanted: str) -> DataFrame:
     """Open the envelope in ``msg_value``, dropping no row.
 
-    Adds ``raw_value``, ``op``, ``before``, ``after`` and, from the source's own log, ``lsn``,
-    ``tx_id`` and ``commit_ms``.
+    Adds ``raw_value``, ``op``, ``before`` and ``after``. The source's log position ``lsn``,
+    transaction ``tx_id`` and commit time ``commit_ms`` cost parsing time, so they are added only
+    if ``wanted`` or the table's order names them.
     """
-    text = F.col("msg_value").cast("string")
+    members = {c: m for c, m in _SOURCE_MEMBERS.items() if c in (*wanted, *spec.order)}
+    schema = envelope_schema(spec)
+    if members:
+        schema += f", source struct<{', '.join(f'{m}: bigint' for m in members.values())}>"
     return (
-        with_json_object(messages, "_envelope", text, envelope_schema(spec))
+        with_json_object(messages, "_envelope", F.col("msg_value").cast("string"), schema)
         .withColumn("raw_value", as_text("msg_value"))
         .selectExpr(
             "* EXCEPT (_envelope)",
             "_envelope.op",
             "_envelope.before",
             "_envelope.after",
-            "_envelope.source.lsn",
-            "_envelope.source.txId AS tx_id",
-            "_envelope.source.ts_ms AS commit_ms",
+            *(f"_envelope.source.{member} AS {name}" for name, member in members.items()),
         )
     )
 
 
+def mentioning(messages: DataFrame, word: str, times: int = 1) -> DataFrame:
+    """Skip the messages that cannot hold the JSON string ``word`` so many ``times``.
+
+    Searching text is far cheaper than parsing it, which pays off for jobs that look for rare
+    messages. No match is lost: a payload with Unicode escapes could spell anything and is kept.
+    """
+    text, token = F.col("msg_value").cast("string"), f'"{word}"'
+    has_enough = F.octet_length(F.substring_index(text, token, times)) < F.octet_length(text)
+    return messages.where(has_enough | text.contains("\\u"))
+
+
 def _typed_sql(image: str, field: Field) -> str:
     value = f"{image}.{field.name}"
     return parse_sql(value, field.type) if field.sent_as_text else value
@@ -55,9 +69,10 @@ def _typed_sql(image: str, field: Field) -> str:
 
 def with_typed_columns(decoded: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the table's columns: values from the after image, and ids from either image."""
-    values = {field.name: _typed_sql("after", field) for field in spec.fields}
-    ids = {name: f"coalesce(after.{name}, before.{name})" for name in spec.id_columns}
-    return decoded.selectExpr("*", *(f"{sql} AS {name}" for name, sql in (values | ids).items()))
+    parsed = {f.name: _typed_sql("after", f) for f in spec.fields if f.sent_as_text}
+    plain = {name: f"after.{name}" for name in spec.columns if name not in parsed}
+    plain |= {name: f"coalesce(after.{name}, before.{name})" for name in spec.id_columns}
+    return with_evaluated(decoded, parsed).selectExpr("*", *(f"{v} AS {n}" for n, v in plain.items()))
 
 
 def typed_image(image: str, spec: TableSpec) -> Column:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.rows import differing_columns
 from wakeline.messages import BROKER_ORDER, IS_UPSERT, POSITION
-from wakeline.operators.changes import latest
+from wakeline.operators.changes import latest, union_all
 from wakeline.operators.envelope import typed_image
 from wakeline.operators.graph import follow_links
 from wakeline.operators.ordered import following, max_before, previous, scan
+from wakeline.operators.positions import BLOCK, position_masks
 from wakeline.spec import TableSpec
 from wakeline.workspace import materialize
 
@@ -21,20 +22,37 @@ def next_offsets(messages: DataFrame) -> DataFrame:
 
 
 def find_gaps(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets that are missing between two messages of an ``entity``'s partition."""
-    positions = messages.select("entity", *POSITION, "msg_time").distinct()
-    neighbour = previous("struct(msg_offset, msg_time)")
+    """The ranges of offsets that are missing between two messages of an ``entity``'s partition.
+
+    Messages are first reduced to runs of consecutive offsets: one per block of 64 without a hole,
+    and single messages in the few blocks that have one.
+    """
+    ends = (
+        F.expr("min(msg_offset) AS first_offset"),
+        F.expr("max(msg_offset) AS last_offset"),
+        F.expr("min_by(msg_time, msg_offset) AS first_time"),
+        F.expr("max_by(msg_time, msg_offset) AS last_time"),
+    )
+    partition = ["entity", "msg_partition"]
+    blocks = materialize(position_masks(messages, ["entity"], *ends))
+    is_whole = F.expr("bit_count(mask) = last_offset - first_offset + 1")
+    singles = (
+        messages.selectExpr("*", f"{BLOCK} AS block")
+        .join(blocks.where(~is_whole), [*partition, "block"], "left_semi")
+        .groupBy(*partition, "msg_offset")
+        .agg(*ends)
+    )
+    runs = union_all([blocks.where(is_whole), singles]).drop("block", "mask", "msg_offset")
     return (
-        scan(positions, ["entity", "msg_partition"], ["msg_offset"], below=neighbour)
-        .where("below.msg_offset + 1 < msg_offset")
+        scan(runs, partition, ["first_offset"], below=previous("struct(last_offset, last_time)"))
+        .where("below.last_offset + 1 < first_offset")
         .selectExpr(
-            "entity",
-            "msg_partition",
-            "below.msg_offset + 1 AS first_missing",
-            "msg_offset - 1 AS last_missing",
-            "msg_offset - below.msg_offset - 1 AS missing",
-            "below.msg_time AS time_before",
-            "msg_time AS time_after",
+            *partition,
+            "below.last_offset + 1 AS first_missing",
+            "first_offset - 1 AS last_missing",
+            "first_offset - below.last_offset - 1 AS missing",
+            "below.last_time AS time_before",
+            "first_time AS time_after",
         )
     )
 

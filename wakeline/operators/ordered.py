@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.operators.skew import HotKeys, find_hot_keys
+from wakeline.operators.search import with_rank
+from wakeline.operators.skew import find_hot_keys
 from wakeline.workspace import materialize
 
 
@@ -37,12 +40,12 @@ class Fold:
         window = Window.partitionBy(*keys).orderBy(*map(direction, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    def summary(self, order: Sequence[str]) -> Column:
+    def summary(self, value: Column, order: Sequence[str]) -> Column:
         """What a whole slice passes on to its neighbours."""
         if self.aggregate is not _nearest:
-            return self.aggregate(self.value)
+            return self.aggregate(value)
         edge = F.min_by if self.ahead else F.max_by
-        return edge(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+        return edge(value, F.when(value.isNotNull(), F.struct(*order)))
 
 
 def _nearest(value: Column) -> Column:
@@ -83,19 +86,25 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fo
     """Add one column per fold, following each key's rows in ``order``.
 
     Rows are stored once and shuffled once. The summaries of hot keys' slices are broadcast; there
-    is one per slice, so their number is bounded like that of :class:`HotKeys`.
+    is one per slice, so their number is bounded by ``MAX_SLICES``.
     """
     rows = materialize(rows)
     hot = find_hot_keys(rows, keys, order)
     if hot.cuts is None:
         return rows.withColumns({n: f.along(f.value, keys, order) for n, f in folds.items()})
 
-    sliced = _with_slice(rows, hot, order)
+    with_cuts = rows.join(F.broadcast(hot.cuts), list(keys), "left")
+    sliced = with_rank(with_cuts, "_slice", f"struct({', '.join(order)})", "_cuts", hot.most_cuts)
     slice_keys = [*keys, "_slice"]
+    has_value = reduce(or_, (fold.value.isNotNull() for fold in folds.values()))
+    # Every slice needs a row to receive what is carried, even if it has nothing to pass on.
+    all_slices = hot.cuts.selectExpr(*keys, "explode(sequence(0, array_size(_cuts))) AS _slice")
     carried = (
-        sliced.where("_cuts IS NOT NULL")
+        sliced.where(F.col("_cuts").isNotNull() & has_value)
+        .select(*slice_keys, *order, *(fold.value.alias(name) for name, fold in folds.items()))
+        .unionByName(all_slices, allowMissingColumns=True)
         .groupBy(*slice_keys)
-        .agg(*(fold.summary(order).alias(name) for name, fold in folds.items()))
+        .agg(*(fold.summary(F.col(name), order).alias(name) for name, fold in folds.items()))
         .select(
             *slice_keys,
             *(f.along(F.col(n), keys, ["_slice"]).alias(f"_far_{n}") for n, f in folds.items()),
@@ -110,11 +119,3 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fo
             *(f.combine(F.col(n), F.col(f"_far_{n}")).alias(n) for n, f in folds.items()),
         )
     )
-
-
-def _with_slice(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``: how many of the key's boundaries a row has reached, by binary search."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(hot.most_cuts.bit_length())))
-    reached = f"get(_cuts, _found + _step - 1) <= struct({', '.join(order)})"
-    search = f"aggregate(array({steps}), 0, (_found, _step) -> _found + IF({reached}, _step, 0))"
-    return hot.attach(rows).selectExpr("*", f"IF(_cuts IS NULL, 0, {search}) AS _slice")

@@ -62,7 +62,9 @@ def observed_fields(logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
     )
     declared = [f"{spec.name}.{column}" for spec in logs for column in spec.columns]
     return (
-        layouts.selectExpr("*", "inline(layout) AS (field_name, stored_as)")
+        # An inner generator would make Spark push a second parse into the scan as a filter.
+        layouts.selectExpr("*", "inline_outer(layout) AS (field_name, stored_as)")
+        .where("field_name IS NOT NULL")
         .groupBy(
             "entity",
             "field_name",

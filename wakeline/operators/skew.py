@@ -6,17 +6,19 @@ are the same whatever the sample finds.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.session import MIN_SLICE_ROWS
+from wakeline.session import MIN_HOT_KEY_ROWS
 
-MAX_SLICES = 16_384
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 32
+MAX_SLICES = 65_536
+# A key that just counts as hot gets this many slices, so that slices spread evenly over tasks.
+_SLICES_PER_HOT_KEY = 8
+_SAMPLES_PER_SLICE = 8
 
 
 @dataclass(frozen=True)
@@ -32,10 +34,6 @@ class HotKeys:
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``_cuts`` to rows, null for ordinary keys."""
-        return rows.join(F.broadcast(self.cuts), self.keys, "left")
-
     def join(self, skewed: DataFrame, other: DataFrame, how: str) -> DataFrame:
         """An inner, left, semi or anti join that salts the hot keys of its left side.
 
@@ -46,12 +44,13 @@ class HotKeys:
             raise ValueError(f"a {how} join would expose the repeated rows of its right side")
         if self.cuts is None:
             return skewed.join(other, self.keys, how)
-        cuts = "coalesce(array_size(_cuts), 0)"
-        dealt = self.attach(skewed).selectExpr(
-            "* EXCEPT (_cuts)", f"pmod(hash({', '.join(skewed.columns)}), {cuts} + 1) AS _salt"
+        salts = F.broadcast(self.cuts.selectExpr(*self.keys, "array_size(_cuts) + 1 AS _salts"))
+        dealt = skewed.join(salts, self.keys, "left").selectExpr(
+            "* EXCEPT (_salts)",
+            f"pmod(xxhash64({', '.join(skewed.columns)}), coalesce(_salts, 1)) AS _salt",
         )
-        repeated = self.attach(other).selectExpr(
-            "* EXCEPT (_cuts)", f"explode(sequence(0, {cuts})) AS _salt"
+        repeated = other.join(salts, self.keys, "left").selectExpr(
+            "* EXCEPT (_salts)", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
         )
         return dealt.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
 
@@ -59,7 +58,7 @@ class HotKeys:
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), count: int | None = None
 ) -> HotKeys:
-    """Find the keys that fill two slices or more, with boundaries at quantiles of ``order``.
+    """Find the keys with over half a task's share of rows, and cut them at quantiles of ``order``.
 
     ``rows`` should be stored, since their key columns are read again, as they are to count them
     unless ``count`` is given.
@@ -69,18 +68,19 @@ def find_hot_keys(
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
-    slices = min(MAX_SLICES, tasks * _SLICES_PER_TASK)
-    slice_rows = max(MIN_SLICE_ROWS.get(spark), count // slices + 1)
-    if count < 2 * slice_rows:
+    most_hot_keys = min(2 * tasks, MAX_SLICES // _SLICES_PER_HOT_KEY)
+    hot_rows = max(MIN_HOT_KEY_ROWS.get(spark), count // most_hot_keys + 1)
+    if count < hot_rows:
         return HotKeys(list(keys))
 
     # The whole sample has about _SAMPLES_PER_SLICE * MAX_SLICES rows at most.
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
+    hot_samples = min(hot_rows, _SLICES_PER_HOT_KEY * _SAMPLES_PER_SLICE)
+    stride = math.ceil(hot_samples / _SLICES_PER_HOT_KEY)
     boundaries = (
-        rows.sample(stride / slice_rows, seed=0)
+        rows.sample(hot_samples / hot_rows, seed=0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*(order or keys)))).alias("_sample"))
-        .where(f"array_size(_sample) >= {2 * stride}")
+        .where(f"array_size(_sample) >= {hot_samples}")
         .selectExpr(*keys, f"filter(_sample, (row, i) -> i > 0 AND i % {stride} = 0) AS _cuts")
     )
     # Fetched once, so that every use sees the same boundaries even if a task is run again.

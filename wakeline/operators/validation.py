@@ -69,8 +69,8 @@ def _first_broken_sql(rules: Sequence[Rule]) -> str:
     return f"CASE {branches} END"
 
 
-def validate(messages: DataFrame, spec: TableSpec) -> DataFrame:
-    """Decode, type and label every message of a batch or stream.
+def validate(messages: DataFrame, spec: TableSpec, *wanted: str) -> DataFrame:
+    """Decode, type and label every message of a batch or stream; see ``decode`` for ``wanted``.
 
     Adds ``error_type`` (null if valid), ``quarantine_type`` (the first target rule that a valid
     message breaks) and ``is_change`` (whether replication applies the message).
@@ -78,7 +78,7 @@ def validate(messages: DataFrame, spec: TableSpec) -> DataFrame:
     further = target_rules(spec)
     blocking = [r for r in further if spec.require_after_image or r != MISSING_AFTER_IMAGE]
     return (
-        with_typed_columns(decode(messages, spec), spec)
+        with_typed_columns(decode(messages, spec, *wanted), spec)
         .selectExpr("*", f"{_first_broken_sql(validation_rules(spec))} AS error_type")
         .selectExpr(
             "*",

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.catalog import INVENTORY, PARENT_TABLES, PRODUCTS, TABLES
 from wakeline.operators import integrity, reconcile
-from wakeline.operators.changes import by_entity
+from wakeline.operators.changes import by_entity, read_changes
 from wakeline.operators.dead_letters import letters_by_key
-from wakeline.operators.envelope import decode, encode, with_typed_columns
+from wakeline.operators.envelope import decode, encode, mentioning, with_typed_columns
 from wakeline.operators.log_health import renumbering_chains
 from wakeline.operators.merge import delete_keys
 from wakeline.session import concurrently
@@ -43,7 +43,9 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_change_chains(spark: SparkSession, data_dir: str, spec: TableSpec = INVENTORY) -> DataFrame:
     """Follow changed ids to their final one, to find the rows that replication leaves behind."""
-    return renumbering_chains(Dataset(spark, data_dir).changes(spec, "before", "after"), spec)
+    log = Dataset(spark, data_dir).archive(spec).read(spark)
+    with_two_keys = mentioning(log, spec.key, times=2)
+    return renumbering_chains(read_changes(with_two_keys, spec, "before", "after"), spec)
 
 
 def sweep_after_snapshot(

@@ -60,7 +60,7 @@ def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def replication_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per day and exactly, how long changes took from their commit to the replica."""
     data = Dataset(spark, data_dir)
-    return consumer.daily_latency(change_headers(data.logs()), data.batch_marks())
+    return consumer.daily_latency(change_headers(data.logs(), "commit_ms"), data.batch_marks())
 
 
 def stream_update_bursts(
@@ -78,7 +78,7 @@ def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate hourly percentiles of the connector's delay, which reveal its outages."""
-    return sketches.capture_lag(change_headers(Dataset(spark, data_dir).logs()))
+    return sketches.capture_lag(change_headers(Dataset(spark, data_dir).logs(), "commit_ms"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:

@@ -12,6 +12,7 @@ from wakeline.messages import POSITION
 from wakeline.operators import transactions
 from wakeline.operators.changes import by_entity, change_headers
 from wakeline.operators.consumer import cascade_delays
+from wakeline.operators.envelope import mentioning
 from wakeline.session import concurrently
 from wakeline.sinks.store import Store, Table
 from wakeline.sources.dataset import Dataset
@@ -22,18 +23,19 @@ from wakeline.workspace import materialize, output_folder, scratch_scope
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reassemble source transactions, with their size and how far their messages spread."""
-    return transactions.summarize(change_headers(Dataset(spark, data_dir).logs()), TABLES)
+    return transactions.summarize(change_headers(Dataset(spark, data_dir).logs(), "tx_id"), TABLES)
 
 
 def transaction_apply_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each hour's transactions into independent sets that can be applied in parallel."""
-    return transactions.apply_groups(change_headers(Dataset(spark, data_dir).logs()))
+    return transactions.apply_groups(change_headers(Dataset(spark, data_dir).logs(), "tx_id"))
 
 
 def cascade_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long cascaded inventory deletes trail the delete of their parent."""
     data = Dataset(spark, data_dir)
-    return cascade_delays(change_headers(data.logs()), data.batch_marks(), INVENTORY)
+    logs = {spec: mentioning(log, "d") for spec, log in data.archives().items()}
+    return cascade_delays(change_headers(logs, "tx_id"), data.batch_marks(), INVENTORY)
 
 
 def _cut_table(spec: TableSpec) -> Table:

@@ -25,8 +25,11 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A hot key is never cut into slices of fewer rows than this.
-MIN_SLICE_ROWS = Setting("spark.wakeline.minSliceRows", 10_000)
+# A key with fewer rows than this is never treated as hot.
+MIN_HOT_KEY_ROWS = Setting("spark.wakeline.minHotKeyRows", 32_000)
+
+# A reader's progress marks are broadcast if there are no more than this, and shuffled otherwise.
+MAX_BROADCAST_MARKS = Setting("spark.wakeline.maxBroadcastMarks", 500_000)
 
 # Stored data up to this size is rewritten by a merge instead of being left beside the new rows.
 REWRITE_BELOW_BYTES = Setting("spark.wakeline.rewriteBelowBytes", 32 << 20)

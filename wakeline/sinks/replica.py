@@ -49,14 +49,14 @@ class ParquetReplica:
                 tables.replace(self._table, seed_versions(rows, self.spec))
 
     def merge(self, versions: DataFrame) -> int:
-        """Apply one batch of row versions atomically. Returns 0, as nothing is retried."""
+        """Apply one row version per key atomically. Returns 0, as nothing is retried."""
         with self.store.transaction() as tables:
-            tables.merge(self._table, versions)
+            tables.merge(self._table, versions, one_per_key=True)
         return 0
 
     def rebuild(self, versions: DataFrame, next_offsets: DataFrame) -> None:
-        """Replace the whole content, together with the offsets at which a stream takes over."""
-        content = {self._table: self._table.combine(versions), _NEXT_OFFSETS: next_offsets}
+        """Replace all content by one version per key, and record where a stream takes over."""
+        content = {self._table: versions, _NEXT_OFFSETS: next_offsets}
         with self.store.transaction() as tables:
             writes = [partial(tables.replace, table, rows) for table, rows in content.items()]
             concurrently(self.store.spark, writes)

@@ -73,7 +73,8 @@ class Snapshot:
         """One row per key, hidden ones included.
 
         ``among`` holds some of the key columns and picks the rows to combine, so that looking up
-        a batch's keys does not aggregate the whole table.
+        a batch's keys does not aggregate the whole table. If it comes from stored rows, Spark
+        knows its size and broadcasts it when small.
         """
         parts = self.parts.get(table.name, [])
         rows = self._scan(table, parts)
@@ -120,8 +121,8 @@ class Transaction(Snapshot):
         """Make ``rows``, one per key, the table's whole content."""
         self.parts[table.name] = [self._write(table, rows)]
 
-    def merge(self, table: Table, rows: DataFrame) -> None:
-        """Combine ``rows`` with the table's content.
+    def merge(self, table: Table, rows: DataFrame, one_per_key: bool = False) -> None:
+        """Combine ``rows`` with the table's content. Promising ``one_per_key`` may save a shuffle.
 
         They are rewritten together with the newest parts, back to the oldest that is either small
         or outweighed by those after it. A small table is thus always one folder, while a large
@@ -136,8 +137,9 @@ class Transaction(Snapshot):
             kept += 1
         stored = self._scan(table, parts[kept:])
         merged = stored.unionByName(rows.select(stored.columns))
-        part = self._write(table, table.combine(merged) if table.combine else merged)
-        self.parts[table.name] = [*parts[:kept], part]
+        if table.combine and (parts[kept:] or not one_per_key):
+            merged = table.combine(merged)
+        self.parts[table.name] = [*parts[:kept], self._write(table, merged)]
 
     def _write(self, table: Table, rows: DataFrame) -> Part:
         spark = self._store.spark

@@ -37,7 +37,8 @@ class FolderTopics:
     root: str
 
     def publish(self, topic: str, records: DataFrame) -> None:
-        records.select("value").write.mode("append").text(f"{self.root}/{topic}")
+        # Rejects are a thin share of every task's rows; rebalancing avoids a tiny file from each.
+        records.select("value").hint("rebalance").write.mode("append").text(f"{self.root}/{topic}")
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """Every record published so far, as ``value``."""

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline import files
@@ -18,6 +19,7 @@ from wakeline.streaming.runner import checkpointed, start_batches
 
 _FOLDER_COLUMNS = ["entity", "msg_date"]
 _ARCHIVE_SCHEMA = f"{LOG_SCHEMA}, entity string, msg_date date"
+_MIN_FILE_ROWS = 10_000
 
 # Keeps streaming state on the executors' disks and checkpoints only what a batch changed.
 _STATE_ON_DISK = {
@@ -53,26 +55,26 @@ class LogArchive:
     def add(self, messages: DataFrame, _batch_id: int = 0) -> None:
         """Store those of a batch's messages, tagged with ``entity``, that are not stored yet."""
         dated = messages.withColumn("msg_date", utc_date("msg_time"))
+        days = dated.groupBy("entity", F.col("msg_date").cast("string")).count().collect()
+        folders = [f"{self.path}/entity={entity}/msg_date={day}" for entity, day, _ in days]
+
         identity = [*_FOLDER_COLUMNS, *POSITION]
         missing = dated.dropDuplicates(identity)
-        if touched := self._existing_folders(dated):
+        if touched := [folder for folder in folders if files.exists(self.spark, folder)]:
             reader = self.spark.read.schema(_ARCHIVE_SCHEMA).option("basePath", self.path)
             missing = missing.join(reader.parquet(*touched).select(identity), identity, "left_anti")
-        # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        writer = missing.hint("rebalance", *_FOLDER_COLUMNS).write.mode("append")
-        writer.partitionBy(*_FOLDER_COLUMNS).parquet(self.path)
+
+        # Every task writes to every folder. Payloads are shuffled a second time only if that
+        # would make the files small.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if sum(rows for _, _, rows in days) < _MIN_FILE_ROWS * tasks * len(folders):
+            missing = missing.hint("rebalance", *_FOLDER_COLUMNS)
+        missing.write.mode("append").partitionBy(*_FOLDER_COLUMNS).parquet(self.path)
 
     def read(self) -> DataFrame:
         paths = [self.path] if files.exists(self.spark, self.path) else []
         return self.spark.read.schema(_ARCHIVE_SCHEMA).parquet(*paths)
 
-    def _existing_folders(self, dated: DataFrame) -> list[str]:
-        if not files.exists(self.spark, self.path):
-            return []
-        days = dated.selectExpr("entity", "CAST(msg_date AS string)").distinct().collect()
-        folders = (f"{self.path}/entity={entity}/msg_date={day}" for entity, day in days)
-        return [folder for folder in folders if files.exists(self.spark, folder)]
-
 
 @dataclass(frozen=True)
 class DeduplicatedFeed:

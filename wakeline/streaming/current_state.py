@@ -155,7 +155,8 @@ class EnrichedInventory(StreamingView):
         merges = [partial(tables.merge, _REPLICAS[spec], rows) for spec, rows in incoming.items()]
         concurrently(self.spark, merges)
         affected = union_all(self._affected(tables, *changed) for changed in incoming.items())
-        self._refresh(tables, materialize(tables.state(_STOCK, among=affected.distinct())))
+        stock = tables.state(_STOCK, among=materialize(affected.distinct()))
+        self._refresh(tables, materialize(stock))
 
     def read(self) -> DataFrame:
         return self.store.snapshot().read(self._VIEW).drop("is_deleted", "revision")

@@ -24,7 +24,7 @@ class BatchReport:
     """One applied batch.
 
     ``upserts`` and ``deletes`` count keys by their latest change in the batch, whether or not the
-    row existed. The other counts are of delivered rows. Instants are epoch milliseconds.
+    row existed. Only ``input_rows`` includes repeated deliveries. Instants are epoch milliseconds.
     """
 
     entity: str

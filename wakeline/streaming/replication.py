@@ -12,9 +12,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.messages import LOG_GENERATION, LOG_SCHEMA, SNAPSHOT_GENERATION
+from wakeline.messages import IS_DELETE, IS_UPSERT, LOG_GENERATION, LOG_SCHEMA, SNAPSHOT_GENERATION
 from wakeline.operators import validation
-from wakeline.operators.changes import as_versions, flatten, latest_changes
+from wakeline.operators.changes import as_versions, condense, flatten
 from wakeline.operators.dead_letters import to_records
 from wakeline.operators.envelope import snapshot_messages
 from wakeline.operators.log_health import next_offsets
@@ -78,18 +78,18 @@ class Replication:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         spec = self.spec
-        deciding = latest_changes(flatten(batch, spec), spec)
-        with cached(batch), cached(as_versions(deciding, spec, self.generation)) as versions:
-            counts = _count(batch, versions)
+        with cached(condense(batch, spec)) as condensed:
+            counts = _count(condensed)
+            versions = as_versions(flatten(condensed, spec), spec, self.generation)
 
             def merge() -> int:
                 return self.replica.merge(versions) if counts["upserts"] + counts["deletes"] else 0
 
             writes = [merge]
             if counts["dead_letters"]:
-                writes.append(partial(_publish_invalid, batch, spec, self.rejects))
+                writes.append(partial(_publish_invalid, condensed, spec, self.rejects))
             if counts["quarantined"]:
-                writes.append(partial(_publish_held_back, batch, spec, self.rejects))
+                writes.append(partial(_publish_held_back, condensed, spec, self.rejects))
             retries = concurrently(batch.sparkSession, writes)[0]
 
         report = BatchReport(
@@ -144,10 +144,10 @@ def backfill(messages: DataFrame, replica: ParquetReplica, rejects: Topics) -> N
     """
     spec = replica.spec
     with scratch_scope():
-        labelled = materialize(_label(messages, spec))
-        publishers = (_publish_invalid, _publish_held_back)
-        concurrently(labelled.sparkSession, [partial(p, labelled, spec, rejects) for p in publishers])
-        replica.rebuild(as_versions(flatten(labelled, spec), spec), next_offsets(labelled))
+        condensed = materialize(condense(_label(messages, spec), spec))
+        writes = [partial(w, condensed, spec, rejects) for w in (_publish_invalid, _publish_held_back)]
+        concurrently(messages.sparkSession, writes)
+        replica.rebuild(as_versions(flatten(condensed, spec), spec), next_offsets(messages))
 
 
 def start_dead_letters(
@@ -174,19 +174,13 @@ def _publish_held_back(labelled: DataFrame, spec: TableSpec, rejects: Topics) ->
     rejects.publish(spec.quarantine_topic, to_records(validation.held_back(labelled)))
 
 
-def _count(batch: DataFrame, versions: DataFrame) -> dict[str, int]:
-    """A batch's figures, in the one job that also fills both caches."""
-    return (
-        batch.selectExpr("msg_time", "is_change", "error_type")
-        .unionByName(versions.select("is_deleted"), allowMissingColumns=True)
-        .selectExpr(
-            "count(is_change) AS input_rows",
-            "count(error_type) AS dead_letters",
-            "count_if(error_type IS NULL AND NOT is_change) AS quarantined",
-            "count_if(NOT is_deleted) AS upserts",
-            "count_if(is_deleted) AS deletes",
-            "unix_millis(max(msg_time)) AS newest_message_ms",
-        )
-        .first()
-        .asDict()
+def _count(condensed: DataFrame) -> dict[str, int]:
+    figures = condensed.selectExpr(
+        "coalesce(sum(deliveries), 0) AS input_rows",
+        f"count_if(is_change AND {IS_UPSERT}) AS upserts",
+        f"count_if(is_change AND {IS_DELETE}) AS deletes",
+        "count(error_type) AS dead_letters",
+        "count_if(error_type IS NULL AND NOT is_change) AS quarantined",
+        "unix_millis(max(newest)) AS newest_message_ms",
     )
+    return figures.first().asDict()

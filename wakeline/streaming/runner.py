@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.workspace import scratch_scope
 
+_RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def checkpointed(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that resumes from ``checkpoint``.
@@ -31,6 +33,9 @@ def start_batches(
     """Hand each micro-batch and its id to ``handle``, which may see one again after a crash."""
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        # A stream has a session of its own, so this does not reach the caller's. It lets small
+        # cached batches shrink to a few partitions, and so be written as a few files.
+        batch.sparkSession.conf.set(_RESIZE_CACHED_PARTITIONS, "true")
         with scratch_scope():
             handle(batch, batch_id)
 

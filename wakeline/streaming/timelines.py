@@ -8,7 +8,6 @@ timeline that the batch can affect.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,15 +34,14 @@ _RANK = f"struct({', '.join(BROKER_ORDER)})"
 def _with_stored_tails(
     tables: Transaction, seen: Table, batch: DataFrame, is_barrier: str
 ) -> DataFrame:
-    """A batch's distinct changes, and the stored ones of the same rows that they may affect.
+    """A stored batch of distinct changes, with the earlier ones that they may affect.
 
     A row's tail begins at the last stored change that precedes all of its new ones and meets the
     SQL predicate ``is_barrier``, which can use ``earliest_new_time``. Nothing before a barrier
     may depend on the new changes. Without a barrier the tail is the whole timeline.
     """
     if not tables.has(seen):
-        return batch.distinct()
-    batch = materialize(batch.distinct())
+        return batch
     arrivals = materialize(
         batch.groupBy("inventory_id").agg(
             F.expr(f"min({_RANK}) AS lowest_new_rank"), F.expr("min(msg_time) AS earliest_new_time")
@@ -78,6 +76,7 @@ class InventoryHistory(_InventoryTimeline):
     )
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
+        batch = materialize(batch.distinct())
         # Periods before a change that was sent no later than all new ones cannot be shortened.
         tails = _with_stored_tails(tables, self._PERIODS, batch, "msg_time <= earliest_new_time")
         revise(tables, self._PERIODS, with_periods(tails, INVENTORY))
@@ -101,13 +100,16 @@ class Stockouts(_InventoryTimeline):
     )
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
-        batch = materialize(batch)
+        batch = materialize(batch.distinct())
         tails = _with_stored_tails(tables, self._CHANGES, batch, f"NOT {IS_OUT_OF_STOCK}")
 
         def publish_spells() -> None:
             revise(tables, self._SPELLS, mark_stockouts(tails))
 
-        concurrently(self.spark, [publish_spells, partial(tables.merge, self._CHANGES, batch)])
+        def remember_changes() -> None:
+            tables.merge(self._CHANGES, batch, one_per_key=True)
+
+        concurrently(self.spark, [publish_spells, remember_changes])
 
     def read(self) -> DataFrame:
         return self.store.snapshot().read(self._SPELLS).drop("starts_spell", "revision")

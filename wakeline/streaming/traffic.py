@@ -13,6 +13,7 @@ from wakeline.catalog import INVENTORY, PRODUCTS
 from wakeline.functions.instants import micros, micros_between, period_number
 from wakeline.messages import IS_DELETE, IS_UPSERT, POSITION
 from wakeline.operators.changes import by_entity, headers, read_changes, union_all
+from wakeline.operators.envelope import mentioning
 from wakeline.operators.skew import skew_join
 from wakeline.operators.validation import MALFORMED_PAYLOAD
 from wakeline.session import concurrently
@@ -168,7 +169,8 @@ class ParentChildArrivals(StreamingView):
         self.tolerance = tolerance
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        changes = by_entity({spec: read_changes(logs[spec], spec) for spec in (PRODUCTS, INVENTORY)})
+        creates = {spec: mentioning(logs[spec], "c") for spec in (PRODUCTS, INVENTORY)}
+        changes = by_entity({spec: read_changes(log, spec) for spec, log in creates.items()})
         period = period_number("msg_time", self.tolerance).alias("period")
         return changes.where("op = 'c'").select(
             "entity", *POSITION, "msg_time", "product_id", "inventory_id", period

@@ -78,7 +78,7 @@ def revised_table(name: str, schema: str, keys: tuple[str, ...], visible: str =
 
 def revise(tables: Transaction, table: Table, rows: DataFrame) -> None:
     """Insert or overwrite rows, one per key, in a :func:`revised_table`."""
-    tables.merge(table, rows.selectExpr("*", f"{tables.version:d}L AS revision"))
+    tables.merge(table, rows.selectExpr("*", f"{tables.version:d}L AS revision"), one_per_key=True)
 
 
 _SEEN_KEYS = ("entity", "msg_partition", "block")

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from wakeline.files import OwnedFolder
 from wakeline.session import concurrently, is_single_process
 
 _scratch: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,9 +55,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table is columnar, so later passes read only the columns they need. It lasts until the
     enclosing :func:`scratch_scope` ends, or else until the application does.
     """
+    if rows in _materialized:
+        return rows
     spark = rows.sparkSession
     folder = OwnedFolder(spark, shared_root(spark), "scratch")
     stored = save(rows, folder.path)
+    _materialized.add(stored)
     scope = _scratch.get()
     if scope is None:
         folder.remove_at_exit()
