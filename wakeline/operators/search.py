@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from wakeline.functions.parsing import with_evaluated
 
 
 def with_rank(rows: DataFrame, name: str, value: str, ascending: str, longest: int) -> DataFrame:
@@ -14,8 +15,9 @@ def with_rank(rows: DataFrame, name: str, value: str, ascending: str, longest: i
     The search is a chain of projections rather than a higher-order function. That keeps it in one
     generated stage with the broadcast join that supplies the array, which is then not copied.
     """
-    rows = rows.withColumn(name, F.lit(0))
+    rows = rows.selectExpr("*", "0 AS _rank")
     for bit in reversed(range(longest.bit_length())):
-        reached = f"get({ascending}, {name} + {(1 << bit) - 1}) <= {value}"
-        rows = rows.withColumn(name, F.expr(f"{name} + IF({reached}, {1 << bit}, 0)"))
-    return rows
+        reached = f"get({ascending}, _rank + {(1 << bit) - 1}) <= {value}"
+        rows = rows.selectExpr("* EXCEPT (_rank)", f"_rank + IF({reached}, {1 << bit}, 0) AS _rank")
+    # A filter that was pushed down the chain would double in size with every step.
+    return with_evaluated(rows, {name: "_rank"}).drop("_rank")
