@@ -45,3 +45,4 @@ INVENTORY = TableSpec(
 
 PARENT_TABLES = (PRODUCTS, WAREHOUSES)
 TABLES = (*PARENT_TABLES, INVENTORY)
+TABLES_BY_NAME = {spec.name: spec for spec in TABLES}

@@ -213,6 +213,6 @@ def replicate_added_column(
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "added-column")
     log, is_early = data.log(PRODUCTS), F.col("msg_time") < added_at
     _deliver_and_run(_drill(data, PRODUCTS, folder), log.where(is_early))
-    extended = _drill(data, PRODUCTS.with_field(added), folder)
+    extended = _drill(data, PRODUCTS.with_fields(added), folder)
     _deliver_and_run(extended, log.where(~is_early))
     return extended.replica.read()

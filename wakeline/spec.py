@@ -135,6 +135,6 @@ class TableSpec:
         """Where valid messages go that cannot be applied."""
         return f"{self.dead_letter_topic.removesuffix('.dlq')}.quarantine"
 
-    def with_field(self, field: Field) -> TableSpec:
-        """The same table with one more column."""
-        return replace(self, fields=(*self.fields, field))
+    def with_fields(self, *added: Field) -> TableSpec:
+        """The same table with more columns."""
+        return replace(self, fields=(*self.fields, *added))
