@@ -104,12 +104,16 @@ class Deployment:
         )
 
     def _source(self, spec: TableSpec, replica: Replica) -> MessageSource:
+        backfilled = replica.next_offsets() if isinstance(replica, ParquetReplica) else {}
+        if spec.name in self.generations:
+            # The offsets of a recreated topic have nothing to do with those of a backfill.
+            backfilled = {}
+
         def kafka(**settings: Any) -> KafkaSource:
-            backfilled = replica.next_offsets() if isinstance(replica, ParquetReplica) else {}
             return KafkaSource(topic=spec.topic, start_offsets=backfilled, **settings)
 
         def folder(root: str, **settings: Any) -> FolderSource:
-            return FolderSource(f"{root}/{spec.topic}", **settings)
+            return FolderSource(f"{root}/{spec.topic}", start_offsets=backfilled, **settings)
 
         return _choose("source", self.source, kafka=kafka, folder=folder)
 

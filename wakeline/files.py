@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, *paths: str) -> list[str]:
+    """Those of the paths that exist, for outputs that may not have been written yet."""
+    return [path for path in paths if exists(spark, path)]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isFile(location)

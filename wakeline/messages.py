@@ -11,6 +11,9 @@ LOG_SCHEMA = (
 )
 LOG_COLUMNS = ("msg_offset", "msg_partition", "topic", "msg_key", "msg_value", "msg_time")
 
+# Tasks share a file only at row groups, and payloads are costly to parse, so logs get small ones.
+LOG_WRITE_OPTIONS = {"parquet.block.size": str(4 << 20)}
+
 POSITION = ("msg_partition", "msg_offset")
 
 # Ways to rank the changes of one key; the greatest wins and null ranks lowest.

@@ -103,7 +103,8 @@ def _with_expectation(hours: DataFrame) -> DataFrame:
     weekday = Window.partitionBy("entity", F.pmod("day", F.lit(7)))
 
     deciles = F.percentile("seen", [0.1, 0.5, 0.9]).over(time_of_day)
-    clipped = F.expr("IF(is_training, least(greatest(seen, floor(range[0])), ceil(range[2])), NULL)")
+    within_range = F.expr("least(greatest(seen, floor(range[0])), ceil(range[2]))")
+    clipped = F.when(F.col("is_training"), within_range)
     usual = F.sum(F.expr("IF(is_training, shape, NULL)")).over(day)
     minimum = F.expr(f"IF(NOT is_training AND range[1] >= {_BUSY_MESSAGES}, 0.5D, 0D)")
     factor = F.coalesce(F.percentile("day_factor", 0.5).over(weekday), F.lit(1.0))

@@ -91,23 +91,24 @@ def batch_counts(headers: DataFrame, marks: DataFrame) -> DataFrame:
     return recorded.join(batches, ["topic", "batch_id"], "left").fillna(0)
 
 
+def committed_offsets(marks: DataFrame) -> DataFrame:
+    """Per marked partition, the offset below which all is committed; 0 if nothing is."""
+    offset = "coalesce(max(IF(committed_at IS NULL, NULL, end_offset)), 0) AS committed_offset"
+    return marks.groupBy(*_PARTITION).agg(F.expr(offset))
+
+
 def backlog(messages: DataFrame, marks: DataFrame) -> DataFrame:
     """Per partition, the messages (tagged with ``entity``) that no committed batch has read."""
-    committed = (
-        marks.where("committed_at IS NOT NULL")
-        .groupBy(*_PARTITION)
-        .agg(F.max("end_offset").alias("committed_offset"))
-    )
-    # One row per broker partition, so small enough to broadcast however long the logs are.
-    located = messages.join(F.broadcast(committed), _PARTITION, "left").fillna(
-        0, "committed_offset"
-    )
-    ends = located.groupBy(*_PARTITION, "committed_offset").agg(
-        F.max("msg_offset").alias("latest_offset")
+    committed = committed_offsets(marks)
+    sized = messages.selectExpr(
+        "entity", "topic", *POSITION, "msg_time", "octet_length(msg_value) AS size"
     )
+    if committed.count() <= MAX_BROADCAST_MARKS.get(marks.sparkSession):
+        located = sized.join(F.broadcast(committed), _PARTITION, "left")
+    else:
+        located = skew_join(sized, committed, _PARTITION, "left")
     pending = (
-        located.where("msg_offset >= committed_offset")
-        .selectExpr("entity", "topic", *POSITION, "msg_time", "octet_length(msg_value) AS size")
+        located.where("msg_offset >= coalesce(committed_offset, 0)")
         .distinct()
         .groupBy(*_PARTITION)
         .agg(
@@ -116,7 +117,14 @@ def backlog(messages: DataFrame, marks: DataFrame) -> DataFrame:
             F.expr("min(msg_time) AS oldest_pending"),
         )
     )
-    return ends.join(pending, _PARTITION, "left").fillna(0, ["pending", "pending_bytes"])
+    return (
+        messages.groupBy(*_PARTITION)
+        .agg(F.max("msg_offset").alias("latest_offset"))
+        .join(committed, _PARTITION, "left")
+        .select(*_PARTITION, "committed_offset", "latest_offset")
+        .join(pending, _PARTITION, "left")
+        .fillna(0, ["committed_offset", "pending", "pending_bytes"])
+    )
 
 
 def daily_latency(

@@ -72,7 +72,8 @@ def with_typed_columns(decoded: DataFrame, spec: TableSpec) -> DataFrame:
     parsed = {f.name: _typed_sql("after", f) for f in spec.fields if f.sent_as_text}
     plain = {name: f"after.{name}" for name in spec.columns if name not in parsed}
     plain |= {name: f"coalesce(after.{name}, before.{name})" for name in spec.id_columns}
-    return with_evaluated(decoded, parsed).selectExpr("*", *(f"{v} AS {n}" for n, v in plain.items()))
+    lifted = (f"{sql} AS {name}" for name, sql in plain.items())
+    return with_evaluated(decoded, parsed).selectExpr("*", *lifted)
 
 
 def typed_image(image: str, spec: TableSpec) -> Column:

@@ -94,5 +94,5 @@ def estimate_drift(
     return tallies.selectExpr(
         f"{source_rows}L AS source_rows",
         "count_if(is_drawn) AS sampled_rows",
-        "try_divide(count_if(is_drawn) - count_if(NOT is_drawn), count_if(is_drawn)) AS drift_share",
+        "try_divide(sum(IF(is_drawn, 1, -1)), count_if(is_drawn)) AS drift_share",
     ).where("sampled_rows > 0")

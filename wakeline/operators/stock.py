@@ -30,7 +30,7 @@ def movements(changes: DataFrame) -> DataFrame:
         "op",
         f"IF({IS_UPSERT}, struct(product_id, warehouse_id), NULL) AS place",
         f"IF({IS_UPSERT}, quantity, 0L) AS held",
-    )
+    ).distinct()
     entries = """array(
         struct(place AS site, held - IF(place <=> prior.place, prior.held, 0) AS delta),
         struct(prior.place AS site, IF(place <=> prior.place, 0, -prior.held) AS delta)
@@ -43,7 +43,7 @@ def movements(changes: DataFrame) -> DataFrame:
         ELSE 'issue'
     END"""
     return (
-        scan(steps.distinct(), ["inventory_id"], BROKER_ORDER, prior=previous("struct(place, held)"))
+        scan(steps, ["inventory_id"], BROKER_ORDER, prior=previous("struct(place, held)"))
         .selectExpr("*", f"inline({entries})")
         .where("delta != 0")
         .selectExpr(*POSITION, "site.*", "inventory_id", "msg_time", "delta", f"{kind} AS kind")

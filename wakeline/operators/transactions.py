@@ -71,7 +71,8 @@ def apply_groups(headers: DataFrame) -> DataFrame:
         .agg(F.min("tx_id").alias("least_tx_id"), F.count("*").alias("transactions"))
         .where("transactions > 1")
     )
-    links = skew_join(touches, shared_rows, row, "inner").selectExpr("tx_id AS a", "least_tx_id AS b")
+    contested = skew_join(touches, shared_rows, row, "inner")
+    links = contested.selectExpr("tx_id AS a", "least_tx_id AS b")
     followers = connected_components(links).selectExpr("node AS tx_id", "root AS group_id")
 
     sizes = followers.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))

@@ -5,7 +5,7 @@ SELECT entity, msg_date, applied, unapplied,
 FROM (
     SELECT entity, (msg_time AT TIME ZONE 'UTC')::DATE AS msg_date,
         count(committed_at) AS applied, count(*) - count(committed_at) AS unapplied,
-        list_sort(list(epoch_ms(committed_at) - commit_ms), 'ASC', 'NULLS LAST') AS sorted
+        list_sort(list(epoch_us(committed_at) // 1000 - commit_ms), 'ASC', 'NULLS LAST') AS sorted
     FROM changes LEFT JOIN placements USING (entity, msg_partition, msg_offset)
     WHERE op <> 'r' AND commit_ms IS NOT NULL
     GROUP BY ALL

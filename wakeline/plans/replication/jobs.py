@@ -17,6 +17,7 @@ from wakeline.catalog import INVENTORY, PRODUCTS, TABLES, WAREHOUSES
 from wakeline.jdbc import Database
 from wakeline.messages import POSITION, SNAPSHOT_GENERATION, SOURCE_ORDER
 from wakeline.operators.changes import by_entity, read_changes
+from wakeline.operators.consumer import committed_offsets
 from wakeline.session import concurrently
 from wakeline.sinks.database import DatabaseReplica
 from wakeline.sources.dataset import Dataset
@@ -108,17 +109,18 @@ def replicate_to_database(
     url: str | None = None,
     properties: Mapping[str, str] | None = None,
     batches: int = 2,
+    spec: TableSpec = PRODUCTS,
 ) -> DataFrame:
-    """Replicate the products into a relational table, and return that table as read back.
+    """Replicate a change stream into a relational table, and return that table as read back.
 
     Without a JDBC ``url`` the target is an embedded database, which works only in local mode.
     """
     database = Database(spark, url, properties or {}) if url else Database.embedded(spark)
     folder = output_folder(spark, out_dir, "database")
-    source = Dataset(spark, data_dir).log_source(PRODUCTS)
-    limited = source.in_batches(spark, batches, f"{folder}/inbox")
-    target = DatabaseReplica(database, PRODUCTS)
-    job = Replication.in_folder(spark, PRODUCTS, limited, folder)
+    source = Dataset(spark, data_dir).log_source(spec)
+    limited = source.in_batches(spark, batches, f"{folder}/inbox/{spec.name}")
+    target = DatabaseReplica(database, spec)
+    job = Replication.in_folder(spark, spec, limited, folder)
     replicate(spark, [replace(job, replica=target)])
     return target.read()
 
@@ -158,13 +160,29 @@ def backfill_inventory(spark: SparkSession, data_dir: str, out_dir: str | None =
     return job.replica.read()
 
 
+def purge_delete_markers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TableSpec = INVENTORY
+) -> DataFrame:
+    """Catch a replica up, then drop the delete markers that no late change can need any more.
+
+    Those lie below the offset that the reader has committed in every partition. Returns all the
+    markers that the replica had, and whether each was ``purged``.
+    """
+    (job,) = _catch_up(spark, data_dir, out_dir, [spec])
+    marks = Dataset(spark, data_dir).batch_marks().where(F.col("topic") == spec.topic)
+    markers = job.replica.delete_markers()
+    job.replica.purge(committed_offsets(marks).agg(F.min("committed_offset")).first()[0] or 0)
+    kept = job.replica.delete_markers().selectExpr(spec.key, "false AS purged")
+    return markers.join(kept, spec.key, "left").fillna(True, "purged")
+
+
 def _drill(data: Dataset, spec: TableSpec, folder: str) -> Replication:
     """A seeded replication that reads an inbox, to which a drill delivers the log in parts."""
     return _seeded(data, spec, FolderSource(f"{folder}/inbox"), folder)
 
 
 def _deliver_and_run(job: Replication, messages: DataFrame) -> None:
-    messages.write.mode("append").parquet(job.source.path)
+    job.source.deliver(messages)
     replicate(messages.sparkSession, [job])
 
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wakeline.messages import ORDER_TYPES
+from wakeline.messages import LOG_GENERATION, ORDER_TYPES
 from wakeline.operators.changes import latest, seed_versions, version_columns
 from wakeline.session import concurrently
-from wakeline.sinks.store import Store, Table
+from wakeline.sinks.store import Snapshot, Store, Table
 from wakeline.spec import TableSpec
 
 _NEXT_OFFSETS = Table("next_offsets", "msg_partition int, next_offset bigint")
+_FLOOR = Table("purge_floor", "generation int, rank bigint")
 
 
 def replica_table(spec: TableSpec) -> Table:
@@ -51,9 +53,24 @@ class ParquetReplica:
     def merge(self, versions: DataFrame) -> int:
         """Apply one row version per key atomically. Returns 0, as nothing is retried."""
         with self.store.transaction() as tables:
+            if tables.has(_FLOOR):
+                versions = versions.where(self._reaches_floor(tables))
             tables.merge(self._table, versions, one_per_key=True)
         return 0
 
+    def purge(self, below: int, generation: int = LOG_GENERATION) -> None:
+        """Rewrite the replica as one folder, without the markers of old deletes.
+
+        The caller vouches that all changes have been applied whose leading ordering column, by
+        default the offset, is less than ``below``. From now on such changes are taken for replays
+        and ignored, so they cannot bring a purged row back.
+        """
+        floor = self.store.spark.sql("SELECT ? AS generation, ? AS rank", [generation, below])
+        with self.store.transaction() as tables:
+            tables.merge(_FLOOR, floor)
+            is_needed = ~F.col("is_deleted") | self._reaches_floor(tables)
+            tables.replace(self._table, tables.state(self._table).where(is_needed))
+
     def rebuild(self, versions: DataFrame, next_offsets: DataFrame) -> None:
         """Replace all content by one version per key, and record where a stream takes over."""
         content = {self._table: versions, _NEXT_OFFSETS: next_offsets}
@@ -68,3 +85,12 @@ class ParquetReplica:
     def read(self, *extra: str) -> DataFrame:
         """The rows as stored now, with any ``extra`` version columns such as ``msg_offset``."""
         return self.store.snapshot().read(self._table).selectExpr(*self.spec.columns, *extra)
+
+    def delete_markers(self) -> DataFrame:
+        """The deleted keys that are still remembered, with their ordering columns."""
+        stored = self.store.snapshot().state(self._table)
+        return stored.where("is_deleted").select(self.spec.key, *self.spec.order)
+
+    def _reaches_floor(self, tables: Snapshot) -> Column:
+        floor = tables.read(_FLOOR).agg(F.max(F.struct("generation", "rank"))).scalar()
+        return F.struct("generation", F.col(self.spec.order[0]).alias("rank")) >= floor

@@ -42,5 +42,4 @@ class FolderTopics:
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """Every record published so far, as ``value``."""
-        path = f"{self.root}/{topic}"
-        return spark.read.text([path] if files.exists(spark, path) else [])
+        return spark.read.text(files.existing(spark, f"{self.root}/{topic}"))

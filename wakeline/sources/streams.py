@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 from typing import Protocol
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import files
-from wakeline.messages import LOG_SCHEMA, POSITION
+from wakeline.messages import LOG_SCHEMA, LOG_WRITE_OPTIONS, POSITION
 
 # By default Spark ignores files that are a week older than the newest one it has seen.
 _NEVER_TOO_OLD = "36500d"
@@ -105,16 +105,21 @@ class FolderSource:
             reader = reader.option("maxBytesPerTrigger", limit)
         return self._arrange(reader.parquet(self._stream_path(spark)))
 
+    def deliver(self, messages: DataFrame) -> None:
+        """Add messages to the folder, for its streams to pick up."""
+        messages.write.options(**LOG_WRITE_OPTIONS).mode("append").parquet(self.path)
+
     def in_batches(self, spark: SparkSession, batches: int, inbox: str) -> FolderSource:
         """The same messages under a rate limit that spreads them over about ``batches`` batches.
 
         Spark limits a file stream by whole files. An archive with too few of them is therefore
-        copied to the new folder ``inbox`` in slices of ``msg_time``, oldest first.
+        copied to the folder ``inbox`` in slices of ``msg_time``, oldest first.
         """
         source = self
         if len(self.read(spark).inputFiles()) < batches:
-            _copy_in_slices(spark.read.schema(LOG_SCHEMA).parquet(self.path), batches, inbox)
             source = replace(self, path=inbox)
+            for messages in _time_slices(FolderSource(self.path).read(spark), batches):
+                source.deliver(messages)
         file_count = len(source.read(spark).inputFiles())
         return replace(source, max_files_per_batch=math.ceil(file_count / batches))
 
@@ -133,10 +138,10 @@ class FolderSource:
         return re.sub(r"[^/]+$", r"{\g<0>}", self.path)
 
 
-def _copy_in_slices(messages: DataFrame, slices: int, folder: str) -> None:
-    sent = F.unix_micros("msg_time")
+def _time_slices(messages: DataFrame, slices: int) -> Iterator[DataFrame]:
+    """Consecutive parts of a log that have about the same number of rows."""
     shares = [step / slices for step in range(slices)]
-    starts = messages.agg(F.percentile_approx(sent, shares)).first()[0] or [0]
-    for number, (start, end) in enumerate(pairwise([*starts, None])):
-        in_slice = sent >= start if end is None else (sent >= start) & (sent < end)
-        messages.where(in_slice).write.mode("append" if number else "error").parquet(folder)
+    quantiles = messages.agg(F.percentile_approx(F.unix_micros("msg_time"), shares)).first()[0]
+    cuts = [F.timestamp_micros(F.lit(quantile)) for quantile in (quantiles or [])[1:]]
+    is_past = [F.lit(True), *(F.col("msg_time") >= cut for cut in cuts), F.lit(False)]
+    return (messages.where(started & ~ended) for started, ended in pairwise(is_past))

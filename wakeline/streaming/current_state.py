@@ -137,10 +137,8 @@ class EnrichedInventory(StreamingView):
                 self._refresh(tables, tables.scan(_STOCK))
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        return union_all(
-            as_versions(read_changes(logs[spec], spec), spec).selectExpr(f"struct(*) AS {spec.name}")
-            for spec in TABLES
-        )
+        versions = {spec.name: as_versions(read_changes(logs[spec], spec), spec) for spec in TABLES}
+        return union_all(rows.selectExpr(f"struct(*) AS {name}") for name, rows in versions.items())
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
         batch = materialize(batch)

@@ -56,7 +56,7 @@ class ProgressLog:
 
     def read(self) -> DataFrame:
         """One row per entity and batch; of a repeated batch, its last run."""
-        paths = [self.folder] if files.exists(self.spark, self.folder) else []
+        paths = files.existing(self.spark, self.folder)
         reports = self.spark.read.schema(_REPORT_SCHEMA).json(paths)
         return latest(reports, ["entity", "batch_id"], ["finished_ms"])
 

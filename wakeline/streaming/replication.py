@@ -145,7 +145,10 @@ def backfill(messages: DataFrame, replica: ParquetReplica, rejects: Topics) -> N
     spec = replica.spec
     with scratch_scope():
         condensed = materialize(condense(_label(messages, spec), spec))
-        writes = [partial(w, condensed, spec, rejects) for w in (_publish_invalid, _publish_held_back)]
+        writes = [
+            partial(_publish_invalid, condensed, spec, rejects),
+            partial(_publish_held_back, condensed, spec, rejects),
+        ]
         concurrently(messages.sparkSession, writes)
         replica.rebuild(as_versions(flatten(condensed, spec), spec), next_offsets(messages))
 

@@ -194,10 +194,11 @@ class ParentChildArrivals(StreamingView):
         )
         nearby = F.col("period").between(first - 1, last + 1)
         all_parents = tables.read(self._PARENTS).where(nearby).unionByName(parents)
-        matches = [self._match(all_parents, children)]
+        matches = self._match(all_parents, children)
         if tables.has(self._CHILDREN):
-            matches.append(self._match(parents, tables.read(self._CHILDREN).where(nearby)))
-        added = {self._PARENTS: parents, self._CHILDREN: children, self._MATCHES: union_all(matches)}
+            earlier_children = tables.read(self._CHILDREN).where(nearby)
+            matches = matches.unionByName(self._match(parents, earlier_children))
+        added = {self._PARENTS: parents, self._CHILDREN: children, self._MATCHES: matches}
         concurrently(self.spark, [partial(tables.merge, *addition) for addition in added.items()])
 
     def read(self) -> DataFrame:
