@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline import files
 from wakeline.functions.instants import utc_date
-from wakeline.messages import LOG_SCHEMA, POSITION
+from wakeline.messages import LOG_SCHEMA, LOG_WRITE_OPTIONS, POSITION
 from wakeline.operators.changes import by_entity, read_changes
 from wakeline.session import configured
 from wakeline.spec import TableSpec
@@ -60,7 +60,7 @@ class LogArchive:
 
         identity = [*_FOLDER_COLUMNS, *POSITION]
         missing = dated.dropDuplicates(identity)
-        if touched := [folder for folder in folders if files.exists(self.spark, folder)]:
+        if touched := files.existing(self.spark, *folders):
             reader = self.spark.read.schema(_ARCHIVE_SCHEMA).option("basePath", self.path)
             missing = missing.join(reader.parquet(*touched).select(identity), identity, "left_anti")
 
@@ -69,11 +69,11 @@ class LogArchive:
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         if sum(rows for _, _, rows in days) < _MIN_FILE_ROWS * tasks * len(folders):
             missing = missing.hint("rebalance", *_FOLDER_COLUMNS)
-        missing.write.mode("append").partitionBy(*_FOLDER_COLUMNS).parquet(self.path)
+        missing.write.options(**LOG_WRITE_OPTIONS).parquet(self.path, "append", _FOLDER_COLUMNS)
 
     def read(self) -> DataFrame:
-        paths = [self.path] if files.exists(self.spark, self.path) else []
-        return self.spark.read.schema(_ARCHIVE_SCHEMA).parquet(*paths)
+        reader = self.spark.read.schema(_ARCHIVE_SCHEMA)
+        return reader.parquet(*files.existing(self.spark, self.path))
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,8 @@ class DeduplicatedFeed:
     """Each source change once, although the connector sends some again at new offsets.
 
     A change is known by its values, op and ``lsn``. A re-send may come at any time, so the state
-    never expires; it lives in RocksDB, spread by all those values, so no row id is hot.
+    never expires; it lives in RocksDB, spread by all those values, so no row id is hot. First
+    deliveries are appended to ``changes/batch_id=…``.
     """
 
     spark: SparkSession
@@ -93,11 +94,28 @@ class DeduplicatedFeed:
         return f"{self.folder}/changes"
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        changes = read_changes(messages, self.spec, "lsn").select(*self.spec.columns, "lsn", "op")
-        writer = checkpointed(changes.dropDuplicates(), f"{self.folder}/checkpoint", every)
+        # A streaming dropDuplicates would send a flood of copies to a single task, while an
+        # aggregation reduces them before the shuffle. All rows of a batch see the same time.
+        sightings = (
+            read_changes(messages, self.spec, "lsn")
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*self.spec.columns, "lsn", "op")
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
+        )
+        writer = checkpointed(sightings, f"{self.folder}/checkpoint", every)
         with configured(self.spark, _STATE_ON_DISK):
-            return writer.format("parquet").start(self.path)
+            return writer.outputMode("update").foreachBatch(self._append).start()
 
     def read(self) -> DataFrame:
-        schema = f"{self.spec.schema}, lsn bigint, op string"
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self._read(self.path).drop("batch_id")
+
+    def _append(self, sightings: DataFrame, batch_id: int) -> None:
+        folder = f"{self.path}/batch_id={batch_id}"
+        missing = sightings.where("is_first").drop("is_first")
+        if files.exists(self.spark, folder):
+            missing = missing.subtract(self._read(folder))
+        missing.write.mode("append").parquet(folder)
+
+    def _read(self, path: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.spec.schema}, lsn bigint, op string")
+        return reader.parquet(*files.existing(self.spark, path))
