@@ -63,7 +63,10 @@ class Deployment:
     @classmethod
     def load(cls, path: str | Path) -> Deployment:
         """Read a TOML file, in whose texts ``${NAME}`` stands for an environment variable."""
-        settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        try:
+            settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise ConfigError(f"{path}: {error}") from error
         return _build(str(path), cls, _with_environment(settings))
 
     def run(self, spark: SparkSession) -> None:

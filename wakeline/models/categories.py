@@ -27,8 +27,9 @@ def normalized_label(category: str) -> Column:
 
 
 def _words(name: str) -> Column:
-    # Going through upper case makes spellings such as "Größe" and "GRÖSSE" equal.
-    tokens = F.split(F.lower(F.upper(name)), r"[\s\p{Z},;]+")
+    # Going through upper case makes spellings such as "Größe" and "GRÖSSE" equal. Spark would
+    # optimise that away if the two conversions were directly nested.
+    tokens = F.split(F.lower(F.regexp_replace(F.upper(name), r"[\s\p{Z},;]+", " ")), " ")
     return F.explode(F.array_distinct(F.array_remove(tokens, ""))).alias("word")
 
 
