@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any, NamedTuple
@@ -12,6 +13,7 @@ from typing import Any, NamedTuple
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline import INVENTORY, TABLES
@@ -142,6 +144,17 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
 
 
+def side_by_side(
+    request: pytest.FixtureRequest, run: Callable[[str], pa.Table]
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """Start the ``job`` of each selected test of a module, as one alone leaves most cores idle."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    yield {job: pool.submit(run, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 class Tables:
     """A data folder, on which jobs run in Spark and their definitions in DuckDB."""
 
