@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.support import Tables, write_tables
 from wakeline.session import (
-    MAX_BROADCAST_MARKS,
+    MAX_BROADCAST_ROWS,
     MIN_HOT_KEY_ROWS,
     REWRITE_BELOW_BYTES,
     create_session,
@@ -28,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": f"{java_options} -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -43,7 +43,7 @@ def large_scale(spark: SparkSession) -> SparkSession:
     """A session that plans a few rows as it would plan billions."""
     session = spark.newSession()
     session.conf.set(MIN_HOT_KEY_ROWS.key, 8)
-    session.conf.set(MAX_BROADCAST_MARKS.key, 0)
+    session.conf.set(MAX_BROADCAST_ROWS.key, 0)
     session.conf.set(REWRITE_BELOW_BYTES.key, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     # A zone with daylight saving and an odd offset shows any dependence on it.

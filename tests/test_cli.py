@@ -19,12 +19,14 @@ from tests.support import (
     upsert,
     warehouse,
 )
-from wakeline import INVENTORY, PRODUCTS, TABLES, WAREHOUSES
+from wakeline import INVENTORY, PRODUCTS, TABLES
 from wakeline.cli import main
 from wakeline.deployment import Deployment
 from wakeline.jdbc import Database
 from wakeline.operators.dead_letters import from_records
+from wakeline.plans.registry import jobs
 from wakeline.sinks.database import DatabaseReplica
+from wakeline.streaming.current_state import StockTotals
 from wakeline.streaming.progress import ProgressLog
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
@@ -37,6 +39,15 @@ def test_a_job_runs_with_options_and_saves_its_result(small, tmp_path):
     assert_same_table(small.spark.read.parquet(saved), small.expected("inventory_as_of"))
 
 
+def test_every_job_is_listed_and_explains_itself(capsys):
+    overview = (EXAMPLES.parent / "docs" / "jobs.md").read_text()
+    for name in jobs():
+        assert f"`{name}`" in overview
+        with pytest.raises(SystemExit, match="0"):
+            main(["run", name, "--help"])
+        assert "data_dir" in capsys.readouterr().out
+
+
 def test_the_folder_example_replicates_adjusted_and_new_tables(spark, tmp_path, monkeypatch):
     monkeypatch.setenv("LAKE", str(tmp_path))
     payloads = {
@@ -56,6 +67,7 @@ def test_the_folder_example_replicates_adjusted_and_new_tables(spark, tmp_path,
     letters = from_records(products.rejects.read(spark, PRODUCTS.dead_letter_topic))
     assert rows(letters, "error_type") == [("NEGATIVE_PRICE",)]
     assert ProgressLog(spark, f"{tmp_path}/progress").read().count() == 3
+    assert rows(StockTotals(spark, f"{tmp_path}/views/stock_totals").read(), "stock_rows") == [(1,)]
 
 
 def test_all_tables_go_from_a_snapshot_and_their_streams_into_a_database(spark, tmp_path):
@@ -94,6 +106,7 @@ def test_the_kafka_example_keeps_its_secrets_in_the_environment(monkeypatch):
         ('kind = "folder"', 'kind = "tape"', "kind must be"),
         ("max_files_per_batch", "max_files", "max_files"),
         ('"decimal(12,2)"', '"money"', "unsupported type"),
+        ("stock_totals =", "totals =", "no such view"),
         ("[source]", "[source", "line"),
     ],
 )

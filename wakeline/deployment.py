@@ -8,13 +8,14 @@ from __future__ import annotations
 import os
 import re
 import tomllib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.catalog import TABLES_BY_NAME
 from wakeline.jdbc import Database
@@ -24,10 +25,28 @@ from wakeline.sinks.replica import ParquetReplica
 from wakeline.sinks.topics import FolderTopics, KafkaTopics
 from wakeline.sources.streams import FolderSource, KafkaSource, MessageSource
 from wakeline.spec import Field, Rule, TableSpec
+from wakeline.streaming.archive import DeduplicatedFeed, LogArchive
+from wakeline.streaming.current_state import EnrichedInventory, StockTotals
 from wakeline.streaming.progress import ProgressLog
-from wakeline.streaming.replication import Replica, Replication, bootstrap, replicate
-
-Section = Mapping[str, Any]
+from wakeline.streaming.replication import Replica, Replication, bootstrap
+from wakeline.streaming.runner import supervise
+from wakeline.streaming.timelines import InventoryHistory, Stockouts
+from wakeline.streaming.traffic import ParentChildArrivals, RejectRates, UpdateBursts
+
+type Section = Mapping[str, Any]
+
+# What the service can maintain beside the replicas, from the streams of the built-in tables.
+VIEWS = {
+    "archive": LogArchive,
+    "deduplicated_inventory": DeduplicatedFeed,
+    "enriched_inventory": EnrichedInventory,
+    "inventory_history": InventoryHistory,
+    "parent_child_arrivals": ParentChildArrivals,
+    "reject_rates": RejectRates,
+    "stock_totals": StockTotals,
+    "stockouts": Stockouts,
+    "update_bursts": UpdateBursts,
+}
 
 
 class ConfigError(ValueError):
@@ -48,6 +67,7 @@ class Deployment:
         snapshot: A source database whose rows are loaded once, ahead of the streams.
         every: The interval between batches. Without it the service catches up and ends.
         progress: A folder for a report of each batch.
+        views: The folder for each of the ``VIEWS`` to maintain.
     """
 
     source: Section
@@ -59,6 +79,13 @@ class Deployment:
     snapshot: Section | None = None
     every: str | None = None
     progress: str | None = None
+    views: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := self.generations.keys() - self.tables.keys():
+            raise ConfigError(f"generations: no such table: {', '.join(sorted(unknown))}")
+        if unknown := self.views.keys() - VIEWS.keys():
+            raise ConfigError(f"views: no such view: {', '.join(sorted(unknown))}")
 
     @classmethod
     def load(cls, path: str | Path) -> Deployment:
@@ -70,27 +97,37 @@ class Deployment:
         return _build(str(path), cls, _with_environment(settings))
 
     def run(self, spark: SparkSession) -> None:
-        """Replicate all tables, and end them all when one fails."""
+        """Run the streams of all tables and views, and end them all when one fails."""
         replications = self.replications(spark)
         if self.snapshot:
             origin = _build("snapshot", partial(Database, spark), self.snapshot)
             for job in replications:
                 bootstrap(spark, job, origin.read(job.spec), f"{job.checkpoint}-snapshot")
-        replicate(spark, replications, self.every)
+
+        def open_stream(spec: TableSpec) -> DataFrame:
+            return self._source(spec, {}).stream(spark)
+
+        def start_all() -> Iterator[StreamingQuery]:
+            for job in replications:
+                yield job.start(spark, self.every)
+            for name, folder in self.views.items():
+                yield VIEWS[name](spark, folder).start(open_stream, self.every)
+
+        supervise(start_all())
 
     def specs(self) -> list[TableSpec]:
         return [_build(f"tables.{n}", partial(_spec, n), table) for n, table in self.tables.items()]
 
     def replications(self, spark: SparkSession) -> list[Replication]:
-        if unknown := self.generations.keys() - self.tables.keys():
-            raise ConfigError(f"generations: no such table: {', '.join(sorted(unknown))}")
         return [self._replication(spark, spec) for spec in self.specs()]
 
     def _replication(self, spark: SparkSession, spec: TableSpec) -> Replication:
         replica = self._replica(spark, spec)
+        # The offsets of a recreated topic have nothing to do with those of a backfill.
+        may_continue = isinstance(replica, ParquetReplica) and spec.name not in self.generations
         return Replication(
             spec=spec,
-            source=self._source(spec, replica),
+            source=self._source(spec, replica.next_offsets() if may_continue else {}),
             replica=replica,
             rejects=_choose("rejects", self.rejects, kafka=KafkaTopics, folder=FolderTopics),
             checkpoint=f"{self.checkpoints}/{spec.name}",
@@ -106,17 +143,12 @@ class Deployment:
             folder=lambda root: ParquetReplica(spark, f"{root}/{spec.name}", spec),
         )
 
-    def _source(self, spec: TableSpec, replica: Replica) -> MessageSource:
-        backfilled = replica.next_offsets() if isinstance(replica, ParquetReplica) else {}
-        if spec.name in self.generations:
-            # The offsets of a recreated topic have nothing to do with those of a backfill.
-            backfilled = {}
-
+    def _source(self, spec: TableSpec, start_offsets: Mapping[int, int]) -> MessageSource:
         def kafka(**settings: Any) -> KafkaSource:
-            return KafkaSource(topic=spec.topic, start_offsets=backfilled, **settings)
+            return KafkaSource(topic=spec.topic, start_offsets=start_offsets, **settings)
 
         def folder(root: str, **settings: Any) -> FolderSource:
-            return FolderSource(f"{root}/{spec.topic}", start_offsets=backfilled, **settings)
+            return FolderSource(f"{root}/{spec.topic}", start_offsets=start_offsets, **settings)
 
         return _choose("source", self.source, kafka=kafka, folder=folder)
 

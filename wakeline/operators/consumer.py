@@ -17,8 +17,8 @@ from wakeline.messages import BROKER_ORDER, IS_DELETE, POSITION
 from wakeline.operators.changes import union_all
 from wakeline.operators.ordered import min_after, scan, sum_after, sum_before
 from wakeline.operators.search import with_rank
-from wakeline.operators.skew import skew_join
-from wakeline.session import MAX_BROADCAST_MARKS
+from wakeline.operators.skew import lookup_join, skew_join
+from wakeline.session import MAX_BROADCAST_ROWS
 from wakeline.spec import TableSpec
 from wakeline.workspace import materialize
 
@@ -32,7 +32,7 @@ def place_in_batches(messages: DataFrame, marks: DataFrame) -> DataFrame:
     message with all later marks.
     """
     count = marks.count()
-    if count <= MAX_BROADCAST_MARKS.get(marks.sparkSession):
+    if count <= MAX_BROADCAST_ROWS.get(marks.sparkSession):
         return _place_by_search(messages, marks, count)
     return _place_by_merge(messages, marks)
 
@@ -103,12 +103,9 @@ def backlog(messages: DataFrame, marks: DataFrame) -> DataFrame:
     sized = messages.selectExpr(
         "entity", "topic", *POSITION, "msg_time", "octet_length(msg_value) AS size"
     )
-    if committed.count() <= MAX_BROADCAST_MARKS.get(marks.sparkSession):
-        located = sized.join(F.broadcast(committed), _PARTITION, "left")
-    else:
-        located = skew_join(sized, committed, _PARTITION, "left")
     pending = (
-        located.where("msg_offset >= coalesce(committed_offset, 0)")
+        lookup_join(sized, committed, _PARTITION, "left")
+        .where("msg_offset >= coalesce(committed_offset, 0)")
         .distinct()
         .groupBy(*_PARTITION)
         .agg(

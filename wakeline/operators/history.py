@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.messages import IS_DELETE, IS_UPSERT, POSITION
+from wakeline.messages import IS_UPSERT, POSITION
 from wakeline.operators.changes import latest
 from wakeline.operators.ordered import following, min_after, previous, scan, sum_before
 from wakeline.spec import TableSpec

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 # The block of 64 offsets that a message lies in, and its bit in that block's mask.
 BLOCK = "shiftright(msg_offset, 6)"
-BIT = "shiftleft(1L, CAST(msg_offset & 63 AS int))"
+_BIT = "shiftleft(1L, CAST(msg_offset & 63 AS int))"
 
 
 def position_masks(rows: DataFrame, by: Sequence[str | Column], *aggregates: Column) -> DataFrame:
     """One row per group, ``msg_partition`` and ``block``, with the ``mask`` of its offsets."""
     return rows.groupBy(*by, "msg_partition", F.expr(f"{BLOCK} AS block")).agg(
-        F.expr(f"bit_or({BIT}) AS mask"), *aggregates
+        F.expr(f"bit_or({_BIT}) AS mask"), *aggregates
     )
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.session import MIN_HOT_KEY_ROWS
+from wakeline.session import MAX_BROADCAST_ROWS, MIN_HOT_KEY_ROWS
 
 MAX_SLICES = 65_536
 # A key that just counts as hot gets this many slices, so that slices spread evenly over tasks.
@@ -94,3 +94,13 @@ def find_hot_keys(
 def skew_join(skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join a stored table whose keys may be hot; see :meth:`HotKeys.join`."""
     return find_hot_keys(skewed, keys).join(skewed, other, how)
+
+
+def lookup_join(skewed: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A :func:`skew_join` that leaves its left side in place if the right one can be broadcast.
+
+    ``lookup`` must have narrow rows, and should be stored since it is counted first.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS.get(lookup.sparkSession):
+        return skewed.join(F.broadcast(lookup), list(keys), how)
+    return skew_join(skewed, lookup, keys, how)

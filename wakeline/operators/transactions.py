@@ -24,12 +24,14 @@ def summarize(headers: DataFrame, tables: tuple[TableSpec, ...]) -> DataFrame:
     changes = headers.where(_IN_TRANSACTION).select(
         "tx_id", "entity", "id", *POSITION, "op", "msg_time"
     )
+    # Two distinct counts in one aggregation would triple the rows. A set of broker partitions is
+    # small however large the transaction is.
     per_table = (
         changes.distinct()
         .groupBy("tx_id", "entity")
         .agg(
             F.expr("count(DISTINCT id) AS keys"),
-            F.expr("count(DISTINCT msg_partition) AS partitions"),
+            F.expr("array_size(collect_set(msg_partition)) AS partitions"),
             F.expr("count(*) AS changes"),
             F.expr(f"count_if({IS_DELETE}) AS deletes"),
             F.expr("min(msg_time) AS first_time"),

@@ -20,7 +20,11 @@ from wakeline.workspace import materialize, output_folder, save
 
 
 def orphan_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the inventory rows that lack their product or warehouse after all logs are applied."""
+    """Report the inventory rows that lack their product or warehouse after all logs are applied.
+
+    Replicas have no foreign keys, and an orphan that outlasts the streams points to a lost change.
+    ``missing_product`` and ``missing_warehouse`` tell which parent is absent.
+    """
     data = Dataset(spark, data_dir)
     parents = {spec: data.current(spec) for spec in PARENT_TABLES}
     inventory = materialize(data.current(INVENTORY))
@@ -42,7 +46,11 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_change_chains(spark: SparkSession, data_dir: str, spec: TableSpec = INVENTORY) -> DataFrame:
-    """Follow changed ids to their final one, to find the rows that replication leaves behind."""
+    """Follow changed ids to their final one, to find the rows that replication leaves behind.
+
+    Returns a row per ``old_id`` with its ``next_id``, its ``final_id`` and the ``hops`` to it, or
+    ``in_cycle`` if the path never ends.
+    """
     log = Dataset(spark, data_dir).archive(spec).read(spark)
     with_two_keys = mentioning(log, spec.key, times=2)
     return renumbering_chains(read_changes(with_two_keys, spec, "before", "after"), spec)
@@ -51,7 +59,11 @@ def key_change_chains(spark: SparkSession, data_dir: str, spec: TableSpec = INVE
 def sweep_after_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the replicas without the rows that a new snapshot no longer has, and list those."""
+    """Write the replicas without the rows that a new snapshot no longer has, and list those.
+
+    Rows deleted while nothing was captured never get a delete message. A row is swept only if no
+    message mentions its id, not even a rejected one.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "sweep")
 
     def sweep(spec: TableSpec) -> DataFrame:
@@ -66,7 +78,11 @@ def sweep_after_snapshot(
 
 
 def reconcile_source_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each replica with its source table row by row."""
+    """Compare each replica with its source table row by row.
+
+    Returns a row per ``entity`` and ``id`` that disagrees. Its ``status`` is missing, extra or
+    different, and ``differing_columns`` says where. Null equals only null.
+    """
     data = Dataset(spark, data_dir)
 
     def compare(spec: TableSpec) -> DataFrame:
@@ -82,7 +98,11 @@ def reconcile_source_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_checksums(spark: SparkSession, data_dir: str, range_width: int = 16) -> DataFrame:
-    """Locate the key ranges in which source and replica disagree, from digests alone."""
+    """Locate the key ranges in which source and replica disagree, from digests alone.
+
+    Cheaper than a full comparison when the two sides lie far apart. Returns a row per ``entity``
+    and ``id_range`` with each side's row count and digest, and whether they are ``in_sync``.
+    """
     data = Dataset(spark, data_dir)
 
     def compare(spec: TableSpec) -> DataFrame:
@@ -97,7 +117,11 @@ def reconcile_checksums(spark: SparkSession, data_dir: str, range_width: int = 1
 def sampled_drift_estimate(
     spark: SparkSession, data_dir: str, sample_rows: int = 2000, seed: int = 0
 ) -> DataFrame:
-    """Estimate from a repeatable sample what share of source rows each replica gets wrong."""
+    """Estimate from a repeatable sample what share of source rows each replica gets wrong.
+
+    A quick check of whether a full reconciliation is due. Returns a row per ``entity`` with the
+    ``drift_share`` of sampled rows that are missing or different.
+    """
     data = Dataset(spark, data_dir)
 
     def estimate(spec: TableSpec) -> DataFrame:
@@ -110,7 +134,11 @@ def sampled_drift_estimate(
 def repair_events_from_diff(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TableSpec = PRODUCTS
 ) -> DataFrame:
-    """Publish the change messages that make a replica equal to its source."""
+    """Publish the change messages that make a replica equal to its source.
+
+    Repairs then take the usual path and reach all readers. Returns a create, update or delete per
+    differing id, with the source's values and the message text.
+    """
     data = Dataset(spark, data_dir)
     events = reconcile.repair_events(data.source(spec), data.replica(spec), spec)
     written = save(encode(events, spec), f"{output_folder(spark, out_dir, 'repair')}/{spec.topic}")
@@ -119,7 +147,11 @@ def repair_events_from_diff(
 
 
 def explain_drift(spark: SparkSession, data_dir: str, spec: TableSpec = INVENTORY) -> DataFrame:
-    """Link each drifted row to the dead letters that may have caused the drift."""
+    """Link each drifted row to the dead letters that may have caused the drift.
+
+    Returns a row per id on which source and replica disagree, with the number of ``letters`` that
+    name it and the label and offset of the last.
+    """
     data = Dataset(spark, data_dir)
     drifted = reconcile.differences(data.source(spec), data.replica(spec), spec)
     suspects = letters_by_key(data.letters(), spec)

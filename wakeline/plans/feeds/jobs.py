@@ -25,7 +25,11 @@ from wakeline.workspace import materialize, output_folder, save, save_all
 def snapshot_source_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish every source row as a snapshot message, to one output per topic."""
+    """Publish every source row as a snapshot message, to one output per topic.
+
+    This is the initial load of a change log. Returns the written messages, with their op, price and
+    time as decoded again.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "snapshot")
 
     def publish(spec: TableSpec) -> DataFrame:
@@ -45,7 +49,11 @@ def snapshot_source_tables(
 def route_latest_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TableSpec = INVENTORY
 ) -> DataFrame:
-    """Reduce a log to the latest change per key, and write its upserts and its deletes."""
+    """Reduce a log to the latest change per key, and write its upserts and its deletes.
+
+    For targets that take one write per key. Returns a row per key with its ``route``, the deciding
+    position and the number of changes ``superseded``.
+    """
     deciding = materialize(merge.compact_batch(Dataset(spark, data_dir).changes(spec), spec))
     routes = {"upserts": upserts(deciding, spec), "deletes": deletes(deciding, spec)}
     save_all(spark, output_folder(spark, out_dir, "routed"), routes)
@@ -59,7 +67,12 @@ def route_latest_changes(
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the inventory log into its replica as one batch, and report each key's fate."""
+    """Merge the inventory log into its replica as one batch, and report each key's fate.
+
+    Writes the merged table and the feed of actions. Returns a row per changed id with its old and
+    new values and an ``action``: insert, update, unchanged, delete, or skip for an unknown id's
+    delete.
+    """
     data = Dataset(spark, data_dir)
     table = data.replica(INVENTORY)
     deciding = materialize(latest_changes(data.changes(INVENTORY), INVENTORY))
@@ -85,7 +98,11 @@ def compact_change_log(
     spec: TableSpec = INVENTORY,
     keep_deletes_days: float = 7,
 ) -> DataFrame:
-    """Write a copy of a log with just the messages that rebuild its table, and recent deletes."""
+    """Write a copy of a log with just the messages that rebuild its table, and recent deletes.
+
+    Makes later backfills cheap. Returns each key's latest change as the original message, unless it
+    is a delete more than ``keep_deletes_days`` older than the log's end.
+    """
     log = Dataset(spark, data_dir).log(spec)
     kept = materialize(merge.compact_log(log, spec, timedelta(days=keep_deletes_days)))
     save(kept.drop(spec.key), f"{output_folder(spark, out_dir, 'compacted')}/{spec.topic}")
@@ -96,7 +113,11 @@ def compact_change_log(
 def cascade_parent_deletes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the inventory deletes that product and warehouse deletes imply."""
+    """Publish the inventory deletes that product and warehouse deletes imply.
+
+    For feeds that carry only the parent's delete. Returns each row of ``replica_inventory`` whose
+    parent's latest change is a delete, with the ``cause`` and ``deleted_at``.
+    """
     data = Dataset(spark, data_dir)
     parent_changes = {spec: data.changes(spec) for spec in PARENT_TABLES}
     implied = integrity.cascade_deletes(data.replica(INVENTORY), INVENTORY, parent_changes)
@@ -111,7 +132,11 @@ def cascade_parent_deletes(
 def filtered_change_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, visible: str = "is_active"
 ) -> DataFrame:
-    """Publish the change feed for a replica that holds only active products."""
+    """Publish the change feed for a replica that holds only active products.
+
+    ``visible`` is the SQL predicate for such products. Returns the written changes: a create when a
+    product starts to meet it, updates while it does, and a delete when it ceases to.
+    """
     events = history.filtered_feed(Dataset(spark, data_dir).changes(PRODUCTS), PRODUCTS, visible)
     folder = f"{output_folder(spark, out_dir, 'filtered')}/{PRODUCTS.topic}"
     written = save(encode(events, PRODUCTS), folder)
@@ -121,10 +146,14 @@ def filtered_change_feed(
 def stream_archive_logs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Land the raw streams in dated folders, each message once, and summarise the archive."""
+    """Land the raw streams in dated folders, each message once, and summarise the archive.
+
+    History thus outlives the broker's retention. Returns a row per ``entity``, ``msg_date`` and
+    partition with its messages, bytes and range of offsets.
+    """
     archive = LogArchive(spark, output_folder(spark, out_dir, "archive"))
     data = Dataset(spark, data_dir)
-    supervise([archive.start({spec: data.archive(spec).stream(spark) for spec in TABLES})])
+    supervise([archive.start(lambda spec: data.archive(spec).stream(spark))])
     return (
         archive.read()
         .groupBy("entity", "msg_date", "msg_partition")
@@ -141,7 +170,11 @@ def stream_archive_logs(
 def stream_dedup_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TableSpec = INVENTORY
 ) -> DataFrame:
-    """Pass each source change downstream once, however often and late it is sent again."""
+    """Pass each source change downstream once, however often and late it is sent again.
+
+    After an outage a connector repeats changes at new offsets, which would mislead readers that
+    count. Returns the written feed: the distinct combinations of columns, ``lsn`` and op.
+    """
     feed = DeduplicatedFeed(spark, output_folder(spark, out_dir, "deduplicated"), spec)
-    supervise([feed.start(Dataset(spark, data_dir).stream(spec))])
+    supervise([feed.start(Dataset(spark, data_dir).stream)])
     return feed.read()

@@ -17,48 +17,80 @@ from wakeline.workspace import output_folder
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of offsets that are missing from the archived logs."""
+    """Find the ranges of offsets that are missing from the archived logs.
+
+    A gap may be lost changes. Returns a row per gap in an ``entity``'s partition, with its size and
+    the times of the messages on either side.
+    """
     return log_health.find_gaps(by_entity(Dataset(spark, data_dir).archives()))
 
 
 def key_partition_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys that strayed into a second partition, where offsets may pick a wrong winner."""
+    """Find the keys that strayed into a second partition, where offsets may pick a wrong winner.
+
+    Returns a row per such ``entity`` and ``id`` with the winning position. ``newer_change_loses``
+    marks those for which a change that was sent later is ignored.
+    """
     return log_health.strayed_keys(change_headers(Dataset(spark, data_dir).logs()))
 
 
 def out_of_order_updates(
     spark: SparkSession, data_dir: str, spec: TableSpec = INVENTORY
 ) -> DataFrame:
-    """Find the late or re-sent changes that set a row back to an older state."""
+    """Find the late or re-sent changes that set a row back to an older state.
+
+    Returns each upsert whose ``updated_at`` is behind ``newest_before``, the greatest among its
+    key's earlier upserts. Where it ``is_final``, the replica keeps the older state.
+    """
     return log_health.regressions(Dataset(spark, data_dir).changes(spec), spec)
 
 
 def before_image_mismatches(
     spark: SparkSession, data_dir: str, spec: TableSpec = PRODUCTS
 ) -> DataFrame:
-    """Detect lost changes by comparing each before image with the state that the replica had."""
+    """Detect lost changes by comparing each before image with the state that the replica had.
+
+    Returns each update or delete whose image disagrees with the key's previous change, with that
+    change's offset and the ``differing_columns``.
+    """
     return log_health.image_mismatches(Dataset(spark, data_dir).changes(spec, "before"), spec)
 
 
 def lifecycle_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find op sequences that a healthy source cannot send, such as updates of deleted rows."""
+    """Find op sequences that a healthy source cannot send, such as updates of deleted rows.
+
+    Returns each such change with its ``previous_op`` and an ``anomaly``: update_unknown,
+    delete_unknown, revived, deleted_twice or created_twice.
+    """
     return log_health.impossible_sequences(change_headers(Dataset(spark, data_dir).logs()))
 
 
 def batch_delete_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each recorded batch's messages, and how many keys it upserted and deleted."""
+    """Report each recorded batch's messages, and how many keys it upserted and deleted.
+
+    Traces a mass delete to its batch. Returns a row per topic and batch of ``batch_marks``, empty
+    ones included; a key counts by its latest change in the batch.
+    """
     data = Dataset(spark, data_dir)
     return consumer.batch_counts(headers(data.logs()), data.batch_marks())
 
 
 def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the reader is behind in each partition."""
+    """Show how far the reader is behind in each partition.
+
+    Offsets may skip, so messages are counted rather than offsets subtracted. Returns a row per
+    topic and partition with the number, bytes and oldest time of the ``pending`` ones.
+    """
     data = Dataset(spark, data_dir)
     return consumer.backlog(by_entity(data.archives()), data.batch_marks())
 
 
 def replication_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, per day and exactly, how long changes took from their commit to the replica."""
+    """Measure, per day and exactly, how long changes took from their commit to the replica.
+
+    Returns a row per ``entity`` and ``msg_date`` with the ``applied`` and ``unapplied`` changes,
+    and percentiles of the former in milliseconds. Snapshot reads are left out.
+    """
     data = Dataset(spark, data_dir)
     return consumer.daily_latency(change_headers(data.logs(), "commit_ms"), data.batch_marks())
 
@@ -66,23 +98,39 @@ def replication_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_update_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Find bursts of rapid changes to one inventory row, which batch compaction collapses."""
+    """Find bursts of rapid changes to one inventory row, which batch compaction collapses.
+
+    Such rows may point to a client that loops. Returns a row per run of two or more changes with no
+    pause over half an hour, with its span, counts and range of quantities.
+    """
     view = UpdateBursts(spark, output_folder(spark, out_dir, "bursts"))
-    return view.catch_up(Dataset(spark, data_dir).streams(INVENTORY))
+    return view.catch_up(Dataset(spark, data_dir).stream)
 
 
 def approx_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many keys change per day and per trailing week, to size merges."""
+    """Estimate how many keys change per day and per trailing week, to size merges.
+
+    Returns a row per ``entity`` and ``msg_date`` with its exact ``changes`` and the estimates
+    ``day_keys`` and ``week_keys``.
+    """
     return sketches.changed_keys(change_headers(Dataset(spark, data_dir).logs()))
 
 
 def approx_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate hourly percentiles of the connector's delay, which reveal its outages."""
+    """Estimate hourly percentiles of the connector's delay, which reveal its outages.
+
+    The delay runs from a change's commit to its sending; snapshot reads are left out. Returns a row
+    per ``entity`` and ``hour_start``, in which ``changes`` and ``max_ms`` are exact.
+    """
     return sketches.capture_lag(change_headers(Dataset(spark, data_dir).logs(), "commit_ms"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Find the keys that dominate each log and skew its processing."""
+    """Find the keys that dominate each log and skew its processing.
+
+    Returns every ``entity`` and ``id`` with at least ``share`` of the log's ``total`` changes, and
+    none with less than half of that, each with an estimate of its ``changes``.
+    """
     return sketches.dominant_keys(change_headers(Dataset(spark, data_dir).logs()), share)
 
 
@@ -93,5 +141,9 @@ def detect_volume_anomalies(
     watch_from: datetime = datetime(2025, 3, 24, tzinfo=UTC),
     until: datetime = datetime(2025, 3, 31, tzinfo=UTC),
 ) -> DataFrame:
-    """Learn each log's hourly traffic, and flag hours that suggest a stall or a flood."""
+    """Learn each log's hourly traffic, and flag hours that suggest a stall or a flood.
+
+    Learns from the hours before ``watch_from``. Returns a row per ``entity`` and hour with its
+    ``messages``, the ``expected`` number, its bounds and ``is_anomaly``.
+    """
     return score_hours(Dataset(spark, data_dir).archives(), train_from, watch_from, until)

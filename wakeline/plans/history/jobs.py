@@ -19,14 +19,22 @@ MONDAY_NOONS = tuple(datetime(2025, 3, day, 12, tzinfo=UTC) for day in (10, 17,
 
 
 def product_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a versioned product table with validity periods."""
+    """Write a versioned product table with validity periods.
+
+    Lets reports join to the product as it was. Returns a row per ``product_id`` and ``version_no``;
+    a new version begins whenever name, category, price or activity changes.
+    """
     changes = Dataset(spark, data_dir).changes(PRODUCTS)
     versions = history.versions(changes, PRODUCTS, TRACKED_PRODUCT_COLUMNS)
     return save(versions, f"{output_folder(spark, out_dir, 'history')}/product_history")
 
 
 def product_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a column-level audit trail of products that does not rely on before images."""
+    """Give a column-level audit trail of products that does not rely on before images.
+
+    Returns a row per upsert and ``field_name`` that differs from the upsert just before it, with
+    ``old_value`` and ``new_value`` as text.
+    """
     changes = Dataset(spark, data_dir).changes(PRODUCTS)
     return history.field_changes(changes, PRODUCTS, TRACKED_PRODUCT_COLUMNS)
 
@@ -34,13 +42,21 @@ def product_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_as_of(
     spark: SparkSession, data_dir: str, instants: Sequence[datetime] = MONDAY_NOONS
 ) -> DataFrame:
-    """Restore the inventory as it stood at chosen instants."""
+    """Restore the inventory as it stood at chosen instants.
+
+    For audits and for undoing a bad load. Returns the table once per instant, ``as_of``, from the
+    changes sent until then.
+    """
     return history.as_of(Dataset(spark, data_dir).changes(INVENTORY), INVENTORY, instants)
 
 
 def stream_inventory_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Maintain the inventory's validity periods from its stream, late changes included."""
+    """Maintain the inventory's validity periods from its stream, late changes included.
+
+    Returns a row per upsert with ``valid_from``, ``valid_to`` and ``ended_by_delete``. The rows
+    with an open period are the current table.
+    """
     view = InventoryHistory(spark, output_folder(spark, out_dir, "inventory-history"))
-    return view.catch_up(Dataset(spark, data_dir).streams(INVENTORY))
+    return view.catch_up(Dataset(spark, data_dir).stream)

@@ -16,7 +16,11 @@ from wakeline.workspace import output_folder, save
 
 
 def decode_envelopes(spark: SparkSession, data_dir: str, spec: TableSpec = PRODUCTS) -> DataFrame:
-    """Show every message of a log with its payload, op and both row images, dropping nothing."""
+    """Show every message of a log with its payload, op and both row images, dropping nothing.
+
+    For inspecting what a source sent before any rule is applied. Returns a row per message with
+    ``before_<column>`` and ``after_<column>``; what cannot be read is null.
+    """
     # The result is wider than the message, so repeats are removed before decoding.
     messages = Dataset(spark, data_dir).log(spec).drop("msg_key").distinct()
     return decode(messages, spec).selectExpr(
@@ -32,7 +36,11 @@ def decode_envelopes(spark: SparkSession, data_dir: str, spec: TableSpec = PRODU
 
 
 def parse_typed_fields(spark: SparkSession, data_dir: str, spec: TableSpec = PRODUCTS) -> DataFrame:
-    """Show each message's key, and its prices and times both as sent and as parsed."""
+    """Show each message's key, and its prices and times both as sent and as parsed.
+
+    A null value beside a non-null ``<column>_raw`` did not parse, while two nulls mean that it was
+    absent. Returns a row per message, valid or not.
+    """
     typed = with_typed_columns(decode(Dataset(spark, data_dir).log(spec), spec), spec)
     parsed = [field.name for field in spec.fields if field.sent_as_text]
     both_forms = (form for name in parsed for form in (f"after.{name} AS {name}_raw", name))
@@ -50,24 +58,41 @@ def _split_by_validity(
 
 
 def validate_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the product messages into a valid and an invalid output, and return their labels."""
+    """Split the product messages into a valid and an invalid output, and return their labels.
+
+    A product needs an id, and an upsert's price and time must parse if present. Returns a row per
+    message, with the first rule that it breaks as ``error_type``.
+    """
     return _split_by_validity(spark, data_dir, out_dir, PRODUCTS)
 
 
 def validate_warehouses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Split the warehouse messages into a valid and an invalid output, and return their labels."""
+    """Split the warehouse messages into a valid and an invalid output, and return their labels.
+
+    A warehouse needs an id, and an upsert's time must parse if present. Returns a row per message,
+    with the first rule that it breaks as ``error_type``.
+    """
     return _split_by_validity(spark, data_dir, out_dir, WAREHOUSES)
 
 
 def validate_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the inventory messages into a valid and an invalid output, and return their labels."""
+    """Split the inventory messages into a valid and an invalid output, and return their labels.
+
+    Beside its id, an upsert needs both parent ids and a quantity of 0 or more, and its time must
+    parse if present. Returns a row per message, with the first rule that it breaks as
+    ``error_type``.
+    """
     return _split_by_validity(spark, data_dir, out_dir, INVENTORY)
 
 
 def validate_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine the valid messages that would break the target, blank a row or never apply."""
+    """Quarantine the valid messages that would break the target, blank a row or never apply.
+
+    One over-long name would otherwise fail a whole database batch, again at every restart. Writes
+    these messages with their payloads, and returns their position, ``id`` and ``error_type``.
+    """
     suspects = {
         spec: validate(log, spec)
         .where("quarantine_type IS NOT NULL")
@@ -79,26 +104,45 @@ def validate_strict(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def flatten_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the product changes, flat and typed, each once."""
+    """List the product changes, flat and typed, each once.
+
+    These are exactly the messages that replication applies: position, time, op and columns.
+    """
     return Dataset(spark, data_dir).changes(PRODUCTS).distinct()
 
 
 def flatten_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the warehouse changes, flat and typed, each once."""
+    """List the warehouse changes, flat and typed, each once.
+
+    These are exactly the messages that replication applies: position, time, op and columns.
+    """
     return Dataset(spark, data_dir).changes(WAREHOUSES).distinct()
 
 
 def flatten_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the inventory changes, flat and typed, each once."""
+    """List the inventory changes, flat and typed, each once.
+
+    These are exactly the messages that replication applies: position, time, op and columns. A
+    delete shows the parent ids of its before image.
+    """
     return Dataset(spark, data_dir).changes(INVENTORY).distinct()
 
 
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often each validation rule gives the label, and how often it is broken at all."""
+    """Count how often each validation rule gives the label, and how often it is broken at all.
+
+    Tells what would still be rejected once an earlier fault is fixed. Returns a row per ``entity``
+    and rule, with the messages ``labelled`` by it and all its ``violations``.
+    """
     logs = Dataset(spark, data_dir).logs()
     return by_entity({spec: quality.count_violations(log, spec) for spec, log in logs.items()})
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover which fields and types the source sends, and since when."""
+    """Discover which fields and types the source sends, and since when.
+
+    Decoding ignores undeclared fields, so a new source column would go unnoticed. Returns a row per
+    ``entity``, ``field_name`` and ``json_type`` found in after images, and whether it is
+    ``declared``.
+    """
     return quality.observed_fields(Dataset(spark, data_dir).logs())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.catalog import INVENTORY, PRODUCTS, TABLES, WAREHOUSES
+from wakeline.catalog import INVENTORY, PRODUCTS, WAREHOUSES
 from wakeline.operators import dead_letters, quality
 from wakeline.operators.root_causes import cluster_letters
 from wakeline.sinks.topics import FolderTopics
@@ -29,46 +29,74 @@ def _dead_letter(
 def dead_letter_products(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream invalid product messages to their dead-letter topic, and read the letters back."""
+    """Stream invalid product messages to their dead-letter topic, and read the letters back.
+
+    A letter keeps the original payload and position beside the reason, so that it can be repaired
+    and sent again. Returns a row per rejected message.
+    """
     return _dead_letter(spark, data_dir, out_dir, PRODUCTS)
 
 
 def dead_letter_warehouses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream invalid warehouse messages to their dead-letter topic, and read the letters back."""
+    """Stream invalid warehouse messages to their dead-letter topic, and read the letters back.
+
+    A letter keeps the original payload and position beside the reason, so that it can be repaired
+    and sent again. Returns a row per rejected message.
+    """
     return _dead_letter(spark, data_dir, out_dir, WAREHOUSES)
 
 
 def dead_letter_inventory(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream invalid inventory messages to their dead-letter topic, and read the letters back."""
+    """Stream invalid inventory messages to their dead-letter topic, and read the letters back.
+
+    A letter keeps the original payload and position beside the reason, so that it can be repaired
+    and sent again. Returns a row per rejected message.
+    """
     return _dead_letter(spark, data_dir, out_dir, INVENTORY)
 
 
 def stream_reject_rates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Watch each log's share of invalid messages in sliding windows, and flag incidents."""
+    """Watch each log's share of invalid messages in sliding windows, and flag incidents.
+
+    Returns a row per ``entity`` and one-hour window, of which one starts every quarter of an hour.
+    ``alert`` marks those with 20 messages or more, of which over a tenth were rejected.
+    """
     view = RejectRates(spark, output_folder(spark, out_dir, "reject-rates"))
-    return view.catch_up(Dataset(spark, data_dir).streams(*TABLES))
+    return view.catch_up(Dataset(spark, data_dir).stream)
 
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the archived dead letters by topic, reason and day."""
+    """Summarise the archived dead letters by topic, reason and day.
+
+    Shows where to start repairing. ``letters`` counts rejected messages and ``deliveries`` their
+    records; damaged records are listed as ``UNREADABLE``.
+    """
     return dead_letters.triage(Dataset(spark, data_dir).letters())
 
 
 def cluster_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the archived dead letters into root causes, each with an example."""
+    """Group the archived dead letters into root causes, each with an example.
+
+    One label may have several causes that need different fixes. Returns a row per topic, label,
+    ``payload_form`` and ``detail``, such as "quantity is a number in quotes".
+    """
     return cluster_letters(Dataset(spark, data_dir).letters())
 
 
 def redrive_dead_letters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TableSpec = INVENTORY
 ) -> DataFrame:
-    """Merge recoverable dead letters into a copy of the replica, and publish the rest again."""
+    """Merge recoverable dead letters into a copy of the replica, and publish the rest again.
+
+    Recovers envelopes that were quoted or wrapped once too often, without overwriting newer rows.
+    Returns the whole repaired table, in which ``redriven`` marks the rows written.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "redrive")
     outcome = dead_letters.redrive(data.letters(), data.replica(spec), spec)
     repaired = save(outcome.table, f"{folder}/{spec.name}")
@@ -79,5 +107,9 @@ def redrive_dead_letters(
 def stale_rows_from_rejects(
     spark: SparkSession, data_dir: str, spec: TableSpec = INVENTORY
 ) -> DataFrame:
-    """Find the rows that are out of date because their newest message was refused."""
+    """Find the rows that are out of date because their newest message was refused.
+
+    The replica itself shows no sign of this. Returns a row per such id: the last
+    ``applied_offset``, how many messages were ``refused`` after it, since when and why.
+    """
     return quality.stale_rows(Dataset(spark, data_dir).log(spec), spec)

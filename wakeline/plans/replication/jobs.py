@@ -1,6 +1,7 @@
 """Jobs that replicate the archived logs, and drills that rehearse recovery on them.
 
 The streaming jobs resume from their checkpoints when they are given the same ``out_dir`` again.
+Drills and rate-limited runs deliver the log to an inbox in parts, and so need a new one.
 """
 
 from __future__ import annotations
@@ -54,7 +55,12 @@ def _catch_up(
 def replicate_all_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replicate the three tables as independent streams, and return all their stored rows."""
+    """Replicate the three tables as independent streams, and return all their stored rows.
+
+    This is the whole service, run on archived logs: each table has its own replica, dead-letter
+    topic and checkpoint. No table waits for another, so an inventory row is kept even without its
+    parent. Returns a row per ``entity`` and ``id``, with nulls in the other tables' columns.
+    """
     replicas = {
         job.spec: job.replica.read(f"{job.spec.key} AS id")
         for job in _catch_up(spark, data_dir, out_dir, TABLES)
@@ -65,7 +71,11 @@ def replicate_all_tables(
 
 
 def replicate_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the products replica up to date from its change stream."""
+    """Bring the products replica up to date from its change stream.
+
+    Starts from ``replica_products``. Each product's latest change removes it or overwrites all its
+    columns, nulls included. Returns the stored replica.
+    """
     (job,) = _catch_up(spark, data_dir, out_dir, [PRODUCTS])
     return job.replica.read()
 
@@ -73,7 +83,11 @@ def replicate_products(spark: SparkSession, data_dir: str, out_dir: str | None =
 def replicate_warehouses(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the warehouses replica up to date from its change stream."""
+    """Bring the warehouses replica up to date from its change stream.
+
+    Starts from ``replica_warehouses``. Each warehouse's latest change removes it or overwrites all
+    its columns, nulls included. Returns the stored replica.
+    """
     (job,) = _catch_up(spark, data_dir, out_dir, [WAREHOUSES])
     return job.replica.read()
 
@@ -81,7 +95,11 @@ def replicate_warehouses(
 def replicate_inventory(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the inventory replica up to date from its change stream."""
+    """Bring the inventory replica up to date from its change stream.
+
+    Starts from ``replica_inventory``. Each id's latest change removes or overwrites its row;
+    parents are not looked up. Returns the stored replica.
+    """
     (job,) = _catch_up(spark, data_dir, out_dir, [INVENTORY])
     return job.replica.read()
 
@@ -89,7 +107,11 @@ def replicate_inventory(
 def replicate_by_source_position(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replicate the inventory in the source's own log order, which re-sends cannot upset."""
+    """Replicate the inventory in the source's own log order, which re-sends cannot upset.
+
+    By offset, an old update that is sent again would revive a deleted row. Here the highest ``lsn``
+    decides. Returns the stored replica with that ``lsn``, null for untouched rows.
+    """
     (job,) = _catch_up(spark, data_dir, out_dir, [replace(INVENTORY, order=SOURCE_ORDER)])
     return job.replica.read("lsn")
 
@@ -97,9 +119,13 @@ def replicate_by_source_position(
 def replicate_soft_deletes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replicate the inventory so that deleted rows stay, marked and with their last values."""
+    """Replicate the inventory so that deleted rows stay, marked and with their last values.
+
+    For readers who must still resolve deleted ids. Returns a row per id that ever changed, with
+    ``is_deleted``, ``deleted_at`` and the position of its latest change.
+    """
     view = SoftDeleteReplica(spark, output_folder(spark, out_dir, "soft-deletes"), INVENTORY)
-    return view.catch_up(Dataset(spark, data_dir).streams(INVENTORY))
+    return view.catch_up(Dataset(spark, data_dir).stream)
 
 
 def replicate_to_database(
@@ -113,7 +139,9 @@ def replicate_to_database(
 ) -> DataFrame:
     """Replicate a change stream into a relational table, and return that table as read back.
 
-    Without a JDBC ``url`` the target is an embedded database, which works only in local mode.
+    The log is read in about ``batches`` batches, each staged by the executors and merged in one
+    transaction. Without a JDBC ``url`` the target is an embedded database, which works only in
+    local mode.
     """
     database = Database(spark, url, properties or {}) if url else Database.embedded(spark)
     folder = output_folder(spark, out_dir, "database")
@@ -128,7 +156,11 @@ def replicate_to_database(
 def stream_progress_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Catch up on the three logs under a rate limit, and report each batch's work and lag."""
+    """Catch up on the three logs under a rate limit, and report each batch's work and lag.
+
+    Shows whether a rate limit lets the streams catch up. Returns a row per ``entity`` and
+    ``batch_id``: its counts, retries and duration, and the rows and message time still ahead.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "catch-up")
     progress = ProgressLog(spark, f"{folder}/progress")
 
@@ -144,7 +176,11 @@ def stream_progress_report(
 def bootstrap_from_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Start a new inventory replica from a snapshot of the source, then follow its stream."""
+    """Start a new inventory replica from a snapshot of the source, then follow its stream.
+
+    For logs that do not reach back to the table's beginning. Every logged change outranks the
+    snapshot, so the two may overlap. Returns the replica with each row's ``origin``.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "bootstrap")
     job = Replication.in_folder(spark, INVENTORY, data.log_source(INVENTORY), folder)
     bootstrap(spark, job, data.source(INVENTORY), f"{folder}/snapshots/{INVENTORY.name}")
@@ -153,7 +189,11 @@ def bootstrap_from_snapshot(
 
 
 def backfill_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the inventory from its whole log in one batch run, ready for a stream to go on."""
+    """Rebuild the inventory from its whole log in one batch run, ready for a stream to go on.
+
+    Replaces any earlier replica as a whole, dead-letters invalid messages and records each
+    partition's next offset. Returns the new replica.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "backfill")
     job = Replication.in_folder(spark, INVENTORY, data.log_source(INVENTORY), folder)
     backfill(data.log(INVENTORY), job.replica, job.rejects)
@@ -189,7 +229,11 @@ def _deliver_and_run(job: Replication, messages: DataFrame) -> None:
 def resume_after_stop(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_at: datetime = INTERRUPTION
 ) -> DataFrame:
-    """Drill: stop the inventory job, restart it from its checkpoint, and show both replicas."""
+    """Drill: stop the inventory job, restart it from its checkpoint, and show both replicas.
+
+    Messages sent before ``stop_at`` reach the first run and the rest the second. Returns the
+    replica in the ``phase`` stopped and resumed; the latter equals an uninterrupted run's.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "resume")
     is_early = F.col("msg_time") < stop_at
 
@@ -208,7 +252,11 @@ def replay_after_lost_checkpoint(
     out_dir: str | None = None,
     rewind_to: datetime = INTERRUPTION,
 ) -> DataFrame:
-    """Drill: replay recent product messages, with a new checkpoint, onto the finished replica."""
+    """Drill: replay recent product messages, with a new checkpoint, onto the finished replica.
+
+    Shows that a rewind to ``rewind_to`` is harmless. Returns the replica afterwards, with the
+    number of ``replayed_changes`` that each row withstood.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "replay")
     (job,) = _catch_up(spark, data_dir, folder, [PRODUCTS])
     inbox = FolderSource(f"{folder}/replay/inbox")
@@ -227,7 +275,11 @@ def replicate_added_column(
     added: Field = BARCODE,
     added_at: datetime = SCHEMA_CHANGE,
 ) -> DataFrame:
-    """Drill: stop the products job, add a column to its specification and resume it."""
+    """Drill: stop the products job, add a column to its specification and resume it.
+
+    Shows that a new column needs no rebuild. Returns the replica, in which the column is null for
+    rows last changed before ``added_at``.
+    """
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "added-column")
     log, is_early = data.log(PRODUCTS), F.col("msg_time") < added_at
     _deliver_and_run(_drill(data, PRODUCTS, folder), log.where(is_early))

@@ -17,23 +17,39 @@ from wakeline.workspace import materialize, output_folder
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the inventory's absolute quantities into a ledger of signed movements."""
+    """Turn the inventory's absolute quantities into a ledger of signed movements.
+
+    Returns a row per change and place whose holding it alters, with the ``delta`` and its ``kind``:
+    snapshot, receipt, issue, transfer or removal.
+    """
     return stock.movements(Dataset(spark, data_dir).changes(INVENTORY))
 
 
 def daily_warehouse_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each warehouse's daily inflow, outflow and closing stock."""
+    """Give each warehouse's daily inflow, outflow and closing stock.
+
+    Returns a row per warehouse and ``stock_date``, quiet days included. ``closing`` is the day
+    before's plus ``received``, minus ``issued``, plus ``other_delta``.
+    """
     return stock.daily_stock(stock_movements(spark, data_dir))
 
 
 def issues_at_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value every issue of stock at the price that was in force at that moment."""
+    """Value every issue of stock at the price that was in force at that moment.
+
+    Today's price would misstate past sales. Returns a row per issue with its ``units``, ``price``
+    and ``amount``; the last two are null if the product was unknown, deleted or unpriced.
+    """
     product_changes = Dataset(spark, data_dir).changes(PRODUCTS)
     return stock.priced_issues(stock_movements(spark, data_dir), product_changes)
 
 
 def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value the current stock by warehouse and category, with subtotals."""
+    """Value the current stock by warehouse and category, with subtotals.
+
+    ``grain`` tells category rows from warehouse subtotals and the total. Stock without a product or
+    price adds no value and is counted in ``unpriced_rows``.
+    """
     data = Dataset(spark, data_dir)
     inventory = materialize(data.current(INVENTORY))
     return stock.valuation(inventory, data.current(PRODUCTS), data.current(WAREHOUSES))
@@ -42,27 +58,39 @@ def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stock_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Maintain the stock per product from the inventory's stream."""
+    """Maintain the stock per product from the inventory's stream.
+
+    Spares readers an aggregation of the whole inventory. Returns a row per product with its
+    ``stock_rows``, ``units`` and ``empty_rows``.
+    """
     data = Dataset(spark, data_dir)
     view = StockTotals(spark, output_folder(spark, out_dir, "stock-totals"))
     view.seed(data.replica(INVENTORY))
-    return view.catch_up(data.streams(INVENTORY))
+    return view.catch_up(data.stream)
 
 
 def stream_stockouts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Track from the stream when each inventory row runs out of stock and when it recovers."""
+    """Track from the stream when each inventory row runs out of stock and when it recovers.
+
+    Returns a row per run of upserts with quantity 0, with its start, its end and an ``outcome``:
+    restocked, deleted or open.
+    """
     view = Stockouts(spark, output_folder(spark, out_dir, "stockouts"))
-    return view.catch_up(Dataset(spark, data_dir).streams(INVENTORY))
+    return view.catch_up(Dataset(spark, data_dir).stream)
 
 
 def stream_enriched_inventory(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Maintain the inventory joined with products and warehouses from all three streams."""
+    """Maintain the inventory joined with products and warehouses from all three streams.
+
+    A parent's change reaches all its rows, and a row that arrives before its parent is completed
+    later. Returns a row per inventory id, with ``has_product`` and ``has_warehouse``.
+    """
     data = Dataset(spark, data_dir)
     view = EnrichedInventory(spark, output_folder(spark, out_dir, "enriched"))
     view.seed({spec: data.replica(spec) for spec in TABLES})
-    return view.catch_up(data.streams(*TABLES))
+    return view.catch_up(data.stream)
 
 
 def forecast_warehouse_issues(
@@ -72,7 +100,11 @@ def forecast_warehouse_issues(
     forecast_from: date = date(2025, 3, 24),
     horizon_days: int = 7,
 ) -> DataFrame:
-    """Forecast each warehouse's daily outflow, beside what happened and a weekday baseline."""
+    """Forecast each warehouse's daily outflow, beside what happened and a weekday baseline.
+
+    For planning staff and replenishment. Learns from the days before ``forecast_from``, and returns
+    a row per warehouse and day of the horizon.
+    """
     flows = stock.daily_flows(stock_movements(spark, data_dir))
     return forecast_issues(flows, train_from, forecast_from, horizon_days)
 

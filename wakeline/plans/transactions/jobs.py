@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.catalog import INVENTORY, PRODUCTS, TABLES
+from wakeline.catalog import INVENTORY, TABLES
 from wakeline.messages import POSITION
 from wakeline.operators import transactions
 from wakeline.operators.changes import by_entity, change_headers
@@ -22,17 +22,29 @@ from wakeline.workspace import materialize, output_folder, scratch_scope
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reassemble source transactions, with their size and how far their messages spread."""
+    """Reassemble source transactions, with their size and how far their messages spread.
+
+    A transaction that spans partitions is not applied atomically. Returns a row per ``tx_id`` with
+    its rows in each table, its changes, deletes and partitions, and its first and last time.
+    """
     return transactions.summarize(change_headers(Dataset(spark, data_dir).logs(), "tx_id"), TABLES)
 
 
 def transaction_apply_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each hour's transactions into independent sets that can be applied in parallel."""
+    """Group each hour's transactions into independent sets that can be applied in parallel.
+
+    Transactions that change the same row, directly or through others, share a group. Returns a row
+    per ``tx_id`` with its hour, ``group_id`` and ``group_size``.
+    """
     return transactions.apply_groups(change_headers(Dataset(spark, data_dir).logs(), "tx_id"))
 
 
 def cascade_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long cascaded inventory deletes trail the delete of their parent."""
+    """Measure how long cascaded inventory deletes trail the delete of their parent.
+
+    That is how long readers may see orphans. Returns a row per product or warehouse delete with its
+    ``child_deletes``, when both were applied, and the ``orphan_ms`` in between.
+    """
     data = Dataset(spark, data_dir)
     logs = {spec: mentioning(log, "d") for spec, log in data.archives().items()}
     return cascade_delays(change_headers(logs, "tx_id"), data.batch_marks(), INVENTORY)
@@ -43,7 +55,11 @@ def _cut_table(spec: TableSpec) -> Table:
 
 
 def consistent_cut(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the three tables together, as of a commit time that every partition has reached."""
+    """Publish the three tables together, as of a commit time that every partition has reached.
+
+    For readers who must not see one table run ahead of another. Returns a row per published
+    ``entity`` and ``id`` with its position and that time, ``cut_ms``.
+    """
     data = Dataset(spark, data_dir)
     store = Store(spark, output_folder(spark, out_dir, "cut"))
     with scratch_scope(), store.transaction() as tables:
@@ -66,6 +82,10 @@ def consistent_cut(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def stream_parent_child_arrivals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Match new products with their new inventory rows, showing children that arrive first."""
+    """Match new products with their new inventory rows, showing children that arrive first.
+
+    Returns a row per pair of creates sent within a day of each other, with ``child_first``, and one
+    with nulls for each new product without a match.
+    """
     view = ParentChildArrivals(spark, output_folder(spark, out_dir, "arrivals"))
-    return view.catch_up(Dataset(spark, data_dir).streams(PRODUCTS, INVENTORY))
+    return view.catch_up(Dataset(spark, data_dir).stream)

@@ -7,13 +7,11 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 
 class Setting(NamedTuple):
     """An integer that can be tuned in the Spark configuration. None of them changes a result."""
@@ -28,8 +26,8 @@ class Setting(NamedTuple):
 # A key with fewer rows than this is never treated as hot.
 MIN_HOT_KEY_ROWS = Setting("spark.wakeline.minHotKeyRows", 32_000)
 
-# A reader's progress marks are broadcast if there are no more than this, and shuffled otherwise.
-MAX_BROADCAST_MARKS = Setting("spark.wakeline.maxBroadcastMarks", 500_000)
+# Narrow rows, such as keys or offsets, are broadcast up to this number and shuffled beyond it.
+MAX_BROADCAST_ROWS = Setting("spark.wakeline.maxBroadcastRows", 500_000)
 
 # Stored data up to this size is rewritten by a merge instead of being left beside the new rows.
 REWRITE_BELOW_BYTES = Setting("spark.wakeline.rewriteBelowBytes", 32 << 20)
@@ -70,7 +68,7 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:

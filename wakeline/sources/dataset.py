@@ -65,9 +65,6 @@ class Dataset:
     def stream(self, spec: TableSpec) -> DataFrame:
         return self.log_source(spec).stream(self.spark)
 
-    def streams(self, *specs: TableSpec) -> dict[TableSpec, DataFrame]:
-        return {spec: self.stream(spec) for spec in specs}
-
     def changes(self, spec: TableSpec, *extra: str) -> DataFrame:
         """The changes in a table's log, with any ``extra`` columns of the decoded message."""
         return read_changes(self.log(spec), spec, *extra)

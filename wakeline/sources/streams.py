@@ -113,10 +113,12 @@ class FolderSource:
         """The same messages under a rate limit that spreads them over about ``batches`` batches.
 
         Spark limits a file stream by whole files. An archive with too few of them is therefore
-        copied to the folder ``inbox`` in slices of ``msg_time``, oldest first.
+        copied to the new folder ``inbox`` in slices of ``msg_time``, oldest first.
         """
         source = self
         if len(self.read(spark).inputFiles()) < batches:
+            if files.exists(spark, inbox):
+                raise FileExistsError(inbox)
             source = replace(self, path=inbox)
             for messages in _time_slices(FolderSource(self.path).read(spark), batches):
                 source.deliver(messages)

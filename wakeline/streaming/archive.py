@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline import files
+from wakeline.catalog import INVENTORY, TABLES
 from wakeline.functions.instants import utc_date
 from wakeline.messages import LOG_SCHEMA, LOG_WRITE_OPTIONS, POSITION
 from wakeline.operators.changes import by_entity, read_changes
 from wakeline.session import configured
 from wakeline.spec import TableSpec
-from wakeline.streaming.runner import checkpointed, start_batches
+from wakeline.streaming.runner import OpenStream, checkpointed, start_batches
 
 _FOLDER_COLUMNS = ["entity", "msg_date"]
 _ARCHIVE_SCHEMA = f"{LOG_SCHEMA}, entity string, msg_date date"
@@ -42,15 +42,15 @@ class LogArchive:
 
     spark: SparkSession
     folder: str
+    follows: tuple[TableSpec, ...] = TABLES
 
     @property
     def path(self) -> str:
         return f"{self.folder}/messages"
 
-    def start(
-        self, streams: Mapping[TableSpec, DataFrame], every: str | None = None
-    ) -> StreamingQuery:
-        return start_batches(by_entity(streams), self.add, f"{self.folder}/checkpoint", every)
+    def start(self, open_stream: OpenStream, every: str | None = None) -> StreamingQuery:
+        messages = by_entity({spec: open_stream(spec) for spec in self.follows})
+        return start_batches(messages, self.add, f"{self.folder}/checkpoint", every)
 
     def add(self, messages: DataFrame, _batch_id: int = 0) -> None:
         """Store those of a batch's messages, tagged with ``entity``, that are not stored yet."""
@@ -87,17 +87,17 @@ class DeduplicatedFeed:
 
     spark: SparkSession
     folder: str
-    spec: TableSpec
+    spec: TableSpec = INVENTORY
 
     @property
     def path(self) -> str:
         return f"{self.folder}/changes"
 
-    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, open_stream: OpenStream, every: str | None = None) -> StreamingQuery:
         # A streaming dropDuplicates would send a flood of copies to a single task, while an
         # aggregation reduces them before the shuffle. All rows of a batch see the same time.
         sightings = (
-            read_changes(messages, self.spec, "lsn")
+            read_changes(open_stream(self.spec), self.spec, "lsn")
             .withColumn("batch_time", F.current_timestamp())
             .groupBy(*self.spec.columns, "lsn", "op")
             .agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))

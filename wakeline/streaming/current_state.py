@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 from wakeline.catalog import INVENTORY, PARENT_TABLES, PRODUCTS, TABLES, WAREHOUSES
 from wakeline.messages import IS_DELETE, IS_UPSERT, ORDER_TYPES
-from wakeline.operators.changes import as_versions, read_changes, seed_versions, union_all
-from wakeline.operators.skew import find_hot_keys, skew_join
+from wakeline.operators.changes import (
+    as_versions,
+    by_entity,
+    latest,
+    read_changes,
+    seed_versions,
+    union_all,
+    version_columns,
+)
+from wakeline.operators.skew import find_hot_keys, lookup_join
 from wakeline.session import concurrently
 from wakeline.sinks.replica import replica_table
 from wakeline.sinks.store import Table, Transaction
@@ -29,6 +37,7 @@ class SoftDeleteReplica(StreamingView):
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec) -> None:
         super().__init__(spark, folder)
         self.spec = spec
+        self.follows = (spec,)
         # Both structs begin with the ordering columns, so the greatest is the latest.
         order = ", ".join(f"{name}: {ORDER_TYPES[name]}" for name in spec.order)
         row = ", ".join(f"{field.name}: {field.type}" for field in spec.fields)
@@ -66,6 +75,8 @@ class SoftDeleteReplica(StreamingView):
 class StockTotals(StreamingView):
     """Stock per product. A batch adds its rows' new values and takes back those they replace."""
 
+    follows = (INVENTORY,)
+
     _TOTALS = Table(
         "stock_totals",
         "product_id bigint, stock_rows bigint, units bigint, empty_rows bigint",
@@ -114,6 +125,8 @@ class EnrichedInventory(StreamingView):
     A batch rewrites only the rows that changed themselves or whose parent did.
     """
 
+    follows = TABLES
+
     _VIEW = revised_table(
         "enriched_inventory",
         "inventory_id bigint, product_id bigint, warehouse_id bigint, quantity int, "
@@ -137,14 +150,14 @@ class EnrichedInventory(StreamingView):
                 self._refresh(tables, tables.scan(_STOCK))
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        versions = {spec.name: as_versions(read_changes(logs[spec], spec), spec) for spec in TABLES}
-        return union_all(rows.selectExpr(f"struct(*) AS {name}") for name, rows in versions.items())
+        versions = {spec: as_versions(read_changes(logs[spec], spec), spec) for spec in TABLES}
+        return by_entity({s: rows.withColumn("id", F.col(s.key)) for s, rows in versions.items()})
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        sizes = batch.selectExpr(*(f"count({spec.name})" for spec in TABLES)).first()
+        deciding = materialize(latest(batch, ["id", "entity"], version_columns(INVENTORY)))
+        sizes = deciding.selectExpr(*(f"count_if(entity = '{s.name}')" for s in TABLES)).first()
         incoming = {
-            spec: batch.where(f"{spec.name} IS NOT NULL").select(f"{spec.name}.*")
+            spec: deciding.where(F.col("entity") == spec.name)
             for spec, size in zip(TABLES, sizes, strict=True)
             if size
         }
@@ -166,8 +179,8 @@ class EnrichedInventory(StreamingView):
             return changed.select("inventory_id")
         # Superseded rows add a few needless ids, which is cheaper than combining all rows first.
         children = tables.scan(_STOCK).where("NOT is_deleted").select("inventory_id", spec.key)
-        parents = changed.select(spec.key).distinct()
-        return skew_join(children, parents, [spec.key], "left_semi").select("inventory_id")
+        parents = changed.select(spec.key)
+        return lookup_join(children, parents, [spec.key], "left_semi").select("inventory_id")
 
     def _refresh(self, tables: Transaction, stock: DataFrame) -> None:
         rows = stock.select("inventory_id", "product_id", "warehouse_id", "quantity", "is_deleted")

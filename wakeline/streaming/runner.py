@@ -9,8 +9,12 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wakeline.spec import TableSpec
 from wakeline.workspace import scratch_scope
 
+# Gives a table's raw messages as a stream.
+type OpenStream = Callable[[TableSpec], DataFrame]
+
 _RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 

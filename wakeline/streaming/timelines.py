@@ -16,7 +16,7 @@ from wakeline.catalog import INVENTORY
 from wakeline.messages import BROKER_ORDER, IS_UPSERT, POSITION
 from wakeline.operators.changes import read_changes
 from wakeline.operators.history import with_periods
-from wakeline.operators.skew import find_hot_keys
+from wakeline.operators.skew import lookup_join
 from wakeline.operators.stock import IS_OUT_OF_STOCK, mark_stockouts
 from wakeline.session import concurrently
 from wakeline.sinks.store import Table, Transaction
@@ -48,18 +48,20 @@ def _with_stored_tails(
         )
     )
     stored = tables.scan(seen).select(batch.columns)
-    hot = find_hot_keys(stored, ["inventory_id"])
     barrier = f"IF({_RANK} < lowest_new_rank AND ({is_barrier}), {_RANK}, NULL)"
     barriers = materialize(
-        hot.join(stored, arrivals, "inner")
+        lookup_join(stored, arrivals, ["inventory_id"], "inner")
         .groupBy("inventory_id")
         .agg(F.expr(f"max({barrier}) AS barrier"))
     )
-    tails = hot.join(stored, barriers, "inner").where(f"barrier IS NULL OR {_RANK} >= barrier")
+    touched = lookup_join(stored, barriers, ["inventory_id"], "inner")
+    tails = touched.where(f"barrier IS NULL OR {_RANK} >= barrier")
     return tails.select(batch.columns).unionByName(batch).distinct()
 
 
 class _InventoryTimeline(StreamingView):
+    follows = (INVENTORY,)
+
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
         return read_changes(logs[INVENTORY], INVENTORY).drop("updated_at")
 

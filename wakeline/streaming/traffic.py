@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.catalog import INVENTORY, PRODUCTS
+from wakeline.catalog import INVENTORY, PRODUCTS, TABLES
 from wakeline.functions.instants import micros, micros_between, period_number
 from wakeline.messages import IS_DELETE, IS_UPSERT, POSITION
 from wakeline.operators.changes import by_entity, headers, read_changes, union_all
@@ -35,6 +35,8 @@ class RejectRates(StreamingView):
     ``alert_rate``.
     """
 
+    follows = TABLES
+
     _KEYS = ("entity", "window_start")
     _WINDOWS = Table(
         "reject_rates",
@@ -55,13 +57,15 @@ class RejectRates(StreamingView):
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
         # Counting by quarter first means that counts, not messages, are copied into four windows.
+        quarter = F.window("msg_time", "15 minutes").start.alias("quarter")
+        is_malformed = f"error_type = '{MALFORMED_PAYLOAD.label}'"
         quarters = (
-            first_deliveries(tables, batch)
-            .groupBy("entity", F.window("msg_time", "15 minutes").start.alias("quarter"))
+            first_deliveries(tables, batch, [quarter, "error_type"])
+            .groupBy("entity", "quarter")
             .agg(
-                F.expr("count(*) AS messages"),
-                F.expr("count(error_type) AS rejected"),
-                F.expr(f"count_if(error_type = '{MALFORMED_PAYLOAD.label}') AS malformed"),
+                F.expr("sum(messages) AS messages"),
+                F.expr("sum(IF(error_type IS NULL, 0, messages)) AS rejected"),
+                F.expr(f"sum(IF({is_malformed}, messages, 0)) AS malformed"),
             )
         )
         start = F.window("quarter", "1 hour", "15 minutes").start
@@ -81,6 +85,8 @@ class UpdateBursts(StreamingView):
     end. However hot a row is, a task thus sees at most a few summaries of it per slot.
     """
 
+    follows = (INVENTORY,)
+
     _MEASURES = {
         "last_time": F.max,
         "changes": F.sum,
@@ -105,19 +111,31 @@ class UpdateBursts(StreamingView):
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
         changes = by_entity({INVENTORY: read_changes(logs[INVENTORY], INVENTORY)})
-        return changes.select("entity", *POSITION, "msg_time", "op", "inventory_id", "quantity")
+        return changes.selectExpr(
+            "entity",
+            *POSITION,
+            "msg_time",
+            "inventory_id",
+            f"{IS_DELETE} AS is_delete",
+            f"IF({IS_UPSERT}, quantity, NULL) AS quantity",
+        )
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
-        fresh = first_deliveries(tables, batch)
+        fresh = first_deliveries(
+            tables,
+            batch,
+            ["inventory_id", period_number("msg_time", self.gap).alias("slot"), "is_delete"],
+            F.expr("min(msg_time) AS first_time"),
+            F.expr("max(msg_time) AS last_time"),
+            F.expr("min(quantity) AS min_quantity"),
+            F.expr("max(quantity) AS max_quantity"),
+        )
         pieces = (
-            fresh.groupBy("inventory_id", period_number("msg_time", self.gap).alias("slot"))
+            fresh.selectExpr("*", "messages AS changes", "IF(is_delete, messages, 0) AS deletes")
+            .groupBy("inventory_id", "slot")
             .agg(
-                F.expr("min(msg_time) AS first_time"),
-                F.expr("max(msg_time) AS last_time"),
-                F.expr("count(*) AS changes"),
-                F.expr(f"count_if({IS_DELETE}) AS deletes"),
-                F.expr(f"min(IF({IS_UPSERT}, quantity, NULL)) AS min_quantity"),
-                F.expr(f"max(IF({IS_UPSERT}, quantity, NULL)) AS max_quantity"),
+                F.min("first_time").alias("first_time"),
+                *(total(name).alias(name) for name, total in self._MEASURES.items()),
             )
             .selectExpr("* EXCEPT (slot)", "false AS is_stored")
         )
@@ -131,7 +149,7 @@ class UpdateBursts(StreamingView):
 
     def _within_reach(self, tables: Transaction, fresh: DataFrame) -> DataFrame:
         """The stored runs that new changes may extend."""
-        arrivals = fresh.groupBy("inventory_id").agg(F.min("msg_time").alias("earliest"))
+        arrivals = fresh.groupBy("inventory_id").agg(F.min("first_time").alias("earliest"))
         return (
             tables.read(self._RUNS, among=arrivals.select("inventory_id"))
             .join(arrivals, "inventory_id")
@@ -156,6 +174,8 @@ class UpdateBursts(StreamingView):
 class ParentChildArrivals(StreamingView):
     """New products, matched with the new inventory rows sent within ``tolerance`` of them."""
 
+    follows = (PRODUCTS, INVENTORY)
+
     _PARENT = "msg_partition int, msg_offset bigint, product_id bigint, parent_time timestamp"
     _CHILD = "child_partition int, child_offset bigint, inventory_id bigint, child_time timestamp"
     _PARENTS = Table("parents", f"{_PARENT}, period bigint")
@@ -169,7 +189,7 @@ class ParentChildArrivals(StreamingView):
         self.tolerance = tolerance
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        creates = {spec: mentioning(logs[spec], "c") for spec in (PRODUCTS, INVENTORY)}
+        creates = {spec: mentioning(logs[spec], "c") for spec in self.follows}
         changes = by_entity({spec: read_changes(log, spec) for spec, log in creates.items()})
         period = period_number("msg_time", self.tolerance).alias("period")
         return changes.where("op = 'c'").select(
@@ -177,7 +197,8 @@ class ParentChildArrivals(StreamingView):
         )
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
-        fresh = first_deliveries(tables, batch)
+        whole_row = ["msg_offset", "msg_time", "product_id", "inventory_id", "period"]
+        fresh = first_deliveries(tables, batch, whole_row)
         first, last = fresh.selectExpr("min(period)", "max(period)").first()
         if first is None:
             return

@@ -6,15 +6,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators.changes import latest
-from wakeline.operators.positions import BIT, BLOCK, position_masks
+from wakeline.operators.positions import position_masks
 from wakeline.sinks.store import Store, Table, Transaction
 from wakeline.spec import TableSpec
-from wakeline.streaming.runner import start_batches, supervise
+from wakeline.streaming.runner import OpenStream, start_batches, supervise
 from wakeline.workspace import materialize
 
 
@@ -25,6 +25,9 @@ class StreamingView(ABC):
     thus the same for any batch boundaries, row order or replay, even after a lost checkpoint.
     """
 
+    # The tables whose streams the view follows.
+    follows: tuple[TableSpec, ...]
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.store = Store(spark, f"{folder}/tables")
@@ -47,15 +50,14 @@ class StreamingView(ABC):
         with self.store.transaction() as tables:
             self.update(tables, batch)
 
-    def start(
-        self, streams: Mapping[TableSpec, DataFrame], every: str | None = None
-    ) -> StreamingQuery:
+    def start(self, open_stream: OpenStream, every: str | None = None) -> StreamingQuery:
         """Follow streams of raw messages. One query reads them all, so updates never race."""
+        streams = {spec: open_stream(spec) for spec in self.follows}
         return start_batches(self.extract(streams), self.apply, self.checkpoint, every)
 
-    def catch_up(self, streams: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    def catch_up(self, open_stream: OpenStream) -> DataFrame:
         """Work off all available messages and return the view."""
-        supervise([self.start(streams)])
+        supervise([self.start(open_stream)])
         return self.read()
 
 
@@ -90,22 +92,25 @@ _SEEN = Table(
 )
 
 
-def first_deliveries(tables: Transaction, batch: DataFrame) -> DataFrame:
-    """The rows of a batch whose ``entity`` and position no earlier batch had, each once.
+def first_deliveries(
+    tables: Transaction, batch: DataFrame, by: Sequence[str | Column], *aggregates: Column
+) -> DataFrame:
+    """Count, as ``messages``, those of a batch that no earlier batch had, each once.
+
+    Returns a row per ``entity``, group and block of offsets that has any. Further ``aggregates``
+    also see repeated deliveries, so they must be indifferent to them, as minima and maxima are.
 
     The positions are recorded in the same transaction, as bit masks of 64 offsets each. Views
     that count need this to stay exact however late a message is delivered again.
     """
-    rows = materialize(batch.distinct())
-    masks = position_masks(rows, ["entity"])
-    fresh = rows
+    masks = materialize(position_masks(batch, ["entity", *by], *aggregates))
+    fresh = masks
     if tables.has(_SEEN):
-        seen = tables.read(_SEEN, among=masks.select(*_SEEN_KEYS))
-        fresh = materialize(
-            rows.selectExpr("*", f"{BLOCK} AS block")
-            .join(seen, list(_SEEN_KEYS), "left")
-            .where(f"(coalesce(mask, 0) & {BIT}) = 0")
-            .select(rows.columns)
+        seen = tables.read(_SEEN, among=masks.select(*_SEEN_KEYS)).withColumnRenamed("mask", "seen")
+        fresh = (
+            masks.join(seen, list(_SEEN_KEYS), "left")
+            .selectExpr("* EXCEPT (mask, seen)", "mask & ~coalesce(seen, 0) AS mask")
+            .where("mask != 0")
         )
     tables.merge(_SEEN, masks)
-    return fresh
+    return fresh.selectExpr("* EXCEPT (block, mask)", "bit_count(mask) AS messages")
