@@ -65,6 +65,12 @@ def test_a_hot_key_is_spread_over_tasks(large_scale, skewed):
     assert largest_share(joined) < 0.25
 
 
+def test_identical_rows_are_spread_too(large_scale):
+    copies = large_scale.range(0, 6400, 1, 64).selectExpr("0L AS key")
+    joined = skew_join(copies, large_scale.range(9).toDF("key"), ["key"], "left")
+    assert largest_share(joined) < 0.3
+
+
 def test_only_hot_keys_are_cut(large_scale, skewed):
     hot = find_hot_keys(frame(large_scale, SCHEMA, skewed), ["key"], ["step"])
     assert rows(hot.cuts, "key") == [(0,)]

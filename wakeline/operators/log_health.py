@@ -12,6 +12,7 @@ from wakeline.operators.envelope import typed_image
 from wakeline.operators.graph import follow_links
 from wakeline.operators.ordered import following, max_before, previous, scan
 from wakeline.operators.positions import BLOCK, position_masks
+from wakeline.operators.skew import lookup_join
 from wakeline.spec import TableSpec
 from wakeline.workspace import materialize
 
@@ -36,9 +37,9 @@ def find_gaps(messages: DataFrame) -> DataFrame:
     partition = ["entity", "msg_partition"]
     blocks = materialize(position_masks(messages, ["entity"], *ends))
     is_whole = F.expr("bit_count(mask) = last_offset - first_offset + 1")
+    located = messages.selectExpr(*partition, "msg_offset", "msg_time", f"{BLOCK} AS block")
     singles = (
-        messages.selectExpr("*", f"{BLOCK} AS block")
-        .join(blocks.where(~is_whole), [*partition, "block"], "left_semi")
+        lookup_join(located, blocks.where(~is_whole), [*partition, "block"], "left_semi")
         .groupBy(*partition, "msg_offset")
         .agg(*ends)
     )

@@ -45,9 +45,11 @@ class HotKeys:
         if self.cuts is None:
             return skewed.join(other, self.keys, how)
         salts = F.broadcast(self.cuts.selectExpr(*self.keys, "array_size(_cuts) + 1 AS _salts"))
+        # Unlike a random number, this is the same when a task is run again. The task's own number
+        # spreads even rows that are all alike.
+        draw = f"xxhash64(spark_partition_id(), {', '.join(skewed.columns)})"
         dealt = skewed.join(salts, self.keys, "left").selectExpr(
-            "* EXCEPT (_salts)",
-            f"pmod(xxhash64({', '.join(skewed.columns)}), coalesce(_salts, 1)) AS _salt",
+            "* EXCEPT (_salts)", f"pmod({draw}, coalesce(_salts, 1)) AS _salt"
         )
         repeated = other.join(salts, self.keys, "left").selectExpr(
             "* EXCEPT (_salts)", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"

@@ -51,8 +51,7 @@ def key_change_chains(spark: SparkSession, data_dir: str, spec: TableSpec = INVE
     Returns a row per ``old_id`` with its ``next_id``, its ``final_id`` and the ``hops`` to it, or
     ``in_cycle`` if the path never ends.
     """
-    log = Dataset(spark, data_dir).archive(spec).read(spark)
-    with_two_keys = mentioning(log, spec.key, times=2)
+    with_two_keys = mentioning(Dataset(spark, data_dir).log(spec), spec.key, times=2)
     return renumbering_chains(read_changes(with_two_keys, spec, "before", "after"), spec)
 
 

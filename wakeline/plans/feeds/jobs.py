@@ -152,8 +152,7 @@ def stream_archive_logs(
     partition with its messages, bytes and range of offsets.
     """
     archive = LogArchive(spark, output_folder(spark, out_dir, "archive"))
-    data = Dataset(spark, data_dir)
-    supervise([archive.start(lambda spec: data.archive(spec).stream(spark))])
+    supervise([archive.start(Dataset(spark, data_dir).stream)])
     return (
         archive.read()
         .groupBy("entity", "msg_date", "msg_partition")

@@ -22,7 +22,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     A gap may be lost changes. Returns a row per gap in an ``entity``'s partition, with its size and
     the times of the messages on either side.
     """
-    return log_health.find_gaps(by_entity(Dataset(spark, data_dir).archives()))
+    return log_health.find_gaps(by_entity(Dataset(spark, data_dir).logs()))
 
 
 def key_partition_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     topic and partition with the number, bytes and oldest time of the ``pending`` ones.
     """
     data = Dataset(spark, data_dir)
-    return consumer.backlog(by_entity(data.archives()), data.batch_marks())
+    return consumer.backlog(by_entity(data.logs()), data.batch_marks())
 
 
 def replication_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +146,4 @@ def detect_volume_anomalies(
     Learns from the hours before ``watch_from``. Returns a row per ``entity`` and hour with its
     ``messages``, the ``expected`` number, its bounds and ``is_anomaly``.
     """
-    return score_hours(Dataset(spark, data_dir).archives(), train_from, watch_from, until)
+    return score_hours(Dataset(spark, data_dir).logs(), train_from, watch_from, until)

@@ -170,7 +170,7 @@ def stream_progress_report(
         return replace(job, on_batch=progress.record)
 
     replicate(spark, concurrently(spark, [partial(set_up, spec) for spec in TABLES]))
-    return with_lag(progress.read(), by_entity(data.archives()))
+    return with_lag(progress.read(), by_entity(data.logs()))
 
 
 def bootstrap_from_snapshot(

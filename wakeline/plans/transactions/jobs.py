@@ -46,7 +46,7 @@ def cascade_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     ``child_deletes``, when both were applied, and the ``orphan_ms`` in between.
     """
     data = Dataset(spark, data_dir)
-    logs = {spec: mentioning(log, "d") for spec, log in data.archives().items()}
+    logs = {spec: mentioning(log, "d") for spec, log in data.logs().items()}
     return cascade_delays(change_headers(logs, "tx_id"), data.batch_marks(), INVENTORY)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import files
-from wakeline.messages import LOG_SCHEMA, LOG_WRITE_OPTIONS, POSITION
+from wakeline.messages import LOG_SCHEMA, LOG_WRITE_OPTIONS
 
 # By default Spark ignores files that are a week older than the newest one it has seen.
 _NEVER_TOO_OLD = "36500d"
@@ -81,19 +81,17 @@ class FolderSource:
     Attributes:
         start_offsets: The first offset to read per partition; others are read from their start.
         max_files_per_batch: A rate limit, which takes the place of ``max_bytes_per_batch``.
-        min_partitions: Shuffle raw messages over this many tasks before they are parsed. Worth it
-            only for input too small for Spark to split.
+        max_bytes_per_batch: A rate limit; by default a gigabyte for each core.
     """
 
     path: str
     start_offsets: Mapping[int, int] = field(default_factory=dict)
     max_files_per_batch: int | None = None
     max_bytes_per_batch: int | None = None
-    min_partitions: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now, as a batch."""
-        return self._arrange(spark.read.schema(LOG_SCHEMA).parquet(self.path))
+        return self._from_start(spark.read.schema(LOG_SCHEMA).parquet(self.path))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", _NEVER_TOO_OLD)
@@ -103,7 +101,7 @@ class FolderSource:
             gigabyte_per_core = spark.sparkContext.defaultParallelism << 30
             limit = self.max_bytes_per_batch or gigabyte_per_core
             reader = reader.option("maxBytesPerTrigger", limit)
-        return self._arrange(reader.parquet(self._stream_path(spark)))
+        return self._from_start(reader.parquet(self._stream_path(spark)))
 
     def deliver(self, messages: DataFrame) -> None:
         """Add messages to the folder, for its streams to pick up."""
@@ -125,13 +123,11 @@ class FolderSource:
         file_count = len(source.read(spark).inputFiles())
         return replace(source, max_files_per_batch=math.ceil(file_count / batches))
 
-    def _arrange(self, messages: DataFrame) -> DataFrame:
-        if self.start_offsets:
-            pairs = ", ".join(f"{int(p)}, {int(o)}L" for p, o in self.start_offsets.items())
-            messages = messages.where(f"coalesce(msg_offset >= map({pairs})[msg_partition], true)")
-        if self.min_partitions:
-            messages = messages.repartition(self.min_partitions, *POSITION)
-        return messages
+    def _from_start(self, messages: DataFrame) -> DataFrame:
+        if not self.start_offsets:
+            return messages
+        pairs = ", ".join(f"{int(p)}, {int(o)}L" for p, o in self.start_offsets.items())
+        return messages.where(f"coalesce(msg_offset >= map({pairs})[msg_partition], true)")
 
     def _stream_path(self, spark: SparkSession) -> str:
         """File streams take folders and patterns, so a single file is named by a pattern."""
