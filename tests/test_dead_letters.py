@@ -5,7 +5,21 @@ from __future__ import annotations
 import json
 from datetime import timedelta
 
-from tests.support import UPDATED, delete, frame, log_of, product, rows, stock, upsert
+import pytest
+
+from tests.support import (
+    UPDATED,
+    Tables,
+    delete,
+    frame,
+    log_of,
+    message,
+    product,
+    rows,
+    stock,
+    upsert,
+    write_tables,
+)
 from wakeline import INVENTORY
 from wakeline.operators.dead_letters import from_records, letters_by_key, read_letters, redrive
 from wakeline.operators.root_causes import cluster_letters
@@ -52,6 +66,38 @@ def test_a_redrive_recovers_what_it_can_and_overwrites_nothing_newer(spark):
     assert rows(again, *INVENTORY.columns) == rows(repaired, *INVENTORY.columns)
 
 
+def unwrapped(payload):
+    try:
+        document = json.loads(payload)
+    except (TypeError, ValueError):
+        return payload
+    if isinstance(document, dict) and isinstance(document.get("payload"), dict):
+        return document["payload"]
+    return document if isinstance(document, str) else payload
+
+
+@pytest.mark.parametrize("name", ["awkward", "large"])
+def test_the_redrive_job_equals_merging_letter_by_letter(request, name, tmp_path):
+    tables = request.getfixturevalue(name)
+    messages = [
+        message(n["source_offset"], unwrapped(n["raw_payload"]), n["source_partition"], at=UPDATED)
+        for n in tables.expected("letters").to_pylist()
+        if n["source_topic"] == INVENTORY.topic
+    ]
+    recovered = Tables(tables.spark, write_tables(tmp_path, inventory_log=messages))
+    expected = {row[0]: (*row, False) for row in rows(tables.sql("FROM replica_inventory"))}
+    latest = recovered.expected("route_latest_changes")
+    for route, *row in rows(latest, "route", *INVENTORY.columns):
+        key, updated_at = row[0], row[-1]
+        if route == "delete":
+            expected.pop(key, None)
+        elif key not in expected or updated_at > expected[key][-2]:
+            expected[key] = (*row, True)
+
+    assert any(redriven for *_, redriven in expected.values())
+    assert rows(tables.run("redrive_dead_letters")) == sorted(expected.values())
+
+
 def test_a_broken_payload_names_the_id_after_its_first_mention(spark):
     payloads = [
         '{"after":{"inventory_id": 12,"prod',

@@ -6,12 +6,13 @@ from collections import Counter
 
 import pytest
 
-from tests.support import frame, rows
+from tests.support import Tables, frame, log, message, rows, stock, upsert, write_tables
 from wakeline import INVENTORY, PRODUCTS, TABLES, WAREHOUSES
 from wakeline.messages import POSITION
 from wakeline.operators.changes import apply_changes, read_changes
 from wakeline.operators.dead_letters import from_records
 from wakeline.operators.reconcile import range_digests
+from wakeline.plans.history.jobs import MONDAY_NOONS
 from wakeline.sinks.store import Store
 from wakeline.sinks.topics import FolderTopics
 from wakeline.sources.dataset import LOG_NAMES, Dataset
@@ -84,6 +85,24 @@ def test_cascaded_deletes_remove_just_their_rows(awkward, data, written):
     assert set(rows(replayed(deletes, INVENTORY, table))) == set(rows(table)) - doomed
 
 
+def test_undo_messages_restore_the_past_table(awkward, data, written):
+    (undo,) = written("undo_changes_since", INVENTORY.topic)
+    restored = replayed(undo, INVENTORY, replayed(data.log(INVENTORY), INVENTORY))
+    past = rows(awkward.expected("inventory_as_of"))
+    assert rows(restored) == [row[1:] for row in past if row[0] == MONDAY_NOONS[-1]]
+
+
+def test_deletes_of_renumbered_rows_spare_an_id_that_is_used_again(spark, tmp_path):
+    moves = [upsert(stock(new), before=stock(old)) for old, new in [(1, 2), (2, 3), (3, 4)]]
+    payloads = [upsert(stock(1)), *moves, upsert(stock(2), op="c")]
+    messages = [message(*entry) for entry in enumerate(payloads)]
+    tables = Tables(spark, write_tables(tmp_path / "data", inventory_log=messages))
+    tables.run("delete_renumbered_rows", out_dir=str(tmp_path))
+
+    repaired = log(spark, *messages).union(spark.read.parquet(f"{tmp_path}/{INVENTORY.topic}"))
+    assert rows(replayed(repaired, INVENTORY), "inventory_id") == [(2,), (4,)]
+
+
 def test_a_sweep_keeps_all_other_rows(data, written):
     kept, swept = written("sweep_after_snapshot", "replicas/products", "swept/products")
     assert rows(kept.unionByName(swept)) == rows(data.replica(PRODUCTS))

@@ -13,6 +13,9 @@ from wakeline.operators.changes import latest
 from wakeline.operators.ordered import following, min_after, previous, scan, sum_before
 from wakeline.spec import TableSpec
 
+# The op of an event that leads from the row ``before`` to the row ``after``.
+_OP_BETWEEN_IMAGES = "CASE WHEN after IS NULL THEN 'd' WHEN before IS NULL THEN 'c' ELSE 'u' END"
+
 
 def _steps(changes: DataFrame, spec: TableSpec, columns: Sequence[str], present: str) -> DataFrame:
     """Each change once, with ``state``: its ``columns`` if it meets ``present``, else null."""
@@ -80,6 +83,21 @@ def as_of(changes: DataFrame, spec: TableSpec, instants: Sequence[datetime]) ->
     return deciding.where(IS_UPSERT).select("as_of", *spec.columns)
 
 
+def undo_events(changes: DataFrame, spec: TableSpec, instant: datetime) -> DataFrame:
+    """The events, ready to be encoded, that take a table back to its state :func:`as_of` then."""
+    row = F.when(F.expr(IS_UPSERT), F.struct(*spec.columns))
+    rank = F.struct(*spec.order)
+    return (
+        changes.groupBy(spec.key)
+        .agg(
+            F.max_by(row, rank).alias("before"),
+            F.max_by(row, F.when(F.col("msg_time") <= instant, rank)).alias("after"),
+        )
+        .where("NOT before <=> after")
+        .withColumn("op", F.expr(_OP_BETWEEN_IMAGES))
+    )
+
+
 def field_changes(changes: DataFrame, spec: TableSpec, tracked: Sequence[str]) -> DataFrame:
     """One row, with both values as text, per ``tracked`` column that an upsert altered."""
     edits = ", ".join(
@@ -109,12 +127,6 @@ def filtered_feed(changes: DataFrame, spec: TableSpec, visible: str) -> DataFram
     return (
         scan(steps, [spec.key], spec.order, prior=previous("struct(state)"))
         .where("state IS NOT NULL OR prior.state IS NOT NULL")
-        .selectExpr(
-            *POSITION,
-            "msg_time",
-            spec.key,
-            "CASE WHEN state IS NULL THEN 'd' WHEN prior.state IS NULL THEN 'c' ELSE 'u' END AS op",
-            "prior.state AS before",
-            "state AS after",
-        )
+        .selectExpr(*POSITION, "msg_time", spec.key, "prior.state AS before", "state AS after")
+        .withColumn("op", F.expr(_OP_BETWEEN_IMAGES))
     )

@@ -151,13 +151,33 @@ def impossible_sequences(headers: DataFrame) -> DataFrame:
     )
 
 
+def _is_renumbering(spec: TableSpec) -> str:
+    return f"op = 'u' AND before.{spec.key} != after.{spec.key}"
+
+
+def abandoned_keys(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The keys whose row last moved to another id, ``renumbered_to``, with that change's position.
+
+    A key that was changed or deleted afterwards is in use again or gone, and is left out.
+    ``changes`` must include the ``before`` and ``after`` images.
+    """
+    key = spec.key
+    own = f"struct({key}, NULL AS renumbered_to)"
+    vacated = f"struct(before.{key} AS {key}, {key} AS renumbered_to)"
+    events = changes.selectExpr(
+        f"inline(IF({_is_renumbering(spec)}, array({own}, {vacated}), array({own})))",
+        *dict.fromkeys([*POSITION, *spec.order, "msg_time"]),
+    )
+    return latest(events, [key], spec.order).where("renumbered_to IS NOT NULL")
+
+
 def renumbering_chains(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Follow the updates that changed a primary key, from each old id to its final one.
 
     Replication writes the new id and leaves the old row behind. ``changes`` must include the
     ``before`` and ``after`` images. Ids whose path never ends are marked ``in_cycle``.
     """
-    moves = changes.where(f"op = 'u' AND before.{spec.key} != after.{spec.key}").selectExpr(
+    moves = changes.where(_is_renumbering(spec)).selectExpr(
         f"before.{spec.key} AS node", f"after.{spec.key} AS target", *spec.order
     )
     links = materialize(latest(moves, ["node"], spec.order).select("node", "target"))

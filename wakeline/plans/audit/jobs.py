@@ -11,7 +11,7 @@ from wakeline.operators import integrity, reconcile
 from wakeline.operators.changes import by_entity, read_changes
 from wakeline.operators.dead_letters import letters_by_key
 from wakeline.operators.envelope import decode, encode, mentioning, with_typed_columns
-from wakeline.operators.log_health import renumbering_chains
+from wakeline.operators.log_health import abandoned_keys, renumbering_chains
 from wakeline.operators.merge import delete_keys
 from wakeline.session import concurrently
 from wakeline.sources.dataset import Dataset
@@ -55,6 +55,22 @@ def key_change_chains(spark: SparkSession, data_dir: str, spec: TableSpec = INVE
     return renumbering_chains(read_changes(with_two_keys, spec, "before", "after"), spec)
 
 
+def delete_renumbered_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TableSpec = INVENTORY
+) -> DataFrame:
+    """Publish a delete for each row that was left behind when its id changed.
+
+    Such a row would count its stock twice. Its delete takes the position of the renumbering, so a
+    later reuse of the old id still wins. Returns the old ids, and what each was ``renumbered_to``.
+    """
+    changes = Dataset(spark, data_dir).changes(spec, "before", "after")
+    abandoned = materialize(abandoned_keys(changes, spec))
+    key_only = ", ".join([spec.key, *(f"NULL AS {name}" for name in spec.value_columns)])
+    events = abandoned.selectExpr("*", "'d' AS op", f"struct({key_only}) AS before")
+    save(encode(events, spec), f"{output_folder(spark, out_dir, 'renumbered')}/{spec.topic}")
+    return abandoned
+
+
 def sweep_after_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -8,8 +8,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.catalog import INVENTORY, PRODUCTS
+from wakeline.messages import IS_UPSERT
 from wakeline.operators import history
+from wakeline.operators.changes import read_changes
+from wakeline.operators.envelope import encode
 from wakeline.sources.dataset import Dataset
+from wakeline.spec import TableSpec
 from wakeline.streaming.timelines import InventoryHistory
 from wakeline.workspace import output_folder, save
 
@@ -50,6 +54,24 @@ def inventory_as_of(
     return history.as_of(Dataset(spark, data_dir).changes(INVENTORY), INVENTORY, instants)
 
 
+def undo_changes_since(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    instant: datetime = MONDAY_NOONS[-1],
+    spec: TableSpec = INVENTORY,
+) -> DataFrame:
+    """Publish the changes that take a table back to how it stood at an instant.
+
+    This reverses a bad load with one message per affected key, however often it changed since.
+    The log must begin with a snapshot. Returns each message's op and the values that it restores.
+    """
+    events = history.undo_events(Dataset(spark, data_dir).changes(spec), spec, instant)
+    written = save(encode(events, spec), f"{output_folder(spark, out_dir, 'undo')}/{spec.topic}")
+    restored = (f"IF({IS_UPSERT}, {name}, NULL) AS {name}" for name in spec.value_columns)
+    return read_changes(written, spec).selectExpr("op", spec.key, *restored)
+
+
 def stream_inventory_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
