@@ -19,7 +19,7 @@ from wakeline.sources.dataset import LOG_NAMES
 
 _MESSAGES = {PRODUCTS: 500, WAREHOUSES: 200, INVENTORY: 1200}
 _IDS = [*range(-3, 30), 2**31, 2**53 + 1, 2**63 - 1, -(2**63)]
-_TEXTS = ["Rake", "rake", " Rake ", "", "it's \"new\"", "a\nb", "é", "é", "工具 🔧", "(none)"]
+_TEXTS = ["Rake", "rake", " Rake ", "", "it's \"new\"", "a\nb", "é", "e\u0301", "工具 🔧", "(none)"]
 _GOOD = {
     "int": [0, 0, 0, 1, 7, 7, 50, 2**31 - 1],
     "boolean": [True, True, False],
@@ -99,7 +99,7 @@ def _payload(random: Random, spec: TableSpec, key: int, minute: int) -> str | No
         json.dumps(text),
         json.dumps({"schema": {}, "payload": envelope}),
         json.dumps(envelope, indent=2),
-        text.replace('"c"', r'"c"').replace('"d"', r'"d"').replace("_id", r"_id"),
+        text.replace('"c"', r'"\u0063"').replace('d"', r'\u0064"'),
     ]
     return random.choice(variants) if random.random() < 0.1 else text
 

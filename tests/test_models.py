@@ -17,6 +17,7 @@ from wakeline.models.volume import score_hours
 
 TRAINING_DAYS = [date(2025, 3, day) for day in range(3, 24)]
 HELD_OUT_DAYS = [date(2025, 3, day) for day in range(24, 31)]
+FLOWS = "warehouse_id bigint, stock_date date, issued bigint"
 
 
 @pytest.fixture(scope="module", params=["awkward", "large"])
@@ -46,11 +47,22 @@ def test_the_forecast_beats_the_weekday_mean(large):
 def test_the_forecast_learns_weekdays_and_does_not_look_ahead(spark):
     training = [(1, day, 0 if day.weekday() == 6 else 10) for day in TRAINING_DAYS]
     future = [(site, day, 9999) for site in (1, 2) for day in HELD_OUT_DAYS]
-    flows = frame(spark, "warehouse_id bigint, stock_date date, issued bigint", training + future)
+    flows = frame(spark, FLOWS, training + future)
     forecast = forecast_issues(flows, TRAINING_DAYS[0], HELD_OUT_DAYS[0], 7)
     assert [row[-1] for row in rows(forecast)] == [10] * 6 + [0]
 
 
+def test_the_forecast_follows_growth_but_not_for_a_warehouse_with_its_own_rhythm(spark):
+    def growing(day):
+        week = (day - TRAINING_DAYS[0]).days // 7
+        return round((40_000 if day.weekday() >= 5 else 100_000) * 1.1**week)
+
+    training = [row for day in TRAINING_DAYS for row in ((1, day, growing(day)), (2, day, 50))]
+    forecast = forecast_issues(frame(spark, FLOWS, training), TRAINING_DAYS[0], HELD_OUT_DAYS[0], 7)
+    expected = [*map(growing, HELD_OUT_DAYS), *[50] * 7]
+    assert [row[-1] for row in rows(forecast)] == pytest.approx(expected, rel=0.01)
+
+
 def test_traffic_bands_fit_the_training_hours_and_predict_later_ones(tables):
     sent = rows(tables.expected("messages"), "entity", "msg_time")
     counts = Counter((entity, at.replace(minute=0, second=0, microsecond=0)) for entity, at in sent)

@@ -1,18 +1,25 @@
 """Forecast the units that each warehouse issues per day.
 
-Three weeks give a warehouse only three samples of each weekday, which is too noisy to use alone.
-The model shares one weekday profile among all warehouses and learns just a level for each.
+Three weeks give a warehouse only three samples of each weekday, which is usually too noisy to use
+alone. All warehouses therefore share a weekday pattern and a weekly growth rate, and each learns
+just its level. A warehouse leans towards its own weekday medians only as far as it repeats itself
+more closely than the shared pattern explains. Medians keep a rush from distorting the fit.
+
+Every window here has at most one row per day.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.workspace import materialize
 
+# Their mean is close to the median, which minimises absolute error, but steadier.
+_CENTRAL_QUANTILES = [0.3, 0.4, 0.5, 0.6, 0.7]
+
 
 def forecast_issues(
     flows: DataFrame, train_from: date, forecast_from: date, horizon_days: int
@@ -27,33 +34,41 @@ def forecast_issues(
     last_day = forecast_from + timedelta(days=horizon_days - 1)
     days = materialize(_daily_series(flows, train_from, forecast_from, last_day))
 
-    # Seven rows, one per weekday.
-    profile = F.broadcast(_weekday_profile(days.where("is_training")))
-    # Both windows have at most one row per day.
     warehouse = Window.partitionBy("warehouse_id")
     weekday = Window.partitionBy("warehouse_id", "weekday")
-    seen = F.when(F.col("is_training"), F.col("issued"))
-    # The mean of the central quantiles of days with the weekday effect taken out: close to the
-    # median, which minimises absolute error, but steadier.
-    quantiles = F.percentile(F.try_divide(seen, "usual"), [0.3, 0.4, 0.5, 0.6, 0.7]).over(warehouse)
-    level = "aggregate(quantiles, 0D, (sum, value) -> sum + value) / array_size(quantiles)"
+    own_history = {
+        "baseline": F.avg("seen").over(weekday),
+        "own": _median("seen", weekday),
+        "own_error": F.abs(F.col("seen") - F.lag("seen").over(weekday.orderBy("week"))),
+    }
+    shared_error = _median(F.expr("abs(seen - shared)"), warehouse)
+    error_ratio = F.try_divide(_median("own_error", warehouse), shared_error)
     return (
-        days.join(profile, "weekday")
-        .withColumns({"quantiles": quantiles, "baseline": F.avg(seen).over(weekday)})
-        .where("NOT is_training")
+        _with_shared_fit(days)
+        .withColumns(own_history)
+        .withColumn("lean", F.greatest(1 - error_ratio**2, F.lit(0.0)))
+        .where("seen IS NULL")
         .selectExpr(
             "warehouse_id",
             "stock_date",
             "issued AS actual",
             "baseline",
-            f"coalesce({level} * usual, baseline) AS forecast",
+            "coalesce(lean * own + (1 - lean) * shared, own) AS forecast",
         )
     )
 
 
+def _median(value: Column | str, window: WindowSpec) -> Column:
+    return F.percentile(value, 0.5).over(window)
+
+
 def _daily_series(flows: DataFrame, first: date, forecast_from: date, last: date) -> DataFrame:
-    """A row for every day and every warehouse with issues in training; quiet days have 0."""
+    """A row for every day and every warehouse with issues in training.
+
+    ``issued`` is 0 on quiet days, and ``seen`` repeats it for training days.
+    """
     is_training = F.col("stock_date") < F.lit(forecast_from)
+    issued = F.expr("coalesce(by_day[stock_date], 0)")
     return (
         flows.where(F.col("stock_date").between(first, last) & (F.col("issued") > 0))
         .groupBy("warehouse_id")
@@ -66,14 +81,34 @@ def _daily_series(flows: DataFrame, first: date, forecast_from: date, last: date
         .select(
             "warehouse_id",
             "stock_date",
-            F.expr("coalesce(by_day[stock_date], 0) AS issued"),
             F.weekday("stock_date").alias("weekday"),
-            is_training.alias("is_training"),
+            F.floor(F.datediff("stock_date", F.lit(first)) / 7).alias("week"),
+            issued.alias("issued"),
+            F.when(is_training, issued).alias("seen"),
         )
     )
 
 
-def _weekday_profile(training: DataFrame) -> DataFrame:
-    """The ``usual`` issues of all warehouses per weekday: a median, to ignore a single rush."""
-    totals = training.groupBy("weekday", "stock_date").agg(F.sum("issued").alias("issued"))
-    return totals.groupBy("weekday").agg(F.median("issued").alias("usual"))
+def _with_shared_fit(days: DataFrame) -> DataFrame:
+    """Add ``shared``: the pattern of all warehouses, scaled to each one's level."""
+    shares = F.percentile(F.try_divide("seen", "usual"), _CENTRAL_QUANTILES)
+    level = F.expr("aggregate(shares, 0D, (sum, share) -> sum + share) / array_size(shares)")
+    return (
+        days.join(F.broadcast(_shared_pattern(days)), "weekday")
+        .withColumn("usual", F.expr("first_week * exp(growth * week)"))
+        .withColumn("shares", shares.over(Window.partitionBy("warehouse_id")))
+        .withColumn("shared", level * F.col("usual"))
+    )
+
+
+def _shared_pattern(days: DataFrame) -> DataFrame:
+    """Seven rows: a weekday's usual total in the ``first_week``, and the logarithmic ``growth``."""
+    totals = days.groupBy("weekday", "week").agg(F.sum("seen").alias("total"))
+    week_before = F.lag("total").over(Window.partitionBy("weekday").orderBy("week"))
+    steps = totals.withColumn("step", F.log1p("total") - F.log1p(week_before))
+    growth = steps.selectExpr("coalesce(median(step), 0)").scalar()
+    return (
+        totals.withColumn("growth", growth)
+        .groupBy("weekday", "growth")
+        .agg(F.expr("median(total / exp(growth * week)) AS first_week"))
+    )
