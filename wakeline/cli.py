@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.catalog import TABLES_BY_NAME
 from wakeline.deployment import ConfigError, Deployment
@@ -23,18 +23,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wakeline").setLevel(options.pop("log_level"))
+    spark = create_session(conf=dict(options.pop("conf")))
     try:
-        options.pop("command")(**options)
+        options.pop("command")(spark, **options)
     except ConfigError as error:
         parser.error(str(error))
 
 
-def _serve(config: str) -> None:
-    Deployment.load(config).run(create_session("wakeline replicate"))
+def _serve(spark: SparkSession, config: str) -> None:
+    Deployment.load(config).run(spark)
 
 
-def _run(job: Callable[..., DataFrame], data_dir: str, save: str | None, **parameters: Any) -> None:
-    result = job(create_session(f"wakeline {job.__name__}"), data_dir, **parameters)
+def _run(
+    spark: SparkSession, job: Callable[..., DataFrame], save: str | None, **parameters: Any
+) -> None:
+    result = job(spark, **parameters)
     if save:
         result.write.parquet(save)
     else:
@@ -44,6 +47,14 @@ def _run(job: Callable[..., DataFrame], data_dir: str, save: str | None, **param
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wakeline", description=__doc__)
     parser.add_argument("--log-level", default="INFO", choices=("DEBUG", "INFO", "WARNING"))
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="a Spark setting, such as spark.checkpoint.dir",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     serve = commands.add_parser("replicate", help="keep replicas current from change streams")
@@ -69,6 +80,11 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) ->
             parser.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **option)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -183,10 +183,10 @@ def _build[T](name: str, factory: Callable[..., T], settings: Section) -> T:
 
 
 def _with_environment(value: Any) -> Any:
-    def look_up(reference: re.Match[str]) -> str:
-        if reference[1] not in os.environ:
-            raise ConfigError(f"the environment variable {reference[1]} is not set")
-        return os.environ[reference[1]]
+    def look_up(match: re.Match[str]) -> str:
+        if match[1] not in os.environ:
+            raise ConfigError(f"the environment variable {match[1]} is not set")
+        return os.environ[match[1]]
 
     if isinstance(value, dict):
         return {key: _with_environment(member) for key, member in value.items()}

@@ -21,6 +21,7 @@ from wakeline.operators.changes import by_entity, read_changes
 from wakeline.operators.consumer import committed_offsets
 from wakeline.session import concurrently
 from wakeline.sinks.database import DatabaseReplica
+from wakeline.sinks.replica import ParquetReplica
 from wakeline.sources.dataset import Dataset
 from wakeline.sources.streams import FolderSource
 from wakeline.spec import Field, TableSpec
@@ -34,8 +35,10 @@ INTERRUPTION = datetime(2025, 3, 17, tzinfo=UTC)
 SCHEMA_CHANGE = datetime(2025, 3, 24, tzinfo=UTC)
 BARCODE = Field("barcode", "string")
 
+type _FolderJob = Replication[FolderSource, ParquetReplica]
 
-def _seeded(data: Dataset, spec: TableSpec, source: FolderSource, folder: str) -> Replication:
+
+def _seeded(data: Dataset, spec: TableSpec, source: FolderSource, folder: str) -> _FolderJob:
     """A replication to Parquet that starts from the table's existing replica."""
     replication = Replication.in_folder(data.spark, spec, source, folder)
     replication.replica.seed(data.replica(spec))
@@ -44,7 +47,7 @@ def _seeded(data: Dataset, spec: TableSpec, source: FolderSource, folder: str) -
 
 def _catch_up(
     spark: SparkSession, data_dir: str, out_dir: str | None, specs: Sequence[TableSpec]
-) -> list[Replication]:
+) -> list[_FolderJob]:
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "replication")
     set_ups = [partial(_seeded, data, spec, data.log_source(spec), folder) for spec in specs]
     replications = concurrently(spark, set_ups)
@@ -164,7 +167,7 @@ def stream_progress_report(
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "catch-up")
     progress = ProgressLog(spark, f"{folder}/progress")
 
-    def set_up(spec: TableSpec) -> Replication:
+    def set_up(spec: TableSpec) -> _FolderJob:
         limited = data.log_source(spec).in_batches(spark, batches, f"{folder}/inbox/{spec.name}")
         job = Replication.in_folder(spark, spec, limited, folder)
         return replace(job, on_batch=progress.record)
@@ -216,12 +219,12 @@ def purge_delete_markers(
     return markers.join(kept, spec.key, "left").fillna(True, "purged")
 
 
-def _drill(data: Dataset, spec: TableSpec, folder: str) -> Replication:
+def _drill(data: Dataset, spec: TableSpec, folder: str) -> _FolderJob:
     """A seeded replication that reads an inbox, to which a drill delivers the log in parts."""
     return _seeded(data, spec, FolderSource(f"{folder}/inbox"), folder)
 
 
-def _deliver_and_run(job: Replication, messages: DataFrame) -> None:
+def _deliver_and_run(job: _FolderJob, messages: DataFrame) -> None:
     job.source.deliver(messages)
     replicate(messages.sparkSession, [job])
 

@@ -62,8 +62,8 @@ class ParquetReplica:
         """Rewrite the replica as one folder, without the markers of old deletes.
 
         The caller vouches that all changes have been applied whose leading ordering column, by
-        default the offset, is less than ``below``. From now on such changes are taken for replays
-        and ignored, so they cannot bring a purged row back.
+        default the offset, is null or less than ``below``. From now on such changes are taken for
+        replays and ignored, so they cannot bring a purged row back.
         """
         floor = self.store.spark.sql("SELECT ? AS generation, ? AS rank", [generation, below])
         with self.store.transaction() as tables:

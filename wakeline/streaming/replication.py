@@ -42,7 +42,7 @@ class Replica(Protocol):
 
 
 @dataclass(frozen=True)
-class Replication:
+class Replication[S: MessageSource, R: Replica]:
     """How one table is replicated.
 
     A single query feeds the replica, the dead-letter topic and the quarantine topic, so each
@@ -51,8 +51,8 @@ class Replication:
     """
 
     spec: TableSpec
-    source: MessageSource
-    replica: Replica
+    source: S
+    replica: R
     rejects: Topics
     checkpoint: str
     generation: int = LOG_GENERATION
@@ -60,8 +60,8 @@ class Replication:
 
     @classmethod
     def in_folder(
-        cls, spark: SparkSession, spec: TableSpec, source: MessageSource, folder: str
-    ) -> Replication:
+        cls, spark: SparkSession, spec: TableSpec, source: S, folder: str
+    ) -> Replication[S, ParquetReplica]:
         """Replicate to Parquet, with all outputs in a folder that several tables can share."""
         return cls(
             spec=spec,
@@ -159,7 +159,7 @@ def start_dead_letters(
     """Send a stream's invalid messages to its dead-letter topic without keeping a replica."""
 
     def publish(records: DataFrame, _batch_id: int) -> None:
-        rejects.publish(spec.dead_letter_topic, records)
+        rejects.publish(spec.dead_letter_topic, records.distinct())
 
     records = to_records(validation.invalid(validation.validate(messages, spec)))
     return start_batches(records, publish, checkpoint, every)
