@@ -7,14 +7,16 @@ timeline that the batch can affect.
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.catalog import INVENTORY
 from wakeline.messages import BROKER_ORDER, IS_UPSERT, POSITION
-from wakeline.operators.changes import read_changes
+from wakeline.operators.changes import latest, read_changes
 from wakeline.operators.history import with_periods
 from wakeline.operators.skew import lookup_join
 from wakeline.operators.stock import IS_OUT_OF_STOCK, mark_stockouts
@@ -29,62 +31,86 @@ _CHANGE_SCHEMA = (
     "warehouse_id bigint, quantity int, op string, msg_time timestamp"
 )
 _RANK = f"struct({', '.join(BROKER_ORDER)})"
+# Each row's latest change, which is all that most new changes need to know of the past.
+_HEADS = Table(
+    "heads",
+    _CHANGE_SCHEMA,
+    ("inventory_id",),
+    partial(latest, keys=["inventory_id"], order=BROKER_ORDER),
+)
 
 
-def _with_stored_tails(
-    tables: Transaction, seen: Table, batch: DataFrame, is_barrier: str
-) -> DataFrame:
-    """A stored batch of distinct changes, with the earlier ones that they may affect.
+class _InventoryTimeline(StreamingView):
+    """Finds the tails that a batch can affect, from which a subclass derives its rows.
 
-    A row's tail begins at the last stored change that precedes all of its new ones and meets the
-    SQL predicate ``is_barrier``, which can use ``earliest_new_time``. Nothing before a barrier
-    may depend on the new changes. Without a barrier the tail is the whole timeline.
+    A row's tail begins at its *barrier*: the last stored change that precedes all of its new ones
+    and meets ``_IS_BARRIER``. Without a barrier the tail is the whole timeline.
     """
-    if not tables.has(seen):
-        return batch
-    arrivals = materialize(
-        batch.groupBy("inventory_id").agg(
-            F.expr(f"min({_RANK}) AS lowest_new_rank"), F.expr("min(msg_time) AS earliest_new_time")
-        )
-    )
-    stored = tables.scan(seen).select(batch.columns)
-    barrier = f"IF({_RANK} < lowest_new_rank AND ({is_barrier}), {_RANK}, NULL)"
-    barriers = materialize(
-        lookup_join(stored, arrivals, ["inventory_id"], "inner")
-        .groupBy("inventory_id")
-        .agg(F.expr(f"max({barrier}) AS barrier"))
-    )
-    touched = lookup_join(stored, barriers, ["inventory_id"], "inner")
-    tails = touched.where(f"barrier IS NULL OR {_RANK} >= barrier")
-    return tails.select(batch.columns).unionByName(batch).distinct()
-
 
-class _InventoryTimeline(StreamingView):
     follows = (INVENTORY,)
 
+    # The table that holds every change seen so far.
+    _CHANGES: Table
+    # A SQL predicate, which can use ``earliest_new_time``, for the stored changes before which
+    # nothing depends on the new ones.
+    _IS_BARRIER: str
+
+    @abstractmethod
+    def _derive(self, tables: Transaction, batch: DataFrame, tails: DataFrame) -> None:
+        """Store a batch's distinct changes, and the rows that follow from their tails."""
+
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
         return read_changes(logs[INVENTORY], INVENTORY).drop("updated_at")
 
+    def update(self, tables: Transaction, batch: DataFrame) -> None:
+        tails = batch = materialize(batch.distinct())
+        if tables.has(_HEADS):
+            tails = self._stored_tails(tables, batch).unionByName(batch).distinct()
+        writes = [partial(self._derive, tables, batch, tails), partial(tables.merge, _HEADS, batch)]
+        concurrently(self.spark, writes)
+
+    def _stored_tails(self, tables: Transaction, batch: DataFrame) -> DataFrame:
+        """The stored part of each tail. Only rows whose head is no barrier need a search."""
+        is_barrier = f"{_RANK} < lowest_new_rank AND ({self._IS_BARRIER})"
+        arrivals = batch.groupBy("inventory_id").agg(
+            F.expr(f"min({_RANK}) AS lowest_new_rank"), F.expr("min(msg_time) AS earliest_new_time")
+        )
+        touched = tables.read(_HEADS, among=batch.select("inventory_id").distinct())
+        heads = materialize(touched.join(arrivals, "inventory_id"))
+        tails = heads.where(is_barrier).select(batch.columns)
+        unsettled = heads.where(f"NOT ({is_barrier})").select(arrivals.columns)
+        if unsettled.isEmpty():
+            return tails
+
+        stored = tables.scan(self._CHANGES).select(batch.columns)
+        barriers = materialize(
+            lookup_join(stored, unsettled, ["inventory_id"], "inner")
+            .groupBy("inventory_id")
+            .agg(F.expr(f"max(IF({is_barrier}, {_RANK}, NULL)) AS barrier"))
+        )
+        timelines = lookup_join(stored, barriers, ["inventory_id"], "inner")
+        longer_tails = timelines.where(f"barrier IS NULL OR {_RANK} >= barrier")
+        return tails.unionByName(longer_tails.select(batch.columns))
+
 
 class InventoryHistory(_InventoryTimeline):
     """Every state that an inventory row has had, with the period in which it was valid."""
 
     # Deletes are stored too, hidden, since they end periods.
-    _PERIODS = revised_table(
+    _CHANGES = revised_table(
         "inventory_history",
         f"{_CHANGE_SCHEMA}, valid_from timestamp, valid_to timestamp, ended_by_delete boolean",
         POSITION,
         visible=IS_UPSERT,
     )
+    # Periods before a change that was sent no later than all new ones cannot be shortened.
+    _IS_BARRIER = "msg_time <= earliest_new_time"
 
-    def update(self, tables: Transaction, batch: DataFrame) -> None:
-        batch = materialize(batch.distinct())
-        # Periods before a change that was sent no later than all new ones cannot be shortened.
-        tails = _with_stored_tails(tables, self._PERIODS, batch, "msg_time <= earliest_new_time")
-        revise(tables, self._PERIODS, with_periods(tails, INVENTORY))
+    def _derive(self, tables: Transaction, batch: DataFrame, tails: DataFrame) -> None:
+        revise(tables, self._CHANGES, with_periods(tails, INVENTORY))
 
     def read(self) -> DataFrame:
-        return self.store.snapshot().read(self._PERIODS).drop("op", "msg_time", "revision")
+        return self.store.snapshot().read(self._CHANGES).drop("op", "msg_time", "revision")
 
 
 class Stockouts(_InventoryTimeline):
@@ -100,11 +126,9 @@ class Stockouts(_InventoryTimeline):
         POSITION,
         visible="starts_spell",
     )
+    _IS_BARRIER = f"NOT {IS_OUT_OF_STOCK}"
 
-    def update(self, tables: Transaction, batch: DataFrame) -> None:
-        batch = materialize(batch.distinct())
-        tails = _with_stored_tails(tables, self._CHANGES, batch, f"NOT {IS_OUT_OF_STOCK}")
-
+    def _derive(self, tables: Transaction, batch: DataFrame, tails: DataFrame) -> None:
         def publish_spells() -> None:
             revise(tables, self._SPELLS, mark_stockouts(tails))
 

@@ -26,6 +26,7 @@ from wakeline.streaming.view import (
     revise,
     revised_table,
 )
+from wakeline.workspace import materialize
 
 
 class RejectRates(StreamingView):
@@ -149,11 +150,21 @@ class UpdateBursts(StreamingView):
 
     def _within_reach(self, tables: Transaction, fresh: DataFrame) -> DataFrame:
         """The stored runs that new changes may extend."""
-        arrivals = fresh.groupBy("inventory_id").agg(F.min("first_time").alias("earliest"))
-        return (
-            tables.read(self._RUNS, among=arrivals.select("inventory_id"))
+        arrivals = materialize(
+            fresh.groupBy("inventory_id").agg(F.min("first_time").alias("earliest"))
+        )
+        earliest = arrivals.agg(F.unix_micros(F.min("earliest"))).first()[0] or 0
+        # A run's end never moves back, so it can be filtered before its revisions are combined.
+        # The constant bound lets the scan skip old files.
+        revisions = (
+            tables.scan(self._RUNS)
+            .where(F.col("last_time") >= F.timestamp_micros(F.lit(earliest - micros(self.gap))))
             .join(arrivals, "inventory_id")
             .where(micros_between("last_time", "earliest") <= micros(self.gap))
+        )
+        return (
+            self._RUNS.combine(revisions)
+            .where(self._RUNS.visible)
             .selectExpr("* EXCEPT (earliest, is_absorbed, revision)", "true AS is_stored")
         )
 
