@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -28,6 +29,7 @@ from wakeline.plans.registry import jobs
 from wakeline.sinks.database import DatabaseReplica
 from wakeline.streaming.current_state import StockTotals
 from wakeline.streaming.progress import ProgressLog
+from wakeline.streaming.replication import backfill
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -90,6 +92,31 @@ def test_all_tables_go_from_a_snapshot_and_their_streams_into_a_database(spark,
     assert [rows(target.read(spec), spec.key) for spec in TABLES] == [[(7,)], [(8,)], [(2,)]]
 
 
+def test_the_service_takes_over_from_a_backfill_and_follows_a_recreated_topic(spark, tmp_path):
+    def land(root, offset, quantity):
+        update = message(offset, upsert(stock(quantity=quantity)))
+        deliver(tmp_path / root / INVENTORY.topic, update)
+        return {"kind": "folder", "root": f"{tmp_path}/{root}"}
+
+    service = Deployment(
+        source=land("old", 500, 1),
+        target={"kind": "folder", "root": f"{tmp_path}/replicas"},
+        rejects={"kind": "folder", "root": f"{tmp_path}/topics"},
+        checkpoints=f"{tmp_path}/checkpoints",
+        tables={INVENTORY.name: {}},
+        progress=f"{tmp_path}/progress",
+    )
+    (job,) = service.replications(spark)
+    backfill(job.source.read(spark), job.replica, job.rejects)
+    land("old", 501, 2)
+    service.run(spark)
+    assert rows(job.replica.read(), "quantity") == [(2,)]
+    assert rows(ProgressLog(spark, service.progress).read(), "input_rows") == [(1,)]
+
+    replace(service, source=land("new", 0, 3), generations={INVENTORY.name: 3}).run(spark)
+    assert rows(job.replica.read(), "quantity") == [(3,)]
+
+
 def test_the_kafka_example_keeps_its_secrets_in_the_environment(monkeypatch):
     monkeypatch.setenv("REPLICA_USER", "someone")
     monkeypatch.setenv("REPLICA_PASSWORD", "made-up")

@@ -102,7 +102,8 @@ class Deployment:
         if self.snapshot:
             origin = _build("snapshot", partial(Database, spark), self.snapshot)
             for job in replications:
-                bootstrap(spark, job, origin.read(job.spec), f"{job.checkpoint}-snapshot")
+                folder = f"{self.checkpoints}/{job.spec.name}/snapshot"
+                bootstrap(spark, job, origin.read(job.spec), folder)
 
         def open_stream(spec: TableSpec) -> DataFrame:
             return self._source(spec, {}).stream(spark)
@@ -123,15 +124,16 @@ class Deployment:
 
     def _replication(self, spark: SparkSession, spec: TableSpec) -> Replication:
         replica = self._replica(spark, spec)
-        # The offsets of a recreated topic have nothing to do with those of a backfill.
-        may_continue = isinstance(replica, ParquetReplica) and spec.name not in self.generations
+        generation = self.generations.get(spec.name, LOG_GENERATION)
+        # A recreated topic's offsets have nothing to do with a backfill's or an old checkpoint's.
+        may_continue = isinstance(replica, ParquetReplica) and generation == LOG_GENERATION
         return Replication(
             spec=spec,
             source=self._source(spec, replica.next_offsets() if may_continue else {}),
             replica=replica,
             rejects=_choose("rejects", self.rejects, kafka=KafkaTopics, folder=FolderTopics),
-            checkpoint=f"{self.checkpoints}/{spec.name}",
-            generation=self.generations.get(spec.name, LOG_GENERATION),
+            checkpoint=f"{self.checkpoints}/{spec.name}/generation-{generation}",
+            generation=generation,
             on_batch=ProgressLog(spark, self.progress).record if self.progress else None,
         )
 
