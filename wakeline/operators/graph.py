@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.changes import union_all
 from wakeline.operators.skew import HotKeys, find_hot_keys
-from wakeline.workspace import materialize
+from wakeline.workspace import materialize, row_count
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     """
     paths = links.selectExpr("node", "target", "1L AS hops", "false AS ended")
     finished: list[DataFrame] = []
-    remaining = paths.count()
+    remaining = row_count(links)
     while remaining:
         onward = union_all([paths, *finished]).selectExpr(
             "node AS target", "struct(target, hops, ended) AS onward"
@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     layers: list[DataFrame] = []
     edges = _tidy(edges)
-    while count := edges.count():
+    while count := row_count(edges):
         links = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
         roots = follow_links(materialize(links)).selectExpr("node", "end AS root")
         layers.append(roots)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.session import MAX_BROADCAST_ROWS, MIN_HOT_KEY_ROWS
+from wakeline.workspace import materialize, row_count
 
 MAX_SLICES = 65_536
 # A key that just counts as hot gets this many slices, so that slices spread evenly over tasks.
@@ -66,7 +67,7 @@ def find_hot_keys(
     unless ``count`` is given.
     """
     spark = rows.sparkSession
-    count = rows.count() if count is None else count
+    count = row_count(rows) if count is None else count
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
@@ -85,12 +86,11 @@ def find_hot_keys(
         .where(f"array_size(_sample) >= {hot_samples}")
         .selectExpr(*keys, f"filter(_sample, (row, i) -> i > 0 AND i % {stride} = 0) AS _cuts")
     )
-    # Fetched once, so that every use sees the same boundaries even if a task is run again.
-    fetched = boundaries.toArrow()
-    if fetched.num_rows == 0:
+    # Stored, so that every use sees the same boundaries even if a task is run again.
+    cuts = materialize(boundaries)
+    if row_count(cuts) == 0:
         return HotKeys(list(keys))
-    most_cuts = max(len(cuts) for cuts in fetched["_cuts"])
-    return HotKeys(list(keys), spark.createDataFrame(fetched, boundaries.schema), most_cuts)
+    return HotKeys(list(keys), cuts, cuts.agg(F.max(F.array_size("_cuts"))).first()[0])
 
 
 def skew_join(skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -103,6 +103,6 @@ def lookup_join(skewed: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 
     ``lookup`` must have narrow rows, and should be stored since it is counted first.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS.get(lookup.sparkSession):
+    if row_count(lookup) <= MAX_BROADCAST_ROWS.get(lookup.sparkSession):
         return skewed.join(F.broadcast(lookup), list(keys), how)
     return skew_join(skewed, lookup, keys, how)

@@ -7,15 +7,16 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.files import OwnedFolder
 from wakeline.session import concurrently, is_single_process
 
 _scratch: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch", default=None)
-_materialized: WeakSet[DataFrame] = WeakSet()
+_materialized: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -59,8 +60,9 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows
     spark = rows.sparkSession
     folder = OwnedFolder(spark, shared_root(spark), "scratch")
-    stored = save(rows, folder.path)
-    _materialized.add(stored)
+    written = Observation()
+    stored = save(rows.observe(written, F.count("*").alias("rows")), folder.path)
+    _materialized[stored] = written
     scope = _scratch.get()
     if scope is None:
         folder.remove_at_exit()
@@ -69,6 +71,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def row_count(rows: DataFrame) -> int:
+    """The number of rows. For a result of :func:`materialize` it is known without another job."""
+    written = _materialized.get(rows)
+    return rows.count() if written is None else written.get["rows"]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized within a block, so that endless streams leave none."""
