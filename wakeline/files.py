@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, as programs other than Spark need it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
