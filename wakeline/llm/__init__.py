@@ -9,10 +9,3 @@ They share these conventions:
 - An empty table gives an empty result.
 - Intermediate tables go to ``spark.checkpoint.dir``, so that a lost executor loses no work.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,11 +6,28 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``conversations``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import chat, host_rules, mixing, sharding
+from wakeline.llm import (
+    additive_model,
+    chat,
+    host_rules,
+    kneser_ney,
+    mixing,
+    pii,
+    pii_examples,
+    sharding,
+    simhash,
+    token_planes,
+    winnowing,
+)
 from wakeline.llm.documents import read_table
+from wakeline.workspace import output_folder
+
+END_ID = 2
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
@@ -67,6 +84,28 @@ def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_plane_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
+    """Write the token ids of all documents as compressed planes; see :func:`store_tokens`."""
+    return store_tokens(read_table(spark, data_dir, "documents"), out_dir, tokenizer)
+
+
+def store_tokens(
+    docs: DataFrame, out_dir: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
+    """Write token files, read them back, and return each document's place and checksum in them.
+
+    The ``tokenizer`` file defaults to ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``.
+    """
+    spark = docs.sparkSession
+    folder = output_folder(spark, out_dir, "tokens")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_planes.write_tokens(docs, folder, tokenizer, END_ID)
+    stored = token_planes.read_tokens(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def label_propagation_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Put documents into shards of near-equal bytes, with equal texts together where they fit."""
     docs = read_table(spark, data_dir, "documents")
@@ -76,6 +115,66 @@ def label_propagation_shards(spark: SparkSession, data_dir: str, shards: int = 2
     )
 
 
+def additive_quality_scores(spark: SparkSession, data_dir: str, cutoff: float = 0.3) -> DataFrame:
+    """Learn ``labels.quality`` from four fifths of the documents, and score all of them."""
+    held_out = _fold(5) == 0
+    described = additive_model.describe(read_table(spark, data_dir, "documents"))
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    scored = additive_model.fit(described, labels.where(~held_out)).score(described)
+    predicted = (F.col("score") >= cutoff).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose fingerprints of three-word shingles differ in three bits at most."""
+    grouped = simhash.near_duplicates(read_table(spark, data_dir, "documents"), 3, 3)
+    return grouped.selectExpr(
+        "doc_id", "format_string('%016x', fingerprint) AS fingerprint", "component_id"
+    )
+
+
+def boosted_pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data and secrets, listed in ``spans`` as ``kind:start:end``.
+
+    The counts and ``base_sha256`` cover only the spans that strict patterns prove.
+    """
+    model = pii.fit(pii_examples.made_up_examples(spark))
+    found = pii.find_spans(read_table(spark, data_dir, "documents"), model)
+    proven = F.filter("spans", lambda span: span.strict)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(proven, lambda span: span.kind == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        _sha256(listed(proven), ",").alias("base_sha256"),
+        F.array_join(listed(F.col("spans")), ",").alias("spans"),
+    )
+
+
+def kneser_ney_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit a trigram model to six sevenths of the documents, and score all of them.
+
+    ``base_score`` is the log10 probability under an add-one unigram model, for comparison.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(7) == 2
+    model = kneser_ney.fit(docs.where(~held_out), output_folder(spark, out_dir, "language-model"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def standard_mix(docs: DataFrame) -> mixing.Mix:
     """Sources weigh 3, 1, 2 in turn and share 150% of the corpus, in two epochs at most."""
     return mixing.fair_mix(docs, mixing.cyclic_weights([3, 1, 2]), budget_share=1.5, max_epochs=2)
@@ -87,5 +186,23 @@ def fair_queue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
+def winnowed_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the words of each document that repeat ten words of a benchmark item."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return winnowing.find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _sha256(F.col("item_ids"), ",").alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def _fold(folds: int) -> Column:
+    """A split of the documents that any other tool can reproduce. A null id counts as empty."""
+    return F.crc32(F.concat_ws("", "doc_id").cast("binary")) % folds
+
+
 def _sha256(strings: Column, separator: str) -> Column:
     return F.sha2(F.array_join(strings, separator), 256)
