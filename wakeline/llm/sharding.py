@@ -25,7 +25,8 @@ RECORD_OVERHEAD_BYTES = 8
 MAX_SHARDS = 512
 # Moves are admitted in lots. A step has about this many at most, however many documents move.
 _MAX_LOTS = MAX_SHARDS**2
-_GAIN_CLASSES = 8
+# Moves are ranked by the bytes that they take per link saved, in this many powers of two.
+_PRICE_CLASSES = 20
 
 
 class Sharding(NamedTuple):
@@ -123,10 +124,12 @@ def _propagate(
     return min(history, key=lambda entry: entry[0])[1], [cut for cut, _ in history]
 
 
-def _wishes(placed: DataFrame, edges: DataFrame, hubs: HotKeys, shards: int, step: int) -> DataFrame:
+def _wishes(
+    placed: DataFrame, edges: DataFrame, hubs: HotKeys, shards: int, step: int
+) -> DataFrame:
     """Each node's ``cut`` links and the shard it has ``wanted``, with a ``lot`` if moving gains.
 
-    Lots with lower numbers gain more.
+    Lots with lower numbers gain more per byte.
     """
     neighbours = hubs.join(edges, placed.selectExpr("doc_id AS other", "shard AS there"), "inner")
     vote = F.struct("n", F.xxhash64("doc_id", "there", F.lit(step)).alias("draw"), "there", "first")
@@ -142,8 +145,8 @@ def _wishes(placed: DataFrame, edges: DataFrame, hubs: HotKeys, shards: int, ste
     )
     at_home = F.zeroifnull(F.try_element_at("by_shard", "shard"))
     gain = F.col("best.n") - at_home
-    gain_class = F.least(F.floor(F.log2(gain)), F.lit(_GAIN_CLASSES - 1))
-    rank = (_GAIN_CLASSES - 1 - gain_class + F.pmod("best.draw", 2**20) / 2**20) / _GAIN_CLASSES
+    price = F.least(F.floor(F.log2(1 + F.col("size") / gain)), F.lit(_PRICE_CLASSES - 1))
+    rank = (price + F.pmod("best.draw", 2**20) / 2**20) / _PRICE_CLASSES
     return placed.join(votes, "doc_id", "left").select(
         *placed.columns,
         (F.zeroifnull("degree") - at_home).alias("cut"),
