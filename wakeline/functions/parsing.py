@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ _STANDARD_JSON = {
 
 _STARTS_WITH_YEAR = r"^ *\d{4}(-| *$)"
 _WITHOUT_ZONE = r"^ *[\d-]+([T ][\d:.]+)? *$"
+_SCIENTIFIC = r"^[\x00- ]*+[+-]?(?=\.?\d)(\d*+)\.?(\d*+)[eE]([+-]?\d++)[\x00- ]*+\z"
 
 
 def as_text(payload: str) -> Column:
@@ -29,6 +31,8 @@ def parse_sql(text: str, data_type: str) -> str:
     Times without a zone are UTC. They must start with a four-digit year: Spark would otherwise
     read a bare time as today's and a six-digit number as a year.
     """
+    if data_type.startswith("decimal"):
+        text = _without_extreme_exponent(text, *map(int, re.findall(r"\d+", data_type)))
     plain = f"try_cast({text} AS {data_type})"
     if data_type != "timestamp":
         return plain
@@ -41,6 +45,23 @@ def parse_sql(text: str, data_type: str) -> str:
     END"""
 
 
+def _without_extreme_exponent(text: str, precision: int, scale: int) -> str:
+    """SQL that turns a number into 0 if it is far too small for a decimal, or null if too large.
+
+    Even ``try_cast`` works such a number out digit by digit, until it overflows and fails.
+    """
+    digits = f"regexp_replace({text}, r'{_SCIENTIFIC}', '$1$2')"
+    fraction, exponent = (f"regexp_extract({text}, r'{_SCIENTIFIC}', {n})" for n in (2, 3))
+    significant = f"length(trim(LEADING '0' FROM {digits}))"
+    magnitude = f"{significant} - length({fraction}) + try_cast({exponent} AS double)"
+    return f"""CASE
+        WHEN NOT (contains({text}, 'e') OR contains({text}, 'E')) THEN {text}
+        WHEN {text} NOT RLIKE r'{_SCIENTIFIC}' THEN NULL
+        WHEN {significant} = 0 OR {magnitude} < -{scale} THEN '0'
+        WHEN {magnitude} <= {precision} THEN {text}
+    END"""
+
+
 def with_evaluated(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add columns whose SQL is evaluated exactly once per row.
 
