@@ -81,6 +81,7 @@ def test_only_superseded_folders_of_the_same_run_are_removed(spark, tmp_path):
     add(store, 2)
     add(store, 3)
     assert folders_on_disk(store) == inherited | store.snapshot().folders()
+    assert {Path(path).name for path in store.unused_folders()} == inherited
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):

@@ -34,6 +34,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    system, location = _locate(spark, folder)
+    return {status.getPath().getName() for status in system.listStatus(location)}
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     system, location = _locate(spark, path)

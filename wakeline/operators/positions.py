@@ -31,3 +31,16 @@ def masked_count() -> Column:
 def count_messages(rows: DataFrame, by: Sequence[str], name: str = "messages") -> DataFrame:
     """Count each group's distinct messages. ``by`` must tell different logs apart."""
     return position_masks(rows, by).groupBy(*by).agg(masked_count().alias(name))
+
+
+def same_ranges(rows: DataFrame, column: str) -> Column:
+    """A filter for the range of ``column`` that rows span in each ``entity`` and partition.
+
+    It is made of constants, one pair per partition, so that a Parquet scan can skip by it.
+    """
+    spans = rows.groupBy("entity", "msg_partition").agg(F.min(column), F.max(column)).collect()
+    tests = (
+        f"(entity = '{entity}' AND msg_partition = {number} AND {column} BETWEEN {low} AND {high})"
+        for entity, number, low, high in spans
+    )
+    return F.expr(" OR ".join(["false", *tests]))

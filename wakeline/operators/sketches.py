@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.instants import utc_date, utc_hour
 from wakeline.messages import POSITION
+from wakeline.operators.positions import count_messages
+from wakeline.workspace import materialize
 
 # 2**16 HyperLogLog registers have a relative standard error of 0.4%.
 _HLL_BITS = 16
@@ -22,14 +24,13 @@ _MAX_COUNTERS = 1_000_000
 def changed_keys(headers: DataFrame) -> DataFrame:
     """Per table and UTC day: its changes, and estimates of the keys changed that day and week.
 
-    The trailing week's estimate merges seven daily sketches, so changes are read only once.
+    The trailing week's estimate merges seven daily sketches, so changes are parsed only once.
     """
-    changes = headers.select("entity", *POSITION, "id", utc_date("msg_time").alias("day"))
-    days = (
-        changes.distinct()
-        .groupBy("entity", "day")
-        .agg(F.count("*").alias("changes"), F.hll_sketch_agg("id", _HLL_BITS).alias("keys"))
-    )
+    day = utc_date("msg_time").alias("day")
+    changes = materialize(headers.select("entity", *POSITION, "id", day))
+    # Neither the sketches nor the masks mind repeated deliveries, so no change is shuffled.
+    sketches = changes.groupBy("entity", "day").agg(F.hll_sketch_agg("id", _HLL_BITS).alias("keys"))
+    days = sketches.join(count_messages(changes, ["entity", "day"], "changes"), ["entity", "day"])
     return (
         days.selectExpr("*", "explode(sequence(0, 6)) AS age")
         .groupBy("entity", F.expr("date_add(day, age) AS msg_date"))

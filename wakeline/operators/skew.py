@@ -20,6 +20,7 @@ MAX_SLICES = 65_536
 # A key that just counts as hot gets this many slices, so that slices spread evenly over tasks.
 _SLICES_PER_HOT_KEY = 8
 _SAMPLES_PER_SLICE = 8
+_FILTER_CELLS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -106,3 +107,28 @@ def lookup_join(skewed: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     if row_count(lookup) <= MAX_BROADCAST_ROWS.get(lookup.sparkSession):
         return skewed.join(F.broadcast(lookup), list(keys), how)
     return skew_join(skewed, lookup, keys, how)
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in its columns, with hardly any other row shuffled.
+
+    ``keys`` must be narrow, and should be stored since it is counted first.
+    """
+    if row_count(keys) <= MAX_BROADCAST_ROWS.get(keys.sparkSession):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return sift(rows, keys)[0].join(keys.distinct(), keys.columns, "left_semi")
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those that may be among ``keys`` and those that are not.
+
+    Every key sets one bit in a table of at most ``_FILTER_CELLS`` rows, which is broadcast.
+    """
+    types = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'CAST({name} AS {types[name]})' for name in keys.columns)})"
+    cell = F.expr(f"shiftright({hashed}, 6) & {_FILTER_CELLS - 1} AS _cell")
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    marks = keys.groupBy(cell).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    marked = rows.select("*", cell).join(F.broadcast(marks), "_cell", "left")
+    is_set = F.expr(f"(coalesce(_bits, 0) & {bit}) != 0")
+    return marked.where(is_set).select(rows.columns), marked.where(~is_set).select(rows.columns)

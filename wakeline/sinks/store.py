@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 
 from wakeline import files
 from wakeline.files import OwnedFolder
+from wakeline.operators.skew import matching, sift
 from wakeline.session import REWRITE_BELOW_BYTES
 
-# The keys of recent folders are broadcast only while those folders are no larger than this.
-_BROADCAST_BYTES = 16 << 20
-
 
 @dataclass(frozen=True)
 class Table:
@@ -38,6 +36,7 @@ class Table:
             not matter in which order or portions rows are combined. Without it the table only
             grows.
         visible: A SQL predicate for the combined rows that readers see, to hide delete markers.
+        sorted_by: The order within files, which lets a filter on these columns skip most pages.
     """
 
     name: str
@@ -45,6 +44,7 @@ class Table:
     keys: tuple[str, ...] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
     visible: str = "true"
+    sorted_by: tuple[str, ...] = ()
 
 
 class Part(NamedTuple):
@@ -73,24 +73,21 @@ class Snapshot:
         """One row per key, hidden ones included.
 
         ``among`` holds some of the key columns and picks the rows to combine, so that looking up
-        a batch's keys does not aggregate the whole table. If it comes from stored rows, Spark
-        knows its size and broadcasts it when small.
+        a batch's keys neither aggregates nor shuffles the whole table. It should be stored.
         """
         parts = self.parts.get(table.name, [])
         rows = self._scan(table, parts)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+        if parts and among is not None:
+            rows = matching(rows, among)
         if len(parts) < 2 or table.combine is None:
             return rows
-        if among is not None or sum(part.size for part in parts[1:]) > _BROADCAST_BYTES:
+        if among is not None:
             return table.combine(rows)
 
-        # Few keys changed since the oldest part was written: its other rows skip the shuffle.
+        # Rows of the oldest part whose key has not been written since skip the shuffle.
         base, recent = self._scan(table, parts[:1]), self._scan(table, parts[1:])
-        keys = list(table.keys)
-        changed = F.broadcast(recent.select(keys))
-        contested = base.join(changed, keys, "left_semi").unionByName(recent)
-        return base.join(changed, keys, "left_anti").unionByName(table.combine(contested))
+        contested, settled = sift(base, recent.select(*table.keys))
+        return settled.unionByName(table.combine(contested.unionByName(recent)))
 
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The visible rows of :meth:`state`."""
@@ -145,6 +142,8 @@ class Transaction(Snapshot):
         spark = self._store.spark
         folder = OwnedFolder(spark, self._store.data, table.name)
         self.written.append(folder)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*table.sorted_by)
         rows.to(self._scan(table, []).schema).write.parquet(folder.path)
         return Part(folder.name, files.size(spark, folder.path))
 
@@ -153,7 +152,8 @@ class Store:
     """A folder of tables that change together.
 
     Superseded folders stay for ``retention``, so that running readers can finish. After that, this
-    object removes the ones it wrote itself; those of earlier runs are left to their owner.
+    object removes the ones it wrote itself; those of earlier runs are left to their owner, for
+    whom :meth:`unused_folders` lists them.
     """
 
     def __init__(
@@ -187,6 +187,13 @@ class Store:
             files.publish_text(self.spark, self._manifest(draft.version), json.dumps(draft.parts))
             self._remove_expired(draft)
 
+    def unused_folders(self) -> list[str]:
+        """The paths that the latest version does not need. Ask only while no writer runs."""
+        if not files.exists(self.spark, self.data):
+            return []
+        names = files.names_in(self.spark, self.data) - self.snapshot().folders()
+        return [f"{self.data}/{name}" for name in sorted(names)]
+
     def _manifest(self, version: int) -> str:
         return f"{self.root}/versions/{version:012d}.json"
 
