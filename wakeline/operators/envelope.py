@@ -92,12 +92,20 @@ def with_keyed_id(typed: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def payload(spec: TableSpec, before: Column, after: Column) -> Column:
+    """The envelope, as text, of the column ``op`` and two typed images."""
+    fields = ", ".join(f"{f.name}: {'string' if f.is_decimal else f.type}" for f in spec.fields)
+    image = f"struct<{fields}>"
+    envelope = F.struct(before.cast(image).alias("before"), after.cast(image).alias("after"), "op")
+    return F.to_json(envelope, _ENCODING)
+
+
 def encode(events: DataFrame, spec: TableSpec) -> DataFrame:
     """Turn events into log messages that :func:`decode` reads back exactly.
 
     Events have the primary key, ``op`` and one or both typed images. Without a position of their
-    own they are numbered by key, which suits feeds with one event per key; without ``msg_time``
-    they are stamped with the present.
+    own they are numbered by key, which suits only a feed that stands alone, such as a snapshot;
+    without ``msg_time`` they are stamped with the present.
     """
     defaults = {
         "before": F.lit(None),
@@ -107,12 +115,10 @@ def encode(events: DataFrame, spec: TableSpec) -> DataFrame:
         "msg_time": F.current_timestamp(),
     }
     absent = {name: value for name, value in defaults.items() if name not in events.columns}
-    fields = ", ".join(f"{f.name}: {'string' if f.is_decimal else f.type}" for f in spec.fields)
-    images = [F.col(image).cast(f"struct<{fields}>").alias(image) for image in ("before", "after")]
     encoded = {
         "topic": F.lit(spec.topic),
         "msg_key": F.to_json(F.struct(spec.key)),
-        "msg_value": F.to_json(F.struct(*images, "op"), _ENCODING).cast("binary"),
+        "msg_value": payload(spec, F.col("before"), F.col("after")).cast("binary"),
     }
     return events.withColumns(absent).withColumns(encoded).select(*LOG_COLUMNS)
 

@@ -7,12 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.catalog import INVENTORY, PARENT_TABLES, PRODUCTS, TABLES
+from wakeline.functions.parsing import as_text
+from wakeline.messages import LOG_COLUMNS
 from wakeline.operators import integrity, reconcile
 from wakeline.operators.changes import by_entity, read_changes
 from wakeline.operators.dead_letters import letters_by_key
-from wakeline.operators.envelope import decode, encode, mentioning, with_typed_columns
+from wakeline.operators.envelope import decode, mentioning, with_typed_columns
 from wakeline.operators.log_health import abandoned_keys, renumbering_chains
 from wakeline.operators.merge import delete_keys
+from wakeline.operators.publishing import continuation, overtaken_changes
 from wakeline.session import concurrently
 from wakeline.sources.dataset import Dataset
 from wakeline.spec import TableSpec
@@ -60,17 +63,33 @@ def delete_renumbered_rows(
 ) -> DataFrame:
     """Publish a delete for each row that was left behind when its id changed.
 
-    Such a row would count its stock twice. Its delete takes the position of the renumbering, so a
-    later reuse of the old id still wins. Returns the old ids, and what each was ``renumbered_to``.
+    Such a row would count its stock twice. The deletes go on where the log ends, and spare the ids
+    that are in use again. Returns the old ids, what each was ``renumbered_to``, and where.
     """
-    changes = Dataset(spark, data_dir).changes(spec, "before", "after")
-    abandoned = materialize(abandoned_keys(changes, spec))
+    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "renumbered")
+    abandoned = materialize(abandoned_keys(data.changes(spec, "before", "after"), spec))
     key_only = ", ".join([spec.key, *(f"NULL AS {name}" for name in spec.value_columns)])
-    events = abandoned.selectExpr("*", "'d' AS op", f"struct({key_only}) AS before")
-    save(encode(events, spec), f"{output_folder(spark, out_dir, 'renumbered')}/{spec.topic}")
+    events = abandoned.selectExpr(spec.key, "'d' AS op", f"struct({key_only}) AS before")
+    save(continuation(events, data.log(spec), spec), f"{folder}/{spec.topic}")
     return abandoned
 
 
+def republish_overtaken_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TableSpec = INVENTORY
+) -> DataFrame:
+    """Publish the newest source change again wherever a re-sent older one has set its row back.
+
+    This heals every reader that orders by offset. Returns a row per such id: the change, its
+    ``old_offset`` and the ``new_offset`` at which it goes on where the log ends.
+    """
+    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "republished")
+    again = materialize(overtaken_changes(data.log(spec), spec))
+    save(again.select(*LOG_COLUMNS), f"{folder}/{spec.topic}")
+    positions = ("msg_partition", "old_offset", again.msg_offset.alias("new_offset"))
+    raw_value = as_text("msg_value").alias("raw_value")
+    return again.select(spec.key, "op", "lsn", *positions, "msg_key", raw_value)
+
+
 def sweep_after_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -154,9 +173,9 @@ def repair_events_from_diff(
     Repairs then take the usual path and reach all readers. Returns a create, update or delete per
     differing id, with the source's values and the message text.
     """
-    data = Dataset(spark, data_dir)
+    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "repair")
     events = reconcile.repair_events(data.source(spec), data.replica(spec), spec)
-    written = save(encode(events, spec), f"{output_folder(spark, out_dir, 'repair')}/{spec.topic}")
+    written = save(continuation(events, data.log_if_any(spec), spec), f"{folder}/{spec.topic}")
     typed = with_typed_columns(decode(written, spec), spec)
     return typed.selectExpr("op", *spec.columns, "raw_value AS msg_value")
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from wakeline.catalog import INVENTORY, PARENT_TABLES, PRODUCTS, TABLES
 from wakeline.functions.parsing import as_text
-from wakeline.messages import IS_DELETE, POSITION
+from wakeline.messages import IS_DELETE, LOG_COLUMNS, POSITION
 from wakeline.operators import history, integrity, merge
 from wakeline.operators.changes import deletes, latest_changes, read_changes, union_all, upserts
 from wakeline.operators.envelope import decode, encode, snapshot_messages
+from wakeline.operators.publishing import continuation, repartitioned
 from wakeline.session import concurrently
 from wakeline.sources.dataset import Dataset
 from wakeline.spec import TableSpec
@@ -110,6 +111,30 @@ def compact_change_log(
     return kept.select(spec.key, *POSITION, "topic", "msg_key", raw_value, "msg_time")
 
 
+def repartition_change_log(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    spec: TableSpec = INVENTORY,
+    partitions: int = 12,
+) -> DataFrame:
+    """Write a copy of a log with another number of partitions, and each key in just one of them.
+
+    Also writes ``positions``, by which readers can translate their progress. Returns every message
+    with its old position, its id, and its ``new_partition`` and ``new_offset``.
+    """
+    moved = materialize(repartitioned(Dataset(spark, data_dir).log(spec), spec, partitions))
+    new_position = {"msg_partition": moved.new_partition, "msg_offset": moved.new_offset}
+    mapping = (*POSITION, spec.key, "new_partition", "new_offset")
+    outputs = {
+        spec.topic: moved.withColumns(new_position).select(*LOG_COLUMNS),
+        "positions": moved.select(*mapping),
+    }
+    save_all(spark, output_folder(spark, out_dir, "repartitioned"), outputs)
+    raw_value = as_text("msg_value").alias("raw_value")
+    return moved.select(*mapping, "topic", "msg_key", raw_value, "msg_time")
+
+
 def cascade_parent_deletes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -125,7 +150,8 @@ def cascade_parent_deletes(
     events = implied.withColumns(
         {"before": F.struct(*INVENTORY.columns), "msg_time": F.col("deleted_at")}
     )
-    save(encode(events, INVENTORY), f"{output_folder(spark, out_dir, 'cascade')}/{INVENTORY.topic}")
+    messages = continuation(events, data.log_if_any(INVENTORY), INVENTORY)
+    save(messages, f"{output_folder(spark, out_dir, 'cascade')}/{INVENTORY.topic}")
     return implied
 
 

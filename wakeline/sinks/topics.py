@@ -29,6 +29,15 @@ class KafkaTopics:
     def publish(self, topic: str, records: DataFrame) -> None:
         records.select("value").write.format("kafka").options(**self.writer_options(topic)).save()
 
+    def produce(self, topic: str, messages: DataFrame) -> None:
+        """Send log messages, one per key, to their partitions. The broker assigns the offsets."""
+        writer = to_kafka_records(messages).write.format("kafka")
+        writer.options(**self.writer_options(topic)).save()
+
+
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    return messages.selectExpr("msg_key AS key", "msg_value AS value", "msg_partition AS partition")
+
 
 @dataclass(frozen=True)
 class FolderTopics:

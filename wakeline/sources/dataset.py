@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline import files
 from wakeline.catalog import TABLES
 from wakeline.messages import LOG_SCHEMA
 from wakeline.operators.changes import apply_changes, read_changes
@@ -38,9 +39,18 @@ class Dataset:
     def log_source(self, spec: TableSpec) -> FolderSource:
         return FolderSource(self._path(LOG_NAMES[spec.name]))
 
+    def recreated_log_source(self, spec: TableSpec) -> FolderSource:
+        """The log of a table's topic after it was lost and created again."""
+        return FolderSource(self._path(f"recreated_{LOG_NAMES[spec.name]}"))
+
     def log(self, spec: TableSpec) -> DataFrame:
         return self.log_source(spec).read(self.spark)
 
+    def log_if_any(self, spec: TableSpec) -> DataFrame:
+        """A table's log, or no messages if the folder has none for it."""
+        paths = files.existing(self.spark, self.log_source(spec).path)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(*paths)
+
     def logs(self) -> dict[TableSpec, DataFrame]:
         return {spec: self.log(spec) for spec in TABLES}
 
