@@ -29,12 +29,14 @@ UPDATED = datetime(2025, 3, 1, 10, tzinfo=UTC)
 SCHEMAS = {
     **dict.fromkeys(LOG_NAMES.values(), LOG_SCHEMA),
     **{f"{side}_{spec.name}": spec.schema for side in ("source", "replica") for spec in TABLES},
+    "recreated_inventory_log": LOG_SCHEMA,
     "dead_letter_log": LOG_SCHEMA,
     "batch_marks": BATCH_MARKS_SCHEMA,
 }
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
     "boolean": pa.bool_(),
     "string": pa.string(),
     "binary": pa.binary(),

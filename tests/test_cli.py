@@ -22,14 +22,14 @@ from tests.support import (
 )
 from wakeline import INVENTORY, PRODUCTS, TABLES
 from wakeline.cli import main
-from wakeline.deployment import Deployment
+from wakeline.deployment import VIEWS, Deployment
 from wakeline.jdbc import Database
 from wakeline.operators.dead_letters import from_records
 from wakeline.plans.registry import jobs
 from wakeline.sinks.database import DatabaseReplica
 from wakeline.streaming.current_state import StockTotals
 from wakeline.streaming.progress import ProgressLog
-from wakeline.streaming.replication import backfill
+from wakeline.streaming.replication import backfill_folder
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 
@@ -107,7 +107,7 @@ def test_the_service_takes_over_from_a_backfill_and_follows_a_recreated_topic(sp
         progress=f"{tmp_path}/progress",
     )
     (job,) = service.replications(spark)
-    backfill(job.source.read(spark), job.replica, job.rejects)
+    backfill_folder(spark, job)
     land("old", 501, 2)
     service.run(spark)
     assert rows(job.replica.read(), "quantity") == [(2,)]
@@ -117,6 +117,48 @@ def test_the_service_takes_over_from_a_backfill_and_follows_a_recreated_topic(sp
     assert rows(job.replica.read(), "quantity") == [(3,)]
 
 
+def test_views_and_reports_follow_a_snapshot_and_a_recreated_topic(spark, tmp_path):
+    def land(root, *payloads):
+        for spec in TABLES:
+            sent = payloads if spec == INVENTORY else ()
+            deliver(tmp_path / root / spec.topic, *(message(*entry) for entry in enumerate(sent)))
+        return {"kind": "folder", "root": f"{tmp_path}/{root}"}
+
+    def view(name, *columns):
+        return rows(VIEWS[name](spark, service.views[name]).read(), *columns)
+
+    origin = Database.embedded(spark)
+    for spec in TABLES:
+        DatabaseReplica(origin, spec)
+    existing = frame(spark, INVENTORY.schema, [(key, 2, 3, 4, UPDATED) for key in (1, 2, 900)])
+    origin.append(existing, INVENTORY.name)
+    service = Deployment(
+        source=land("old", upsert(stock(900, quantity=0)), upsert(stock(1, quantity=10))),
+        target={"kind": "folder", "root": f"{tmp_path}/replicas"},
+        rejects={"kind": "folder", "root": f"{tmp_path}/topics"},
+        checkpoints=f"{tmp_path}/checkpoints",
+        tables={INVENTORY.name: {}},
+        snapshot={"url": origin.url},
+        progress=f"{tmp_path}/progress",
+        views={name: f"{tmp_path}/views/{name}" for name in VIEWS},
+    )
+    service.run(spark)
+    assert view("stock_totals", "stock_rows", "units") == [(3, 14)]
+
+    recreated = land("new", upsert(stock(1, quantity=20)), delete(stock(900)))
+    replace(service, source=recreated, generations={INVENTORY.name: 3}).run(spark)
+    replica = rows(service.replications(spark)[0].replica.read(), "inventory_id", "quantity")
+    assert view("enriched_inventory", "inventory_id", "quantity") == replica == [(1, 20), (2, 4)]
+    assert view("stock_totals", "stock_rows", "units") == [(2, 24)]
+    periods = view("inventory_history", "valid_to IS NULL", "inventory_id", "quantity")
+    assert [period[1:] for period in periods if period[0]] == replica
+    assert view("stockouts", "inventory_id", "outcome") == [(900, "deleted")]
+    assert view("reject_rates", "max(messages)") == [(4,)]
+    assert view("archive", "count(*)") == view("deduplicated_inventory", "count(*)") == [(7,)]
+    reports = ProgressLog(spark, service.progress).read()
+    assert rows(reports, "generation", "batch_id", "lag_ms >= 0") == [(n, 0, True) for n in (1, 2, 3)]
+
+
 def test_the_kafka_example_keeps_its_secrets_in_the_environment(monkeypatch):
     monkeypatch.setenv("REPLICA_USER", "someone")
     monkeypatch.setenv("REPLICA_PASSWORD", "made-up")

@@ -3,19 +3,40 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
+from datetime import timedelta
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pytest
-
-from tests.support import Tables, frame, log, message, rows, stock, upsert, write_tables
+from pyspark.sql import functions as F
+
+from tests.awkward import awkward_tables
+from tests.support import (
+    UPDATED,
+    Tables,
+    delete,
+    frame,
+    log,
+    message,
+    rows,
+    stock,
+    upsert,
+    write_tables,
+)
 from wakeline import INVENTORY, PRODUCTS, TABLES, WAREHOUSES
-from wakeline.messages import POSITION
-from wakeline.operators.changes import apply_changes, read_changes
+from wakeline.messages import BROKER_ORDER, LOG_COLUMNS, POSITION, SOURCE_ORDER
+from wakeline.operators.changes import apply_changes, by_entity, read_changes
 from wakeline.operators.dead_letters import from_records
+from wakeline.operators.publishing import overtaken_changes
 from wakeline.operators.reconcile import range_digests
 from wakeline.plans.history.jobs import MONDAY_NOONS
 from wakeline.sinks.store import Store
 from wakeline.sinks.topics import FolderTopics
 from wakeline.sources.dataset import LOG_NAMES, Dataset
+from wakeline.sources.streams import FolderSource
+from wakeline.streaming.archive import LogArchive
+from wakeline.streaming.replication import Replication, replicate
 
 
 @pytest.fixture
@@ -85,11 +106,56 @@ def test_cascaded_deletes_remove_just_their_rows(awkward, data, written):
     assert set(rows(replayed(deletes, INVENTORY, table))) == set(rows(table)) - doomed
 
 
-def test_undo_messages_restore_the_past_table(awkward, data, written):
+def test_undo_messages_take_the_stored_replica_back_and_yield_to_later_changes(
+    awkward, data, written, tmp_path
+):
+    written("replicate_inventory")
     (undo,) = written("undo_changes_since", INVENTORY.topic)
-    restored = replayed(undo, INVENTORY, replayed(data.log(INVENTORY), INVENTORY))
-    past = rows(awkward.expected("inventory_as_of"))
-    assert rows(restored) == [row[1:] for row in past if row[0] == MONDAY_NOONS[-1]]
+    source = FolderSource(f"{tmp_path}/{INVENTORY.topic}")
+    job = Replication.in_folder(awkward.spark, INVENTORY, source, str(tmp_path))
+    job = replace(job, checkpoint=f"{tmp_path}/undo-checkpoint")
+    replicate(awkward.spark, [job])
+    until_then = data.log(INVENTORY).where(F.col("msg_time") <= MONDAY_NOONS[-1])
+    past = replayed(until_then, INVENTORY, data.replica(INVENTORY))
+    assert rows(job.replica.read()) == rows(past)
+
+    partition, offset, key = rows(read_changes(undo, INVENTORY), *POSITION, "inventory_id")[-1]
+    later = message(offset + 1, upsert(stock(key, quantity=12345)), partition)
+    source.deliver(log(awkward.spark, later))
+    replicate(awkward.spark, [job])
+    assert (key, 12345) in rows(job.replica.read(), "inventory_id", "quantity")
+
+
+def test_undo_restores_a_seeded_row_that_first_changed_afterwards(spark, tmp_path):
+    update = message(7, upsert(stock(1)), at=MONDAY_NOONS[-1] + timedelta(hours=1))
+    seed = (1, 2, 3, 4, UPDATED)
+    tables = Tables(spark, write_tables(tmp_path, inventory_log=[update], replica_inventory=[seed]))
+    assert rows(tables.run("undo_changes_since")) == [("u", *seed)]
+
+
+def test_republished_changes_heal_their_rows_for_good(awkward, data, written):
+    (again,) = written("republish_overtaken_changes", INVENTORY.topic)
+    healed = data.log(INVENTORY).unionByName(again)
+    ids = read_changes(again, INVENTORY).select("inventory_id")
+    by_offset, by_source = (
+        rows(replayed(healed, spec).join(ids, "inventory_id"))
+        for spec in (INVENTORY, replace(INVENTORY, order=SOURCE_ORDER))
+    )
+    assert by_offset == by_source != []
+    assert overtaken_changes(healed, INVENTORY).isEmpty()
+
+
+def test_a_repartitioned_log_is_gapless_and_keeps_each_key_in_order(awkward, written):
+    moved, positions = written("repartition_change_log", INVENTORY.topic, "positions")
+    assert rows(replayed(moved, INVENTORY)) == rows(awkward.expected("backfill_inventory"))
+    assert rows(moved, *POSITION) == rows(positions, "new_partition", "new_offset")
+    for _, placed in groupby(rows(moved, *POSITION), key=itemgetter(0)):
+        assert all(offset == rank for rank, (_, offset) in enumerate(placed))
+
+    keyed = positions.where("inventory_id IS NOT NULL")
+    mapping = rows(keyed, "inventory_id", *BROKER_ORDER, "new_partition", "new_offset")
+    for _, timeline in groupby(mapping, key=itemgetter(0)):
+        assert all(a[3] == b[3] and a[4] < b[4] for a, b in pairwise(timeline))
 
 
 def test_deletes_of_renumbered_rows_spare_an_id_that_is_used_again(spark, tmp_path):
@@ -102,6 +168,11 @@ def test_deletes_of_renumbered_rows_spare_an_id_that_is_used_again(spark, tmp_pa
     repaired = log(spark, *messages).union(spark.read.parquet(f"{tmp_path}/{INVENTORY.topic}"))
     assert rows(replayed(repaired, INVENTORY), "inventory_id") == [(2,), (4,)]
 
+    archive = LogArchive(spark, f"{tmp_path}/archive")
+    for arrived in (log(spark, *messages), repaired):
+        archive.add(by_entity({INVENTORY: arrived}))
+    assert rows(archive.read(), "msg_offset") == [(offset,) for offset in range(7)]
+
 
 def test_a_sweep_keeps_all_other_rows(data, written):
     kept, swept = written("sweep_after_snapshot", "replicas/products", "swept/products")
@@ -121,9 +192,41 @@ def test_replication_loses_no_dead_letter(awkward, written, tmp_path, job):
     assert rows(from_records(records)) == rows(awkward.expected("dead_letter_inventory"))
 
 
-def test_progress_reports_account_for_every_row(awkward):
+def test_an_audit_finds_what_an_earlier_run_never_stored(spark, tmp_path):
+    applied = [upsert(stock(1)), upsert(stock(2)), "made-up junk"]
+    lost = [upsert(stock(1, quantity=6)), delete(stock(2)), None, upsert(stock(updated_at=None))]
+    messages = [message(*entry) for entry in enumerate([*applied, *lost])]
+    earlier = Tables(spark, write_tables(tmp_path / "earlier", inventory_log=messages[:3]))
+    earlier.run("replicate_all_tables", out_dir=f"{tmp_path}/run")
+
+    now = Tables(spark, write_tables(tmp_path / "now", inventory_log=2 * messages))
+    audit = now.run("account_for_messages", out_dir=str(tmp_path), run_dir=f"{tmp_path}/run")
+    assert rows(audit) == [("inventory", 0, 7, 0, 0, 2, 1, 0, 0, 4)]
+    unaccounted = spark.read.parquet(f"{tmp_path}/unaccounted/inventory")
+    assert rows(unaccounted, *LOG_COLUMNS) == messages[3:]
+
+
+def test_a_recreated_topic_overrides_the_old_one_and_spares_other_rows(spark, awkward, tmp_path):
+    (kept, *_), (changed, *_), (gone, *_), *_ = old = rows(awkward.expected("replicate_inventory"))
+    payloads = [upsert(stock(changed)), delete(stock(gone)), upsert(stock(kept, quantity=-1))]
+    recreated = [message(*entry) for entry in enumerate(payloads)]
+    folder = write_tables(tmp_path / "data", **awkward_tables(), recreated_inventory_log=recreated)
+    first, second = (
+        Tables(spark, folder).run("replicate_recreated_topic", out_dir=str(tmp_path)) for _ in "12"
+    )
+    assert rows(first) == rows(second)
+    assert rows(first, *INVENTORY.columns) == [old[0], (changed, 2, 3, 50, UPDATED), *old[3:]]
+    generations = dict(rows(first, "inventory_id", "generation"))
+    logged = {key for (key,) in rows(awkward.expected("flatten_inventory"), "inventory_id")}
+    assert generations == {key: int(key in logged) for key in generations} | {changed: 2}
+    letters = FolderTopics(f"{tmp_path}/recreated/topics").read(spark, INVENTORY.dead_letter_topic)
+    assert letters.count() == 1
+
+
+def test_progress_reports_account_for_every_row_and_survive_a_restart(awkward, tmp_path):
     columns = ("entity", "batch_id", "input_rows", "lag_rows", "lag_ms")
-    reports = rows(awkward.run("stream_progress_report"), *columns)
+    reports = rows(awkward.run("stream_progress_report", out_dir=str(tmp_path)), *columns)
+    assert rows(awkward.run("stream_progress_report", out_dir=str(tmp_path)), *columns) == reports
     unread = {entity: len(awkward.sql(f"FROM {name}")) for entity, name in LOG_NAMES.items()}
     for entity, _, input_rows, lag_rows, lag_ms in reports:
         unread[entity] -= input_rows

@@ -9,12 +9,19 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import UPDATED, delete, deliver, frame, message, rows, stock, upsert
-from wakeline import INVENTORY, Field
+from tests.support import UPDATED, delete, deliver, frame, message, product, rows, stock, upsert
+from wakeline import INVENTORY, PRODUCTS, Field
 from wakeline.messages import LOG_GENERATION, SOURCE_ORDER
 from wakeline.operators.dead_letters import from_records
+from wakeline.sinks.replica import BELOW_PURGE_FLOOR, ParquetReplica, Replica
 from wakeline.sources.streams import FolderSource
-from wakeline.streaming.replication import Replication, backfill, bootstrap, replicate
+from wakeline.streaming.replication import (
+    LostReplicaError,
+    Replication,
+    backfill_folder,
+    bootstrap,
+    replicate,
+)
 
 
 class Service:
@@ -47,13 +54,13 @@ class Service:
         return rows(from_records(self.records(topic)), "msg_offset", "error_type")
 
 
-class Unreachable:
+class Unreachable(Replica):
     """Stands in for an output that is down."""
 
     def fail(self, *_arguments):
         raise ConnectionError("unreachable")
 
-    merge = publish = __call__ = fail
+    merge = read = has_changes = publish = __call__ = fail
 
 
 @pytest.fixture
@@ -97,6 +104,25 @@ def test_a_dead_letter_has_payload_position_and_reason(service):
     assert empty.keys() - absent.keys() == {"raw_payload"}
 
 
+def test_no_price_stops_a_stream(service):
+    prices = {
+        "1e-999999999": "0.00",
+        "-1E-10000000": "0.00",
+        "0e50": "0.00",
+        "1e-" + "9" * 400: "0.00",
+        " .5e-2 ": "0.01",
+        "0." + "0" * 60 + "25e62": "25.00",
+    }
+    invalid = ["1e2147483647", "1e" + "9" * 400, "1e8", "e5", "1e-٩٩٩٩٩٩٩٩٩"]
+    sent = [message(n, upsert(product(n, price=p))) for n, p in enumerate([*prices, *invalid])]
+    service.run(*sent, spec=PRODUCTS)
+    stored = rows(service.job(PRODUCTS).replica.read(), "product_id", "string(price)")
+    assert stored == list(enumerate(prices.values()))
+    assert [label for _, label in service.letters(PRODUCTS.dead_letter_topic)] == [
+        "INVALID_PRICE"
+    ] * len(invalid)
+
+
 def test_a_restart_reads_only_new_input_and_late_changes_set_nothing_back(any_scale, tmp_path):
     service = Service(any_scale, tmp_path)
     service.run(put(7, 1, 70), remove(9, 2), remove(10, 3))
@@ -154,7 +180,7 @@ def test_a_snapshot_is_validated_taken_once_and_outranked_by_the_log(service):
     def snapshot(quantities):
         source = [(key, 2, 3, quantity, UPDATED) for key, quantity in quantities.items()]
         table = frame(service.spark, INVENTORY.schema, source)
-        bootstrap(service.spark, service.job(), table, str(service.folder / "snapshot"))
+        bootstrap(service.spark, service.job(), lambda _: table, str(service.folder / "snapshot"))
 
     snapshot({500: 1, 600: 2, 700: -3})
     service.run(put(0, 500, 10))
@@ -166,24 +192,52 @@ def test_a_snapshot_is_validated_taken_once_and_outranked_by_the_log(service):
 def test_a_backfill_replaces_the_table_and_a_stream_takes_over(service):
     job = service.job()
     job.replica.seed(frame(service.spark, INVENTORY.schema, [(99, 2, 3, 1, UPDATED)]))
-    deliver(service.inbox, put(0, 1, 5), put(1, 2, 6), put(2, 3, -1))
-    backfill(job.source.read(service.spark), job.replica, job.rejects)
+    deliver(service.inbox, put(0, 1, 5), put(1, 2, 6), put(3, 3, -1))
+    backfill_folder(service.spark, job)
     assert service.quantities() == [(1, 5), (2, 6)]
-    assert service.letters() == [(2, "NEGATIVE_QUANTITY")]
+    assert service.letters() == [(3, "NEGATIVE_QUANTITY")]
+    assert job.replica.next_offsets() == {0: 4}
+
+    late = put(2, 5, 7)
+    service.run(remove(4, 1), message(0, upsert(stock(4)), partition=1), late)
+    assert service.quantities() == [(2, 6), (4, 50), (5, 7)]
+    assert [report.input_rows for report in service.reports] == [3]
+
 
-    onward = replace(job.source, start_offsets=job.replica.next_offsets())
-    service.run(remove(3, 1), message(0, upsert(stock(4)), partition=1), source=onward)
-    assert service.quantities() == [(2, 6), (4, 50)]
-    assert [report.input_rows for report in service.reports] == [2]
+def test_half_a_backfill_and_a_stream_of_the_rest_equal_a_whole_backfill(service, awkward):
+    stored = awkward.sql("FROM inventory_log").to_pylist()
+    messages = [tuple(row.values()) for row in stored]
+    deliver(service.inbox, *messages[: len(messages) // 2])
+    backfill_folder(service.spark, service.job())
+    service.run(*messages[len(messages) // 2 :])
+    assert rows(service.job().replica.read()) == rows(awkward.expected("backfill_inventory"))
 
 
 def test_a_replay_cannot_bring_a_purged_row_back(any_scale, tmp_path):
     service = Service(any_scale, tmp_path)
     service.run(put(0, 1, 5), put(1, 2, 6), remove(2, 1), remove(5, 3))
     replica = service.job().replica
-    replica.purge(below=5)
-    replica.purge(below=0)
+    replica.purge(keep_offsets=1)
+    replica.purge(keep_offsets=100)
     assert rows(replica.delete_markers(), "inventory_id") == [(3,)]
 
     service.run(put(0, 1, 5), put(6, 4, 7))
     assert service.quantities() == [(2, 6), (4, 7)]
+    assert service.letters(INVENTORY.quarantine_topic) == [(0, BELOW_PURGE_FLOOR)]
+    assert (service.reports[-1].upserts, service.reports[-1].quarantined) == (1, 1)
+
+
+def test_a_purge_refuses_neither_a_new_partition_nor_a_late_change_of_a_stored_row(service):
+    service.run(put(1, 1, 5), put(2, 2, 5), put(900, 3, 5))
+    service.job().replica.purge(keep_offsets=0)
+    service.run(message(0, upsert(stock(4)), partition=7), put(3, 1, 6), remove(4, 2))
+    assert service.quantities() == [(1, 6), (3, 5), (4, 50)]
+    assert service.reports[-1].quarantined == 0
+
+
+def test_a_checkpoint_is_refused_once_its_replica_is_gone(service):
+    service.run(put(0, 1, 5))
+    reseeded = ParquetReplica(service.spark, str(service.folder / "elsewhere"), INVENTORY)
+    reseeded.seed(frame(service.spark, INVENTORY.schema, [(99, 2, 3, 1, UPDATED)]))
+    with pytest.raises(LostReplicaError):
+        service.run(replica=reseeded)

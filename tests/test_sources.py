@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from tests.support import START, deliver, frame, message, rows
 from wakeline.messages import LOG_COLUMNS
-from wakeline.sinks.topics import KafkaTopics
+from wakeline.sinks.topics import KafkaTopics, to_kafka_records
 from wakeline.sources.streams import FolderSource, KafkaSource, from_kafka_records
+from wakeline.streaming.pacing import in_batches
 from wakeline.streaming.runner import start_batches, supervise
 
 
@@ -29,6 +32,7 @@ def test_kafka_records_become_messages(spark):
     messages = from_kafka_records(records)
     assert tuple(messages.columns) == LOG_COLUMNS
     assert rows(messages) == [(7, 1, "bins", "k", b"v", START)]
+    assert rows(to_kafka_records(messages), "key", "value", "partition") == [("k", b"v", 1)]
 
 
 def test_kafka_topics_pass_their_options_on():
@@ -39,14 +43,31 @@ def test_kafka_topics_pass_their_options_on():
     }
 
 
-def test_a_single_file_is_streamed_in_batches_oldest_first(spark, tmp_path):
-    deliver(tmp_path / "log", *(message(offset, None) for offset in range(30)))
-    source = FolderSource(f"{tmp_path}/log/0000.parquet").in_batches(spark, 3, f"{tmp_path}/inbox")
+def paced_run(spark, log_path, folder):
+    """The offsets in each batch of one rate-limited run."""
+    source = in_batches(spark, FolderSource(str(log_path)), 3, f"{folder}/pacing")
     batches = []
 
     def remember(batch, _batch_id):
         batches.append([offset for (offset,) in rows(batch, "msg_offset")])
 
-    supervise([start_batches(source.stream(spark), remember, f"{tmp_path}/checkpoint")])
+    supervise([start_batches(source.stream(spark), remember, f"{folder}/checkpoint")])
+    return batches
+
+
+def test_a_single_file_is_streamed_in_batches_oldest_first_and_only_once(spark, tmp_path):
+    deliver(tmp_path / "log", *(message(offset, None) for offset in range(30)))
+    batches = paced_run(spark, tmp_path / "log/0000.parquet", tmp_path)
     assert len(batches) == 3
-    assert [offset for batch in batches for offset in batch] == list(range(30))
+    assert sum(batches, []) == list(range(30))
+    assert paced_run(spark, tmp_path / "log/0000.parquet", tmp_path) == []
+
+
+@pytest.mark.parametrize("first_files", [1, 3])
+def test_a_rate_limited_log_resumes_with_new_input_for_any_number_of_files(
+    spark, tmp_path, first_files
+):
+    for offsets in (range(first_files), range(10, 14)):
+        for offset in offsets:
+            deliver(tmp_path / "log", message(offset, None))
+        assert sorted(sum(paced_run(spark, tmp_path / "log", tmp_path), [])) == list(offsets)

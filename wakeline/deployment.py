@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 import re
 import tomllib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from pathlib import Path
@@ -19,21 +19,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.catalog import TABLES_BY_NAME
 from wakeline.jdbc import Database
-from wakeline.messages import LOG_GENERATION
+from wakeline.messages import LOG_GENERATION, SNAPSHOT_GENERATION
 from wakeline.sinks.database import DatabaseReplica
-from wakeline.sinks.replica import ParquetReplica
+from wakeline.sinks.replica import ParquetReplica, Replica
 from wakeline.sinks.topics import FolderTopics, KafkaTopics
 from wakeline.sources.streams import FolderSource, KafkaSource, MessageSource
 from wakeline.spec import Field, Rule, TableSpec
 from wakeline.streaming.archive import DeduplicatedFeed, LogArchive
 from wakeline.streaming.current_state import EnrichedInventory, StockTotals
 from wakeline.streaming.progress import ProgressLog
-from wakeline.streaming.replication import Replica, Replication, bootstrap
-from wakeline.streaming.runner import supervise
+from wakeline.streaming.replication import Replication, bootstrap, take_snapshot
+from wakeline.streaming.runner import Generations, supervise
 from wakeline.streaming.timelines import InventoryHistory, Stockouts
 from wakeline.streaming.traffic import ParentChildArrivals, RejectRates, UpdateBursts
+from wakeline.streaming.view import StreamingView
 
 type Section = Mapping[str, Any]
+type View = StreamingView | LogArchive | DeduplicatedFeed
 
 # What the service can maintain beside the replicas, from the streams of the built-in tables.
 VIEWS = {
@@ -47,6 +49,7 @@ VIEWS = {
     "stockouts": Stockouts,
     "update_bursts": UpdateBursts,
 }
+_TRAFFIC_VIEWS = (ParentChildArrivals, RejectRates, UpdateBursts)
 
 
 class ConfigError(ValueError):
@@ -99,11 +102,9 @@ class Deployment:
     def run(self, spark: SparkSession) -> None:
         """Run the streams of all tables and views, and end them all when one fails."""
         replications = self.replications(spark)
+        views = [VIEWS[name](spark, folder) for name, folder in self.views.items()]
         if self.snapshot:
-            origin = _build("snapshot", partial(Database, spark), self.snapshot)
-            for job in replications:
-                folder = f"{self.checkpoints}/{job.spec.name}/snapshot"
-                bootstrap(spark, job, origin.read(job.spec), folder)
+            self._load_snapshot(spark, replications, views)
 
         def open_stream(spec: TableSpec) -> DataFrame:
             return self._source(spec, {}).stream(spark)
@@ -111,8 +112,8 @@ class Deployment:
         def start_all() -> Iterator[StreamingQuery]:
             for job in replications:
                 yield job.start(spark, self.every)
-            for name, folder in self.views.items():
-                yield VIEWS[name](spark, folder).start(open_stream, self.every)
+            for view in views:
+                yield view.start(open_stream, self.every, Generations(self.generations))
 
         supervise(start_all())
 
@@ -122,6 +123,24 @@ class Deployment:
     def replications(self, spark: SparkSession) -> list[Replication]:
         return [self._replication(spark, spec) for spec in self.specs()]
 
+    def _load_snapshot(
+        self, spark: SparkSession, replications: Sequence[Replication], views: Sequence[View]
+    ) -> None:
+        """Give the same snapshot to the replicas and to all views but those of the traffic."""
+        origin = _build("snapshot", partial(Database, spark), self.snapshot)
+
+        def folder(spec: TableSpec) -> str:
+            return f"{self.checkpoints}/{spec.name}/snapshot"
+
+        def open_stream(spec: TableSpec) -> DataFrame:
+            return take_snapshot(spark, spec, origin.read, folder(spec)).stream(spark)
+
+        for job in replications:
+            bootstrap(spark, job, origin.read, folder(job.spec))
+        generations = Generations(dict.fromkeys(TABLES_BY_NAME, SNAPSHOT_GENERATION))
+        of_rows = (view for view in views if not isinstance(view, _TRAFFIC_VIEWS))
+        supervise(view.start(open_stream, generations=generations) for view in of_rows)
+
     def _replication(self, spark: SparkSession, spec: TableSpec) -> Replication:
         replica = self._replica(spark, spec)
         generation = self.generations.get(spec.name, LOG_GENERATION)
@@ -150,7 +169,7 @@ class Deployment:
             return KafkaSource(topic=spec.topic, start_offsets=start_offsets, **settings)
 
         def folder(root: str, **settings: Any) -> FolderSource:
-            return FolderSource(f"{root}/{spec.topic}", start_offsets=start_offsets, **settings)
+            return FolderSource(f"{root}/{spec.topic}", **settings)
 
         return _choose("source", self.source, kafka=kafka, folder=folder)
 

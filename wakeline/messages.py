@@ -37,6 +37,7 @@ IS_DELETE = "op = 'd'"
 SEED_GENERATION = 0
 SNAPSHOT_GENERATION = 1
 LOG_GENERATION = 2
+GENERATION_ORDER = ("generation", *BROKER_ORDER)
 
 # Columns that operators put beside a table's own, which a table therefore cannot use.
 RESERVED_COLUMNS = frozenset(

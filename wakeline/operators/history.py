@@ -24,27 +24,11 @@ def _steps(changes: DataFrame, spec: TableSpec, columns: Sequence[str], present:
     return changes.selectExpr(*header, state).distinct()
 
 
-def with_periods(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``valid_from``, ``valid_to`` and ``ended_by_delete`` to distinct changes.
-
-    Message times may step back, so a change takes effect at the earliest time among it and the
-    key's later changes. Periods therefore never overlap, though they may be empty.
-    """
-    scanned = scan(
-        changes, [spec.key], spec.order, valid_to=min_after("msg_time"), next_op=following("op")
-    )
-    return scanned.selectExpr(
-        *changes.columns,
-        "least(msg_time, valid_to) AS valid_from",
-        "valid_to",
-        "next_op <=> 'd' AS ended_by_delete",
-    )
-
-
 def versions(changes: DataFrame, spec: TableSpec, tracked: Sequence[str]) -> DataFrame:
     """A type 2 history: one numbered version for each stretch of equal ``tracked`` values.
 
-    Periods are those of :func:`with_periods`, and a delete ends a version without opening one.
+    Message times may step back, so a version begins at the earliest time among its first change and
+    the key's later ones. A delete ends a version without opening one.
     """
     scanned = scan(
         _steps(changes, spec, tracked, IS_UPSERT),
@@ -83,16 +67,25 @@ def as_of(changes: DataFrame, spec: TableSpec, instants: Sequence[datetime]) ->
     return deciding.where(IS_UPSERT).select("as_of", *spec.columns)
 
 
-def undo_events(changes: DataFrame, spec: TableSpec, instant: datetime) -> DataFrame:
-    """The events, ready to be encoded, that take a table back to its state :func:`as_of` then."""
+def undo_events(
+    seed: DataFrame, changes: DataFrame, spec: TableSpec, instant: datetime
+) -> DataFrame:
+    """The events, ready to be encoded, that take a table back to its state at an instant.
+
+    The table began as ``seed``, and had by then the changes that were sent until then.
+    """
     row = F.when(F.expr(IS_UPSERT), F.struct(*spec.columns))
     rank = F.struct(*spec.order)
+    is_early = F.col("msg_time") <= instant
     return (
         changes.groupBy(spec.key)
         .agg(
             F.max_by(row, rank).alias("before"),
-            F.max_by(row, F.when(F.col("msg_time") <= instant, rank)).alias("after"),
+            F.max_by(row, F.when(is_early, rank)).alias("_logged"),
+            F.bool_or(is_early).alias("_was_logged"),
         )
+        .join(seed.select(spec.key, F.struct(*spec.columns).alias("_seeded")), spec.key, "left")
+        .selectExpr(spec.key, "before", "IF(_was_logged, _logged, _seeded) AS after")
         .where("NOT before <=> after")
         .withColumn("op", F.expr(_OP_BETWEEN_IMAGES))
     )

@@ -9,11 +9,10 @@ from wakeline.functions.instants import utc_date
 from wakeline.functions.numbers import total
 from wakeline.messages import BROKER_ORDER, IS_DELETE, IS_UPSERT, POSITION
 from wakeline.operators.changes import union_all
-from wakeline.operators.ordered import following, max_before, previous, scan
+from wakeline.operators.ordered import max_before, previous, scan
 from wakeline.operators.skew import skew_join
 from wakeline.workspace import materialize
 
-IS_OUT_OF_STOCK = f"({IS_UPSERT} AND quantity = 0)"
 NO_CATEGORY = "(none)"
 
 
@@ -137,27 +136,3 @@ def valuation(inventory: DataFrame, products: DataFrame, warehouses: DataFrame)
         .join(names, "warehouse_id", "left")
         .select(*labels, "stock_rows", "units", "unpriced_rows", "stock_value")
     )
-
-
-def mark_stockouts(changes: DataFrame) -> DataFrame:
-    """The distinct changes that leave a row empty, with the end of the spell that they lie in.
-
-    ``starts_spell`` marks the first of each spell. ``outcome`` is restocked, deleted or open.
-    """
-    scanned = scan(
-        changes,
-        ["inventory_id"],
-        BROKER_ORDER,
-        was_empty=previous(IS_OUT_OF_STOCK),
-        relief=following(f"IF({IS_OUT_OF_STOCK}, NULL, struct(op, msg_time))"),
-    )
-    return scanned.where(IS_OUT_OF_STOCK).selectExpr(
-        *POSITION,
-        "inventory_id",
-        "product_id",
-        "warehouse_id",
-        "msg_time AS started_at",
-        "relief.msg_time AS ended_at",
-        "decode(relief.op, NULL, 'open', 'd', 'deleted', 'restocked') AS outcome",
-        "was_empty IS NOT true AS starts_spell",
-    )

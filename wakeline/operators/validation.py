@@ -55,7 +55,7 @@ def target_rules(spec: TableSpec) -> list[Rule]:
     absent_text = [_missing(f.name) for f in spec.fields if f.required and f.sent_as_text]
     limits = [f"char_length({f.name}) > {f.max_length:d}" for f in spec.fields if f.max_length]
     too_long = [Rule("VALUE_TOO_LONG", " OR ".join(limits))] if limits else []
-    return [MISSING_OPERATION, MISSING_AFTER_IMAGE, *absent_text, *too_long]
+    return [MISSING_OPERATION, MISSING_AFTER_IMAGE, *absent_text, *too_long, *spec.target_limits]
 
 
 def broken_sql(rule: Rule) -> str:

@@ -11,7 +11,7 @@ from wakeline.catalog import INVENTORY, PRODUCTS
 from wakeline.messages import IS_UPSERT
 from wakeline.operators import history
 from wakeline.operators.changes import read_changes
-from wakeline.operators.envelope import encode
+from wakeline.operators.publishing import continuation
 from wakeline.sources.dataset import Dataset
 from wakeline.spec import TableSpec
 from wakeline.streaming.timelines import InventoryHistory
@@ -64,10 +64,11 @@ def undo_changes_since(
     """Publish the changes that take a table back to how it stood at an instant.
 
     This reverses a bad load with one message per affected key, however often it changed since.
-    The log must begin with a snapshot. Returns each message's op and the values that it restores.
+    The messages go on where the log ends. Returns each one's op and the values that it restores.
     """
-    events = history.undo_events(Dataset(spark, data_dir).changes(spec), spec, instant)
-    written = save(encode(events, spec), f"{output_folder(spark, out_dir, 'undo')}/{spec.topic}")
+    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "undo")
+    events = history.undo_events(data.replica(spec), data.changes(spec), spec, instant)
+    written = save(continuation(events, data.log(spec), spec), f"{folder}/{spec.topic}")
     restored = (f"IF({IS_UPSERT}, {name}, NULL) AS {name}" for name in spec.value_columns)
     return read_changes(written, spec).selectExpr("op", spec.key, *restored)
 
@@ -81,4 +82,4 @@ def stream_inventory_history(
     with an open period are the current table.
     """
     view = InventoryHistory(spark, output_folder(spark, out_dir, "inventory-history"))
-    return view.catch_up(Dataset(spark, data_dir).stream)
+    return view.catch_up(Dataset(spark, data_dir).stream).drop("generation")

@@ -1,7 +1,7 @@
 """Jobs that replicate the archived logs, and drills that rehearse recovery on them.
 
 The streaming jobs resume from their checkpoints when they are given the same ``out_dir`` again.
-Drills and rate-limited runs deliver the log to an inbox in parts, and so need a new one.
+Drills deliver the log to an inbox in parts, and so need a new one.
 """
 
 from __future__ import annotations
@@ -17,18 +17,22 @@ from pyspark.sql import functions as F
 from wakeline.catalog import INVENTORY, PRODUCTS, TABLES, WAREHOUSES
 from wakeline.jdbc import Database
 from wakeline.messages import POSITION, SNAPSHOT_GENERATION, SOURCE_ORDER
-from wakeline.operators.changes import by_entity, read_changes
-from wakeline.operators.consumer import committed_offsets
+from wakeline.operators import accounting
+from wakeline.operators.changes import by_entity, read_changes, union_all
+from wakeline.operators.dead_letters import from_records
+from wakeline.operators.skew import matching, skew_join
 from wakeline.session import concurrently
 from wakeline.sinks.database import DatabaseReplica
-from wakeline.sinks.replica import ParquetReplica
+from wakeline.sinks.replica import ParquetReplica, Replica
+from wakeline.sinks.unique import UniqueReplica
 from wakeline.sources.dataset import Dataset
 from wakeline.sources.streams import FolderSource
 from wakeline.spec import Field, TableSpec
 from wakeline.streaming.current_state import SoftDeleteReplica
-from wakeline.streaming.progress import ProgressLog, with_lag
-from wakeline.streaming.replication import Replication, backfill, bootstrap, replicate
-from wakeline.workspace import output_folder
+from wakeline.streaming.pacing import in_batches
+from wakeline.streaming.progress import ProgressLog
+from wakeline.streaming.replication import Replication, backfill_folder, bootstrap, replicate
+from wakeline.workspace import materialize, output_folder, save
 
 # Defaults of the drills: when the job is interrupted, and which column is added when.
 INTERRUPTION = datetime(2025, 3, 17, tzinfo=UTC)
@@ -73,6 +77,33 @@ def replicate_all_tables(
     return by_entity(replicas).select("entity", *ids, *values)
 
 
+def account_for_messages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """Audit a replication run for silent loss, by tracing every message to the run's outputs.
+
+    ``run_dir`` is the ``out_dir`` of an earlier ``replicate_all_tables``; without it that job runs
+    first. Returns a row per ``entity`` and partition that counts each fate. ``unaccounted`` is 0
+    after a correct run; any such messages are written out whole.
+    """
+    data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "account")
+    if run_dir is None:
+        run_dir = f"{folder}/run"
+        _catch_up(spark, data_dir, run_dir, TABLES)
+
+    def audit(spec: TableSpec) -> DataFrame:
+        job, log = Replication.in_folder(spark, spec, data.log_source(spec), run_dir), data.log(spec)
+        topics = (spec.dead_letter_topic, spec.quarantine_topic)
+        rejected = (from_records(job.rejects.read(spark, topic)) for topic in topics)
+        traced = materialize(accounting.fates(log, spec, job.replica.read(), *rejected))
+        lost = traced.where(F.col("fate") == accounting.UNACCOUNTED).select(*POSITION)
+        save(matching(log, lost).distinct(), f"{folder}/unaccounted/{spec.name}")
+        return accounting.tally(traced)
+
+    tallies = concurrently(spark, [partial(audit, spec) for spec in TABLES])
+    return by_entity(dict(zip(TABLES, tallies, strict=True)))
+
+
 def replicate_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the products replica up to date from its change stream.
 
@@ -119,6 +150,23 @@ def replicate_by_source_position(
     return job.replica.read("lsn")
 
 
+def replicate_recreated_topic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Replicate the inventory, and go on with the same replica after its topic was recreated.
+
+    Offsets start again in ``recreated_inventory_log``, so it is a new generation with a checkpoint
+    and rejects of its own. Returns the replica with the ``generation`` that decided each row: 1 or
+    2, or 0 if neither changed it.
+    """
+    folder = output_folder(spark, out_dir, "recreated")
+    (job,) = _catch_up(spark, data_dir, folder, [INVENTORY])
+    source = Dataset(spark, data_dir).recreated_log_source(INVENTORY)
+    onward = Replication.in_folder(spark, INVENTORY, source, f"{folder}/recreated")
+    replicate(spark, [replace(onward, replica=job.replica, generation=job.generation + 1)])
+    return job.replica.read(f"greatest(generation - {job.generation} + 1, 0) AS generation")
+
+
 def replicate_soft_deletes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -131,6 +179,23 @@ def replicate_soft_deletes(
     return view.catch_up(Dataset(spark, data_dir).stream)
 
 
+def _database(
+    spark: SparkSession, url: str | None, properties: Mapping[str, str] | None, out_dir: str | None
+) -> Database:
+    """The given database, or an embedded one that lasts as long as the job's checkpoint."""
+    if url:
+        return Database(spark, url, properties or {})
+    return Database.embedded(spark, out_dir and f"{out_dir}/database")
+
+
+def _replicate_paced(
+    data: Dataset, spec: TableSpec, target: Replica, batches: int, folder: str
+) -> None:
+    limited = in_batches(data.spark, data.log_source(spec), batches, f"{folder}/pacing/{spec.name}")
+    job = Replication.in_folder(data.spark, spec, limited, folder)
+    replicate(data.spark, [replace(job, replica=target)])
+
+
 def replicate_to_database(
     spark: SparkSession,
     data_dir: str,
@@ -146,16 +211,40 @@ def replicate_to_database(
     transaction. Without a JDBC ``url`` the target is an embedded database, which works only in
     local mode.
     """
-    database = Database(spark, url, properties or {}) if url else Database.embedded(spark)
+    target = DatabaseReplica(_database(spark, url, properties, out_dir), spec)
     folder = output_folder(spark, out_dir, "database")
-    source = Dataset(spark, data_dir).log_source(spec)
-    limited = source.in_batches(spark, batches, f"{folder}/inbox/{spec.name}")
-    target = DatabaseReplica(database, spec)
-    job = Replication.in_folder(spark, spec, limited, folder)
-    replicate(spark, [replace(job, replica=target)])
+    _replicate_paced(Dataset(spark, data_dir), spec, target, batches, folder)
     return target.read()
 
 
+def enforce_target_constraints(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    batches: int = 2,
+) -> DataFrame:
+    """Replicate the inventory into a table that allows one row per product and warehouse.
+
+    Of several live rows for a pair, the most recently updated is stored and the others are held
+    until the pair is free. The database is chosen as for ``replicate_to_database``. Returns every
+    live row with its ``status``, stored or held, and the ``stored_id`` of its pair.
+    """
+    database = _database(spark, url, properties, out_dir)
+    folder = output_folder(spark, out_dir, "constrained")
+    target = UniqueReplica(database, INVENTORY, f"{folder}/held")
+    _replicate_paced(Dataset(spark, data_dir), INVENTORY, target, batches, folder)
+
+    (pair,) = INVENTORY.unique
+    stored = materialize(target.read()).withColumn("stored_id", F.col(INVENTORY.key))
+    held = skew_join(target.held(), stored.select(*pair, "stored_id"), pair, "left")
+    return union_all(
+        rows.select(*INVENTORY.columns, F.lit(status).alias("status"), "stored_id")
+        for status, rows in {"stored": stored, "held": held}.items()
+    )
+
+
 def stream_progress_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -168,12 +257,12 @@ def stream_progress_report(
     progress = ProgressLog(spark, f"{folder}/progress")
 
     def set_up(spec: TableSpec) -> _FolderJob:
-        limited = data.log_source(spec).in_batches(spark, batches, f"{folder}/inbox/{spec.name}")
+        limited = in_batches(spark, data.log_source(spec), batches, f"{folder}/pacing/{spec.name}")
         job = Replication.in_folder(spark, spec, limited, folder)
-        return replace(job, on_batch=progress.record)
+        return replace(job, on_batch=progress.catching_up(spec.name, limited.read(spark)))
 
     replicate(spark, concurrently(spark, [partial(set_up, spec) for spec in TABLES]))
-    return with_lag(progress.read(), by_entity(data.logs()))
+    return progress.read().drop("generation", "query_id", "newest_message_ms", "finished_ms")
 
 
 def bootstrap_from_snapshot(
@@ -186,7 +275,7 @@ def bootstrap_from_snapshot(
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "bootstrap")
     job = Replication.in_folder(spark, INVENTORY, data.log_source(INVENTORY), folder)
-    bootstrap(spark, job, data.source(INVENTORY), f"{folder}/snapshots/{INVENTORY.name}")
+    bootstrap(spark, job, data.source, f"{folder}/snapshots/{INVENTORY.name}")
     replicate(spark, [job])
     return job.replica.read(f"IF(generation = {SNAPSHOT_GENERATION}, 'snapshot', 'log') AS origin")
 
@@ -195,26 +284,30 @@ def backfill_inventory(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Rebuild the inventory from its whole log in one batch run, ready for a stream to go on.
 
     Replaces any earlier replica as a whole, dead-letters invalid messages and records each
-    partition's next offset. Returns the new replica.
+    partition's next offset. ``replicate_inventory`` on the same ``out_dir`` then reads only new
+    files. Returns the new replica.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, out_dir, "backfill")
     job = Replication.in_folder(spark, INVENTORY, data.log_source(INVENTORY), folder)
-    backfill(data.log(INVENTORY), job.replica, job.rejects)
+    backfill_folder(spark, job)
     return job.replica.read()
 
 
 def purge_delete_markers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: TableSpec = INVENTORY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    spec: TableSpec = INVENTORY,
+    keep_offsets: int = 500,
 ) -> DataFrame:
     """Catch a replica up, then drop the delete markers that no late change can need any more.
 
-    Those lie below the offset that the reader has committed in every partition. Returns all the
-    markers that the replica had, and whether each was ``purged``.
+    Those lie ``keep_offsets`` or more behind the newest change that the replica holds from their
+    partition. Returns all the markers that the replica had, and whether each was ``purged``.
     """
     (job,) = _catch_up(spark, data_dir, out_dir, [spec])
-    marks = Dataset(spark, data_dir).batch_marks().where(F.col("topic") == spec.topic)
     markers = job.replica.delete_markers()
-    job.replica.purge(committed_offsets(marks).agg(F.min("committed_offset")).first()[0] or 0)
+    job.replica.purge(keep_offsets)
     kept = job.replica.delete_markers().selectExpr(spec.key, "false AS purged")
     return markers.join(kept, spec.key, "left").fillna(True, "purged")
 

@@ -1,12 +1,6 @@
 -- uses: changes
-SELECT inventory_id, msg_offset, msg_partition, msg_offset < (
-    SELECT coalesce(min(committed), 0)
-    FROM (
-        SELECT coalesce(max(end_offset) FILTER (committed_at IS NOT NULL), 0) AS committed
-        FROM batch_marks
-        WHERE topic = 'inventory.public.inventory'
-        GROUP BY msg_partition
-    )
-) AS purged
+SELECT inventory_id, msg_offset, msg_partition,
+    max(msg_offset) OVER (PARTITION BY msg_partition) - msg_offset >= 500 AS purged
 FROM changes
-WHERE entity = 'inventory' AND is_latest AND op = 'd'
+WHERE entity = 'inventory' AND is_latest
+QUALIFY op = 'd'

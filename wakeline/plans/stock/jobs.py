@@ -76,7 +76,7 @@ def stream_stockouts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     restocked, deleted or open.
     """
     view = Stockouts(spark, output_folder(spark, out_dir, "stockouts"))
-    return view.catch_up(Dataset(spark, data_dir).stream)
+    return view.catch_up(Dataset(spark, data_dir).stream).drop("generation")
 
 
 def stream_enriched_inventory(

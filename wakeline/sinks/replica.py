@@ -1,20 +1,55 @@
-"""A replica stored as Parquet."""
+"""What replication needs of a replica, and the replica that is stored as Parquet."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.messages import LOG_GENERATION, ORDER_TYPES
+from wakeline.messages import IS_UPSERT, ORDER_TYPES, POSITION, SEED_GENERATION
 from wakeline.operators.changes import latest, seed_versions, version_columns
+from wakeline.operators.envelope import payload
 from wakeline.session import concurrently
-from wakeline.sinks.store import Snapshot, Store, Table
-from wakeline.spec import TableSpec
+from wakeline.sinks.store import Store, Table
+from wakeline.spec import Rule, TableSpec
+from wakeline.workspace import materialize
+
+BELOW_PURGE_FLOOR = "BELOW_PURGE_FLOOR"
 
 _NEXT_OFFSETS = Table("next_offsets", "msg_partition int, next_offset bigint")
-_FLOOR = Table("purge_floor", "generation int, rank bigint")
+# A row for each partition of each generation, so always small enough to broadcast.
+_FEED = ["generation", "msg_partition"]
+_FLOORS = Table(
+    "purge_floors",
+    "generation int, msg_partition int, _floor bigint",
+    tuple(_FEED),
+    partial(latest, keys=_FEED, order=["_floor"]),
+)
+
+
+class Replica(ABC):
+    """A table that replayed, repeated and late changes never set back."""
+
+    # Valid values that this replica cannot hold. Replication quarantines their messages.
+    limits: tuple[Rule, ...] = ()
+
+    @abstractmethod
+    def merge(self, versions: DataFrame) -> int:
+        """Apply one row version per key, unless outdated. Returns the number of retries."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The rows as stored now."""
+
+    @abstractmethod
+    def has_changes(self) -> bool:
+        """Whether anything was ever merged."""
+
+    def screen(self, labelled: DataFrame, generation: int) -> DataFrame:
+        """Hold back those of a batch's labelled changes that the stored state cannot take."""
+        return labelled
 
 
 def replica_table(spec: TableSpec) -> Table:
@@ -32,7 +67,7 @@ def replica_table(spec: TableSpec) -> Table:
     )
 
 
-class ParquetReplica:
+class ParquetReplica(Replica):
     """A replica in a folder. Replayed, repeated and late changes never set a row back.
 
     A folder may be reopened with a specification that has more columns; rows stored earlier have
@@ -53,23 +88,57 @@ class ParquetReplica:
     def merge(self, versions: DataFrame) -> int:
         """Apply one row version per key atomically. Returns 0, as nothing is retried."""
         with self.store.transaction() as tables:
-            if tables.has(_FLOOR):
-                versions = versions.where(self._reaches_floor(tables))
             tables.merge(self._table, versions, one_per_key=True)
         return 0
 
-    def purge(self, below: int, generation: int = LOG_GENERATION) -> None:
+    def has_changes(self) -> bool:
+        tables = self.store.snapshot()
+        logged = tables.scan(self._table).where(F.col("generation") > SEED_GENERATION)
+        return tables.has(_FLOORS) or not logged.isEmpty()
+
+    def purge(self, keep_offsets: int) -> None:
         """Rewrite the replica as one folder, without the markers of old deletes.
 
-        The caller vouches that all changes have been applied whose leading ordering column, by
-        default the offset, is null or less than ``below``. From now on such changes are taken for
-        replays and ignored, so they cannot bring a purged row back.
+        Each partition gets a floor, ``keep_offsets`` below the end of what this replica holds from
+        it, and the markers below their floor go. See :meth:`screen` for changes that come later
+        than that. Like the order by offsets, this assumes that a key stays in one partition.
         """
-        floor = self.store.spark.sql("SELECT ? AS generation, ? AS rank", [generation, below])
+        if not set(POSITION) <= set(self.spec.order):
+            raise ValueError(f"the order of {self.spec.name} stores no positions to purge by")
+        floor = (F.max("msg_offset") - (keep_offsets - 1)).alias("_floor")
         with self.store.transaction() as tables:
-            tables.merge(_FLOOR, floor)
-            is_needed = ~F.col("is_deleted") | self._reaches_floor(tables)
-            tables.replace(self._table, tables.state(self._table).where(is_needed))
+            positioned = tables.scan(self._table).where("msg_offset IS NOT NULL")
+            tables.merge(_FLOORS, positioned.groupBy(_FEED).agg(floor))
+            rows = tables.state(self._table).join(F.broadcast(tables.read(_FLOORS)), _FEED, "left")
+            tables.replace(self._table, rows.where("NOT is_deleted OR msg_offset >= _floor"))
+
+    def screen(self, labelled: DataFrame, generation: int) -> DataFrame:
+        """Hold back the upserts that might bring a purged row back.
+
+        Those lie below their partition's floor, or in a generation before a purged one, and have a
+        key that is not stored. They are quarantined, with a payload made from their values.
+        """
+        tables, key = self.store.snapshot(), self.spec.key
+        if not tables.has(_FLOORS):
+            return labelled
+        below = [
+            f"(msg_partition = {partition} AND msg_offset < {floor})" if own == generation else "true"
+            for own, partition, floor in tables.read(_FLOORS).collect()
+            if own >= generation
+        ]
+        is_old = F.expr(f"is_change AND {IS_UPSERT} AND ({' OR '.join(['false', *below])})")
+        old = labelled.where(is_old)
+        known = materialize(tables.state(self._table, among=old.select(key)).select(key))
+        held_back = {
+            "is_change": F.lit(False),
+            "quarantine_type": F.lit(BELOW_PURGE_FLOOR),
+            "raw_value": payload(self.spec, F.lit(None), F.struct(*self.spec.columns)),
+        }
+        return (
+            labelled.where(~is_old)
+            .unionByName(old.join(known, key, "left_semi"))
+            .unionByName(old.join(known, key, "left_anti").withColumns(held_back))
+        )
 
     def rebuild(self, versions: DataFrame, next_offsets: DataFrame) -> None:
         """Replace all content by one version per key, and record where a stream takes over."""
@@ -90,7 +159,3 @@ class ParquetReplica:
         """The deleted keys that are still remembered, with their ordering columns."""
         stored = self.store.snapshot().state(self._table)
         return stored.where("is_deleted").select(self.spec.key, *self.spec.order)
-
-    def _reaches_floor(self, tables: Snapshot) -> Column:
-        floor = tables.read(_FLOOR).agg(F.max(F.struct("generation", "rank"))).scalar()
-        return F.struct("generation", F.col(self.spec.order[0]).alias("rank")) >= floor

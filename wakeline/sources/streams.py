@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import json
-import math
 import re
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
-from itertools import pairwise
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline import files
 from wakeline.messages import LOG_SCHEMA, LOG_WRITE_OPTIONS
@@ -79,19 +76,17 @@ class FolderSource:
     """Parquet files with the log schema: one file, or a folder that may keep growing.
 
     Attributes:
-        start_offsets: The first offset to read per partition; others are read from their start.
         max_files_per_batch: A rate limit, which takes the place of ``max_bytes_per_batch``.
         max_bytes_per_batch: A rate limit; by default a gigabyte for each core.
     """
 
     path: str
-    start_offsets: Mapping[int, int] = field(default_factory=dict)
     max_files_per_batch: int | None = None
     max_bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that are there now, as a batch."""
-        return self._from_start(spark.read.schema(LOG_SCHEMA).parquet(self.path))
+        return spark.read.schema(LOG_SCHEMA).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", _NEVER_TOO_OLD)
@@ -101,45 +96,14 @@ class FolderSource:
             gigabyte_per_core = spark.sparkContext.defaultParallelism << 30
             limit = self.max_bytes_per_batch or gigabyte_per_core
             reader = reader.option("maxBytesPerTrigger", limit)
-        return self._from_start(reader.parquet(self._stream_path(spark)))
+        return reader.parquet(self._stream_path(spark))
 
     def deliver(self, messages: DataFrame) -> None:
         """Add messages to the folder, for its streams to pick up."""
         messages.write.options(**LOG_WRITE_OPTIONS).mode("append").parquet(self.path)
 
-    def in_batches(self, spark: SparkSession, batches: int, inbox: str) -> FolderSource:
-        """The same messages under a rate limit that spreads them over about ``batches`` batches.
-
-        Spark limits a file stream by whole files. An archive with too few of them is therefore
-        copied to the new folder ``inbox`` in slices of ``msg_time``, oldest first.
-        """
-        source = self
-        if len(self.read(spark).inputFiles()) < batches:
-            if files.exists(spark, inbox):
-                raise FileExistsError(inbox)
-            source = replace(self, path=inbox)
-            for messages in _time_slices(FolderSource(self.path).read(spark), batches):
-                source.deliver(messages)
-        file_count = len(source.read(spark).inputFiles())
-        return replace(source, max_files_per_batch=math.ceil(file_count / batches))
-
-    def _from_start(self, messages: DataFrame) -> DataFrame:
-        if not self.start_offsets:
-            return messages
-        pairs = ", ".join(f"{int(p)}, {int(o)}L" for p, o in self.start_offsets.items())
-        return messages.where(f"coalesce(msg_offset >= map({pairs})[msg_partition], true)")
-
     def _stream_path(self, spark: SparkSession) -> str:
         """File streams take folders and patterns, so a single file is named by a pattern."""
         if not files.is_file(spark, self.path):
             return self.path
         return re.sub(r"[^/]+$", r"{\g<0>}", self.path)
-
-
-def _time_slices(messages: DataFrame, slices: int) -> Iterator[DataFrame]:
-    """Consecutive parts of a log that have about the same number of rows."""
-    shares = [step / slices for step in range(slices)]
-    quantiles = messages.agg(F.percentile_approx(F.unix_micros("msg_time"), shares)).first()[0]
-    cuts = [F.timestamp_micros(F.lit(quantile)) for quantile in (quantiles or [])[1:]]
-    is_past = [F.lit(True), *(F.col("msg_time") >= cut for cut in cuts), F.lit(False)]
-    return (messages.where(started & ~ended) for started, ended in pairwise(is_past))

@@ -80,6 +80,7 @@ class TableSpec:
         unique: Further column sets that must be unique.
         order: The columns that decide which change of a key is the latest.
         extra_rules: Validation rules to check after those that the fields imply.
+        target_limits: Rules for valid values that the target cannot hold, which are quarantined.
         require_after_image: Hold back upserts without an after image. By default they are
             applied, which blanks the row.
     """
@@ -91,6 +92,7 @@ class TableSpec:
     unique: tuple[tuple[str, ...], ...] = ()
     order: tuple[str, ...] = BROKER_ORDER
     extra_rules: tuple[Rule, ...] = ()
+    target_limits: tuple[Rule, ...] = ()
     require_after_image: bool = False
 
     def __post_init__(self) -> None:

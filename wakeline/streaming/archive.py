@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,14 @@ from wakeline.catalog import INVENTORY, TABLES
 from wakeline.functions.instants import utc_date
 from wakeline.messages import LOG_SCHEMA, LOG_WRITE_OPTIONS, POSITION
 from wakeline.operators.changes import by_entity, read_changes
+from wakeline.operators.positions import same_ranges
 from wakeline.session import configured
 from wakeline.spec import TableSpec
-from wakeline.streaming.runner import OpenStream, checkpointed, start_batches
+from wakeline.streaming.runner import Generations, OpenStream, checkpointed, start_batches
+from wakeline.workspace import cached
 
 _FOLDER_COLUMNS = ["entity", "msg_date"]
-_ARCHIVE_SCHEMA = f"{LOG_SCHEMA}, entity string, msg_date date"
+_ARCHIVE_SCHEMA = f"{LOG_SCHEMA}, generation int, entity string, msg_date date"
 _MIN_FILE_ROWS = 10_000
 
 # Keeps streaming state on the executors' disks and checkpoints only what a batch changed.
@@ -36,8 +39,8 @@ class LogArchive:
     """Raw messages as plain Parquet in ``messages/entity=…/msg_date=…``, each exactly once.
 
     The archive is its own memory. Copies of a message share its date, so a batch is checked
-    against the positions in just the folders it touches. A batch that is repeated after a crash
-    adds only what is still missing.
+    against just the folders and the ranges of offsets that it touches. A batch that is repeated
+    after a crash adds only what is still missing.
     """
 
     spark: SparkSession
@@ -48,21 +51,32 @@ class LogArchive:
     def path(self) -> str:
         return f"{self.folder}/messages"
 
-    def start(self, open_stream: OpenStream, every: str | None = None) -> StreamingQuery:
+    def start(
+        self,
+        open_stream: OpenStream,
+        every: str | None = None,
+        generations: Generations = Generations(),
+    ) -> StreamingQuery:
         messages = by_entity({spec: open_stream(spec) for spec in self.follows})
-        return start_batches(messages, self.add, f"{self.folder}/checkpoint", every)
+        checkpoint = generations.checkpoint(self.folder, self.follows)
+        return start_batches(messages, lambda b, _: self.add(b, generations), checkpoint, every)
 
-    def add(self, messages: DataFrame, _batch_id: int = 0) -> None:
+    def add(self, messages: DataFrame, generations: Generations = Generations()) -> None:
         """Store those of a batch's messages, tagged with ``entity``, that are not stored yet."""
-        dated = messages.withColumn("msg_date", utc_date("msg_time"))
+        dated = messages.select("*", generations.column(), utc_date("msg_time").alias("msg_date"))
+        with cached(dated):
+            self._add(dated)
+
+    def _add(self, dated: DataFrame) -> None:
         days = dated.groupBy("entity", F.col("msg_date").cast("string")).count().collect()
         folders = [f"{self.path}/entity={entity}/msg_date={day}" for entity, day, _ in days]
 
-        identity = [*_FOLDER_COLUMNS, *POSITION]
+        identity = [*_FOLDER_COLUMNS, "generation", *POSITION]
         missing = dated.dropDuplicates(identity)
         if touched := files.existing(self.spark, *folders):
             reader = self.spark.read.schema(_ARCHIVE_SCHEMA).option("basePath", self.path)
-            missing = missing.join(reader.parquet(*touched).select(identity), identity, "left_anti")
+            nearby = reader.parquet(*touched).where(same_ranges(dated, "msg_offset"))
+            missing = missing.join(nearby.select(identity), identity, "left_anti")
 
         # Every task writes to every folder. Payloads are shuffled a second time only if that
         # would make the files small.
@@ -82,18 +96,27 @@ class DeduplicatedFeed:
 
     A change is known by its values, op and ``lsn``. A re-send may come at any time, so the state
     never expires; it lives in RocksDB, spread by all those values, so no row id is hot. First
-    deliveries are appended to ``changes/batch_id=…``.
+    deliveries are appended to ``changes/generation=…/batch_id=…``.
     """
 
     spark: SparkSession
     folder: str
     spec: TableSpec = INVENTORY
 
+    @property
+    def follows(self) -> tuple[TableSpec, ...]:
+        return (self.spec,)
+
     @property
     def path(self) -> str:
         return f"{self.folder}/changes"
 
-    def start(self, open_stream: OpenStream, every: str | None = None) -> StreamingQuery:
+    def start(
+        self,
+        open_stream: OpenStream,
+        every: str | None = None,
+        generations: Generations = Generations(),
+    ) -> StreamingQuery:
         # A streaming dropDuplicates would send a flood of copies to a single task, while an
         # aggregation reduces them before the shuffle. All rows of a batch see the same time.
         sightings = (
@@ -102,15 +125,16 @@ class DeduplicatedFeed:
             .groupBy(*self.spec.columns, "lsn", "op")
             .agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
         )
-        writer = checkpointed(sightings, f"{self.folder}/checkpoint", every)
+        writer = checkpointed(sightings, generations.checkpoint(self.folder, self.follows), every)
+        append = partial(self._append, generations.of(self.spec))
         with configured(self.spark, _STATE_ON_DISK):
-            return writer.outputMode("update").foreachBatch(self._append).start()
+            return writer.outputMode("update").foreachBatch(append).start()
 
     def read(self) -> DataFrame:
-        return self._read(self.path).drop("batch_id")
+        return self._read(self.path).drop("generation", "batch_id")
 
-    def _append(self, sightings: DataFrame, batch_id: int) -> None:
-        folder = f"{self.path}/batch_id={batch_id}"
+    def _append(self, generation: int, sightings: DataFrame, batch_id: int) -> None:
+        folder = f"{self.path}/generation={generation}/batch_id={batch_id}"
         missing = sightings.where("is_first").drop("is_first")
         if files.exists(self.spark, folder):
             missing = missing.subtract(self._read(folder))

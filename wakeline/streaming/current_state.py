@@ -19,7 +19,7 @@ from wakeline.operators.changes import (
     union_all,
     version_columns,
 )
-from wakeline.operators.skew import find_hot_keys, lookup_join
+from wakeline.operators.skew import find_hot_keys, matching
 from wakeline.session import concurrently
 from wakeline.sinks.replica import replica_table
 from wakeline.sinks.store import Table, Transaction
@@ -39,7 +39,7 @@ class SoftDeleteReplica(StreamingView):
         self.spec = spec
         self.follows = (spec,)
         # Both structs begin with the ordering columns, so the greatest is the latest.
-        order = ", ".join(f"{name}: {ORDER_TYPES[name]}" for name in spec.order)
+        order = ", ".join(["generation: int", *(f"{n}: {ORDER_TYPES[n]}" for n in spec.order)])
         row = ", ".join(f"{field.name}: {field.type}" for field in spec.fields)
         self._table = Table(
             spec.name,
@@ -51,7 +51,8 @@ class SoftDeleteReplica(StreamingView):
         )
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        order, row = ", ".join(self.spec.order), ", ".join(self.spec.columns)
+        order = ", ".join([f"{self.generations.of(self.spec):d} AS generation", *self.spec.order])
+        row = ", ".join(self.spec.columns)
         return read_changes(logs[self.spec], self.spec).selectExpr(
             self.spec.key,
             f"struct({order}, {IS_DELETE} AS is_deleted, msg_time) AS last_change",
@@ -93,7 +94,8 @@ class StockTotals(StreamingView):
                 self._merge(tables, stock, self._contributions(stock, +1))
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        return as_versions(read_changes(logs[INVENTORY], INVENTORY), INVENTORY)
+        changes = read_changes(logs[INVENTORY], INVENTORY)
+        return as_versions(changes, INVENTORY, self.generations.of(INVENTORY))
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
         incoming = materialize(_STOCK.combine(batch))
@@ -150,7 +152,10 @@ class EnrichedInventory(StreamingView):
                 self._refresh(tables, tables.scan(_STOCK))
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        versions = {spec: as_versions(read_changes(logs[spec], spec), spec) for spec in TABLES}
+        versions = {
+            spec: as_versions(read_changes(logs[spec], spec), spec, self.generations.of(spec))
+            for spec in TABLES
+        }
         return by_entity({s: rows.withColumn("id", F.col(s.key)) for s, rows in versions.items()})
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
@@ -165,7 +170,9 @@ class EnrichedInventory(StreamingView):
             return
         merges = [partial(tables.merge, _REPLICAS[spec], rows) for spec, rows in incoming.items()]
         concurrently(self.spark, merges)
-        affected = union_all(self._affected(tables, *changed) for changed in incoming.items())
+        affected = deciding.where(F.col("entity") == INVENTORY.name).select("inventory_id")
+        if incoming.keys() - {INVENTORY}:
+            affected = affected.unionByName(self._children(tables, deciding))
         stock = tables.state(_STOCK, among=materialize(affected.distinct()))
         self._refresh(tables, materialize(stock))
 
@@ -173,14 +180,14 @@ class EnrichedInventory(StreamingView):
         return self.store.snapshot().read(self._VIEW).drop("is_deleted", "revision")
 
     @staticmethod
-    def _affected(tables: Transaction, spec: TableSpec, changed: DataFrame) -> DataFrame:
-        """The inventory ids that changes to one table may reach."""
-        if spec == INVENTORY:
-            return changed.select("inventory_id")
+    def _children(tables: Transaction, deciding: DataFrame) -> DataFrame:
+        """The inventory ids whose product or warehouse changed, from one scan of just their ids."""
+        parents = deciding.where(F.col("entity") != INVENTORY.name).select("entity", "id")
+        links = ", ".join(f"struct('{s.name}' AS entity, {s.key} AS id)" for s in PARENT_TABLES)
         # Superseded rows add a few needless ids, which is cheaper than combining all rows first.
-        children = tables.scan(_STOCK).where("NOT is_deleted").select("inventory_id", spec.key)
-        parents = changed.select(spec.key)
-        return lookup_join(children, parents, [spec.key], "left_semi").select("inventory_id")
+        live = tables.scan(_STOCK).where("NOT is_deleted")
+        children = live.selectExpr("inventory_id", f"inline(array({links}))")
+        return matching(children, parents).select("inventory_id")
 
     def _refresh(self, tables: Transaction, stock: DataFrame) -> None:
         rows = stock.select("inventory_id", "product_id", "warehouse_id", "quantity", "is_deleted")

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import files
 from wakeline.operators.changes import latest
 
 _REPORT_SCHEMA = (
-    "entity string, batch_id bigint, input_rows bigint, upserts bigint, deletes bigint, "
-    "dead_letters bigint, quarantined bigint, retries int, duration_ms bigint, "
-    "newest_message_ms bigint, finished_ms bigint"
+    "entity string, generation int, query_id string, batch_id bigint, input_rows bigint, "
+    "upserts bigint, deletes bigint, dead_letters bigint, quarantined bigint, retries int, "
+    "duration_ms bigint, newest_message_ms bigint, finished_ms bigint, lag_ms bigint, "
+    "lag_rows bigint"
 )
 
 
@@ -25,9 +27,14 @@ class BatchReport:
 
     ``upserts`` and ``deletes`` count keys by their latest change in the batch, whether or not the
     row existed. Only ``input_rows`` includes repeated deliveries. Instants are epoch milliseconds.
+
+    Batch ids start again with every checkpoint, which ``query_id`` names. ``lag_ms`` is how far the
+    batch's newest message lay behind the end of the log, which for a live stream is the present.
     """
 
     entity: str
+    generation: int
+    query_id: str
     batch_id: int
     input_rows: int
     upserts: int
@@ -38,6 +45,8 @@ class BatchReport:
     duration_ms: int
     newest_message_ms: int | None
     finished_ms: int
+    lag_ms: int | None
+    lag_rows: int | None = None
 
     def __str__(self) -> str:
         return " ".join(f"{name}={value}" for name, value in asdict(self).items())
@@ -54,30 +63,27 @@ class ProgressLog:
         path = f"{self.folder}/{report.entity}-{report.batch_id}-{uuid4().hex}.json"
         files.publish_text(self.spark, path, json.dumps(asdict(report)))
 
+    def catching_up(self, entity: str, log: DataFrame) -> Callable[[BatchReport], None]:
+        """Like :meth:`record`, but with the lag behind the end of an archived log, also in rows."""
+        total, end_ms = log.agg(F.count("*"), F.unix_millis(F.max("msg_time"))).first()
+        earlier = self.read().where(F.col("entity") == entity)
+        is_resumed = files.exists(self.spark, self.folder)
+        unread = None
+
+        def record(report: BatchReport) -> None:
+            nonlocal unread
+            if unread is None:
+                done = (F.col("query_id") == report.query_id) & (F.col("batch_id") < report.batch_id)
+                read = is_resumed and earlier.where(done).agg(F.sum("input_rows")).first()[0]
+                unread = total - (read or 0)
+            unread = max(unread - report.input_rows, 0)
+            behind = None if report.newest_message_ms is None else end_ms - report.newest_message_ms
+            self.record(replace(report, lag_rows=unread, lag_ms=behind if unread else 0))
+
+        return record
+
     def read(self) -> DataFrame:
-        """One row per entity and batch; of a repeated batch, its last run."""
+        """One row per batch of each stream; of a repeated batch, its last run."""
         paths = files.existing(self.spark, self.folder)
         reports = self.spark.read.schema(_REPORT_SCHEMA).json(paths)
-        return latest(reports, ["entity", "batch_id"], ["finished_ms"])
-
-
-def with_lag(reports: DataFrame, messages: DataFrame) -> DataFrame:
-    """Say how far each batch left its stream behind the end of its log.
-
-    ``messages`` are the logs' rows with their ``entity``. ``lag_rows`` counts the rows still to be
-    read, and ``lag_ms`` is the span of message time between the newest read and the log's newest.
-    """
-    ends = messages.groupBy("entity").agg(
-        F.count("*").alias("log_rows"), F.unix_millis(F.max("msg_time")).alias("log_end_ms")
-    )
-    so_far = Window.partitionBy("entity").orderBy("batch_id")
-    return (
-        reports.join(ends, "entity", "left")
-        .withColumns(
-            {
-                "lag_rows": F.coalesce("log_rows", F.lit(0)) - F.sum("input_rows").over(so_far),
-                "lag_ms": F.col("log_end_ms") - F.max("newest_message_ms").over(so_far),
-            }
-        )
-        .drop("log_rows", "log_end_ms", "newest_message_ms", "finished_ms")
-    )
+        return latest(reports, ["entity", "generation", "query_id", "batch_id"], ["finished_ms"])

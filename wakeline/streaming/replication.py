@@ -6,12 +6,12 @@ import logging
 import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
-from functools import partial
-from typing import Protocol
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline import files
 from wakeline.messages import IS_DELETE, IS_UPSERT, LOG_GENERATION, LOG_SCHEMA, SNAPSHOT_GENERATION
 from wakeline.operators import validation
 from wakeline.operators.changes import as_versions, condense, flatten
@@ -19,7 +19,7 @@ from wakeline.operators.dead_letters import to_records
 from wakeline.operators.envelope import snapshot_messages
 from wakeline.operators.log_health import next_offsets
 from wakeline.session import concurrently
-from wakeline.sinks.replica import ParquetReplica
+from wakeline.sinks.replica import ParquetReplica, Replica
 from wakeline.sinks.store import Store, Table
 from wakeline.sinks.topics import FolderTopics, Topics
 from wakeline.sources.streams import FolderSource, MessageSource
@@ -33,12 +33,8 @@ log = logging.getLogger(__name__)
 _SNAPSHOT = Table("snapshot", LOG_SCHEMA)
 
 
-class Replica(Protocol):
-    def merge(self, versions: DataFrame) -> int:
-        """Apply one row version per key, unless outdated. Returns the number of retries."""
-
-    def read(self) -> DataFrame:
-        """The rows as stored now."""
+class LostReplicaError(RuntimeError):
+    """A checkpoint says that changes were applied, but the replica has none."""
 
 
 @dataclass(frozen=True)
@@ -72,32 +68,49 @@ class Replication[S: MessageSource, R: Replica]:
         )
 
     def start(self, spark: SparkSession, every: str | None = None) -> StreamingQuery:
-        labelled = _label(self.source.stream(spark), self.spec)
+        if files.exists(spark, self._merged_mark) and not self.replica.has_changes():
+            raise LostReplicaError(f"{self.checkpoint} belongs to a replica that is gone")
+        limits = (*self.spec.target_limits, *self.replica.limits)
+        labelled = _label(self.source.stream(spark), replace(self.spec, target_limits=limits))
         return start_batches(labelled, self._apply, self.checkpoint, every)
 
+    @property
+    def _merged_mark(self) -> str:
+        return f"{self.checkpoint}/merged"
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
-        spec = self.spec
-        with cached(condense(batch, spec)) as condensed:
+        spark, spec = batch.sparkSession, self.spec
+        with cached(condense(batch, spec)) as unscreened:
+            condensed = self.replica.screen(unscreened, self.generation)
             counts = _count(condensed)
             versions = as_versions(flatten(condensed, spec), spec, self.generation)
 
             def merge() -> int:
-                return self.replica.merge(versions) if counts["upserts"] + counts["deletes"] else 0
+                if counts["upserts"] + counts["deletes"] == 0:
+                    return 0
+                retries = self.replica.merge(versions)
+                if not files.exists(spark, self._merged_mark):
+                    files.publish_text(spark, self._merged_mark, "")
+                return retries
 
             writes = [merge]
             if counts["dead_letters"]:
                 writes.append(partial(_publish_invalid, condensed, spec, self.rejects))
             if counts["quarantined"]:
                 writes.append(partial(_publish_held_back, condensed, spec, self.rejects))
-            retries = concurrently(batch.sparkSession, writes)[0]
+            retries = concurrently(spark, writes)[0]
 
+        finished_ms, newest_ms = int(1000 * time.time()), counts["newest_message_ms"]
         report = BatchReport(
             entity=spec.name,
+            generation=self.generation,
+            query_id=spark.sparkContext.getLocalProperty("sql.streaming.queryId"),
             batch_id=batch_id,
             retries=retries,
             duration_ms=int(1000 * (time.monotonic() - started)),
-            finished_ms=int(1000 * time.time()),
+            finished_ms=finished_ms,
+            lag_ms=None if newest_ms is None else finished_ms - newest_ms,
             **counts,
         )
         log.info("%s", report)
@@ -116,31 +129,36 @@ def replicate(
     supervise(replication.start(spark, every) for replication in replications)
 
 
-def bootstrap(spark: SparkSession, replication: Replication, table: DataFrame, folder: str) -> None:
-    """Load a source table into a replica as snapshot messages, ahead of its change stream.
-
-    The messages pass the same validation as any others, and every logged change outranks them.
-    They are kept in ``folder``: calling this again finishes an interrupted load, but never takes
-    a second snapshot.
-    """
-    store = Store(spark, f"{folder}/messages")
-    with store.transaction() as tables:
+def take_snapshot(
+    spark: SparkSession, spec: TableSpec, read: Callable[[TableSpec], DataFrame], folder: str
+) -> FolderSource:
+    """A source table as snapshot messages. They are kept in ``folder`` and never taken again."""
+    with Store(spark, f"{folder}/messages").transaction() as tables:
         if not tables.has(_SNAPSHOT):
-            tables.replace(_SNAPSHOT, snapshot_messages(table, replication.spec))
+            tables.replace(_SNAPSHOT, snapshot_messages(read(spec), spec))
     (path,) = tables.paths(_SNAPSHOT)
-    load = replace(
-        replication,
-        source=FolderSource(path),
-        checkpoint=f"{folder}/checkpoint",
-        generation=SNAPSHOT_GENERATION,
-    )
+    return FolderSource(path)
+
+
+def bootstrap(
+    spark: SparkSession, job: Replication, read: Callable[[TableSpec], DataFrame], folder: str
+) -> None:
+    """Load the source table that ``read`` gives into a replica, ahead of its change stream.
+
+    Its rows pass the same validation as any message, and every logged change outranks them.
+    Calling this again finishes an interrupted load of the same snapshot.
+    """
+    snapshot = take_snapshot(spark, job.spec, read, folder)
+    checkpoint = f"{folder}/checkpoint"
+    load = replace(job, source=snapshot, checkpoint=checkpoint, generation=SNAPSHOT_GENERATION)
     replicate(spark, [load])
 
 
 def backfill(messages: DataFrame, replica: ParquetReplica, rejects: Topics) -> None:
     """Rebuild a replica from a whole log in one batch job.
 
-    A stream takes over with ``start_offsets=replica.next_offsets()``.
+    A Kafka stream takes over with ``start_offsets=replica.next_offsets()``. For a log that goes on
+    arriving in a folder, see :func:`backfill_folder`.
     """
     spec = replica.spec
     with scratch_scope():
@@ -153,6 +171,21 @@ def backfill(messages: DataFrame, replica: ParquetReplica, rejects: Topics) -> N
         replica.rebuild(as_versions(flatten(condensed, spec), spec), next_offsets(messages))
 
 
+def backfill_folder(spark: SparkSession, job: Replication[FolderSource, ParquetReplica]) -> None:
+    """Backfill from a job's own folder, and leave its checkpoint past the files that were read.
+
+    Offsets cannot mark this handover, since a later file may hold lower ones. The stream lists its
+    files before the backfill does and commits them after it, so none is passed over unread.
+    """
+
+    @cache
+    def rebuild_once() -> None:
+        backfill(job.source.read(spark), job.replica, job.rejects)
+
+    supervise([start_batches(job.source.stream(spark), lambda *_: rebuild_once(), job.checkpoint)])
+    rebuild_once()
+
+
 def start_dead_letters(
     messages: DataFrame, spec: TableSpec, rejects: Topics, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import ExitStack
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wakeline.messages import LOG_GENERATION
 from wakeline.spec import TableSpec
 from wakeline.workspace import scratch_scope
 
@@ -18,6 +21,25 @@ type OpenStream = Callable[[TableSpec], DataFrame]
 _RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
+@dataclass(frozen=True)
+class Generations:
+    """Which generation of each table's feed a stream reads; by default that of its first log."""
+
+    by_table: Mapping[str, int] = field(default_factory=dict)
+
+    def of(self, spec: TableSpec) -> int:
+        return self.by_table.get(spec.name, LOG_GENERATION)
+
+    def column(self) -> Column:
+        """The generation of a row's ``entity``."""
+        listed = (F.when(F.col("entity") == name, n) for name, n in self.by_table.items())
+        return F.coalesce(*listed, F.lit(LOG_GENERATION)).alias("generation")
+
+    def checkpoint(self, folder: str, specs: Iterable[TableSpec]) -> str:
+        """Positions mean nothing in another generation, so each has a checkpoint of its own."""
+        return f"{folder}/checkpoints/generation-{'-'.join(str(self.of(spec)) for spec in specs)}"
+
+
 def checkpointed(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that resumes from ``checkpoint``.
 

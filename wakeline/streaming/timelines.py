@@ -3,6 +3,9 @@
 A late change may belong between two that were processed long ago. These views therefore keep the
 changes they have seen, and for each batch derive again just the tail of each touched row's
 timeline that the batch can affect.
+
+Every change is stored with its *reach*: where the next change lies that could shield it from later
+ones. A late batch reads only the changes that reach as far as its own, however long the history.
 """
 
 from __future__ import annotations
@@ -11,32 +14,42 @@ from abc import abstractmethod
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wakeline.catalog import INVENTORY
-from wakeline.messages import BROKER_ORDER, IS_UPSERT, POSITION
-from wakeline.operators.changes import latest, read_changes
-from wakeline.operators.history import with_periods
-from wakeline.operators.skew import lookup_join
-from wakeline.operators.stock import IS_OUT_OF_STOCK, mark_stockouts
+from wakeline.messages import GENERATION_ORDER, IS_UPSERT, POSITION
+from wakeline.operators.changes import read_changes
+from wakeline.operators.ordered import Fold, following, min_after, previous, scan
+from wakeline.operators.skew import lookup_join, skew_join
 from wakeline.session import concurrently
 from wakeline.sinks.store import Table, Transaction
 from wakeline.spec import TableSpec
 from wakeline.streaming.view import StreamingView, revise, revised_table
 from wakeline.workspace import materialize
 
-_CHANGE_SCHEMA = (
-    "msg_partition int, msg_offset bigint, inventory_id bigint, product_id bigint, "
-    "warehouse_id bigint, quantity int, op string, msg_time timestamp"
+_KEY = "inventory_id"
+_MESSAGE = ("generation", *POSITION)
+_MESSAGE_SCHEMA = "generation int, msg_partition int, msg_offset bigint"
+_ROW_SCHEMA = "inventory_id bigint, product_id bigint, warehouse_id bigint"
+_CHANGE_SCHEMA = f"{_MESSAGE_SCHEMA}, {_ROW_SCHEMA}, quantity int, op string, msg_time timestamp"
+_CHANGE = [column.split()[0] for column in _CHANGE_SCHEMA.split(", ")]
+_RANK = f"struct({', '.join(GENERATION_ORDER)})"
+_IS_OUT_OF_STOCK = f"({IS_UPSERT} AND quantity = 0)"
+
+# A change is added again whenever it is derived again, and its older entries do no harm.
+_REACHES = Table(
+    "reaches",
+    f"{_CHANGE_SCHEMA}, reach_generation int, reach_offset bigint, reach_micros bigint",
+    sorted_by=("msg_partition", "reach_generation", "reach_offset"),
 )
-_RANK = f"struct({', '.join(BROKER_ORDER)})"
-# Each row's latest change, which is all that most new changes need to know of the past.
-_HEADS = Table(
+# Per row, all that a punctual change needs of the past: its last change, the first two changes
+# that nothing shields yet, and the partitions in which a late change would have to search.
+_HEADS = revised_table(
     "heads",
-    _CHANGE_SCHEMA,
-    ("inventory_id",),
-    partial(latest, keys=["inventory_id"], order=BROKER_ORDER),
+    f"inventory_id bigint, last struct<{_CHANGE_SCHEMA}>, "
+    f"exposed array<struct<{_CHANGE_SCHEMA}>>, partitions array<int>",
+    (_KEY,),
 )
 
 
@@ -44,98 +57,164 @@ class _InventoryTimeline(StreamingView):
     """Finds the tails that a batch can affect, from which a subclass derives its rows.
 
     A row's tail begins at its *barrier*: the last stored change that precedes all of its new ones
-    and meets ``_IS_BARRIER``. Without a barrier the tail is the whole timeline.
+    and meets ``_SHIELDS``. Without a barrier the tail is the whole timeline.
     """
 
     follows = (INVENTORY,)
 
-    # The table that holds every change seen so far.
-    _CHANGES: Table
-    # A SQL predicate, which can use ``earliest_new_time``, for the stored changes before which
-    # nothing depends on the new ones.
-    _IS_BARRIER: str
+    _RESULT: Table
+    # A SQL predicate for the changes before which nothing depends on later ones.
+    _SHIELDS: str
+    # Whether a barrier must also have been sent no later than the new changes.
+    _DEPENDS_ON_TIME: bool
+
+    @abstractmethod
+    def _folds(self) -> dict[str, Fold]:
+        """What :meth:`_derive` needs to know of each change's neighbours."""
 
     @abstractmethod
-    def _derive(self, tables: Transaction, batch: DataFrame, tails: DataFrame) -> None:
-        """Store a batch's distinct changes, and the rows that follow from their tails."""
+    def _derive(self, scanned: DataFrame) -> DataFrame:
+        """The rows of the result that follow from some tails."""
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        return read_changes(logs[INVENTORY], INVENTORY).drop("updated_at")
+        changes = read_changes(logs[INVENTORY], INVENTORY)
+        generation = F.lit(self.generations.of(INVENTORY))
+        return changes.withColumn("generation", generation).select(_CHANGE)
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
-        tails = batch = materialize(batch.distinct())
+        tails, heads = batch.distinct(), tables.scan(_HEADS)
         if tables.has(_HEADS):
-            tails = self._stored_tails(tables, batch).unionByName(batch).distinct()
-        writes = [partial(self._derive, tables, batch, tails), partial(tables.merge, _HEADS, batch)]
+            tails = materialize(tails)
+            heads = self._touched_heads(tables, tails)
+            tails = self._stored_tails(tables, heads).unionByName(tails).distinct()
+        marks = f"IF({self._SHIELDS}, struct(generation, msg_offset, msg_time), NULL)"
+        folds = {
+            **self._folds(),
+            "reach": following(marks),
+            "follows_shield": previous(self._SHIELDS),
+        }
+        scanned = materialize(scan(tails, [_KEY], GENERATION_ORDER, **folds))
+        reaches = scanned.selectExpr(
+            *_CHANGE,
+            "coalesce(reach.generation, generation) AS reach_generation",
+            "coalesce(reach.msg_offset, msg_offset) AS reach_offset",
+            "unix_micros(reach.msg_time) AS reach_micros",
+        )
+        writes = [
+            partial(revise, tables, self._RESULT, self._derive(scanned)),
+            partial(revise, tables, _HEADS, self._new_heads(scanned, heads)),
+            partial(tables.merge, _REACHES, reaches),
+        ]
         concurrently(self.spark, writes)
 
-    def _stored_tails(self, tables: Transaction, batch: DataFrame) -> DataFrame:
-        """The stored part of each tail. Only rows whose head is no barrier need a search."""
-        is_barrier = f"{_RANK} < lowest_new_rank AND ({self._IS_BARRIER})"
-        arrivals = batch.groupBy("inventory_id").agg(
-            F.expr(f"min({_RANK}) AS lowest_new_rank"), F.expr("min(msg_time) AS earliest_new_time")
+    def _touched_heads(self, tables: Transaction, batch: DataFrame) -> DataFrame:
+        """The heads of a batch's rows, with the ``lowest`` rank and ``earliest`` time arriving."""
+        arrivals = batch.groupBy(_KEY).agg(
+            F.expr(f"min({_RANK}) AS lowest"), F.expr("min(msg_time) AS earliest")
         )
-        touched = tables.read(_HEADS, among=batch.select("inventory_id").distinct())
-        heads = materialize(touched.join(arrivals, "inventory_id"))
-        tails = heads.where(is_barrier).select(batch.columns)
-        unsettled = heads.where(f"NOT ({is_barrier})").select(arrivals.columns)
-        if unsettled.isEmpty():
-            return tails
-
-        stored = tables.scan(self._CHANGES).select(batch.columns)
-        barriers = materialize(
-            lookup_join(stored, unsettled, ["inventory_id"], "inner")
-            .groupBy("inventory_id")
-            .agg(F.expr(f"max(IF({is_barrier}, {_RANK}, NULL)) AS barrier"))
+        arrivals = materialize(arrivals)
+        return materialize(tables.read(_HEADS, among=arrivals.select(_KEY)).join(arrivals, _KEY))
+
+    def _stored_tails(self, tables: Transaction, heads: DataFrame) -> DataFrame:
+        """The stored part of each tail. Only rows with a late change need a search."""
+        precedes = f"{_RANK} < lowest" + " AND msg_time <= earliest" * self._DEPENDS_ON_TIME
+        exposed = heads.selectExpr("inline(exposed)")
+        late = heads.select("last.*", "partitions", "lowest", "earliest").where(f"NOT ({precedes})")
+        bounds = (
+            late.withColumn("number", F.explode("partitions"))
+            .groupBy("number")
+            .agg(F.min("lowest"), F.unix_micros(F.min("earliest")))
+            .collect()
+        )
+        if not bounds:
+            return exposed
+
+        reaching = tables.scan(_REACHES).where(" OR ".join(self._reaches(*b) for b in bounds))
+        found = lookup_join(reaching.select(_CHANGE), late.select(_KEY), [_KEY], "left_semi")
+        arrivals = heads.select(_KEY, "lowest", "earliest")
+        nearby = materialize(lookup_join(found.unionByName(exposed), arrivals, [_KEY], "inner"))
+        barrier = F.expr(f"max(IF({precedes} AND {self._SHIELDS}, {_RANK}, NULL)) AS barrier")
+        bounded = skew_join(nearby, nearby.groupBy(_KEY).agg(barrier), [_KEY], "inner")
+        return bounded.where(f"barrier IS NULL OR {_RANK} >= barrier").select(_CHANGE)
+
+    def _reaches(self, partition: int, lowest: Row, earliest_micros: int) -> str:
+        """SQL of constants, so that the scan can skip by it, for what reaches a batch's changes."""
+        by_rank = (
+            f"reach_generation > {lowest.generation} OR "
+            f"reach_generation = {lowest.generation} AND reach_offset >= {lowest.msg_offset}"
+        )
+        by_time = f" OR reach_micros > {earliest_micros}" * self._DEPENDS_ON_TIME
+        return f"(msg_partition = {partition} AND ({by_rank}{by_time}))"
+
+    def _new_heads(self, scanned: DataFrame, heads: DataFrame) -> DataFrame:
+        change = f"struct({', '.join(_CHANGE)})"
+        is_exposed = f"reach IS NULL AND ({self._SHIELDS} OR follows_shield IS NOT false)"
+        known = heads.selectExpr(_KEY, "partitions AS known")
+        return (
+            scanned.groupBy(_KEY)
+            .agg(
+                F.expr(f"max_by({change}, {_RANK}) AS last"),
+                F.expr(f"collect_list({change}) FILTER (WHERE {is_exposed}) AS exposed"),
+                F.expr("collect_set(msg_partition) AS partitions"),
+            )
+            .join(known, _KEY, "left")
+            .withColumn("partitions", F.expr("array_union(partitions, coalesce(known, array()))"))
         )
-        timelines = lookup_join(stored, barriers, ["inventory_id"], "inner")
-        longer_tails = timelines.where(f"barrier IS NULL OR {_RANK} >= barrier")
-        return tails.unionByName(longer_tails.select(batch.columns))
 
 
 class InventoryHistory(_InventoryTimeline):
-    """Every state that an inventory row has had, with the period in which it was valid."""
+    """Every state that an inventory row has had, with the period in which it was valid.
+
+    Message times may step back, so a change takes effect at the earliest time among it and the
+    row's later changes. Periods therefore never overlap, though they may be empty.
+    """
 
-    # Deletes are stored too, hidden, since they end periods.
-    _CHANGES = revised_table(
+    _RESULT = revised_table(
         "inventory_history",
-        f"{_CHANGE_SCHEMA}, valid_from timestamp, valid_to timestamp, ended_by_delete boolean",
-        POSITION,
-        visible=IS_UPSERT,
+        f"{_MESSAGE_SCHEMA}, {_ROW_SCHEMA}, quantity int, "
+        "valid_from timestamp, valid_to timestamp, ended_by_delete boolean",
+        _MESSAGE,
     )
-    # Periods before a change that was sent no later than all new ones cannot be shortened.
-    _IS_BARRIER = "msg_time <= earliest_new_time"
+    _SHIELDS = "true"
+    _DEPENDS_ON_TIME = True
+
+    def _folds(self) -> dict[str, Fold]:
+        return {"valid_to": min_after("msg_time"), "next_op": following("op")}
 
-    def _derive(self, tables: Transaction, batch: DataFrame, tails: DataFrame) -> None:
-        revise(tables, self._CHANGES, with_periods(tails, INVENTORY))
+    def _derive(self, scanned: DataFrame) -> DataFrame:
+        return scanned.where(IS_UPSERT).selectExpr(
+            "*", "least(msg_time, valid_to) AS valid_from", "next_op <=> 'd' AS ended_by_delete"
+        )
 
     def read(self) -> DataFrame:
-        return self.store.snapshot().read(self._CHANGES).drop("op", "msg_time", "revision")
+        return self.store.snapshot().read(self._RESULT).drop("revision")
 
 
 class Stockouts(_InventoryTimeline):
     """The spells in which an inventory row was out of stock, and how each ended."""
 
-    _CHANGES = Table("changes", _CHANGE_SCHEMA, POSITION, lambda rows: rows.distinct())
     # A late change can split or join spells, so any empty state may become or cease to be a start.
-    _SPELLS = revised_table(
+    _RESULT = revised_table(
         "stockouts",
-        "msg_partition int, msg_offset bigint, inventory_id bigint, product_id bigint, "
-        "warehouse_id bigint, started_at timestamp, ended_at timestamp, outcome string, "
-        "starts_spell boolean",
-        POSITION,
+        f"{_MESSAGE_SCHEMA}, {_ROW_SCHEMA}, "
+        "started_at timestamp, ended_at timestamp, outcome string, starts_spell boolean",
+        _MESSAGE,
         visible="starts_spell",
     )
-    _IS_BARRIER = f"NOT {IS_OUT_OF_STOCK}"
-
-    def _derive(self, tables: Transaction, batch: DataFrame, tails: DataFrame) -> None:
-        def publish_spells() -> None:
-            revise(tables, self._SPELLS, mark_stockouts(tails))
-
-        def remember_changes() -> None:
-            tables.merge(self._CHANGES, batch, one_per_key=True)
-
-        concurrently(self.spark, [publish_spells, remember_changes])
+    _SHIELDS = f"NOT {_IS_OUT_OF_STOCK}"
+    _DEPENDS_ON_TIME = False
+
+    def _folds(self) -> dict[str, Fold]:
+        return {"relief": following(f"IF({_IS_OUT_OF_STOCK}, NULL, op)")}
+
+    def _derive(self, scanned: DataFrame) -> DataFrame:
+        return scanned.where(_IS_OUT_OF_STOCK).selectExpr(
+            "*",
+            "msg_time AS started_at",
+            "reach.msg_time AS ended_at",
+            "decode(relief, NULL, 'open', 'd', 'deleted', 'restocked') AS outcome",
+            "follows_shield IS NOT false AS starts_spell",
+        )
 
     def read(self) -> DataFrame:
-        return self.store.snapshot().read(self._SPELLS).drop("starts_spell", "revision")
+        return self.store.snapshot().read(self._RESULT).drop("starts_spell", "revision")

@@ -54,7 +54,8 @@ class RejectRates(StreamingView):
         self.alert_rate = alert_rate
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        return headers(logs).select("entity", *POSITION, "msg_time", "error_type")
+        generation = self.generations.column()
+        return headers(logs).select("entity", generation, *POSITION, "msg_time", "error_type")
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
         # Counting by quarter first means that counts, not messages, are copied into four windows.
@@ -114,6 +115,7 @@ class UpdateBursts(StreamingView):
         changes = by_entity({INVENTORY: read_changes(logs[INVENTORY], INVENTORY)})
         return changes.selectExpr(
             "entity",
+            f"{self.generations.of(INVENTORY):d} AS generation",
             *POSITION,
             "msg_time",
             "inventory_id",
@@ -203,8 +205,9 @@ class ParentChildArrivals(StreamingView):
         creates = {spec: mentioning(logs[spec], "c") for spec in self.follows}
         changes = by_entity({spec: read_changes(log, spec) for spec, log in creates.items()})
         period = period_number("msg_time", self.tolerance).alias("period")
+        generation = self.generations.column()
         return changes.where("op = 'c'").select(
-            "entity", *POSITION, "msg_time", "product_id", "inventory_id", period
+            "entity", generation, *POSITION, "msg_time", "product_id", "inventory_id", period
         )
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
@@ -236,8 +239,9 @@ class ParentChildArrivals(StreamingView):
     def read(self) -> DataFrame:
         tables = self.store.snapshot()
         matches = tables.read(self._MATCHES)
-        matched = matches.select(*POSITION).distinct()
-        childless = tables.read(self._PARENTS).join(matched, list(POSITION), "left_anti")
+        # A position alone may have been used again by a recreated topic.
+        matched = matches.select(*POSITION, "product_id", "parent_time").distinct()
+        childless = tables.read(self._PARENTS).join(matched, matched.columns, "left_anti")
         rows = union_all([matches, childless.drop("period")])
         return rows.selectExpr("*", "child_time < parent_time AS child_first")
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakeline.operators.changes import latest
-from wakeline.operators.positions import position_masks
+from wakeline.operators.positions import position_masks, same_ranges
 from wakeline.sinks.store import Store, Table, Transaction
 from wakeline.spec import TableSpec
-from wakeline.streaming.runner import OpenStream, start_batches, supervise
+from wakeline.streaming.runner import Generations, OpenStream, start_batches, supervise
 from wakeline.workspace import materialize
 
 
@@ -30,8 +30,9 @@ class StreamingView(ABC):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
+        self.folder = folder
         self.store = Store(spark, f"{folder}/tables")
-        self.checkpoint = f"{folder}/checkpoint"
+        self.generations = Generations()
 
     @abstractmethod
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -50,10 +51,17 @@ class StreamingView(ABC):
         with self.store.transaction() as tables:
             self.update(tables, batch)
 
-    def start(self, open_stream: OpenStream, every: str | None = None) -> StreamingQuery:
+    def start(
+        self,
+        open_stream: OpenStream,
+        every: str | None = None,
+        generations: Generations = Generations(),
+    ) -> StreamingQuery:
         """Follow streams of raw messages. One query reads them all, so updates never race."""
+        self.generations = generations
         streams = {spec: open_stream(spec) for spec in self.follows}
-        return start_batches(self.extract(streams), self.apply, self.checkpoint, every)
+        checkpoint = generations.checkpoint(self.folder, self.follows)
+        return start_batches(self.extract(streams), self.apply, checkpoint, every)
 
     def catch_up(self, open_stream: OpenStream) -> DataFrame:
         """Work off all available messages and return the view."""
@@ -83,12 +91,13 @@ def revise(tables: Transaction, table: Table, rows: DataFrame) -> None:
     tables.merge(table, rows.selectExpr("*", f"{tables.version:d}L AS revision"), one_per_key=True)
 
 
-_SEEN_KEYS = ("entity", "msg_partition", "block")
+_SEEN_KEYS = ("entity", "generation", "msg_partition", "block")
 _SEEN = Table(
     "seen_positions",
-    "entity string, msg_partition int, block bigint, mask bigint",
+    "entity string, generation int, msg_partition int, block bigint, mask bigint",
     _SEEN_KEYS,
     reduced_by("bit_or", _SEEN_KEYS, ["mask"]),
+    sorted_by=_SEEN_KEYS,
 )
 
 
@@ -97,16 +106,17 @@ def first_deliveries(
 ) -> DataFrame:
     """Count, as ``messages``, those of a batch that no earlier batch had, each once.
 
-    Returns a row per ``entity``, group and block of offsets that has any. Further ``aggregates``
-    also see repeated deliveries, so they must be indifferent to them, as minima and maxima are.
+    Returns a row per ``entity``, ``generation``, group and block of offsets that has any. Further
+    ``aggregates`` also see repeated deliveries, so they must be indifferent to them, as minima are.
 
     The positions are recorded in the same transaction, as bit masks of 64 offsets each. Views
     that count need this to stay exact however late a message is delivered again.
     """
-    masks = materialize(position_masks(batch, ["entity", *by], *aggregates))
+    masks = materialize(position_masks(batch, ["entity", "generation", *by], *aggregates))
     fresh = masks
     if tables.has(_SEEN):
-        seen = tables.read(_SEEN, among=masks.select(*_SEEN_KEYS)).withColumnRenamed("mask", "seen")
+        nearby = tables.scan(_SEEN).where(same_ranges(masks, "block"))
+        seen = _SEEN.combine(nearby).withColumnRenamed("mask", "seen")
         fresh = (
             masks.join(seen, list(_SEEN_KEYS), "left")
             .selectExpr("* EXCEPT (mask, seen)", "mask & ~coalesce(seen, 0) AS mask")
