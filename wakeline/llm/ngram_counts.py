@@ -58,7 +58,7 @@ def shard_of(words: Sequence[np.ndarray], hashes: np.ndarray, shards: int) -> np
     most frequent word's part of a shard below the average shard.
     """
     pivot = words[_pivot(len(words))].astype(np.uint64)
-    salt = hashes % (shards // np.maximum(pivot, 1) + 1)
+    salt = hashes % ((shards - 1) // np.maximum(pivot, 1) + 1)
     return ((hash_rows([pivot]) % shards + salt) % shards).astype(np.int64)
 
 
