@@ -5,8 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.support import frame, log, message, stock, upsert
+from wakeline import INVENTORY
+from wakeline.operators.changes import by_entity
+from wakeline.operators.skew import matching, sift
 from wakeline.plans.registry import jobs
+from wakeline.streaming.archive import LogArchive
+from wakeline.streaming.current_state import StockTotals
+from wakeline.streaming.timelines import InventoryHistory, Stockouts
+from wakeline.streaming.traffic import RejectRates
 
 
 @pytest.fixture
@@ -40,3 +49,59 @@ def test_unused_columns_are_not_read(plan_of, job, unused):
     scans = re.findall(r"ReadSchema: (.+)", plan_of(job))
     assert scans
     assert not any(unused in scan for scan in scans)
+
+
+@pytest.fixture
+def second_batch_plans(spark, tmp_path, monkeypatch, capsys):
+    """The plans of all that a view writes for a batch with a late and a punctual message."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments):
+        writer._df.explain()
+        write(writer, *arguments)
+
+    def feed(view, *offsets):
+        messages = log(session, *(message(offset, upsert(stock())) for offset in offsets))
+        if isinstance(view, LogArchive):
+            view.add(by_entity({INVENTORY: messages}))
+        else:
+            view.apply(view.extract(dict.fromkeys(view.follows, messages)))
+
+    def run(view_type):
+        view = view_type(session, str(tmp_path))
+        feed(view, 1, 700)
+        monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+        feed(view, 640, 800)
+        return capsys.readouterr().out.split("== Physical Plan ==")
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("view_type", "bound"),
+    [
+        (InventoryHistory, "GreaterThanOrEqual(reach_offset,640)"),
+        (Stockouts, "GreaterThanOrEqual(reach_offset,640)"),
+        (RejectRates, "GreaterThanOrEqual(block,10)"),
+        (LogArchive, "GreaterThanOrEqual(msg_offset,640)"),
+    ],
+)
+def test_a_batch_pushes_its_range_into_one_scan_of_the_past(second_batch_plans, view_type, bound):
+    pushed = re.findall("PushedFilters: (.+)", "".join(second_batch_plans(view_type)))
+    assert sum(bound in filters for filters in pushed) == 1
+
+
+def test_a_batch_is_looked_up_without_shuffling_the_stored_inventory(second_batch_plans):
+    (lookup,) = (plan for plan in second_batch_plans(StockTotals) if "LeftSemi" in plan)
+    assert "/data/inventory-" in lookup
+    assert "hashpartitioning" not in lookup
+
+
+def test_too_many_keys_to_broadcast_still_keep_other_rows_out_of_the_shuffle(large_scale):
+    stored = large_scale.range(200_000)
+    keys = frame(large_scale, "id int", zip(range(0, 200_000, 100)))
+    assert 2000 <= sift(stored, keys)[0].count() < 2020
+    assert matching(stored, keys).count() == 2000
