@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from importlib.resources import files
 from pathlib import Path
 
 import duckdb
@@ -67,7 +66,7 @@ def test_contamination_equals_its_definition_in_sql(job, folder, results):
     database = duckdb.connect()
     for name in TABLES:
         database.register(name, table(folder, name))
-    statement = (files("wakeline.llm") / "contamination.sql").read_text()
+    statement = jobs.CONTAMINATION_SQL.read_text()
     assert_same_table(results[job].result(), pa.table(database.sql(statement)))
 
 

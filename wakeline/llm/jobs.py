@@ -7,6 +7,7 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``conversations``,
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from wakeline.llm.documents import read_table
 from wakeline.workspace import output_folder
 
 END_ID = 2
+# The result of winnowed_contamination, stated for DuckDB.
+CONTAMINATION_SQL = resources.files(__package__) / "contamination.sql"
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
