@@ -7,6 +7,7 @@ are the same whatever the sample finds.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -49,7 +50,8 @@ class HotKeys:
         salts = F.broadcast(self.cuts.selectExpr(*self.keys, "array_size(_cuts) + 1 AS _salts"))
         # Unlike a random number, this is the same when a task is run again. The task's own number
         # spreads even rows that are all alike.
-        draw = f"xxhash64(spark_partition_id(), {', '.join(skewed.columns)})"
+        hashable = [name for name, kind in skewed.dtypes if not re.search("map<|variant", kind)]
+        draw = f"xxhash64(spark_partition_id(), {', '.join(hashable)})"
         dealt = skewed.join(salts, self.keys, "left").selectExpr(
             "* EXCEPT (_salts)", f"pmod({draw}, coalesce(_salts, 1)) AS _salt"
         )
