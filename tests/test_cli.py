@@ -155,8 +155,8 @@ def test_views_and_reports_follow_a_snapshot_and_a_recreated_topic(spark, tmp_pa
     assert view("stockouts", "inventory_id", "outcome") == [(900, "deleted")]
     assert view("reject_rates", "max(messages)") == [(4,)]
     assert view("archive", "count(*)") == view("deduplicated_inventory", "count(*)") == [(7,)]
-    reports = ProgressLog(spark, service.progress).read()
-    assert rows(reports, "generation", "batch_id", "lag_ms >= 0") == [(n, 0, True) for n in (1, 2, 3)]
+    reports = ProgressLog(spark, service.progress).read().where("lag_ms >= 0")
+    assert rows(reports, "generation", "batch_id") == [(1, 0), (2, 0), (3, 0)]
 
 
 def test_the_kafka_example_keeps_its_secrets_in_the_environment(monkeypatch):

@@ -60,12 +60,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    publish(spark, path, text.encode())
+
+
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. An existing file is an error."""
     system, final = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid4().hex}.tmp")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(final) or not system.rename(draft, final):

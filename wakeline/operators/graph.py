@@ -5,7 +5,7 @@ Every step is written to shared storage, which keeps plans short and survives lo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wakeline.operators.changes import union_all
@@ -28,19 +28,19 @@ def follow_links(links: DataFrame) -> DataFrame:
             "node AS target", "struct(target, hops, ended) AS onward"
         )
         hot = find_hot_keys(paths, ["target"], count=remaining)
-        extended = materialize(
-            hot.join(paths, onward, "left").selectExpr(
-                "node",
-                "coalesce(onward.target, target) AS target",
-                "hops + coalesce(onward.hops, 0) AS hops",
-                "coalesce(onward.ended, true) AS ended",
-            )
+        longer = hot.join(paths, onward, "left").selectExpr(
+            "node",
+            "coalesce(onward.target, target) AS target",
+            "hops + coalesce(onward.hops, 0) AS hops",
+            "coalesce(onward.ended, true) AS ended",
         )
+        written = Observation()
+        extended = materialize(longer.observe(written, F.expr("count_if(NOT ended) AS open")))
         finished.append(extended.where("ended"))
         paths = extended.where("NOT ended")
         # The shortest open path that has an end reaches it in the next step. So a step that
         # finishes none leaves only endless paths.
-        before, remaining = remaining, paths.count()
+        before, remaining = remaining, written.get["open"]
         if remaining == before:
             break
     return union_all([paths, *finished]).selectExpr(

@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.messages import POSITION
+from wakeline.operators.skew import sift
+
 # The block of 64 offsets that a message lies in, and its bit in that block's mask.
 BLOCK = "shiftright(msg_offset, 6)"
 _BIT = "shiftleft(1L, CAST(msg_offset & 63 AS int))"
@@ -44,3 +47,10 @@ def same_ranges(rows: DataFrame, column: str) -> Column:
         for entity, number, low, high in spans
     )
     return F.expr(" OR ".join(["false", *tests]))
+
+
+def distinct_messages(log: DataFrame) -> DataFrame:
+    """Each message of a stored log once. Only the payloads of repeated positions are shuffled."""
+    repeated = log.groupBy(*POSITION).count().where("count > 1").drop("count")
+    doubtful, single = sift(log, repeated)
+    return single.unionByName(doubtful.distinct())

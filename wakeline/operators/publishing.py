@@ -9,6 +9,7 @@ from wakeline.messages import BROKER_ORDER, LOG_COLUMNS, POSITION, SOURCE_ORDER
 from wakeline.operators.changes import latest, read_changes
 from wakeline.operators.envelope import encode, with_keyed_id
 from wakeline.operators.ordered import scan, sum_before
+from wakeline.operators.positions import distinct_messages
 from wakeline.operators.validation import validate
 from wakeline.spec import TableSpec
 from wakeline.workspace import materialize
@@ -53,7 +54,7 @@ def repartitioned(log: DataFrame, spec: TableSpec, partitions: int) -> DataFrame
         raise ValueError("a log needs at least one partition")
     key = f"coalesce(bigint({spec.key}), keyed_id)"
     draw = f"IF({key} IS NULL, xxhash64({', '.join(POSITION)}), xxhash64({key}))"
-    dealt = with_keyed_id(validate(log.distinct(), spec), spec).selectExpr(
+    dealt = with_keyed_id(validate(distinct_messages(log), spec), spec).selectExpr(
         *LOG_COLUMNS, f"{key} AS {spec.key}", f"int(pmod({draw}, {partitions:d})) AS new_partition"
     )
     numbered = scan(dealt, ["new_partition"], BROKER_ORDER, new_offset=sum_before("1L"))
@@ -61,7 +62,7 @@ def repartitioned(log: DataFrame, spec: TableSpec, partitions: int) -> DataFrame
 
 
 def _appended(events: DataFrame, log: DataFrame, spec: TableSpec) -> DataFrame:
-    """Number each partition's events by key, from above its messages and all ``_passed`` offsets."""
+    """Number each partition's events by key, above its messages and all ``_passed`` offsets."""
     events = materialize(events)
     used = log.select(*POSITION).union(events.select("msg_partition", "_passed"))
     # A row per partition, so small enough to broadcast.

@@ -9,6 +9,7 @@ from wakeline.messages import POSITION
 from wakeline.operators import quality
 from wakeline.operators.changes import by_entity
 from wakeline.operators.envelope import decode, with_typed_columns
+from wakeline.operators.positions import distinct_messages
 from wakeline.operators.validation import slim, validate
 from wakeline.sources.dataset import Dataset
 from wakeline.spec import TableSpec
@@ -22,7 +23,7 @@ def decode_envelopes(spark: SparkSession, data_dir: str, spec: TableSpec = PRODU
     ``before_<column>`` and ``after_<column>``; what cannot be read is null.
     """
     # The result is wider than the message, so repeats are removed before decoding.
-    messages = Dataset(spark, data_dir).log(spec).drop("msg_key").distinct()
+    messages = distinct_messages(Dataset(spark, data_dir).log(spec).drop("msg_key"))
     return decode(messages, spec).selectExpr(
         *POSITION,
         "topic",

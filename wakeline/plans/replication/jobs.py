@@ -92,7 +92,8 @@ def account_for_messages(
         _catch_up(spark, data_dir, run_dir, TABLES)
 
     def audit(spec: TableSpec) -> DataFrame:
-        job, log = Replication.in_folder(spark, spec, data.log_source(spec), run_dir), data.log(spec)
+        job = Replication.in_folder(spark, spec, data.log_source(spec), run_dir)
+        log = data.log(spec)
         topics = (spec.dead_letter_topic, spec.quarantine_topic)
         rejected = (from_records(job.rejects.read(spark, topic)) for topic in topics)
         traced = materialize(accounting.fates(log, spec, job.replica.read(), *rejected))
@@ -259,7 +260,7 @@ def stream_progress_report(
     def set_up(spec: TableSpec) -> _FolderJob:
         limited = in_batches(spark, data.log_source(spec), batches, f"{folder}/pacing/{spec.name}")
         job = Replication.in_folder(spark, spec, limited, folder)
-        return replace(job, on_batch=progress.catching_up(spec.name, limited.read(spark)))
+        return replace(job, on_batch=progress.catching_up(limited.read(spark)))
 
     replicate(spark, concurrently(spark, [partial(set_up, spec) for spec in TABLES]))
     return progress.read().drop("generation", "query_id", "newest_message_ms", "finished_ms")

@@ -122,8 +122,8 @@ class ParquetReplica(Replica):
         if not tables.has(_FLOORS):
             return labelled
         below = [
-            f"(msg_partition = {partition} AND msg_offset < {floor})" if own == generation else "true"
-            for own, partition, floor in tables.read(_FLOORS).collect()
+            f"(msg_partition = {number} AND msg_offset < {floor})" if own == generation else "true"
+            for own, number, floor in tables.read(_FLOORS).collect()
             if own >= generation
         ]
         is_old = F.expr(f"is_change AND {IS_UPSERT} AND ({' OR '.join(['false', *below])})")

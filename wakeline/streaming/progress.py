@@ -63,19 +63,15 @@ class ProgressLog:
         path = f"{self.folder}/{report.entity}-{report.batch_id}-{uuid4().hex}.json"
         files.publish_text(self.spark, path, json.dumps(asdict(report)))
 
-    def catching_up(self, entity: str, log: DataFrame) -> Callable[[BatchReport], None]:
+    def catching_up(self, log: DataFrame) -> Callable[[BatchReport], None]:
         """Like :meth:`record`, but with the lag behind the end of an archived log, also in rows."""
         total, end_ms = log.agg(F.count("*"), F.unix_millis(F.max("msg_time"))).first()
-        earlier = self.read().where(F.col("entity") == entity)
-        is_resumed = files.exists(self.spark, self.folder)
-        unread = None
+        reports, unread = self.read(), None
 
         def record(report: BatchReport) -> None:
             nonlocal unread
             if unread is None:
-                done = (F.col("query_id") == report.query_id) & (F.col("batch_id") < report.batch_id)
-                read = is_resumed and earlier.where(done).agg(F.sum("input_rows")).first()[0]
-                unread = total - (read or 0)
+                unread = total - _rows_before(reports, report)
             unread = max(unread - report.input_rows, 0)
             behind = None if report.newest_message_ms is None else end_ms - report.newest_message_ms
             self.record(replace(report, lag_rows=unread, lag_ms=behind if unread else 0))
@@ -87,3 +83,11 @@ class ProgressLog:
         paths = files.existing(self.spark, self.folder)
         reports = self.spark.read.schema(_REPORT_SCHEMA).json(paths)
         return latest(reports, ["entity", "generation", "query_id", "batch_id"], ["finished_ms"])
+
+
+def _rows_before(reports: DataFrame, report: BatchReport) -> int:
+    """How many rows a stream had read before a batch, according to its earlier reports."""
+    if report.batch_id == 0:
+        return 0
+    own = reports.where(F.col("query_id") == report.query_id)
+    return own.where(F.col("batch_id") < report.batch_id).agg(F.sum("input_rows")).first()[0] or 0
