@@ -8,7 +8,14 @@ from random import Random
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows
-from wakeline.llm.chat import PART_FIELDS, PartVisitor, format_chats, parse_turns, part, trained_text
+from wakeline.llm.chat import (
+    PART_FIELDS,
+    PartVisitor,
+    format_chats,
+    parse_turns,
+    part,
+    trained_text,
+)
 from wakeline.llm.jobs import chat_digests
 
 PLAIN = "conv_id bigint, turn bigint, role string, text string"
@@ -41,7 +48,7 @@ def test_attachments_become_ordered_placeholders_with_token_counts(spark):
     assert [(a.type, a.uri, a.tokens) for a in chat.attachments] == listed
     assert all(chat.text.startswith(f"<|{a.type}|>", a.start) for a in chat.attachments)
     assert chat.attachment_tokens == 822
-    assert [chat.text[span.start : span.end] for span in chat.loss_spans] == ["See ", " <\\|image|>"]
+    assert [chat.text[start:end] for start, end in chat.loss_spans] == ["See ", " <\\|image|>"]
 
 
 def test_odd_parts_have_defined_results_and_cannot_forge_a_marker_together(spark):
@@ -81,7 +88,8 @@ def test_digests_of_the_output_equal_those_of_hostile_input(spark):
 
     table = [(conv_id, *turn) for conv_id, turns in chats.items() for turn in turns]
     clashing = dict.fromkeys(["chat", "segment", "parts", "chars", "offset"], F.lit("extra"))
-    found = chat_digests(frame(spark, PLAIN, random.sample(table, len(table))).withColumns(clashing))
+    random.shuffle(table)
+    found = chat_digests(frame(spark, PLAIN, table).withColumns(clashing))
     expected = {conv_id: digests(turns) for conv_id, turns in chats.items()}
     assert {row[0]: row[1:5] for row in rows(found)} == expected
 

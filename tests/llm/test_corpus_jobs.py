@@ -81,7 +81,8 @@ def test_quality_is_predicted_for_held_out_documents(job, folder, results):
 
 @pytest.mark.parametrize("job", ["kneser_ney_scores"])
 def test_the_language_model_learns_from_the_training_fold_only(job, results):
-    scored = rows(results[job].result(), "doc_id", "held_out", "n_tokens", "n_known", "train_tokens")
+    columns = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens")
+    scored = rows(results[job].result(), *columns)
     trained = sum(n_tokens for _, held, n_tokens, *_ in scored if not held)
     for doc_id, held, n_tokens, n_known, train_tokens in scored:
         assert (held, train_tokens) == (zlib.crc32(b"%d" % doc_id) % 7 == 2, trained)

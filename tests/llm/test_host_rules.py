@@ -65,7 +65,8 @@ def test_a_large_bad_host_is_dropped_and_an_unlucky_small_one_is_not(spread_out)
 
     failed, passed = verdicts.prior
     for host, rate in rows(verdicts.hosts, "host", "host_rate"):
-        assert rate == pytest.approx((records[host][1] + failed) / (records[host][0] + failed + passed))
+        total, bad = records[host]
+        assert rate == pytest.approx((bad + failed) / (total + failed + passed))
     kept = {(host,): total - bad for host, (total, bad) in records.items() if host != "spam"}
     assert bag(verdicts.documents.where("kept"), "host") == kept
 

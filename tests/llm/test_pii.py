@@ -76,7 +76,8 @@ def test_context_decides_what_format_alone_cannot(spark, model):
         "At 12:30:45 on 2025-03-03, version 2.0 cost $1,000": [],
     }
     found = zip(cases, spans_of(spark, model, cases), strict=True)
-    assert {text: [(s.kind, text[s.start : s.end]) for s in spans] for text, spans in found} == cases
+    cut_out = {text: [(s.kind, text[s.start : s.end]) for s in spans] for text, spans in found}
+    assert cut_out == cases
 
 
 def test_held_out_examples_are_judged_well_and_probabilities_are_calibrated(spark, model):

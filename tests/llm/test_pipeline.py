@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import Doc, bag, docs_of, documents, odd_docs, prose, split_words
@@ -45,5 +46,14 @@ def test_the_mix_repeats_kept_documents_and_all_of_it_is_encoded(stages):
     assert bag(stages["token_output"], "doc_id") == bag(stages["mixing"], "doc_id")
 
 
+def test_decontamination_keeps_odd_rows_and_columns_of_any_type(spread_out, tmp_path):
+    benchmark = frame(spread_out, "item_id bigint, text string", [(1, QUESTION)])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spread_out, [*odd_docs(), *[LEAK] * 30, LEAK._replace(doc_id=None)])
+    tagged = docs.withColumn("tags", F.expr("map('made', 'up')"))
+    kept = corpus_pipeline.remove_benchmark_leaks(spread_out, tagged, str(tmp_path))
+    assert docs_of(kept.where("tags.made = 'up'").drop("tags")) == Counter(odd_docs())
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert [result.count() for result in run(spark, tmp_path, []).values()] == [0] * 5

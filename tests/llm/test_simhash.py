@@ -86,7 +86,8 @@ def test_no_link_is_missed_among_skewed_fingerprints(spread_out, monkeypatch, di
         value = random.getrandbits(64) & mask
         for _ in range(4):
             prints.add(value)
-            value ^= sum(1 << bit for bit in random.sample(range(64), distance + random.randrange(2)))
+            flipped = random.sample(range(64), distance + random.randrange(2))
+            value ^= sum(1 << bit for bit in flipped)
 
     links = simhash.hamming_links(stored(spread_out, prints), distance).collect()
     found = groups(prints, [(a % 2**64, b % 2**64) for a, b in links])

@@ -38,6 +38,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def merged_spans(spans: Column) -> Column:
+    """Join overlapping spans, sorted by ``start``, into their first with the last ``end``.
+
+    With the ends sorted too, a gap lies wherever the i-th end is not beyond the next start.
+    """
+
+    def merge(ordered: Column, ends: Column) -> Column:
+        firsts = F.filter(ordered, lambda span, i: (i == 0) | (F.get(ends, i - 1) <= span.start))
+        lasts = F.filter(ends, lambda end, i: end <= F.coalesce(F.get(ordered, i + 1).start, end))
+        return F.zip_with(firsts, lasts, lambda span, end: span.withField("end", end))
+
+    return F.zip_with(F.array(spans), F.array(F.sort_array(spans.end)), merge)[0]
+
+
 def with_results(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
     """Join documents, each packed into the struct ``row``, to narrow results about them.
 

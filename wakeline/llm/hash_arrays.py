@@ -1,14 +1,15 @@
 """Tables from 64-bit hashes to rows of integers, as sorted arrays that workers memory-map.
 
 A table is a folder with a file per shard. A file keeps 32 bits of each hash. The bits above them
-are implied by a directory of buckets with about eight entries each, so an absent hash is mistaken
-for a stored one about twice in a billion lookups, whatever the table's size. Equal rows of values
-are stored once.
+are implied by a directory of buckets with about a dozen entries each, so an absent hash is mistaken
+for a stored one about three times in a billion lookups, whatever the table's size. Equal rows of
+values are stored once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from wakeline.llm.arrays import hash_rows
 from wakeline.llm.task_files import create_file
 
 _BUCKET_ENTRIES = 16
+# Linux allows a process some 65,000 mappings, which several tables share.
+_MAX_MAPPED_SHARDS = 8192
 
 
 class Shard(NamedTuple):
@@ -70,17 +73,8 @@ class MappedTable:
     """
 
     def __init__(self, folder: str, width: int) -> None:
-        self._folder = folder
         self._width = width
-        self._mapped: dict[int, Shard] = {}
-
-    def shard(self, number: int) -> Shard:
-        if number not in self._mapped:
-            with pa.memory_map(_path(self._folder, number)) as file:
-                row = pa.ipc.open_file(file).get_batch(0)
-            *keys, values = (column.values.to_numpy() for column in row.columns)
-            self._mapped[number] = Shard(*keys, values.reshape(self._width, -1))
-        return self._mapped[number]
+        self.shard = lru_cache(_MAX_MAPPED_SHARDS)(partial(_map_shard, folder, width))
 
     def find(self, shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """A row for each of the values and a column for each hash; zeros where it is absent."""
@@ -91,6 +85,13 @@ class MappedTable:
         return found
 
 
+def _map_shard(folder: str, width: int, number: int) -> Shard:
+    with pa.memory_map(_path(folder, number)) as file:
+        row = pa.ipc.open_file(file).get_batch(0)
+    *keys, values = (column.values.to_numpy() for column in row.columns)
+    return Shard(*keys, values.reshape(width, -1))
+
+
 def radix_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     """The order of rows by some columns of integers from 0. NumPy sorts 16 bits in linear time."""
     digits = [

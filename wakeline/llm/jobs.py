@@ -113,9 +113,9 @@ def label_propagation_shards(spark: SparkSession, data_dir: str, shards: int = 2
     """Put documents into shards of near-equal bytes, with equal texts together where they fit."""
     docs = read_table(spark, data_dir, "documents")
     placed = sharding.balanced_shards(docs, sharding.equal_text_links(docs), shards).documents
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    # The law says what is even. Such a split makes no promise about a further shard.
+    law, grown = "'bytes' AS law", "int(NULL) AS grown_shard"
+    return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def additive_quality_scores(spark: SparkSession, data_dir: str, cutoff: float = 0.3) -> DataFrame:

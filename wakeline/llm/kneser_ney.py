@@ -182,7 +182,7 @@ class _Vocabulary:
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct hashes of some texts' tokens, which one each token has, and the texts' bounds."""
+    """The tokens' distinct hashes, which of them each token has, and each text's bounds."""
     hashes, bounds = arrays.hash_words(texts, arrays.WHITE_SPACE)
     coded = pa.array(np.insert(hashes.view(np.int64), bounds[1:], _END_HASH)).dictionary_encode()
     return coded.dictionary.to_numpy(), coded.indices.to_numpy(), bounds + np.arange(len(bounds))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm import trees
-from wakeline.llm.documents import identity
+from wakeline.llm.documents import identity, merged_spans
 from wakeline.llm.pii_candidates import KINDS, candidates, features
 from wakeline.operators.skew import skew_join
 from wakeline.workspace import materialize
@@ -83,12 +83,11 @@ def fit(examples: DataFrame, training: Training = Training()) -> SpanModel:
     sample = trees.training_sample(materialize(labelled), training.max_rows).T.astype(int)
     labels, held_back, values = sample[0], sample[1] == 1, sample[2:]
 
-    forest, margin = [], np.zeros(len(labels))
+    forest, margin, fitted = [], np.zeros(len(labels)), values[:, ~held_back]
     for _ in range(training.n_trees):
         slopes = trees.slopes(labels[~held_back], margin[~held_back])
-        tree = trees.fit_tree(values[:, ~held_back], *slopes, training.depth, training.learning_rate)
-        forest.append(tree)
-        margin += trees.predict(tree, values)
+        forest.append(trees.fit_tree(fitted, *slopes, training.depth, training.learning_rate))
+        margin += trees.predict(forest[-1], values)
 
     slope, intercept = _calibrate(margin[held_back], labels[held_back])
     probability, thresholds = trees.sigmoid(slope * margin + intercept), {}
@@ -134,19 +133,23 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     packed = docs.select(F.struct(*identity()).alias("key"), F.struct("*").alias("row"))
     original = F.col("row.text")
 
-    def cover(done: Column, span: Column) -> Column:
-        clear = F.substr(original, (done.at + 1).cast("int"), (span.start - done.at).cast("int"))
-        marked = F.concat(done.text, clear, F.lit("<"), F.upper(span.kind), F.lit(">"))
-        extended = F.when(span.start >= done.at, marked).otherwise(done.text)
-        return F.struct(extended.alias("text"), F.greatest(done.at, span.end).alias("at"))
-
-    redacted = F.aggregate(
-        "spans",
-        F.expr("struct('' AS text, 0L AS at)"),
-        cover,
-        lambda done: F.concat(done.text, F.substr(original, (done.at + 1).cast("int"))),
-    )
-    rewritten = F.col("row").withField("text", F.coalesce(redacted, original)).alias("row")
+    def rewrite(signs: Column, spans: Column) -> Column:
+        # Taking a substring would walk the text from its beginning for every span.
+        def stretch(start: Column, end: Column) -> Column:
+            steps = F.array_repeat(F.lit(0), (end - F.zeroifnull(start)).cast("int"))
+            first = F.zeroifnull(start).cast("int")
+            return F.array_join(F.transform(steps, lambda _, i: signs[first + i]), "")
+
+        def up_to_mark(span: Column, i: Column) -> Column:
+            clear = stretch(F.get(spans, i - 1).end, span.start)
+            return F.concat(clear, F.lit("<"), F.upper(span.kind), F.lit(">"))
+
+        rest = stretch(F.element_at(spans, -1).end, F.size(signs))
+        return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
+
+    signs, spans = F.array(F.split(original, "")), F.array(merged_spans(F.col("spans")))
+    redacted = F.when(F.isnull("spans"), original).otherwise(F.zip_with(signs, spans, rewrite)[0])
+    rewritten = F.col("row").withField("text", redacted).alias("row")
     return skew_join(packed, keyed, ["key"], "left").select(rewritten).select("row.*")
 
 

@@ -49,7 +49,7 @@ _KINDS = {
     "national_id": (["SSN: ", "social security no. "], [], ["###-##-####", "#########"]),
     "iban": (
         ["IBAN ", "transfer to "],
-        ["DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###"],
+        ["DE## #### #### #### #### ##", "GB##^^^^##############", "FR##" + " ####" * 5 + " ###"],
         [],
     ),
     "secret": (
@@ -77,7 +77,8 @@ def made_up_examples(spark: SparkSession, count: int = 8000, seed: int = 0) -> D
     templates = F.split(F.lit("\n".join(map("\t".join, _templates()))), "\n")
 
     def pick(choices: Column, *salt: Column) -> Column:
-        return choices[F.pmod(F.xxhash64(F.lit(seed), "doc_id", *salt), F.size(choices)).cast("int")]
+        draw = F.xxhash64(F.lit(seed), "doc_id", *salt)
+        return choices[F.pmod(draw, F.size(choices)).cast("int")]
 
     def fill(sign: Column, place: Column) -> Column:
         alphabets = (F.when(sign == key, letters) for key, letters in _ALPHABETS.items())

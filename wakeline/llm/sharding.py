@@ -182,6 +182,7 @@ def _admit(
 
 
 def _move(wishes: DataFrame, quotas: dict[tuple[int, int], int], follows: bool) -> DataFrame:
+    # One literal, unlike a list of rows, becomes a table without any Python task.
     listed = ";".join(f"{shard},{wanted},{lot}" for (shard, wanted), lot in quotas.items())
     table = (
         wishes.sparkSession.range(1)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from io import BytesIO
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakSet
@@ -28,12 +30,13 @@ def ship_library(spark: SparkSession) -> None:
     if context in _shipped or not package.is_dir():
         return
     folder = OwnedFolder(spark, shared_root(spark), "library")
-    archive = files.uri(spark, f"{folder.path}/{folder.name}.zip")
-    with create_file(archive) as stream, ZipFile(stream, "w", strict_timestamps=False) as zipped:
+    archive, content = f"{folder.path}/{folder.name}.zip", BytesIO()
+    with ZipFile(content, "w", strict_timestamps=False) as zipped:
         for source in package.rglob("*.py"):
             zipped.write(source, source.relative_to(package.parent))
+    files.publish(spark, archive, content.getvalue())
     folder.remove_at_exit()
-    context.addPyFile(archive)
+    context.addPyFile(files.uri(spark, archive))
     _shipped.add(context)
 
 
@@ -47,7 +50,7 @@ def new_folder(spark: SparkSession, folder: str) -> str:
 @contextmanager
 def create_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, even if two attempts of a task race."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     folder = path.rpartition("/")[0]
     system.create_dir(folder)
     draft = f"{folder}/.{uuid4().hex}.tmp"
@@ -57,11 +60,16 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     return system.open_input_file(path)
 
 
 def mounted_path(uri: str) -> str | None:
     """The operating system's path for a URI, or None if it names a remote store."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     return path if isinstance(system, LocalFileSystem) else None
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    # Hadoop and PyArrow have different names for the same store.
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

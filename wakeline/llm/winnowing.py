@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm import arrays
 from wakeline.llm.arrays import IDENTITY_SCHEMA, Words
-from wakeline.llm.documents import text
+from wakeline.llm.documents import merged_spans, text
 from wakeline.operators.skew import lookup_join, skew_join
 from wakeline.workspace import materialize, row_count
 
@@ -132,10 +132,10 @@ def find_contamination(
         .groupBy("key")
         .agg(F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("item_ids"))
     )
-    spans, item_ids = (F.sort_array(F.coalesce(name, F.array())) for name in ("spans", "item_ids"))
     return (
         skew_join(scanned.select("key", "n_words"), found, ["key"], "left")
-        .select("key.*", "n_words", _merged(spans).alias("spans"), item_ids.alias("item_ids"))
+        .withColumns({c: F.sort_array(F.coalesce(c, F.array())) for c in ("spans", "item_ids")})
+        .select("key.*", "n_words", merged_spans(F.col("spans")).alias("spans"), "item_ids")
         .withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start)"))
     )
 
@@ -190,16 +190,3 @@ def _agreeing(ours: str, theirs: str) -> Column:
     """How many leading words two contexts share; null stands for the end of a text."""
     same = F.zip_with(ours, theirs, lambda a, b: F.coalesce(a == b, F.lit(False)))
     return F.array_position(F.array_append(same, False), False) - 1
-
-
-def _merged(ordered: Column) -> Column:
-    """Join sorted spans that overlap or touch."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        return F.when(
-            span.start <= last.end, F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        ).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(ordered, F.array().cast("array<struct<start: long, end: long>>"), add)
