@@ -1,6 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
-Every stage takes all that the one before it kept. All but the last return documents.
+Every stage takes all that the one before it kept. All but the last return documents, with any
+extra columns unchanged whatever their names. A null text counts as empty, and no documents in give
+none out.
 """
 
 from __future__ import annotations
@@ -13,28 +15,43 @@ from wakeline.workspace import output_folder, save, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a rule or come from a host whose documents mostly do."""
+    """Drop the documents that break a rule or come from a host whose documents mostly do.
+
+    Empty texts are too short. Without a source only the rules count, and repeated rows fare alike.
+    """
     return without(docs, host_rules.judge(docs).documents.where("NOT kept"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of copies and near copies."""
+    """Keep the first document of every group of copies and near copies.
+
+    All empty texts are one group. Of repeated rows one stays, and a null id only if no other can.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    A shorter item must occur whole. Empty texts stay, and repeated rows fare alike.
+    """
     found = winnowing.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return without(docs, found.where("n_hit > 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that every source meets its target."""
+    """Repeat or leave out documents so that every source meets its target.
+
+    Null is a source of its own. Empty texts cost nothing, and repeated rows are taken together.
+    """
     return jobs.standard_mix(docs).apply(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store the token ids, and return each document's place and checksum as read back."""
+    """Store the token ids, and return each document's place and checksum as read back.
+
+    An empty text is just the end id. Null ids come first, and repeated rows are all written.
+    """
     return jobs.store_tokens(docs)
 
 
