@@ -18,7 +18,6 @@ from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline import files
 from wakeline.files import OwnedFolder
