@@ -134,13 +134,12 @@ def read_tokens(spark: SparkSession, folder: str, wanted: DataFrame | None = Non
     documents = token_index(spark, folder) if wanted is None else wanted
     chunks = spark.read.parquet(f"{folder}/chunks")
     data_folder = f"{files.uri(spark, folder)}/data"
-    return (
-        documents.groupBy("file")
-        .cogroup(chunks.groupBy("file"))
-        .applyInArrow(
-            lambda documents, chunks: _read_file(data_folder, documents, chunks),
-            "doc_id long, start long, n_tokens long, ids binary",
-        )
+    # Index rows are tiny beside the ids that they stand for, so Spark must not size tasks by them.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listed, stored = (t.repartition(tasks, "file").groupBy("file") for t in (documents, chunks))
+    return listed.cogroup(stored).applyInArrow(
+        lambda documents, chunks: _read_file(data_folder, documents, chunks),
+        "doc_id long, start long, n_tokens long, ids binary",
     )
 
 
