@@ -46,6 +46,11 @@ def test_encoding_in_pieces_changes_no_id(tokenizer_dir, name):
     assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [encoded.ids for encoded in whole]
 
 
+@pytest.mark.parametrize(("texts", "bounds"), [([""], [0, 0]), (["", "a", ""], [0, 0, 1, 1])])
+def test_a_batch_may_have_next_to_no_text(vocabulary, texts, bounds):
+    assert BatchEncoder(vocabulary).encode(pa.array(texts, pa.binary()))[1].tolist() == bounds
+
+
 @pytest.mark.parametrize("plane_bits", [1, 8])
 @pytest.mark.parametrize("ids", [[0], [1, 0, 1], [255, 256], [2**32 - 1, *range(0, 70_000, 99)]])
 def test_planes_transpose_back(ids, plane_bits):

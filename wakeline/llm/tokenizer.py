@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
+import os
+from collections.abc import Iterator, Mapping
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wakeline.llm.arrays import binary_array, bounds_of, raw_bytes
 
@@ -34,30 +38,33 @@ class BatchEncoder:
     def __init__(self, tokenizer_file: str) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         settings = json.loads(self._definition)
-        splitter = settings.get("pre_tokenizer") or {}
-        self._cuts_at_words = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space")
-            and not settings.get("normalizer")
-            and not settings["model"].get("dropout")
-        )
+        self._cuts_at_words = _is_plain_byte_level(settings)
         self._added_tokens = [token["content"] for token in settings.get("added_tokens", [])]
         self._known: dict[bytes, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id stands for; byte-level tokens have a character for each."""
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        return sizes
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts as one array of 32-bit integers, and each text's bounds in it."""
         data, offsets = raw_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(map(self._ids, pieces.dictionary.to_pylist()), pa.large_binary())
+        encoded = pa.array(self._ids(pieces.dictionary.to_pylist()), pa.large_binary())
         by_piece = encoded.take(pieces.indices)
         ends = bounds_of(pc.binary_length(by_piece).to_numpy())
         return raw_bytes(by_piece)[0].view("<u4"), ends[np.searchsorted(cuts, offsets)] // 4
@@ -74,12 +81,45 @@ class BatchEncoder:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _ids(self, piece: bytes) -> bytes:
-        ids = self._known.get(piece)
-        if ids is None:
-            encoding = self._tokenizer.encode(piece.decode(), add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            # Frequent words come early, so a cache that is full needs no eviction.
-            if len(piece) <= _MAX_CACHED_PIECE_BYTES and len(self._known) < _MAX_CACHED_PIECES:
-                self._known[piece] = ids
-        return ids
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        cached = list(map(self._known.get, pieces))
+        new = dict(self._learn([piece for piece, ids in zip(pieces, cached) if ids is None]))
+        # Frequent words come early, so a cache that is full needs no eviction.
+        if len(self._known) < _MAX_CACHED_PIECES:
+            self._known |= {p: ids for p, ids in new.items() if len(p) <= _MAX_CACHED_PIECE_BYTES}
+        return [new[piece] if ids is None else ids for piece, ids in zip(pieces, cached)]
+
+    def _learn(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each piece with its ids.
+
+        A call costs as much as a word does. So the words with a leading space, which nothing before
+        them can affect, are encoded as one text and told apart by their lengths.
+        """
+        listed = pa.array(pieces, pa.binary())
+        is_word = np.full(len(pieces), self._cuts_at_words)
+        is_word &= np.array([p[:1] == b" " and _STARTS_VISIBLE[p[:2][-1]] for p in pieces], bool)
+        for token in self._added_tokens:
+            is_word &= ~pc.match_substring(listed, token).to_numpy(zero_copy_only=False)
+        words, others = listed.filter(is_word).to_pylist(), listed.filter(~is_word).to_pylist()
+
+        texts = [text.decode() for text in (b"".join(words), *others)]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        joined, *separate = (np.array(encoding.ids, "<u4") for encoding in encodings)
+        yield from zip(others, map(np.ndarray.tobytes, separate), strict=True)
+        ends = np.searchsorted(bounds_of(self._token_bytes[joined]), bounds_of([*map(len, words)]))
+        packed = joined.tobytes()
+        yield from zip(words, (packed[a:b] for a, b in pairwise((4 * ends).tolist())), strict=True)
+
+
+def _is_plain_byte_level(settings: Mapping) -> bool:
+    """Whether a tokenizer splits by the usual pattern, and its tokens spell out every byte."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    return (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not (splitter.get("add_prefix_space") or settings.get("normalizer"))
+        and not any(map(model.get, extras))
+        and not any(" " in token["content"] for token in settings.get("added_tokens", []))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+    )
