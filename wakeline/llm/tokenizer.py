@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +19,8 @@ from wakeline.llm.arrays import binary_array, bounds_of, raw_bytes
 
 _MAX_CACHED_PIECES = 500_000
 _MAX_CACHED_PIECE_BYTES = 32
+# While it works, the tokenizer takes over a kilobyte for each piece.
+_PIECES_PER_CALL = 1024
 
 _BYTES = np.arange(256)
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
@@ -83,13 +85,14 @@ class BatchEncoder:
 
     def _ids(self, pieces: list[bytes]) -> list[bytes]:
         cached = list(map(self._known.get, pieces))
-        new = dict(self._learn([piece for piece, ids in zip(pieces, cached) if ids is None]))
+        unknown = (piece for piece, ids in zip(pieces, cached) if ids is None)
+        new = dict(chain.from_iterable(map(self._learn, batched(unknown, _PIECES_PER_CALL))))
         # Frequent words come early, so a cache that is full needs no eviction.
         if len(self._known) < _MAX_CACHED_PIECES:
             self._known |= {p: ids for p, ids in new.items() if len(p) <= _MAX_CACHED_PIECE_BYTES}
         return [new[piece] if ids is None else ids for piece, ids in zip(pieces, cached)]
 
-    def _learn(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    def _learn(self, pieces: Sequence[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Each piece with its ids.
 
         A call costs as much as a word does. So the words with a leading space, which nothing before
