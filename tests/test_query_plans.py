@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import frame, log, message, stock, upsert
 from wakeline import INVENTORY
 from wakeline.operators.changes import by_entity
-from wakeline.operators.skew import matching, sift
+from wakeline.operators.skew import excluding, matching, sift
 from wakeline.plans.registry import jobs
 from wakeline.streaming.archive import LogArchive
 from wakeline.streaming.current_state import StockTotals
@@ -105,3 +105,12 @@ def test_too_many_keys_to_broadcast_still_keep_other_rows_out_of_the_shuffle(lar
     keys = frame(large_scale, "id int", zip(range(0, 200_000, 100)))
     assert 2000 <= sift(stored, keys)[0].count() < 2020
     assert matching(stored, keys).count() == 2000
+
+
+@pytest.mark.parametrize("filter_cells", [1 << 21, 64, 1])
+def test_exclusion_is_exact_however_full_the_filter(any_scale, monkeypatch, filter_cells):
+    monkeypatch.setattr("wakeline.operators.skew._FILTER_CELLS", filter_cells)
+    unwanted = [*range(0, 3000, 3), *[7] * 1500]
+    stored = frame(any_scale, "id bigint", zip([None, *range(3000), *[7] * 1500]))
+    kept = excluding(stored, frame(any_scale, "id bigint", zip(unwanted))).orderBy("id")
+    assert [row.id for row in kept.collect()] == [None, *sorted({*range(3000)} - {*unwanted})]

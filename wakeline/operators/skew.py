@@ -121,6 +121,22 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return sift(rows, keys)[0].join(keys.distinct(), keys.columns, "left_semi")
 
 
+def excluding(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`matching` leaves out, with as few of them shuffled as can be.
+
+    ``keys`` must be narrow and should be stored. A key that it repeats often is taken to be hot.
+    """
+    count = row_count(keys)
+    if count <= MAX_BROADCAST_ROWS.get(keys.sparkSession):
+        return rows.join(F.broadcast(keys), keys.columns, "left_anti")
+    hot = find_hot_keys(keys, keys.columns, count=count)
+    # With more keys than bits, the filter would clear too few rows to pay for a second scan.
+    if count > 64 * _FILTER_CELLS:
+        return hot.join(rows, keys.distinct(), "left_anti")
+    suspects, cleared = sift(rows, keys)
+    return cleared.unionByName(hot.join(suspects, keys.distinct(), "left_anti"))
+
+
 def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows, without a shuffle, into those that may be among ``keys`` and those that are not.
 
