@@ -20,9 +20,9 @@ from tests.support import (
     upsert,
     warehouse,
 )
-from wakeline import INVENTORY, PRODUCTS, TABLES
+from wakeline import INVENTORY, PRODUCTS, TABLES, WAREHOUSES
 from wakeline.cli import main
-from wakeline.deployment import VIEWS, Deployment
+from wakeline.deployment import VIEWS, ConfigError, Deployment
 from wakeline.jdbc import Database
 from wakeline.operators.dead_letters import from_records
 from wakeline.plans.registry import jobs
@@ -159,6 +159,66 @@ def test_views_and_reports_follow_a_snapshot_and_a_recreated_topic(spark, tmp_pa
     assert rows(reports, "generation", "batch_id") == [(1, 0), (2, 0), (3, 0)]
 
 
+def folder_service(root, tables, views):
+    return Deployment(
+        source={"kind": "folder", "root": f"{root}/landing"},
+        target={"kind": "folder", "root": f"{root}/replicas"},
+        rejects={"kind": "folder", "root": f"{root}/topics"},
+        checkpoints=f"{root}/checkpoints",
+        tables=tables,
+        views={name: f"{root}/views/{name}" for name in views},
+    )
+
+
+def test_views_follow_the_adjusted_topics_rules_and_order_of_their_tables(spark, tmp_path):
+    tables = {
+        PRODUCTS.name: {"added_fields": [{"name": "code", "type": "string", "max_length": 3}]},
+        INVENTORY.name: {
+            "topic": "stock",
+            "order": ["lsn", "msg_offset", "msg_partition"],
+            "added_fields": [{"name": "code", "type": "int"}],
+            "extra_rules": [{"label": "TOO_MANY", "broken_when": "quantity > 100"}],
+        },
+    }
+    parents = {"product_id": 7, "warehouse_id": 8}
+    payloads = {
+        PRODUCTS.topic: [
+            upsert(product(7, name=code, code=code), source={"lsn": lsn})
+            for code, lsn in (("old", 9), ("new", 1), ("too long", 10))
+        ],
+        WAREHOUSES.topic: [upsert(warehouse(8))],
+        "stock": [upsert(stock(quantity=n, **parents), source={"lsn": n}) for n in (9, 8, 500)],
+    }
+    for topic, sent in payloads.items():
+        deliver(tmp_path / "landing" / topic, *(message(*entry) for entry in enumerate(sent)))
+    service = folder_service(tmp_path, tables, VIEWS.keys() - {"inventory_history", "stockouts"})
+    service.run(spark)
+
+    def view(name, *columns):
+        return rows(service.view(spark, name).read(), *columns)
+
+    products, inventory = (job.replica.read() for job in service.replications(spark))
+    assert view("stock_totals", "units") == rows(inventory, "quantity") == [(9,)]
+    assert view("enriched_inventory", "quantity") == [(9,)]
+    assert view("enriched_inventory", "product_name") == rows(products, "name") == [("new",)]
+    assert view("reject_rates", "max(rejected)") == [(1,)]
+    assert view("update_bursts", "max_quantity") == [(9,)]
+    assert view("deduplicated_inventory", "quantity") == [(8,), (9,)]
+    assert view("archive", "count(*)") == [(7,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "complaint"),
+    [
+        ("stockouts", {"order": ["lsn"]}, "order of offsets"),
+        ("stock_totals", {"fields": [{"name": "id", "type": "int"}], "unique": []}, "built-in"),
+    ],
+)
+def test_a_view_that_cannot_follow_its_table_is_refused(spark, tmp_path, name, table, complaint):
+    with pytest.raises(ConfigError, match=f"views.{name}: .*{complaint}"):
+        folder_service(tmp_path, {INVENTORY.name: table}, [name]).run(spark)
+
+
 def test_the_kafka_example_keeps_its_secrets_in_the_environment(monkeypatch):
     monkeypatch.setenv("REPLICA_USER", "someone")
     monkeypatch.setenv("REPLICA_PASSWORD", "made-up")

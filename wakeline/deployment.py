@@ -102,7 +102,7 @@ class Deployment:
     def run(self, spark: SparkSession) -> None:
         """Run the streams of all tables and views, and end them all when one fails."""
         replications = self.replications(spark)
-        views = [VIEWS[name](spark, folder) for name, folder in self.views.items()]
+        views = [self.view(spark, name) for name in self.views]
         if self.snapshot:
             self._load_snapshot(spark, replications, views)
 
@@ -123,6 +123,16 @@ class Deployment:
     def replications(self, spark: SparkSession) -> list[Replication]:
         return [self._replication(spark, spec) for spec in self.specs()]
 
+    def view(self, spark: SparkSession, name: str) -> View:
+        """One of the ``views``, reading its tables by the same specifications as the replicas."""
+        specs = TABLES_BY_NAME | {spec.name: spec for spec in self.specs()}
+        kind = VIEWS[name]
+        if kind is DeduplicatedFeed:
+            tables = {"spec": specs[kind.spec.name]}
+        else:
+            tables = {"follows": tuple(specs[spec.name] for spec in kind.follows)}
+        return _build(f"views.{name}", partial(kind, spark, self.views[name]), tables)
+
     def _load_snapshot(
         self, spark: SparkSession, replications: Sequence[Replication], views: Sequence[View]
     ) -> None:

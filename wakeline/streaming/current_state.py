@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from dataclasses import replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,6 @@ from wakeline.spec import TableSpec
 from wakeline.streaming.view import StreamingView, reduced_by, revise, revised_table
 from wakeline.workspace import materialize
 
-_REPLICAS = {spec: replica_table(spec) for spec in TABLES}
-_STOCK = _REPLICAS[INVENTORY]
-
 
 class SoftDeleteReplica(StreamingView):
     """A replica in which deleted rows stay, marked and with the values of their latest upsert."""
@@ -73,7 +71,27 @@ class SoftDeleteReplica(StreamingView):
         )
 
 
-class StockTotals(StreamingView):
+class _ReplicatingView(StreamingView):
+    """A view that keeps the built-in columns of its tables, ranked in each table's own order."""
+
+    @cached_property
+    def _stored(self) -> dict[TableSpec, TableSpec]:
+        """For each built-in table, the specification of what is kept of it."""
+        pairs = zip(type(self).follows, self.follows, strict=True)
+        return {built_in: replace(built_in, order=spec.order) for built_in, spec in pairs}
+
+    def _replica(self, built_in: TableSpec) -> Table:
+        return replica_table(self._stored[built_in])
+
+    def _versions(self, logs: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, DataFrame]:
+        """For each built-in table, the row versions in its log."""
+        return {
+            built_in: as_versions(read_changes(logs[spec], spec), stored, self.generations.of(spec))
+            for spec, (built_in, stored) in zip(self.follows, self._stored.items(), strict=True)
+        }
+
+
+class StockTotals(_ReplicatingView):
     """Stock per product. A batch adds its rows' new values and takes back those they replace."""
 
     follows = (INVENTORY,)
@@ -89,18 +107,18 @@ class StockTotals(StreamingView):
     def seed(self, inventory: DataFrame) -> None:
         """Start from an existing inventory table. Does nothing once started."""
         with self.store.transaction() as tables:
-            if not tables.has(_STOCK):
-                stock = seed_versions(inventory, INVENTORY)
+            if not tables.has(self._TOTALS):
+                stock = seed_versions(inventory, self._stored[INVENTORY])
                 self._merge(tables, stock, self._contributions(stock, +1))
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        changes = read_changes(logs[INVENTORY], INVENTORY)
-        return as_versions(changes, INVENTORY, self.generations.of(INVENTORY))
+        return self._versions(logs)[INVENTORY]
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
-        incoming = materialize(_STOCK.combine(batch))
-        before = materialize(tables.state(_STOCK, among=incoming.select("inventory_id")))
-        after = _STOCK.combine(before.unionByName(incoming))
+        stock = self._replica(INVENTORY)
+        incoming = materialize(stock.combine(batch))
+        before = materialize(tables.state(stock, among=incoming.select("inventory_id")))
+        after = stock.combine(before.unionByName(incoming))
         difference = self._contributions(after, +1).unionByName(self._contributions(before, -1))
         self._merge(tables, incoming, difference)
 
@@ -108,8 +126,8 @@ class StockTotals(StreamingView):
         return self.store.snapshot().read(self._TOTALS)
 
     def _merge(self, tables: Transaction, stock: DataFrame, totals: DataFrame) -> None:
-        writes = [partial(tables.merge, _STOCK, stock), partial(tables.merge, self._TOTALS, totals)]
-        concurrently(self.spark, writes)
+        added = {self._replica(INVENTORY): stock, self._TOTALS: totals}
+        concurrently(self.spark, [partial(tables.merge, *addition) for addition in added.items()])
 
     @staticmethod
     def _contributions(stock: DataFrame, sign: int) -> DataFrame:
@@ -121,7 +139,7 @@ class StockTotals(StreamingView):
         )
 
 
-class EnrichedInventory(StreamingView):
+class EnrichedInventory(_ReplicatingView):
     """Inventory rows joined with their product and warehouse, following changes to all three.
 
     A batch rewrites only the rows that changed themselves or whose parent did.
@@ -147,19 +165,23 @@ class EnrichedInventory(StreamingView):
         """Start from the three existing tables. Does nothing once started."""
         with self.store.transaction() as tables:
             if not tables.has(self._VIEW):
-                seeds = {_REPLICAS[spec]: seed_versions(existing[spec], spec) for spec in TABLES}
+                seeds = {
+                    self._replica(spec): seed_versions(existing[spec], stored)
+                    for spec, stored in self._stored.items()
+                }
                 concurrently(self.spark, [partial(tables.replace, *seed) for seed in seeds.items()])
-                self._refresh(tables, tables.scan(_STOCK))
+                self._refresh(tables, tables.scan(self._replica(INVENTORY)))
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        versions = {
-            spec: as_versions(read_changes(logs[spec], spec), spec, self.generations.of(spec))
-            for spec in TABLES
-        }
-        return by_entity({s: rows.withColumn("id", F.col(s.key)) for s, rows in versions.items()})
+        def ranked(spec: TableSpec, versions: DataFrame) -> DataFrame:
+            # An array has the same type for all tables, whichever columns order them.
+            rank = ", ".join(f"bigint({name})" for name in version_columns(self._stored[spec]))
+            return versions.selectExpr("*", f"{spec.key} AS id", f"array({rank}) AS rank")
+
+        return by_entity({spec: ranked(spec, rows) for spec, rows in self._versions(logs).items()})
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
-        deciding = materialize(latest(batch, ["id", "entity"], version_columns(INVENTORY)))
+        deciding = materialize(latest(batch, ["id", "entity"], ["rank"]).drop("rank"))
         sizes = deciding.selectExpr(*(f"count_if(entity = '{s.name}')" for s in TABLES)).first()
         incoming = {
             spec: deciding.where(F.col("entity") == spec.name)
@@ -168,24 +190,23 @@ class EnrichedInventory(StreamingView):
         }
         if not incoming:
             return
-        merges = [partial(tables.merge, _REPLICAS[spec], rows) for spec, rows in incoming.items()]
+        merges = [partial(tables.merge, self._replica(s), rows) for s, rows in incoming.items()]
         concurrently(self.spark, merges)
         affected = deciding.where(F.col("entity") == INVENTORY.name).select("inventory_id")
         if incoming.keys() - {INVENTORY}:
             affected = affected.unionByName(self._children(tables, deciding))
-        stock = tables.state(_STOCK, among=materialize(affected.distinct()))
+        stock = tables.state(self._replica(INVENTORY), among=materialize(affected.distinct()))
         self._refresh(tables, materialize(stock))
 
     def read(self) -> DataFrame:
         return self.store.snapshot().read(self._VIEW).drop("is_deleted", "revision")
 
-    @staticmethod
-    def _children(tables: Transaction, deciding: DataFrame) -> DataFrame:
+    def _children(self, tables: Transaction, deciding: DataFrame) -> DataFrame:
         """The inventory ids whose product or warehouse changed, from one scan of just their ids."""
         parents = deciding.where(F.col("entity") != INVENTORY.name).select("entity", "id")
         links = ", ".join(f"struct('{s.name}' AS entity, {s.key} AS id)" for s in PARENT_TABLES)
         # Superseded rows add a few needless ids, which is cheaper than combining all rows first.
-        live = tables.scan(_STOCK).where("NOT is_deleted")
+        live = tables.scan(self._replica(INVENTORY)).where("NOT is_deleted")
         children = live.selectExpr("inventory_id", f"inline(array({links}))")
         return matching(children, parents).select("inventory_id")
 
@@ -193,7 +214,7 @@ class EnrichedInventory(StreamingView):
         rows = stock.select("inventory_id", "product_id", "warehouse_id", "quantity", "is_deleted")
         enriched = live = rows.where("NOT is_deleted")
         for spec in PARENT_TABLES:
-            parents = tables.read(_REPLICAS[spec], among=live.select(spec.key).distinct())
+            parents = tables.read(self._replica(spec), among=live.select(spec.key).distinct())
             inherited = parents.selectExpr(spec.key, *self._INHERITED[spec])
             enriched = find_hot_keys(live, [spec.key]).join(enriched, inherited, "left")
         enriched = enriched.fillna(False, ["has_product", "has_warehouse"])

@@ -11,14 +11,14 @@ ones. A late batch reads only the changes that reach as far as its own, however
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.catalog import INVENTORY
-from wakeline.messages import GENERATION_ORDER, IS_UPSERT, POSITION
+from wakeline.messages import BROKER_ORDER, GENERATION_ORDER, IS_UPSERT, POSITION
 from wakeline.operators.changes import read_changes
 from wakeline.operators.ordered import Fold, following, min_after, previous, scan
 from wakeline.operators.skew import lookup_join, skew_join
@@ -68,6 +68,13 @@ class _InventoryTimeline(StreamingView):
     # Whether a barrier must also have been sent no later than the new changes.
     _DEPENDS_ON_TIME: bool
 
+    def __init__(
+        self, spark: SparkSession, folder: str, *, follows: Sequence[TableSpec] = ()
+    ) -> None:
+        super().__init__(spark, folder, follows=follows)
+        if any(spec.order != BROKER_ORDER for spec in self.follows):
+            raise ValueError("a timeline runs in the order of offsets, so its table must too")
+
     @abstractmethod
     def _folds(self) -> dict[str, Fold]:
         """What :meth:`_derive` needs to know of each change's neighbours."""
@@ -77,8 +84,9 @@ class _InventoryTimeline(StreamingView):
         """The rows of the result that follow from some tails."""
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        changes = read_changes(logs[INVENTORY], INVENTORY)
-        generation = F.lit(self.generations.of(INVENTORY))
+        (spec,) = self.follows
+        changes = read_changes(logs[spec], spec)
+        generation = F.lit(self.generations.of(spec))
         return changes.withColumn("generation", generation).select(_CHANGE)
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -47,9 +47,15 @@ class RejectRates(StreamingView):
     )
 
     def __init__(
-        self, spark: SparkSession, folder: str, alert_messages: int = 20, alert_rate: float = 0.1
+        self,
+        spark: SparkSession,
+        folder: str,
+        alert_messages: int = 20,
+        alert_rate: float = 0.1,
+        *,
+        follows: Sequence[TableSpec] = (),
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, follows=follows)
         self.alert_messages = alert_messages
         self.alert_rate = alert_rate
 
@@ -106,13 +112,18 @@ class UpdateBursts(StreamingView):
     )
 
     def __init__(
-        self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)
+        self,
+        spark: SparkSession,
+        folder: str,
+        gap: timedelta = timedelta(minutes=30),
+        *,
+        follows: Sequence[TableSpec] = (),
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, follows=follows)
         self.gap = gap
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        changes = by_entity({INVENTORY: read_changes(logs[INVENTORY], INVENTORY)})
+        changes = by_entity({spec: read_changes(logs[spec], spec) for spec in self.follows})
         return changes.selectExpr(
             "entity",
             f"{self.generations.of(INVENTORY):d} AS generation",
@@ -196,9 +207,14 @@ class ParentChildArrivals(StreamingView):
     _MATCHES = Table("matches", f"{_PARENT}, {_CHILD}")
 
     def __init__(
-        self, spark: SparkSession, folder: str, tolerance: timedelta = timedelta(hours=24)
+        self,
+        spark: SparkSession,
+        folder: str,
+        tolerance: timedelta = timedelta(hours=24),
+        *,
+        follows: Sequence[TableSpec] = (),
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, follows=follows)
         self.tolerance = tolerance
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:

@@ -23,12 +23,22 @@ class StreamingView(ABC):
 
     Each batch is one atomic update, and an update ignores what it has seen before. The result is
     thus the same for any batch boundaries, row order or replay, even after a lost checkpoint.
+
+    ``follows`` may replace the built-in specifications of the view's tables by adjusted ones. Their
+    topics, rules and order then apply, so that the view agrees with replicas made from them.
     """
 
     # The tables whose streams the view follows.
     follows: tuple[TableSpec, ...]
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, *, follows: Sequence[TableSpec] = ()
+    ) -> None:
+        if follows:
+            for built_in, spec in zip(self.follows, follows, strict=True):
+                if spec.name != built_in.name or not spec.schema.startswith(built_in.schema):
+                    raise ValueError(f"{built_in.name} must begin with its built-in columns")
+            self.follows = tuple(follows)
         self.spark = spark
         self.folder = folder
         self.store = Store(spark, f"{folder}/tables")
