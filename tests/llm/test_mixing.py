@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpus import Doc, bag, docs_of, documents, odd_docs, prose, split_words
 from wakeline.llm.mixing import cyclic_weights, fair_mix, named_weights
+from wakeline.session import MAX_BROADCAST_ROWS, configured
 
 
 def corpus():
@@ -77,6 +78,22 @@ def test_every_row_is_reported_and_repeated_as_often_as_it_is_taken(mix, spread_
     assert Counter((doc.doc_id, doc.source) for doc in mixed.elements()) == taken
 
 
+def test_a_document_has_a_copy_for_each_of_its_turns_in_the_schedule(mix):
+    document = ("doc_id", "text_hash", "source")
+    taken = mix.documents.where("copies > 0").select(*document, "copies").collect()
+    assert {row[:-1]: row.copies for row in taken} == bag(mix.schedule, *document)
+
+
+def test_applying_a_mix_shuffles_no_text_however_many_documents_it_has(spark, capsys):
+    docs = documents(spark, [Doc(n, "one word", f"source{n % 3}") for n in range(60)])
+    only_sources_fit = {MAX_BROADCAST_ROWS.key: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, only_sources_fit):
+        mixed = fair_mix(docs, cyclic_weights([1]), 1.5, 2).apply(docs)
+        mixed.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert mixed.count() == 90
+
+
 def test_row_order_and_partitioning_do_not_matter(mix, spark):
     again = fair_mix(documents(spark, reversed(corpus())), cyclic_weights([3, 1, 2]), 1.5, 2)
     assert bag(again.schedule, "position", "doc_id") == bag(mix.schedule, "position", "doc_id")

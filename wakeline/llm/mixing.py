@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.documents import identity, text, with_results, words
+from wakeline.llm.documents import identity, text, words
 from wakeline.llm.prefix_sums import prefix_sums
 from wakeline.operators.skew import lookup_join
 from wakeline.workspace import materialize
@@ -27,23 +27,25 @@ _DOCUMENT = ("doc_id", "text_hash", "source")
 class Mix(NamedTuple):
     """A mix, by source, by turn and by input row.
 
-    ``sources`` has ``source_size``, ``weight`` and ``target``. ``schedule`` has a row each time a
-    document is served: its ``position``, ``epoch``, ``finish`` time and ``words_before`` it.
-    ``documents`` has ``size``, ``source_size``, ``target``, ``copies`` and the words ``taken``.
+    ``sources`` has ``source_size``, ``weight``, ``target`` and the ``last_turn`` that was served.
+    ``schedule`` has a row each time a document is served: its ``position``, ``epoch``, ``finish``
+    time and ``words_before`` it. ``documents`` has ``size``, ``source_size``, ``target``,
+    ``copies`` and the words ``taken``.
     """
 
     sources: DataFrame
     schedule: DataFrame
     documents: DataFrame
+    seed: int
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """Each of the mixed ``docs``, with all its columns, as often as the mix takes it."""
-        copies = self.schedule.groupBy(*_DOCUMENT).count()
-        return (
-            with_results(docs, copies, "inner")
-            .where("row.source <=> source")
-            .select(F.inline(F.array_repeat("row", F.col("count").cast("int"))))
-        )
+        """Each of the mixed ``docs``, with all its columns, as often as the mix takes it.
+
+        The texts meet one row per source and not the schedule, so they need no shuffle.
+        """
+        packed = docs.select(*identity(), "source", F.struct("*").alias("row"))
+        counted = _with_copies(packed, self.sources, self.seed)
+        return counted.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weigher:
@@ -85,23 +87,43 @@ def fair_mix(
     budget = budget_share * (sizes.agg(F.sum("source_size")).first()[0] or 0)
     sources = _targets(materialize(weigh(sizes)), budget, max_epochs)
 
-    queue = F.struct("source").alias("queue")
-    targeted = lookup_join(
-        units.select("*", queue), sources.select(queue, "source_size", "target"), ["queue"], "inner"
-    ).drop("queue")
     turns = (
-        targeted.where("target > 0")
+        _with_source(units, sources.drop("weight"))
+        .where("target > 0")
         .select(*_DOCUMENT, "target", load.alias("words"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id", "text_hash"))
     )
-    schedule = materialize(_serve(turns, budget))
+    turn = _turn(F.col("epoch"), seed)
+    schedule = materialize(_serve(turns.withColumn("draw", turn.draw), budget))
+
+    last_turns = materialize(schedule.groupBy("source").agg(F.max(turn).alias("last_turn")))
+    sources = materialize(_with_source(sources, last_turns))
+    documents = _one_per_row(_with_copies(units, sources, seed))
+    return Mix(sources, schedule, documents.withColumn("taken", F.expr("copies * size")), seed)
+
+
+def _turn(epoch: Column, seed: int) -> Column:
+    """A document's place in its source's queue, as a struct that sorts in the order of serving."""
+    draw = F.xxhash64(F.lit(seed), epoch, "doc_id", "text_hash")
+    return F.struct(epoch.alias("epoch"), draw.alias("draw"), "doc_id", "text_hash")
+
 
-    key = F.struct(*_DOCUMENT).alias("key")
-    copies = schedule.groupBy(key).agg(F.count("*").alias("copies"))
-    served = targeted.select("*", key).join(copies, "key", "left").fillna({"copies": 0})
-    documents = _one_per_row(served).drop("key").withColumn("taken", F.expr("copies * size"))
-    return Mix(sources, schedule, documents)
+def _with_copies(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Add how many ``copies`` of each document are served.
+
+    A queue is served from its front. So every document had a turn in the epochs before its source's
+    last turn, and one more unless it stands behind that.
+    """
+    last = F.col("last_turn")
+    copies = F.zeroifnull(last.epoch + (_turn(last.epoch, seed) <= last).cast("long"))
+    return _with_source(rows, sources.drop("weight")).withColumn("copies", copies).drop("last_turn")
+
+
+def _with_source(rows: DataFrame, by_source: DataFrame) -> DataFrame:
+    """Add the columns of a table with a row per ``source``. Inside a struct, null matches null."""
+    queue = F.struct("source").alias("queue")
+    lookup = by_source.select("*", queue).drop("source")
+    return lookup_join(rows.select("*", queue), lookup, ["queue"], "left").drop("queue")
 
 
 def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
