@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.skew import lookup_join
+from wakeline.operators.skew import excluding, lookup_join
 from wakeline.workspace import materialize
 
 
@@ -52,17 +52,25 @@ def merged_spans(spans: Column) -> Column:
     return F.zip_with(F.array(spans), F.array(F.sort_array(spans.end)), merge)[0]
 
 
-def with_results(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
-    """Join documents, each packed into the struct ``row``, to narrow results about them.
+def once_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row, with all its columns, for each document that the result ``chosen`` describes."""
+    found = lookup_join(_packed(docs), _keys(chosen), ["key"], "left_semi")
+    return found.dropDuplicates(["key"]).select("row.*")
 
-    Texts stay where they are if the results are few enough to be broadcast. The key is a struct
-    because null ids match inside one.
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that no row of the result ``rejected`` describes.
+
+    No text is shuffled if the rejects are few enough to be broadcast. Beyond that, only those are
+    that a bit filter cannot tell from a reject.
     """
-    packed = docs.select(F.struct(*identity()).alias("key"), F.struct("*").alias("row"))
-    keyed = results.selectExpr("struct(doc_id, text_hash) AS key", "* EXCEPT (doc_id, text_hash)")
-    return lookup_join(packed, materialize(keyed), ["key"], how)
+    return excluding(_packed(docs), _keys(rejected)).select("row.*")
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that no row of the result ``rejected`` describes."""
-    return with_results(docs, rejected.select("doc_id", "text_hash"), "left_anti").select("row.*")
+def _packed(docs: DataFrame) -> DataFrame:
+    """Each document as the struct ``row``. Its ``key`` is a struct too, so null ids match."""
+    return docs.select(F.struct(*identity()).alias("key"), F.struct("*").alias("row"))
+
+
+def _keys(results: DataFrame) -> DataFrame:
+    return materialize(results.select(F.struct("doc_id", "text_hash").alias("key")))

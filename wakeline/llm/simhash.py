@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wakeline.llm.arrays import IDENTITY_SCHEMA, as_bytes, identified, sliced
-from wakeline.llm.documents import with_results
+from wakeline.llm.documents import once_each, without
 from wakeline.llm.task_files import ship_library
 from wakeline.operators.graph import connected_components
 from wakeline.operators.skew import lookup_join, skew_join
@@ -71,21 +71,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """Keep exactly one row, with the least id, of every group of :func:`near_duplicates`."""
+    """Keep exactly one row, with the least id, of every group of :func:`near_duplicates`.
+
+    Only the rows that go are joined back to the texts, so unique documents cost nothing there.
+    """
+    grouped = materialize(
+        near_duplicates(docs, shingle_words, distance).select("component", "doc_id", "text_hash")
+    )
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", "count")
     keepers = materialize(
-        near_duplicates(docs, shingle_words, distance)
-        .groupBy("component", "doc_id", "text_hash")
+        grouped.groupBy(grouped.columns)
         .count()
         .groupBy("component")
-        .agg(F.min(rank).alias("first"))
-        .select("first.doc_id", "first.text_hash", "first.count")
+        .agg(F.min(rank).alias("first"), F.sum("count").alias("rows"))
+        .where("rows > 1")
     )
-    kept = with_results(docs, keepers.where("count = 1"), "left_semi")
-    repeated = keepers.where("count > 1")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(with_results(docs, repeated, "left_semi").dropDuplicates(["key"]))
-    return kept.select("row.*")
+    stays = "doc_id <=> first.doc_id AND text_hash = first.text_hash AND first.count = 1"
+    members = lookup_join(grouped, keepers, ["component"], "inner")
+    kept = without(docs, members.where(f"NOT ({stays})"))
+    # Nothing tells the repeats of a row apart, so all of them go and one comes back.
+    repeated = keepers.select("first.*").where("count > 1")
+    return kept if repeated.isEmpty() else kept.union(once_each(docs, repeated))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
