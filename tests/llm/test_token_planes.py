@@ -46,6 +46,16 @@ def test_encoding_in_pieces_changes_no_id(tokenizer_dir, name):
     assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [encoded.ids for encoded in whole]
 
 
+@pytest.mark.parametrize("cached_pieces", [0, 300, 500_000])
+def test_remembered_pieces_change_no_id(vocabulary, monkeypatch, cached_pieces):
+    monkeypatch.setattr("wakeline.llm.tokenizer._MAX_CACHED_PIECES", cached_pieces)
+    encoder, tokenizer = BatchEncoder(vocabulary), Tokenizer.from_file(vocabulary)
+    for seed in (1, 2, 1, None, 3, 2, 4):
+        text = f"{prose(seed, 400)} {'long' * 20}" if seed else ""
+        ids, _ = encoder.encode(pa.array([text], pa.binary()))
+        assert ids.tolist() == tokenizer.encode(text).ids
+
+
 @pytest.mark.parametrize(("texts", "bounds"), [([""], [0, 0]), (["", "a", ""], [0, 0, 1, 1])])
 def test_a_batch_may_have_next_to_no_text(vocabulary, texts, bounds):
     assert BatchEncoder(vocabulary).encode(pa.array(texts, pa.binary()))[1].tolist() == bounds

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import cached_property
-from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +21,7 @@ _MAX_CACHED_PIECE_BYTES = 32
 # While it works, the tokenizer takes over a kilobyte for each piece.
 _PIECES_PER_CALL = 1024
 
+_NOTHING = pa.array([], pa.binary())
 _BYTES = np.arange(256)
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _ENDS_WORD = (_BYTES < 0x80) & ~_IS_ALPHANUMERIC
@@ -42,7 +42,7 @@ class BatchEncoder:
         settings = json.loads(self._definition)
         self._cuts_at_words = _is_plain_byte_level(settings)
         self._added_tokens = [token["content"] for token in settings.get("added_tokens", [])]
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch({"piece": _NOTHING, "ids": _NOTHING})
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -66,10 +66,9 @@ class BatchEncoder:
         data, offsets = raw_bytes(texts)
         cuts = self._cuts(texts, data, offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids(pieces.dictionary.to_pylist()), pa.large_binary())
-        by_piece = encoded.take(pieces.indices)
-        ends = bounds_of(pc.binary_length(by_piece).to_numpy())
-        return raw_bytes(by_piece)[0].view("<u4"), ends[np.searchsorted(cuts, offsets)] // 4
+        encoded = self._ids(pieces.dictionary).cast(pa.large_binary())
+        ids, ends = raw_bytes(encoded.take(pieces.indices))
+        return ids.view("<u4"), ends[np.searchsorted(cuts, offsets)] // 4
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -83,35 +82,54 @@ class BatchEncoder:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _ids(self, pieces: list[bytes]) -> list[bytes]:
-        cached = list(map(self._known.get, pieces))
-        unknown = (piece for piece, ids in zip(pieces, cached) if ids is None)
-        new = dict(chain.from_iterable(map(self._learn, batched(unknown, _PIECES_PER_CALL))))
+    def _ids(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct pieces."""
+        # Searching this way round builds a hash table of the batch, which is the smaller side.
+        places = pc.index_in(self._known["piece"], pieces)
+        cached = places.drop_null().to_numpy()
+        is_new, is_word = np.ones(len(pieces), bool), self._is_word(pieces)
+        is_new[cached] = False
+        words, others = np.flatnonzero(is_new & is_word), np.flatnonzero(is_new & ~is_word)
+        together = map(self._encode_together, _in_groups(pieces.take(words)))
+        apart = map(self._encode_apart, _in_groups(pieces.take(others)))
+        new, new_ids = np.append(words, others), pa.concat_arrays([_NOTHING, *together, *apart])
+
+        ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), new_ids])
+        self._remember(pa.record_batch({"piece": pieces.take(new), "ids": new_ids}))
+        return ids.take(np.argsort(np.append(cached, new)))
+
+    def _remember(self, encoded: pa.RecordBatch) -> None:
         # Frequent words come early, so a cache that is full needs no eviction.
         if len(self._known) < _MAX_CACHED_PIECES:
-            self._known |= {p: ids for p, ids in new.items() if len(p) <= _MAX_CACHED_PIECE_BYTES}
-        return [new[piece] if ids is None else ids for piece, ids in zip(pieces, cached)]
-
-    def _learn(self, pieces: Sequence[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Each piece with its ids.
-
-        A call costs as much as a word does. So the words with a leading space, which nothing before
-        them can affect, are encoded as one text and told apart by their lengths.
-        """
-        listed = pa.array(pieces, pa.binary())
-        is_word = np.full(len(pieces), self._cuts_at_words)
-        is_word &= np.array([p[:1] == b" " and _STARTS_VISIBLE[p[:2][-1]] for p in pieces], bool)
+            is_short = pc.less_equal(pc.binary_length(encoded["piece"]), _MAX_CACHED_PIECE_BYTES)
+            self._known = pa.concat_batches([self._known, encoded.filter(is_short)])
+
+    def _is_word(self, pieces: pa.Array) -> np.ndarray:
+        """Which pieces begin with a space and a visible sign, so nothing before can affect them."""
+        data, offsets = raw_bytes(pieces)
+        first, second = data[offsets[:-1]], data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
+        is_word = self._cuts_at_words & (first == ord(" ")) & _STARTS_VISIBLE[second]
         for token in self._added_tokens:
-            is_word &= ~pc.match_substring(listed, token).to_numpy(zero_copy_only=False)
-        words, others = listed.filter(is_word).to_pylist(), listed.filter(~is_word).to_pylist()
-
-        texts = [text.decode() for text in (b"".join(words), *others)]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        joined, *separate = (np.array(encoding.ids, "<u4") for encoding in encodings)
-        yield from zip(others, map(np.ndarray.tobytes, separate), strict=True)
-        ends = np.searchsorted(bounds_of(self._token_bytes[joined]), bounds_of([*map(len, words)]))
-        packed = joined.tobytes()
-        yield from zip(words, (packed[a:b] for a, b in pairwise((4 * ends).tolist())), strict=True)
+            is_word &= ~pc.match_substring(pieces, token).to_numpy(zero_copy_only=False)
+        return is_word
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """A text costs as much as a word does, so words go as one and are told apart by length."""
+        data, offsets = raw_bytes(words)
+        (ids,) = self._tokenize([data.tobytes()])
+        return binary_array(ids, 4 * np.searchsorted(bounds_of(self._token_bytes[ids]), offsets))
+
+    def _encode_apart(self, pieces: pa.Array) -> pa.Array:
+        return pa.array([ids.tobytes() for ids in self._tokenize(pieces.to_pylist())], pa.binary())
+
+    def _tokenize(self, texts: list[bytes]) -> list[np.ndarray]:
+        decoded = [text.decode() for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4") for encoding in encodings]
+
+
+def _in_groups(pieces: pa.Array) -> Iterator[pa.Array]:
+    return (pieces.slice(at, _PIECES_PER_CALL) for at in range(0, len(pieces), _PIECES_PER_CALL))
 
 
 def _is_plain_byte_level(settings: Mapping) -> bool:
