@@ -7,13 +7,13 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import frame, log, message, stock, upsert
-from wakeline import INVENTORY
+from tests.support import frame, log, message, product, stock, upsert
+from wakeline import INVENTORY, PRODUCTS
 from wakeline.operators.changes import by_entity
 from wakeline.operators.skew import excluding, matching, sift
 from wakeline.plans.registry import jobs
 from wakeline.streaming.archive import LogArchive
-from wakeline.streaming.current_state import StockTotals
+from wakeline.streaming.current_state import EnrichedInventory, StockTotals
 from wakeline.streaming.timelines import InventoryHistory, Stockouts
 from wakeline.streaming.traffic import RejectRates
 
@@ -63,18 +63,22 @@ def second_batch_plans(spark, tmp_path, monkeypatch, capsys):
         writer._df.explain()
         write(writer, *arguments)
 
-    def feed(view, *offsets):
-        messages = log(session, *(message(offset, upsert(stock())) for offset in offsets))
+    def feed(view, images, *offsets):
+        def messages(spec):
+            sent = offsets if spec in images else ()
+            return log(session, *(message(offset, upsert(images[spec])) for offset in sent))
+
+        logs = {spec: messages(spec) for spec in view.follows}
         if isinstance(view, LogArchive):
-            view.add(by_entity({INVENTORY: messages}))
+            view.add(by_entity(logs))
         else:
-            view.apply(view.extract(dict.fromkeys(view.follows, messages)))
+            view.apply(view.extract(logs))
 
-    def run(view_type):
-        view = view_type(session, str(tmp_path))
-        feed(view, 1, 700)
+    def run(view_type, parents=()):
+        view, images = view_type(session, str(tmp_path)), {INVENTORY: stock(), **dict(parents)}
+        feed(view, images, 1, 700)
         monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-        feed(view, 640, 800)
+        feed(view, images, 640, 800)
         return capsys.readouterr().out.split("== Physical Plan ==")
 
     return run
@@ -100,6 +104,12 @@ def test_a_batch_is_looked_up_without_shuffling_the_stored_inventory(second_batc
     assert "hashpartitioning" not in lookup
 
 
+@pytest.mark.parametrize(("parents", "scans"), [({}, 0), ({PRODUCTS: product(1)}, 1)])
+def test_enriched_rows_are_searched_only_when_a_parent_changes(second_batch_plans, parents, scans):
+    *lookups, _merge = second_batch_plans(EnrichedInventory, parents)
+    assert len(re.findall("/data/(?:enriched_)?inventory-", "".join(lookups))) == scans
+
+
 def test_too_many_keys_to_broadcast_still_keep_other_rows_out_of_the_shuffle(large_scale):
     stored = large_scale.range(200_000)
     keys = frame(large_scale, "id int", zip(range(0, 200_000, 100)))

@@ -80,3 +80,13 @@ def test_an_unchanged_row_follows_its_parent(new):
     created, deleted = message(0, upsert(product())), message(1, delete(product()))
     assert rows(feed(enriched, products=[created]), *columns) == [("Rake", True)]
     assert rows(feed(enriched, products=[deleted]), *columns) == [(None, False)]
+
+
+def test_a_former_parent_or_a_late_change_does_not_set_a_row_back(large_scale, tmp_path):
+    enriched = EnrichedInventory(large_scale, str(tmp_path))
+    feed(enriched, *(message(key, upsert(stock(key))) for key in range(1, 200)))
+    feed(enriched, message(300, upsert(stock(1, product_id=7))), message(301, delete(stock(2))))
+    late = message(250, upsert(stock(1, quantity=99)))
+    view = feed(enriched, late, products=[message(0, upsert(product()))])
+    found = rows(view.where("inventory_id < 4"), "inventory_id", "quantity", "product_name")
+    assert found == [(1, 50, None), (3, 50, "Rake")]

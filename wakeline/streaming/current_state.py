@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.catalog import INVENTORY, PARENT_TABLES, PRODUCTS, TABLES, WAREHOUSES
-from wakeline.messages import IS_DELETE, IS_UPSERT, ORDER_TYPES
+from wakeline.messages import BROKER_ORDER, IS_DELETE, IS_UPSERT, ORDER_TYPES
 from wakeline.operators.changes import (
     as_versions,
     by_entity,
@@ -76,9 +76,11 @@ class _ReplicatingView(StreamingView):
 
     @cached_property
     def _stored(self) -> dict[TableSpec, TableSpec]:
-        """For each built-in table, the specification of what is kept of it."""
-        pairs = zip(type(self).follows, self.follows, strict=True)
-        return {built_in: replace(built_in, order=spec.order) for built_in, spec in pairs}
+        """For each built-in table, what is kept of it. Positions break ties in its order."""
+        return {
+            built_in: replace(built_in, order=tuple(dict.fromkeys(spec.order + BROKER_ORDER)))
+            for built_in, spec in zip(type(self).follows, self.follows, strict=True)
+        }
 
     def _replica(self, built_in: TableSpec) -> Table:
         return replica_table(self._stored[built_in])
@@ -142,7 +144,9 @@ class StockTotals(_ReplicatingView):
 class EnrichedInventory(_ReplicatingView):
     """Inventory rows joined with their product and warehouse, following changes to all three.
 
-    A batch rewrites only the rows that changed themselves or whose parent did.
+    A batch rewrites only the rows that changed themselves or whose parent did. Each row carries the
+    ``rank`` of its inventory change, so writing an outdated one does no harm. Changes of stock
+    therefore need no look at the stored rows, and changes of parents need one scan.
     """
 
     follows = TABLES
@@ -152,10 +156,12 @@ class EnrichedInventory(_ReplicatingView):
         "inventory_id bigint, product_id bigint, warehouse_id bigint, quantity int, "
         "product_name string, category string, price decimal(10,2), "
         "warehouse_name string, location string, "
-        "has_product boolean, has_warehouse boolean, is_deleted boolean",
+        "has_product boolean, has_warehouse boolean, is_deleted boolean, rank array<bigint>",
         ("inventory_id",),
         visible="NOT is_deleted",
+        ranked_by=("rank",),
     )
+    _OWN = ("inventory_id", "product_id", "warehouse_id", "quantity", "is_deleted", "rank")
     _INHERITED = {
         PRODUCTS: ("name AS product_name", "category", "price", "true AS has_product"),
         WAREHOUSES: ("name AS warehouse_name", "location", "true AS has_warehouse"),
@@ -165,53 +171,49 @@ class EnrichedInventory(_ReplicatingView):
         """Start from the three existing tables. Does nothing once started."""
         with self.store.transaction() as tables:
             if not tables.has(self._VIEW):
-                seeds = {
-                    self._replica(spec): seed_versions(existing[spec], stored)
-                    for spec, stored in self._stored.items()
-                }
-                concurrently(self.spark, [partial(tables.replace, *seed) for seed in seeds.items()])
-                self._refresh(tables, tables.scan(self._replica(INVENTORY)))
+                seeds = {spec: seed_versions(existing[spec], self._stored[spec]) for spec in TABLES}
+                self._merge_parents(tables, {spec: seeds[spec] for spec in PARENT_TABLES})
+                self._refresh(tables, materialize(self._ranked(INVENTORY, seeds[INVENTORY])))
 
     def extract(self, logs: Mapping[TableSpec, DataFrame]) -> DataFrame:
-        def ranked(spec: TableSpec, versions: DataFrame) -> DataFrame:
-            # An array has the same type for all tables, whichever columns order them.
-            rank = ", ".join(f"bigint({name})" for name in version_columns(self._stored[spec]))
-            return versions.selectExpr("*", f"{spec.key} AS id", f"array({rank}) AS rank")
-
-        return by_entity({spec: ranked(spec, rows) for spec, rows in self._versions(logs).items()})
+        return by_entity({s: self._ranked(s, rows) for s, rows in self._versions(logs).items()})
 
     def update(self, tables: Transaction, batch: DataFrame) -> None:
-        deciding = materialize(latest(batch, ["id", "entity"], ["rank"]).drop("rank"))
-        sizes = deciding.selectExpr(*(f"count_if(entity = '{s.name}')" for s in TABLES)).first()
-        incoming = {
-            spec: deciding.where(F.col("entity") == spec.name)
-            for spec, size in zip(TABLES, sizes, strict=True)
-            if size
-        }
-        if not incoming:
+        deciding = materialize(latest(batch, ["id", "entity"], ["rank"]))
+        changed = {row.entity for row in deciding.select("entity").distinct().collect()}
+        if not changed:
             return
-        merges = [partial(tables.merge, self._replica(s), rows) for s, rows in incoming.items()]
-        concurrently(self.spark, merges)
-        affected = deciding.where(F.col("entity") == INVENTORY.name).select("inventory_id")
-        if incoming.keys() - {INVENTORY}:
-            affected = affected.unionByName(self._children(tables, deciding))
-        stock = tables.state(self._replica(INVENTORY), among=materialize(affected.distinct()))
-        self._refresh(tables, materialize(stock))
+        incoming = {spec: deciding.where(F.col("entity") == spec.name) for spec in TABLES}
+        parents = {spec: incoming[spec] for spec in PARENT_TABLES if spec.name in changed}
+        self._merge_parents(tables, parents)
+        stock = incoming[INVENTORY].select(*self._OWN)
+        if parents and tables.has(self._VIEW):
+            affected = stock.unionByName(self._children(tables, deciding))
+            stock = materialize(latest(affected, ["inventory_id"], ["rank"]))
+        self._refresh(tables, stock)
 
     def read(self) -> DataFrame:
-        return self.store.snapshot().read(self._VIEW).drop("is_deleted", "revision")
+        return self.store.snapshot().read(self._VIEW).drop("is_deleted", "rank", "revision")
+
+    def _ranked(self, spec: TableSpec, versions: DataFrame) -> DataFrame:
+        # An array has the same type for all tables, whichever columns order them.
+        rank = ", ".join(f"bigint({name})" for name in version_columns(self._stored[spec]))
+        return versions.selectExpr("*", f"{spec.key} AS id", f"array({rank}) AS rank")
+
+    def _merge_parents(self, tables: Transaction, versions: Mapping[TableSpec, DataFrame]) -> None:
+        merges = [partial(tables.merge, self._replica(s), rows) for s, rows in versions.items()]
+        concurrently(self.spark, merges)
 
     def _children(self, tables: Transaction, deciding: DataFrame) -> DataFrame:
-        """The inventory ids whose product or warehouse changed, from one scan of just their ids."""
+        """The stored rows whose product or warehouse changed, superseded ones included."""
         parents = deciding.where(F.col("entity") != INVENTORY.name).select("entity", "id")
         links = ", ".join(f"struct('{s.name}' AS entity, {s.key} AS id)" for s in PARENT_TABLES)
-        # Superseded rows add a few needless ids, which is cheaper than combining all rows first.
-        live = tables.scan(self._replica(INVENTORY)).where("NOT is_deleted")
-        children = live.selectExpr("inventory_id", f"inline(array({links}))")
-        return matching(children, parents).select("inventory_id")
+        live = tables.scan(self._VIEW).where("NOT is_deleted")
+        children = live.selectExpr(*self._OWN, f"inline(array({links}))")
+        return matching(children, parents).select(*self._OWN)
 
     def _refresh(self, tables: Transaction, stock: DataFrame) -> None:
-        rows = stock.select("inventory_id", "product_id", "warehouse_id", "quantity", "is_deleted")
+        rows = stock.select(*self._OWN)
         enriched = live = rows.where("NOT is_deleted")
         for spec in PARENT_TABLES:
             parents = tables.read(self._replica(spec), among=live.select(spec.key).distinct())

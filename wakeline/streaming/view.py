@@ -90,9 +90,15 @@ def reduced_by(
     return combine
 
 
-def revised_table(name: str, schema: str, keys: tuple[str, ...], visible: str = "true") -> Table:
-    """A table whose rows are rewritten: per key, the greatest ``revision`` counts."""
-    combine = partial(latest, keys=keys, order=["revision"])
+def revised_table(
+    name: str,
+    schema: str,
+    keys: tuple[str, ...],
+    visible: str = "true",
+    ranked_by: tuple[str, ...] = (),
+) -> Table:
+    """A table whose rows are rewritten: the greatest ``ranked_by`` and ``revision`` count."""
+    combine = partial(latest, keys=keys, order=[*ranked_by, "revision"])
     return Table(name, f"{schema}, revision bigint", keys, combine, visible)
 
 
