@@ -54,7 +54,7 @@ def merged_spans(spans: Column) -> Column:
 
 def once_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row, with all its columns, for each document that the result ``chosen`` describes."""
-    found = lookup_join(_packed(docs), _keys(chosen), ["key"], "left_semi")
+    found = lookup_join(packed(docs), _keys(chosen), ["key"], "left_semi")
     return found.dropDuplicates(["key"]).select("row.*")
 
 
@@ -64,10 +64,10 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     No text is shuffled if the rejects are few enough to be broadcast. Beyond that, only those are
     that a bit filter cannot tell from a reject.
     """
-    return excluding(_packed(docs), _keys(rejected)).select("row.*")
+    return excluding(packed(docs), _keys(rejected)).select("row.*")
 
 
-def _packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame) -> DataFrame:
     """Each document as the struct ``row``. Its ``key`` is a struct too, so null ids match."""
     return docs.select(F.struct(*identity()).alias("key"), F.struct("*").alias("row"))
 

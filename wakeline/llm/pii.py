@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm import trees
-from wakeline.llm.documents import identity, merged_spans
+from wakeline.llm.documents import identity, merged_spans, packed, without
 from wakeline.llm.pii_candidates import KINDS, candidates, features
-from wakeline.operators.skew import skew_join
+from wakeline.operators.skew import find_hot_keys, matching, skew_join
 from wakeline.workspace import materialize
 
 # The thresholds that are tried, those nearest to an even chance first.
@@ -126,11 +126,11 @@ def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
 def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     """The documents with each span replaced by its kind, as in ``<EMAIL>``; other columns stay.
 
-    Overlapping spans become one mark. A text without spans stays as it is, even if null.
+    Overlapping spans become one mark. A text without spans stays as it is, even if null, and is not
+    shuffled to meet the spans.
     """
-    found = find_spans(docs, model).where("size(spans) > 0")
-    keyed = found.selectExpr("struct(doc_id, text_hash) AS key", "spans").distinct()
-    packed = docs.select(F.struct(*identity()).alias("key"), F.struct("*").alias("row"))
+    found = materialize(find_spans(docs, model).where("size(spans) > 0"))
+    keyed = found.selectExpr("struct(doc_id, text_hash) AS key", "spans")
     original = F.col("row.text")
 
     def rewrite(signs: Column, spans: Column) -> Column:
@@ -148,9 +148,10 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
         return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), rest)
 
     signs, spans = F.array(F.split(original, "")), F.array(merged_spans(F.col("spans")))
-    redacted = F.when(F.isnull("spans"), original).otherwise(F.zip_with(signs, spans, rewrite)[0])
-    rewritten = F.col("row").withField("text", redacted).alias("row")
-    return skew_join(packed, keyed, ["key"], "left").select(rewritten).select("row.*")
+    rewritten = F.col("row").withField("text", F.zip_with(signs, spans, rewrite)[0]).alias("row")
+    affected = matching(packed(docs), keyed.select("key"))
+    marked = find_hot_keys(keyed, ["key"]).join(affected, keyed.distinct(), "inner")
+    return without(docs, found).union(marked.select(rewritten).select("row.*"))
 
 
 def _calibrate(margin: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
