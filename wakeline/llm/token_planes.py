@@ -215,9 +215,12 @@ def _read_file(folder: str, documents: pa.Table, chunks: pa.Table) -> pa.Table:
                 low, high = chunk["first"], chunk["first"] + chunk["n_ids"]
                 if np.searchsorted(ends, low, "right") < np.searchsorted(firsts, high):
                     ids[low:high] = _read_chunk(file, chunk, name)
-    wanted = np.concatenate([ids[:0], *(ids[a:b] for a, b in zip(firsts, ends, strict=True))])
+    bounds = bounds_of(lengths)
+    # Unless documents are skipped, the ids already lie where they should.
+    if not np.array_equal(firsts, bounds[:-1]):
+        ids = np.concatenate([ids[a:b] for a, b in zip(firsts, ends, strict=True)])
     listed = documents.select(["doc_id", "start", "n_tokens"])
-    return listed.append_column("ids", binary_array(wanted, 4 * bounds_of(lengths)))
+    return listed.append_column("ids", binary_array(ids, 4 * bounds))
 
 
 def _read_chunk(file: pa.NativeFile, chunk: dict, name: str) -> np.ndarray:
