@@ -108,3 +108,15 @@ def test_the_allocation_is_the_cheapest_of_all():
     ways = [way for way in product(range(4), repeat=4) if sum(way) == 6]
     for row, chosen in enumerate(simhash.cheapest_allocation(list(costs), 6)):
         assert tuple(chosen) == min(ways, key=lambda way: costs[range(4), row, way].sum())
+
+
+def test_partitions_widen_only_once_candidates_cost_more_than_further_probes():
+    counts = [0, 10**5, 10**7, 5 * 10**7, 10**8, 10**11]
+    assert [simhash.partition_count(count, 3) for count in counts] == [3, 3, 3, 3, 2, 2]
+
+
+@pytest.mark.parametrize("count", [0, 10**6, 10**11])
+def test_the_partitions_can_hold_the_thresholds_of_every_distance(count):
+    for distance in range(simhash.MAX_DISTANCE + 1):
+        costs = [np.zeros((1, 4))] * simhash.partition_count(count, distance)
+        assert simhash.cheapest_allocation(costs, distance + 1).sum() == distance + 1

@@ -159,11 +159,9 @@ class PigeonholeIndex:
 
     @classmethod
     def fit(cls, fingerprints: DataFrame, count: int, distance: int) -> PigeonholeIndex:
-        """Partitions are made wide enough to have more values than there are fingerprints."""
-        affordable = min(distance, 64 // max(count.bit_length(), 1))
-        parts = max(affordable, math.ceil((distance + 1) / _MAX_THRESHOLD))
+        """Group the bits and count their values, in two passes over the fingerprints."""
         together = _summed(fingerprints, _pair_counts).reshape(64, 64) / max(count, 1)
-        partitions = group_correlated_bits(together, parts)
+        partitions = group_correlated_bits(together, partition_count(count, distance))
         groups = [group for bits in partitions for group in _groups(bits)]
         counts = iter(_summed(fingerprints, partial(_histograms, groups)).reshape(len(groups), -1))
         shares = [
@@ -201,6 +199,22 @@ class PigeonholeIndex:
         return np.pad(at.cumsum(axis=1), ((0, 0), (1, 0)))
 
 
+def partition_count(count: int, distance: int) -> int:
+    """How many partitions make the search of ``count`` evenly spread fingerprints cheapest.
+
+    Narrow ones need fewer probes, but each probe finds more candidates. The thresholds always have
+    a unit to spare, which a fingerprint can spend where its bits are rare.
+    """
+
+    def cost(parts: int) -> float:
+        width, units = 64 // parts, [(distance + 1 + part) // parts for part in range(parts)]
+        probes = sum(math.comb(width, flipped) for given in units for flipped in range(given))
+        return probes * (_PROBE_COST + count / 2**width)
+
+    fewest = math.ceil((distance + 1) / _MAX_THRESHOLD)
+    return min(range(fewest, max(fewest, distance) + 1), key=cost)
+
+
 def group_correlated_bits(together: np.ndarray, parts: int) -> list[list[int]]:
     """Partitions of equal width, given the share of fingerprints in which two bits are both set.
 
