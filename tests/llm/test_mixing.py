@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import Doc, bag, docs_of, documents, odd_docs, prose, split_words
 from wakeline.llm.mixing import cyclic_weights, fair_mix, named_weights
@@ -84,6 +85,15 @@ def test_a_document_has_a_copy_for_each_of_its_turns_in_the_schedule(mix):
     assert {row[:-1]: row.copies for row in taken} == bag(mix.schedule, *document)
 
 
+def test_every_copy_gets_the_position_of_its_turn(mix, spread_out):
+    docs = documents(spread_out, corpus())
+    placed = mix.with_positions(docs.withColumn("position", F.lit("replaced")))
+    assert docs_of(placed.drop("position")) == docs_of(mix.apply(docs))
+    turn = ("position", "doc_id", "source")
+    assert bag(placed, *turn).keys() == bag(mix.schedule, *turn).keys()
+    assert mix.with_positions(documents(spread_out, [])).count() == 0
+
+
 def test_applying_a_mix_shuffles_no_text_however_many_documents_it_has(spark, capsys):
     docs = documents(spark, [Doc(n, "one word", f"source{n % 3}") for n in range(60)])
     only_sources_fit = {MAX_BROADCAST_ROWS.key: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}

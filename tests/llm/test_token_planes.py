@@ -85,6 +85,18 @@ def test_all_documents_come_back_in_id_order(spread_out, vocabulary, tmp_path, p
     assert token_index(spread_out, folder).select("file").distinct().count() > 4
 
 
+def test_other_columns_can_decide_the_order(spread_out, vocabulary, tmp_path):
+    docs = [Doc(n, prose(n, 20), [None, "b", "a"][n % 3]) for n in range(30)]
+    folder = f"{tmp_path}/tokens"
+    write_tokens(documents(spread_out, docs), folder, vocabulary, END, order_by=["tie", "source"])
+    stored = read_tokens(spread_out, folder).orderBy("start").collect()
+
+    encode = Tokenizer.from_file(vocabulary).encode
+    ordered = sorted(docs, key=lambda doc: (doc.source or "", doc.doc_id))
+    expected = [(doc.doc_id, *encode(doc.text).ids, END) for doc in ordered]
+    assert [(row.doc_id, *np.frombuffer(row.ids, "<u4")) for row in stored] == expected
+
+
 def test_the_index_reaches_single_chunks_and_damage_is_noticed(spark, vocabulary, tmp_path):
     folder = tmp_path / "tokens"
     docs = [Doc(n, prose(n, 500)) for n in range(8)]

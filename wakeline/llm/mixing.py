@@ -47,6 +47,18 @@ class Mix(NamedTuple):
         counted = _with_copies(packed, self.sources, self.seed)
         return counted.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
+    def with_positions(self, docs: DataFrame, name: str = "position") -> DataFrame:
+        """The rows of :meth:`apply`, each with its place in the order of serving as ``name``.
+
+        Repeated rows share a place, and a column that is already called ``name`` is replaced. The
+        texts are shuffled once, unless the schedule is short enough to be broadcast.
+        """
+        key = F.struct(*identity(), "source").alias("key")
+        packed = docs.select(key, F.struct("*").alias("row"))
+        turns = self.schedule.select(F.struct(*_DOCUMENT).alias("key"), "position")
+        placed = F.col("row").withField(name, F.col("position")).alias("row")
+        return lookup_join(packed, turns, ["key"], "inner").select(placed).select("row.*")
+
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weigher:
     """Weigh the listed sources as given, and every other one with ``others``."""

@@ -84,10 +84,18 @@ class Layout:
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, layout: Layout = Layout()
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    layout: Layout = Layout(),
+    order_by: Sequence[str] = (),
 ) -> None:
     """Encode every text, append ``end_id``, and write all ids in ascending ``doc_id`` order.
 
+    The columns ``order_by``, such as a document's position in a mix, take precedence over the id.
+    They too ascend, with nulls first.
+
     ``folder`` must be new. Every attempt of a task writes files of its own, and only those that the
     indexes name count, so a lost executor leaves no trace in the result.
 
@@ -99,13 +107,14 @@ def write_tokens(
     data_folder = f"{new_folder(spark, folder)}/data"
     encoder = spark.sparkContext.broadcast(BatchEncoder(tokenizer_file))
     utf8 = F.make_valid_utf8(text()).cast("binary").alias("text")
+    leading = {f"order_{n}": F.col(name) for n, name in enumerate(order_by)}
     ordered = (
-        docs.select(F.col("doc_id").cast("long"), utf8)
+        docs.select(F.col("doc_id").cast("long"), utf8, *(c.alias(n) for n, c in leading.items()))
         # Equal ids may lie on both sides of a boundary, so a flood of one id is spread too.
         .withColumn("tie", F.struct(F.xxhash64("text"), F.spark_partition_id()))
-        .repartitionByRange("doc_id", "tie")
-        .sortWithinPartitions("doc_id", "tie")
-        .drop("tie")
+        .repartitionByRange(*leading, "doc_id", "tie")
+        .sortWithinPartitions(*leading, "doc_id", "tie")
+        .select("doc_id", "text")
     )
     write = partial(_write_range, encoder, end_id, data_folder, layout)
     with scratch_scope():
