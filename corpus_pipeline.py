@@ -7,8 +7,11 @@ none out.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline import files
 from wakeline.llm import host_rules, jobs, simhash, winnowing
 from wakeline.llm.documents import read_table, without
 from wakeline.workspace import output_folder, save, scratch_scope
@@ -47,12 +50,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return jobs.standard_mix(docs).apply(docs)
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the token ids, and return each document's place and checksum as read back.
 
     An empty text is just the end id. Null ids come first, and repeated rows are all written.
     """
-    return jobs.store_tokens(docs)
+    return jobs.store_tokens(docs, out_dir)
 
 
 STAGES = [
@@ -64,11 +69,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored in ``out_dir`` under its name."""
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume_from: str | None = None
+) -> DataFrame:
+    """Apply all stages to ``documents``.
+
+    Each result is stored in ``out_dir`` under its stage's name, and the token files under
+    ``tokens``. ``resume_from`` is the ``out_dir`` of an interrupted run on the same input. Work
+    goes on from the last documents that it stored in full, and nothing in it is changed.
+    """
     folder = output_folder(spark, out_dir, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    docs, pending = read_table(spark, sf_dir, "documents"), STAGES
+    for done, (name, _) in enumerate(STAGES[:-1], start=1):
+        if resume_from and files.exists(spark, f"{resume_from}/{name}/_SUCCESS"):
+            docs, pending = spark.read.parquet(f"{resume_from}/{name}"), STAGES[done:]
+    for name, stage in pending:
+        if stage is write_token_files:
+            stage = partial(stage, out_dir=f"{folder}/tokens")
         with scratch_scope():
             docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

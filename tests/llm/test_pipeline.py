@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import Doc, bag, docs_of, documents, odd_docs, prose, split_words
 from tests.support import frame
+from wakeline.llm.token_planes import read_tokens
 
 QUESTION = prose("benchmark question", 25)
 CLEAN = [Doc(n, prose(n, 300), f"host{n % 3}") for n in range(90)]
@@ -27,9 +28,13 @@ def run(spark, folder, docs):
 
 
 @pytest.fixture(scope="module")
-def stages(spark, tmp_path_factory):
-    docs = [*CLEAN, *JUNK, *COPIES, LEAK, *odd_docs()]
-    return run(spark, tmp_path_factory.mktemp("pipeline"), docs)
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("pipeline")
+
+
+@pytest.fixture(scope="module")
+def stages(spark, folder):
+    return run(spark, folder, [*CLEAN, *JUNK, *COPIES, LEAK, *odd_docs()])
 
 
 def test_the_filters_drop_junk_then_copies_then_leaks(stages):
@@ -46,6 +51,20 @@ def test_the_mix_repeats_kept_documents_and_all_of_it_is_encoded(stages):
     assert bag(stages["token_output"], "doc_id") == bag(stages["mixing"], "doc_id")
 
 
+def test_the_token_files_lie_beside_the_results_of_the_stages(spark, folder, stages):
+    stored = bag(read_tokens(spark, f"{folder}/out/tokens"), "doc_id", "start", "crc32(ids)")
+    assert stored == bag(stages["token_output"], "doc_id", "start", "ids_crc32")
+
+
+def test_an_interrupted_run_goes_on_after_its_last_whole_stage(spark, folder, stages, tmp_path):
+    interrupted, resumed = tmp_path / "interrupted", tmp_path / "resumed"
+    stages["decontamination"].write.parquet(f"{interrupted}/decontamination")
+    (interrupted / "mixing" / "_temporary").mkdir(parents=True)
+    result = corpus_pipeline.run(spark, str(folder), str(resumed), resume_from=str(interrupted))
+    assert bag(result, "*") == bag(stages["token_output"], "*")
+    assert {path.name for path in resumed.iterdir()} == {"mixing", "token_output", "tokens"}
+
+
 def test_decontamination_keeps_odd_rows_and_columns_of_any_type(spread_out, tmp_path):
     benchmark = frame(spread_out, "item_id bigint, text string", [(1, QUESTION)])
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
