@@ -12,6 +12,7 @@ from wakeline import INVENTORY, PRODUCTS
 from wakeline.operators.changes import by_entity
 from wakeline.operators.skew import excluding, matching, sift
 from wakeline.plans.registry import jobs
+from wakeline.session import REWRITE_BELOW_BYTES
 from wakeline.streaming.archive import LogArchive
 from wakeline.streaming.current_state import EnrichedInventory, StockTotals
 from wakeline.streaming.timelines import InventoryHistory, Stockouts
@@ -74,7 +75,9 @@ def second_batch_plans(spark, tmp_path, monkeypatch, capsys):
         else:
             view.apply(view.extract(logs))
 
-    def run(view_type, parents=()):
+    def run(view_type, parents=(), large=False):
+        if large:
+            session.conf.set(REWRITE_BELOW_BYTES.key, 0)
         view, images = view_type(session, str(tmp_path)), {INVENTORY: stock(), **dict(parents)}
         feed(view, images, 1, 700)
         monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
@@ -104,6 +107,15 @@ def test_a_batch_is_looked_up_without_shuffling_the_stored_inventory(second_batc
     assert "hashpartitioning" not in lookup
 
 
+@pytest.mark.parametrize(
+    ("view_type", "key"), [(StockTotals, "inventory_id"), (EnrichedInventory, "product_id")]
+)
+def test_a_batch_pushes_its_keys_into_the_scan_of_a_large_table(second_batch_plans, view_type, key):
+    plans = second_batch_plans(view_type, {PRODUCTS: product(1)}, large=True)
+    pushed = re.findall("PushedFilters: (.+)", "".join(plans))
+    assert any(f"GreaterThanOrEqual({key}," in filters for filters in pushed)
+
+
 @pytest.mark.parametrize(("parents", "scans"), [({}, 0), ({PRODUCTS: product(1)}, 1)])
 def test_enriched_rows_are_searched_only_when_a_parent_changes(second_batch_plans, parents, scans):
     *lookups, _merge = second_batch_plans(EnrichedInventory, parents)

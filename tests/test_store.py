@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 
 from tests.support import frame, rows
 from wakeline import workspace
+from wakeline.session import MAX_BROADCAST_ROWS, REWRITE_BELOW_BYTES, configured
 from wakeline.sinks.store import Store, Table
 from wakeline.streaming.view import reduced_by
 from wakeline.workspace import materialize, scratch_scope, shared_root
@@ -72,6 +74,19 @@ def test_small_batches_neither_rewrite_a_large_table_nor_pile_up(large_scale, tm
     assert rows(tables.read(COUNTS, among=wanted)) == [(0, 10), (5, 1)]
 
 
+@pytest.mark.parametrize("broadcast_rows", ["0", "1000"])
+def test_skipping_between_keys_loses_none_of_them(spark, tmp_path, broadcast_rows):
+    table, store = replace(COUNTS, sorted_by=("key",)), Store(spark, str(tmp_path))
+    stored = {-(2**63), *range(-500, 5000), 2**63 - 1}
+    scattered = [None, -(2**63), 7, 7, *(n * n - 600 for n in range(90)), 2**63 - 1]
+    with configured(spark, {REWRITE_BELOW_BYTES.key: "0", MAX_BROADCAST_ROWS.key: broadcast_rows}):
+        with store.transaction() as tables:
+            tables.merge(table, frame(spark, table.schema, [(key, 1) for key in stored]))
+        for wanted in ([], [None], [3], scattered):
+            found = store.snapshot().read(table, among=frame(spark, "key bigint", zip(wanted)))
+            assert sorted(row.key for row in found.collect()) == sorted(stored & set(wanted))
+
+
 def test_only_superseded_folders_of_the_same_run_are_removed(spark, tmp_path):
     earlier_run = Store(spark, str(tmp_path), retention=timedelta(0))
     add(earlier_run, 1)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline import files
 from wakeline.files import OwnedFolder
+from wakeline.operators.ranges import covering_ranges
 from wakeline.operators.skew import matching, sift
 from wakeline.session import REWRITE_BELOW_BYTES
 
@@ -72,11 +73,15 @@ class Snapshot:
         """One row per key, hidden ones included.
 
         ``among`` holds some of the key columns and picks the rows to combine, so that looking up
-        a batch's keys neither aggregates nor shuffles the whole table. It should be stored.
+        a batch's keys neither aggregates nor shuffles the whole table. It should be stored. A large
+        table that is sorted by that one integer key is not even read where the batch has wide gaps.
         """
         parts = self.parts.get(table.name, [])
         rows = self._scan(table, parts)
         if parts and among is not None:
+            is_large = sum(part.size for part in parts) > REWRITE_BELOW_BYTES.get(self._store.spark)
+            if is_large and tuple(among.columns) == table.sorted_by[:1]:
+                rows = rows.where(covering_ranges(among))
             rows = matching(rows, among)
         if len(parts) < 2 or table.combine is None:
             return rows

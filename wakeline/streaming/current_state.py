@@ -83,7 +83,7 @@ class _ReplicatingView(StreamingView):
         }
 
     def _replica(self, built_in: TableSpec) -> Table:
-        return replica_table(self._stored[built_in])
+        return replace(replica_table(self._stored[built_in]), sorted_by=(built_in.key,))
 
     def _versions(self, logs: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, DataFrame]:
         """For each built-in table, the row versions in its log."""

@@ -50,6 +50,7 @@ _HEADS = revised_table(
     f"inventory_id bigint, last struct<{_CHANGE_SCHEMA}>, "
     f"exposed array<struct<{_CHANGE_SCHEMA}>>, partitions array<int>",
     (_KEY,),
+    sorted_by=(_KEY,),
 )
 
 

@@ -96,10 +96,11 @@ def revised_table(
     keys: tuple[str, ...],
     visible: str = "true",
     ranked_by: tuple[str, ...] = (),
+    sorted_by: tuple[str, ...] = (),
 ) -> Table:
     """A table whose rows are rewritten: the greatest ``ranked_by`` and ``revision`` count."""
     combine = partial(latest, keys=keys, order=[*ranked_by, "revision"])
-    return Table(name, f"{schema}, revision bigint", keys, combine, visible)
+    return Table(name, f"{schema}, revision bigint", keys, combine, visible, sorted_by)
 
 
 def revise(tables: Transaction, table: Table, rows: DataFrame) -> None:
