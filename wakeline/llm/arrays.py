@@ -46,7 +46,10 @@ def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch.num_rows:
             starts = raw_bytes(batch["text"])[1][:-1] // _SLICE_BYTES
             cuts = [0, *np.flatnonzero(np.diff(starts)) + 1, batch.num_rows]
-            yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
+            for start, end in pairwise(cuts):
+                yield batch.slice(start, end - start)
+                # Arrow would keep what the slice needed for as long as Spark reuses the worker.
+                pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
