@@ -32,6 +32,9 @@ MAX_BROADCAST_ROWS = Setting("spark.wakeline.maxBroadcastRows", 500_000)
 # Stored data up to this size is rewritten by a merge instead of being left beside the new rows.
 REWRITE_BELOW_BYTES = Setting("spark.wakeline.rewriteBelowBytes", 32 << 20)
 
+# A batch is archived by enough tasks that each gets about this many uncompressed bytes at most.
+ARCHIVE_TASK_BYTES = Setting("spark.wakeline.archiveTaskBytes", 128 << 20)
+
 # Good defaults for these jobs. Results do not depend on them, the time zone included.
 _DEFAULTS = {
     "spark.ui.enabled": "false",

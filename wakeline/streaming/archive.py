@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,14 +18,18 @@ from wakeline.functions.instants import utc_date
 from wakeline.messages import LOG_SCHEMA, LOG_WRITE_OPTIONS, POSITION
 from wakeline.operators.changes import by_entity, read_changes
 from wakeline.operators.positions import same_ranges
-from wakeline.session import configured
+from wakeline.operators.skew import find_hot_keys, sift
+from wakeline.session import ARCHIVE_TASK_BYTES, configured
 from wakeline.spec import TableSpec
 from wakeline.streaming.runner import Generations, OpenStream, checkpointed, start_batches
-from wakeline.workspace import cached
+from wakeline.workspace import materialize, row_count, scratch_scope
 
 _FOLDER_COLUMNS = ["entity", "msg_date"]
+_IDENTITY = [*_FOLDER_COLUMNS, "generation", *POSITION]
 _ARCHIVE_SCHEMA = f"{LOG_SCHEMA}, generation int, entity string, msg_date date"
 _MIN_FILE_ROWS = 10_000
+# About what a message takes in a task's memory; the constant stands for its short columns.
+_MESSAGE_BYTES = "128L + coalesce(octet_length(msg_key), 0) + coalesce(octet_length(msg_value), 0)"
 
 # Keeps streaming state on the executors' disks and checkpoints only what a batch changed.
 _STATE_ON_DISK = {
@@ -41,6 +48,9 @@ class LogArchive:
     The archive is its own memory. Copies of a message share its date, so a batch is checked
     against just the folders and the ranges of offsets that it touches. A batch that is repeated
     after a crash adds only what is still missing.
+
+    A batch is read twice, first for its positions and sizes, because a cache would hold all its
+    payloads uncompressed. They are shuffled once, to as many tasks as their bytes call for.
     """
 
     spark: SparkSession
@@ -64,25 +74,36 @@ class LogArchive:
     def add(self, messages: DataFrame, generations: Generations = Generations()) -> None:
         """Store those of a batch's messages, tagged with ``entity``, that are not stored yet."""
         dated = messages.select("*", generations.column(), utc_date("msg_time").alias("msg_date"))
-        with cached(dated):
+        with scratch_scope():
             self._add(dated)
 
     def _add(self, dated: DataFrame) -> None:
-        days = dated.groupBy("entity", F.col("msg_date").cast("string")).count().collect()
-        folders = [f"{self.path}/entity={entity}/msg_date={day}" for entity, day, _ in days]
-
-        identity = [*_FOLDER_COLUMNS, "generation", *POSITION]
-        missing = dated.dropDuplicates(identity)
+        sizes = materialize(dated.selectExpr(*_IDENTITY, f"{_MESSAGE_BYTES} AS _bytes"))
+        by_folder = sizes.groupBy(*_FOLDER_COLUMNS).agg(F.sum("_bytes").alias("_bytes"))
+        named = by_folder.selectExpr("entity AS _entity", "string(msg_date) AS _day", "_bytes")
+        days = named.toArrow().sort_by([("_entity", "ascending"), ("_day", "ascending")])
+        folders = [
+            f"{self.path}/entity={day['_entity']}/msg_date={day['_day']}"
+            for day in days.to_pylist()
+        ]
+
+        sightings = _without_floods(dated, sizes).withColumn("_stored", F.lit(False))
         if touched := files.existing(self.spark, *folders):
             reader = self.spark.read.schema(_ARCHIVE_SCHEMA).option("basePath", self.path)
-            nearby = reader.parquet(*touched).where(same_ranges(dated, "msg_offset"))
-            missing = missing.join(nearby.select(identity), identity, "left_anti")
-
-        # Every task writes to every folder. Payloads are shuffled a second time only if that
-        # would make the files small.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if sum(rows for _, _, rows in days) < _MIN_FILE_ROWS * tasks * len(folders):
-            missing = missing.hint("rebalance", *_FOLDER_COLUMNS)
+            nearby = reader.parquet(*touched).where(same_ranges(sizes, "msg_offset"))
+            suspects, _ = sift(nearby.select(_IDENTITY), sizes.select(_IDENTITY))
+            # Stored positions travel with the batch; a join would shuffle its payloads again.
+            stored = suspects.withColumn("_stored", F.lit(True))
+            sightings = sightings.unionByName(stored, allowMissingColumns=True)
+
+        content = (F.first(name).alias(name) for name in dated.columns if name not in _IDENTITY)
+        missing = (
+            _spread_by_bytes(sightings, days, row_count(sizes))
+            .groupBy(*_IDENTITY, "_task")
+            .agg(F.bool_or("_stored").alias("_stored"), *content)
+            .where("NOT _stored")
+            .select(dated.columns)
+        )
         missing.write.options(**LOG_WRITE_OPTIONS).parquet(self.path, "append", _FOLDER_COLUMNS)
 
     def read(self) -> DataFrame:
@@ -90,6 +111,40 @@ class LogArchive:
         return reader.parquet(*files.existing(self.spark, self.path))
 
 
+def _without_floods(dated: DataFrame, positions: DataFrame) -> DataFrame:
+    """Reduce any message with too many copies for one task to one row, mostly before a shuffle."""
+    hot = find_hot_keys(positions, _IDENTITY)
+    if hot.cuts is None:
+        return dated
+    flooded = F.broadcast(hot.cuts.select(_IDENTITY))
+    reduced = dated.join(flooded, _IDENTITY, "left_semi").dropDuplicates(_IDENTITY)
+    return dated.join(flooded, _IDENTITY, "left_anti").unionByName(reduced)
+
+
+def _spread_by_bytes(messages: DataFrame, days: pa.Table, count: int) -> DataFrame:
+    """Partition a batch of ``count`` rows by ``_task``, which all copies of a message share.
+
+    The folders in ``days`` are laid end to end by their ``_bytes`` and cut into equal stretches,
+    and a message's position decides where in its folder it falls. So a busy day is split over many
+    tasks, while a quiet one is not split into small files.
+    """
+    spark = messages.sparkSession
+    total = pc.sum(days["_bytes"]).as_py() or 1
+    tasks = max(
+        math.ceil(total / ARCHIVE_TASK_BYTES.get(spark)),
+        min(spark.sparkContext.defaultParallelism, count // _MIN_FILE_ROWS),
+    )
+    layout = spark.createDataFrame(days.append_column("_end", pc.cumulative_sum(days["_bytes"])))
+    same_folder = F.expr("entity <=> _entity AND msg_date <=> date(_day)")
+    place = f"_end - 1 - pmod(xxhash64({', '.join(POSITION)}), _bytes)"
+    return (
+        messages.join(F.broadcast(layout), same_folder, "left")
+        .withColumn("_task", F.expr(f"int(({place}) DIV {math.ceil(total / tasks)})"))
+        .drop(*layout.columns)
+        .repartitionById(tasks, "_task")
+    )
+
+
 @dataclass(frozen=True)
 class DeduplicatedFeed:
     """Each source change once, although the connector sends some again at new offsets.
